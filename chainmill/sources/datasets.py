@@ -1,0 +1,150 @@
+"""The five datasets that are extracted from a chain, as their extract files hold them.
+
+In an extract, ``timestamp`` is in epoch seconds and a native amount is the text ``value_string``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
+from chainmill.columns import ADDRESS, HASH, WEI
+
+
+@dataclass(frozen=True, eq=False)
+class Dataset:
+    """Rows of a chain that agree in ``identity`` are copies. ``order`` is their chain order."""
+
+    name: str
+    columns: Mapping[str, str]
+    identity: tuple[str, ...]
+    order: tuple[str, ...]
+    optional: tuple[str, ...] = ()
+
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.columns if name not in self.optional]
+
+
+BLOCKS = Dataset(
+    "blocks",
+    {
+        "chain": "string",
+        "block_number": "bigint",
+        "timestamp": "bigint",
+        "block_hash": HASH,
+        "author": ADDRESS,
+        "gas_used": "bigint",
+        "base_fee_per_gas": WEI,
+        "extra_data": "binary",
+    },
+    identity=("block_number",),
+    order=("block_number",),
+    optional=("base_fee_per_gas",),
+)
+
+TRANSACTIONS = Dataset(
+    "transactions",
+    {
+        "chain": "string",
+        "block_number": "bigint",
+        "timestamp": "bigint",
+        "transaction_hash": HASH,
+        "transaction_index": "bigint",
+        "nonce": "bigint",
+        "from_address": ADDRESS,
+        "to_address": ADDRESS,
+        "contract_address": ADDRESS,
+        "value_string": "string",
+        "input": "binary",
+        "gas_limit": "bigint",
+        "gas_used": "bigint",
+        "gas_price": WEI,
+        "transaction_type": "bigint",
+        "max_priority_fee_per_gas": WEI,
+        "max_fee_per_gas": WEI,
+        "success": "boolean",
+        "n_input_bytes": "bigint",
+        "n_input_zero_bytes": "bigint",
+        "n_input_nonzero_bytes": "bigint",
+    },
+    identity=("transaction_hash",),
+    order=("block_number", "transaction_index"),
+    optional=(
+        "to_address",
+        "contract_address",
+        "gas_price",
+        "max_priority_fee_per_gas",
+        "max_fee_per_gas",
+    ),
+)
+
+LOGS = Dataset(
+    "logs",
+    {
+        "chain": "string",
+        "block_number": "bigint",
+        "timestamp": "bigint",
+        "transaction_hash": HASH,
+        "transaction_index": "bigint",
+        "log_index": "bigint",
+        "address": ADDRESS,
+        "topic0": HASH,
+        "topic1": HASH,
+        "topic2": HASH,
+        "topic3": HASH,
+        "data": "binary",
+    },
+    identity=("block_number", "log_index"),
+    order=("block_number", "log_index"),
+    optional=("topic0", "topic1", "topic2", "topic3"),
+)
+
+NATIVE_TRANSFERS = Dataset(
+    "native_transfers",
+    {
+        "chain": "string",
+        "block_number": "bigint",
+        "transaction_hash": HASH,
+        "transaction_index": "bigint",
+        "transfer_index": "bigint",
+        "from_address": ADDRESS,
+        "to_address": ADDRESS,
+        "value_string": "string",
+    },
+    identity=("block_number", "transfer_index"),
+    order=("block_number", "transfer_index"),
+    optional=("transaction_hash", "transaction_index"),
+)
+
+CONTRACTS = Dataset(
+    "contracts",
+    {
+        "chain": "string",
+        "block_number": "bigint",
+        "transaction_hash": HASH,
+        "create_index": "bigint",
+        "contract_address": ADDRESS,
+        "deployer": ADDRESS,
+        "factory": ADDRESS,
+        "init_code": "binary",
+        "code": "binary",
+        "init_code_hash": HASH,
+        "n_init_code_bytes": "bigint",
+        "n_code_bytes": "bigint",
+        "code_hash": HASH,
+    },
+    identity=("block_number", "create_index"),
+    order=("block_number", "create_index"),
+)
+
+DATASETS = (BLOCKS, TRANSACTIONS, LOGS, NATIVE_TRANSFERS, CONTRACTS)
+
+
+def named(names: Iterable[str]) -> list[Dataset]:
+    """The datasets with these names in load order, which has blocks first."""
+    wanted = set(names)
+    known = [dataset.name for dataset in DATASETS]
+    if unknown := wanted.difference(known):
+        raise ValueError(f"unknown dataset {sorted(unknown)}; choose from {known}")
+    return [dataset for dataset in DATASETS if dataset.name in wanted]

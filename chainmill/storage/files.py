@@ -1,0 +1,63 @@
+"""The few file system calls that jobs need, on whatever file system Spark is set up for."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """Make Hadoop and Spark take a path literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Files:
+    """The Hadoop file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
+        self.root: str = self._system.makeQualified(self._path(root)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below ``folder`` that match a glob pattern, in sorted order."""
+        found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
+    def size(self, path: str) -> int:
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def make_folder(self, path: str) -> None:
+        if not self._system.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def rename(self, source: str, target: str) -> None:
+        """Move a folder to a name that is still free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def new_folder(self, prefix: str) -> str:
+        """A path below the root that nothing has used before."""
+        path = f"{self.root}/{prefix}-{uuid.uuid4().hex}"
+        self._own_folders.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a folder that :meth:`new_folder` handed out. Any other path is refused."""
+        if path not in self._own_folders:
+            raise ValueError(f"{path} was not made by this run")
+        self._system.delete(self._path(path), True)
+        self._own_folders.remove(path)
+
+    def discard_all(self) -> None:
+        for path in list(self._own_folders):
+            self.discard(path)

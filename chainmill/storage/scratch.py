@@ -1,0 +1,80 @@
+"""Scratch space that every executor can reach, for results that must outlive an executor."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from chainmill.storage.files import Files, escape_glob
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_spaces: dict[tuple[str, str], Files] = {}
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="chainmill-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _local_folder().name
+
+
+def _space(spark: SparkSession) -> Files:
+    folder = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, folder)
+    return _spaces.get(key) or _spaces.setdefault(key, Files(spark, folder))
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return _space(spark).new_folder("chainmill")
+
+
+def release(spark: SparkSession) -> None:
+    """Remove the scratch folders of this run. DataFrames that read them stop working."""
+    application = spark.sparkContext.applicationId
+    for (owner, _), files in list(_spaces.items()):
+        if owner == application:
+            files.discard_all()
+
+
+class Saved:
+    """Rows written to the shared folder and read from there.
+
+    This cuts their lineage in a way that survives lost executors. It also gives Spark the true
+    size of the rows, so that it broadcasts them in a later join only if they are small.
+    ``count`` is the number of rows that meet ``count_where``, taken during the write.
+    """
+
+    def __init__(self, rows: DataFrame, count_where: str = "true"):
+        spark = rows.sparkSession
+        self._files = _space(spark)
+        self._folder = self._files.new_folder("chainmill")
+        self._observation = Observation()
+        counter = F.expr(f"count_if({count_where}) AS matches")
+        rows.observe(self._observation, counter).write.parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(escape_glob(self._folder))
+
+    @property
+    def count(self) -> int:
+        return self._observation.get["matches"]
+
+    def discard(self) -> None:
+        self._files.discard(self._folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, for a plan that would otherwise compute them several times."""
+    return Saved(rows).rows

@@ -1,0 +1,59 @@
+"""Native transfers that get their block's time, whichever of the two arrives first.
+
+A block may be any number of days late, so a stream-stream join could never evict a row and would
+hold every transfer in its state for good. Here only the transfers that still wait are kept, beside
+one narrow row per block.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from chainmill.functions.literals import in_blocks
+from chainmill.operators import ingest
+from chainmill.plans.decoding import shared
+from chainmill.sources.datasets import NATIVE_TRANSFERS
+from chainmill.storage import catalog
+from chainmill.storage.table import MicroBatch, Store
+from chainmill.streaming import runner
+
+
+def _touched_blocks(arrivals: DataFrame) -> dict[str, range]:
+    spans = arrivals.groupBy("chain").agg(F.min("block_number"), F.max("block_number")).collect()
+    return {chain: range(lowest, highest + 1) for chain, lowest, highest in spans}
+
+
+def follow_native_transfers(
+    transfers: DataFrame,
+    blocks: DataFrame,
+    transactions: DataFrame,
+    store: Store,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append transfers to the raw table. ``transactions`` is static and tells which ones failed."""
+    times, waiting = store[catalog.BLOCK_TIMES], store[catalog.WAITING_TRANSFERS]
+    loaded = store[catalog.RAW[NATIVE_TRANSFERS]]
+
+    def write(arrivals: DataFrame, batch: MicroBatch) -> None:
+        with shared(arrivals):
+            # A transfer can only get its time if it or its block is in this batch.
+            touched = _touched_blocks(arrivals)
+            times.append_batch(ingest.block_times(arrivals.where("is_block")), batch)
+            new = ingest.effective_transfers(
+                arrivals.where("NOT is_block"), transactions.where(in_blocks(touched))
+            )
+            candidates = new.select(*waiting.spec.columns).unionByName(waiting.read())
+            known = times.read(touched).distinct()
+            with shared(ingest.attach_block_time(candidates, known, "left")) as timed:
+                # The waiting list changes last, so a replay after any stop sees what it needs.
+                loaded.append_batch(timed.where("timestamp IS NOT NULL"), batch)
+                waiting.replace(timed.where("timestamp IS NULL"), batch=batch)
+        times.compact(catalog.MAX_PARTS)
+
+    arrivals = transfers.selectExpr("*", "false AS is_block").unionByName(
+        blocks.selectExpr("chain", "block_number", "timestamp", "true AS is_block"),
+        allowMissingColumns=True,
+    )
+    return runner.start(arrivals, store, "native_transfers", write, interval)
