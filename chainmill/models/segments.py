@@ -59,5 +59,8 @@ def sender_segments(transactions: DataFrame, segments: int = SEGMENTS, seed: int
     if not senders.count:
         return senders.rows.withColumn("segment", F.lit(0))
     points = _with_points(senders.rows)
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+    # The block solver fails when there are fewer distinct points than segments.
+    clustering = KMeans(
+        k=segments, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="segment"
+    )
     return clustering.fit(points).transform(points).select(*senders.rows.columns, "segment")

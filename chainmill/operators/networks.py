@@ -62,22 +62,24 @@ def trace_funds(
     Coin only moves forward in time, and a trail ends at an exchange, where it mixes with everyone
     else's.
     """
-    sources = in_categories(labels, source_category)
-    exchanges = in_categories(labels, "exchange")
+    roles = labels.where(F.col("category").isin(source_category, "exchange")).groupBy("address").agg(
+        F.bool_or(F.col("category") == source_category).alias("is_source"),
+        F.expr("any(category = 'exchange') AS is_exchange"),
+    )
+
+    def with_role(rows: DataFrame, column: str) -> DataFrame:
+        joined = lookup_join(rows, roles.withColumnRenamed("address", column), [column])
+        return joined.fillna(False, ["is_source", "is_exchange"])
+
     edges = materialize(
-        lookup_join(_timed_edges(native_transfers), exchanges.toDF("source"), ["source"], "left_anti")
+        with_role(_timed_edges(native_transfers), "source").where("is_source OR NOT is_exchange")
     )
-    first_steps = lookup_join(edges, sources.toDF("source"), ["source"], "left_semi")
-    reached = graphs.earliest_arrivals(edges, first_steps).withColumnRenamed("node", "address")
+    reached = graphs.earliest_arrivals(edges.where("NOT is_source"), edges.where("is_source"))
     return (
-        reached.join(sources, "address", "left_anti")
-        .join(exchanges.selectExpr("address", "true AS is_exchange"), "address", "left")
+        with_role(reached, "node")
+        .where("NOT is_source")
         .selectExpr(
-            "chain",
-            "address",
-            "hops",
-            "arrival.block_number AS first_block",
-            "is_exchange IS NOT NULL AS is_exchange",
+            "chain", "node AS address", "hops", "arrival.block_number AS first_block", "is_exchange"
         )
     )
 

@@ -24,7 +24,6 @@ from chainmill.storage.table import Store, TableSpec
 
 _RAW_LOGS = catalog.RAW[datasets.LOGS]
 _RAW_TRANSACTIONS = catalog.RAW[datasets.TRANSACTIONS]
-_HOT_CONTRACTS = catalog.hot_contracts(recipients.WINDOW_DAYS)
 
 FAMILIES = {
     "token": (
@@ -42,7 +41,7 @@ FAMILIES = {
         catalog.AMM_V3_POOLS,
         catalog.AMM_V3_STATS,
     ),
-    "account": (catalog.ACTIVE_EOA_SUMMARY, _HOT_CONTRACTS),
+    "account": (catalog.ACTIVE_EOA_SUMMARY, catalog.HOT_CONTRACTS),
 }
 
 _SOURCES = {
@@ -144,7 +143,7 @@ def refresh_derived(
     _decode_new_logs(store, event_tables, chains)
     followers = [table for table in tables if table in _SOURCES and table not in event_tables]
     for_each(store.spark, followers, lambda table: _follow_source(store, table, chain_names, call))
-    if _HOT_CONTRACTS in tables:
+    if catalog.HOT_CONTRACTS in tables:
         transactions = store[_RAW_TRANSACTIONS].read()
         transactions = transactions.where(transactions.chain.isin(chain_names))
         erc20_meta = store[catalog.ERC20_META].read()

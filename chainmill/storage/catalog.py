@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chainmill.columns import ADDRESS, I256, U256
-from chainmill.operators import accounts, balances, metadata, nfts, pools, standards
+from chainmill.operators import accounts, balances, metadata, nfts, pools, recipients, standards
 from chainmill.operators.events import Event
 from chainmill.operators.metadata import Dimension
 from chainmill.sources import datasets
@@ -179,3 +179,33 @@ def hot_contracts(days: int) -> TableSpec:
     }
     order = ("unique_senders_count", "transaction_count")
     return TableSpec(f"hot_contracts_{days}d", DERIVED_LAYER, columns, order)
+
+
+HOT_CONTRACTS = hot_contracts(recipients.WINDOW_DAYS)
+
+TABLES = {
+    f"{table.layer}.{table.name}": table
+    for table in (
+        *RAW.values(),
+        *QUARANTINE.values(),
+        ERC20_TRANSFERS,
+        ERC20_META,
+        ERC20_BALANCES,
+        ERC721_TRANSFERS,
+        ERC721_META,
+        ERC721_OWNERS,
+        ERC1155_TRANSFERS,
+        AMM_V2_POOLS,
+        AMM_V2_SWAPS,
+        AMM_V3_POOLS,
+        AMM_V3_SWAPS,
+        AMM_V3_STATS,
+        ACTIVE_EOA_SUMMARY,
+        ACTIVE_EOA_SKETCHES,
+        ACTIVE_EOA_SNAPSHOT,
+        HOT_CONTRACTS,
+        DAILY_SENDER_SKETCHES,
+        BLOCK_TIMES,
+        WAITING_TRANSFERS,
+    )
+}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import functools
 import tempfile
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
 def _space(spark: SparkSession) -> Files:
     folder = shared_folder(spark)
     key = (spark.sparkContext.applicationId, folder)
-    return _spaces.get(key) or _spaces.setdefault(key, Files(spark, folder))
+    if key not in _spaces:
+        atexit.register(_tidy_up, _spaces.setdefault(key, Files(spark, folder)))
+    return _spaces[key]
+
+
+def _tidy_up(files: Files) -> None:
+    """Remove this run's scratch folders as the program ends, unless the JVM has gone already."""
+    with contextlib.suppress(Py4JError, OSError):
+        files.discard_all()
 
 
 def new_folder(spark: SparkSession) -> str:
