@@ -19,6 +19,7 @@ from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs, read_back
 from chainmill.session import get_session
 from chainmill.sources import datasets
+from chainmill.sources.folder import FILES_PER_BATCH
 from chainmill.sources.nodes import LiveNodes
 from chainmill.storage import catalog, scratch
 from chainmill.storage.table import Store
@@ -47,8 +48,11 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new blocks from extract files and bring the derived tables up to date."""
     inputs, store = Inputs(spark, args.input), Store(spark, args.store)
-    names, call = inputs.named_labels(), inputs.nodes.call
-    refresh.refresh_chains(store, inputs.chains, inputs.scan_extracts, call, names, args.families)
+    nodes = inputs.nodes
+    if args.nodes:
+        nodes = LiveNodes(spark, read_config(args.nodes).clients, args.concurrency)
+    extracts, names = inputs.scan_extracts, inputs.named_labels()
+    refresh.refresh_chains(store, inputs.chains, extracts, nodes.call, names, args.families)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refreshing = command(_refresh, "input", "store")
+    refreshing.add_argument("--nodes", metavar="CONFIG", help="call contracts on these live nodes")
     syncing = command(_sync, "config", "store")
     syncing.add_argument("--labels", help="folder of the label tables; by default the store")
     syncing.add_argument("--every", type=float, metavar="SECONDS", help="keep following the nodes")
@@ -130,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--end", type=int, required=True, help="the first block not wanted")
     streaming = command(_stream, "input", "store")
     streaming.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
-    streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     showing = command(_table, "store")
     showing.add_argument("name", choices=sorted(catalog.TABLES))
     command(_superseded, "store")
@@ -138,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("name", choices=sorted(reports()))
     for each in (refreshing, syncing):
         each.add_argument("--families", nargs="+", choices=[*refresh.FAMILIES])
-    for each in (syncing, extracting):
+    for each in (refreshing, syncing, extracting):
         each.add_argument("--concurrency", type=int, default=LiveNodes.concurrency)
     for each in (showing, reporting):
         each.add_argument("--output", help="write Parquet to this new folder")

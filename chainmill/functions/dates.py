@@ -3,7 +3,9 @@
 They work from epoch seconds, so results do not depend on the session's time zone.
 """
 
-UTC_DATE = "date_from_unix_date(int(unix_seconds(timestamp) DIV 86400))"
+DAY_SECONDS = 86_400
+
+UTC_DATE = f"date_from_unix_date(int(unix_seconds(timestamp) DIV {DAY_SECONDS}))"
 UTC_HOUR = "timestamp_seconds(unix_seconds(timestamp) DIV 3600 * 3600)"
 UTC_WEEK = f"trunc({UTC_DATE}, 'WEEK')"
 UTC_MONTH = f"year({UTC_DATE}) * 100 + month({UTC_DATE})"

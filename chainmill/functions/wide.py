@@ -14,7 +14,9 @@ The functions take column names, or SQL snippets, because the formulas are writt
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -29,6 +31,20 @@ _LIMB_NAMES = tuple(f"l{index}" for index in range(12))
 _LARGEST = str(2**256 - 1)
 
 
+@dataclass(frozen=True)
+class _Base:
+    """A way to write a word as ``count`` digits. ``text`` is the SQL that spells one of them."""
+
+    radix: int
+    count: int
+    text: str
+
+
+# Ten products of a binary and a decimal digit still add up within a long.
+_BINARY = _Base(2**32, 8, "lpad(hex({}), 8, '0')")
+_DECIMAL = _Base(10**8, 10, "lpad(string({}), 8, '0')")
+
+
 def _starts_with(word: str, byte: str, count: int) -> str:
     return f"substring({word}, 1, {count}) = X'{byte * count}'"
 
@@ -59,74 +75,69 @@ def is_amount(text: str) -> Column:
     )
 
 
+def _rebase(digits: str, old: _Base, new: _Base) -> str:
+    """The text in the new base of an array of old digits, the lowest first.
+
+    This is long multiplication: each old digit times its place value, written in the new base, is
+    added column by column, and then the carries are passed on.
+    """
+    place_values = [
+        [old.radix**place // new.radix**column % new.radix for column in range(new.count)]
+        for place in range(old.count)
+    ]
+    products = f"""zip_with(
+        {digits},
+        from_json('{json.dumps(place_values)}', 'array<array<bigint>>'),
+        (digit, place) -> transform(place, factor -> digit * factor))"""
+    columns = f"""aggregate(
+        {products},
+        array_repeat(0L, {new.count}),
+        (sums, product) -> zip_with(sums, product, (a, b) -> a + b))"""
+    return f"""aggregate(
+        {columns},
+        named_struct('carry', 0L, 'text', ''),
+        (done, total) -> named_struct(
+            'carry', (total + done.carry) DIV {new.radix},
+            'text', concat({new.text.format(f"(total + done.carry) % {new.radix}")}, done.text))
+        ).text"""
+
+
 def from_text(text: str) -> Column:
     """The word for a decimal string that passes :func:`is_amount`.
 
-    Amounts that fit a long or a decimal, which is nearly all of them, take a short cut. The rest
-    are folded nine digits at a time into four 64-bit parts.
+    Nearly all amounts have at most 27 digits. They take a short cut of one multiplication.
     """
-    base = f"{2**64}BD"
-    whole = f"CAST({text} AS DECIMAL(38, 0))"
-    padded = f"right(concat(repeat('0', 81), {text}), 81)"
-
-    def as_hex(part: str) -> str:
-        return f"lpad(conv(CAST({part} AS STRING), 10, 16), 16, '0')"
-
-    carry, parts = f"CAST(substring({padded}, at, 9) AS BIGINT)", []
-    for index in range(4):
-        total = f"(parts[{index}] * 1000000000 + {carry})"
-        parts.append(f"CAST({total} % {base} AS DECIMAL(20, 0))")
-        carry = f"{total} DIV {base}"
-    folded = f"""aggregate(
-        sequence(1, 73, 9),
-        array_repeat(CAST(0 AS DECIMAL(20, 0)), 4),
-        (parts, at) -> array({", ".join(parts)}),
-        parts -> concat({", ".join(as_hex(f"parts[{index}]") for index in (3, 2, 1, 0))}))"""
+    head, tail = f"bigint(left({text}, length({text}) - 9))", f"bigint(right({text}, 9))"
+    low = f"(({head} & {2**32 - 1}) * {10**9} + {tail})"
+    high = f"shiftright({head}, 32) * {10**9} + shiftright({low}, 32)"
+    padded = f"concat('{'0' * 80}', {text})"
+    digits = f"transform(sequence(-8, -80, -8), at -> bigint(substring({padded}, at, 8)))"
     return F.expr(
         f"""unhex(lpad(CASE
             WHEN octet_length({text}) <= 19 THEN conv({text}, 10, 16)
-            WHEN octet_length({text}) <= 38
-                THEN concat(hex({whole} DIV {base}), {as_hex(f"{whole} % {base}")})
-            ELSE {folded} END, 64, '0'))"""
+            WHEN octet_length({text}) <= 27
+                THEN concat(hex({high}), {_BINARY.text.format(f"{low} & {2**32 - 1}")})
+            ELSE {_rebase(digits, _DECIMAL, _BINARY)} END, 64, '0'))"""
     )
 
 
-def _low_120_bits(word: str) -> str:
-    high, low = _digits(word, 18, 7), _digits(word, 25, 8)
-    return f"(CAST({high} AS DECIMAL(17, 0)) * {2**64}BD + CAST({low} AS DECIMAL(20, 0)))"
-
-
-def _fold_to_text(piece: str) -> str:
-    """Digits of a non-zero number whose 32-bit piece at byte ``at`` is the SQL ``piece``.
-
-    The eight pieces are folded into three decimal parts of 27 digits.
-    """
-    base = f"{10**27}BD"
-    carry, parts = f"({piece})", []
-    for index in range(3):
-        total = f"(parts[{index}] * {2**32}BD + {carry})"
-        parts.append(f"CAST({total} % {base} AS DECIMAL(27, 0))")
-        carry = f"{total} DIV {base}"
-    padded = ", ".join(f"lpad(CAST(parts[{index}] AS STRING), 27, '0')" for index in (2, 1, 0))
-    return f"""aggregate(
-        sequence(1, 29, 4),
-        array_repeat(CAST(0 AS DECIMAL(27, 0)), 3),
-        (parts, at) -> array({", ".join(parts)}),
-        parts -> trim(LEADING '0' FROM concat({padded})))"""
-
-
 def to_text(word: str, signed: bool = False) -> Column:
-    """The exact decimal string of a word. Only magnitudes beyond 2^120 need the long fold."""
-    piece = f"CAST({_digits(word, 'at', 4)} AS BIGINT)"
+    """The exact decimal string of a word. Magnitudes below 2^120 take a short cut."""
+    low_120_bits = (
+        f"CAST({_digits(word, 18, 7)} AS DECIMAL(17, 0)) * {2**64}BD"
+        f" + CAST({_digits(word, 25, 8)} AS DECIMAL(20, 0))"
+    )
     cases = {
         _starts_with(word, "00", 24): _digits(word, 25, 8),
-        _starts_with(word, "00", 17): f"CAST({_low_120_bits(word)} AS STRING)",
+        _starts_with(word, "00", 17): f"string({low_120_bits})",
     }
+    minus, digit = "''", f"bigint({_digits(word, 'at', 4)})"
     if signed:
-        negated_piece = f"{2**32 - 1} - {piece} + IF(at = 29, 1, 0)"
-        cases[_starts_with(word, "FF", 17)] = f"CAST({_low_120_bits(word)} - {2**120}BD AS STRING)"
-        cases[f"{word} >= X'80'"] = f"concat('-', {_fold_to_text(negated_piece)})"
-    cases[f"{word} IS NOT NULL"] = _fold_to_text(piece)
+        cases[_starts_with(word, "FF", 17)] = f"string({low_120_bits} - {2**120}BD)"
+        minus = f"IF({word} >= X'80', '-', '')"
+        digit = f"IF({word} >= X'80', {2**32 - 1} - {digit} + int(at = 29), {digit})"
+    magnitude = _rebase(f"transform(sequence(29, 1, -4), at -> {digit})", _BINARY, _DECIMAL)
+    cases[f"{word} IS NOT NULL"] = f"concat({minus}, trim(LEADING '0' FROM {magnitude}))"
     branches = " ".join(f"WHEN {condition} THEN {text}" for condition, text in cases.items())
     return F.expr(f"CASE {branches} END")
 
@@ -136,6 +147,21 @@ def to_double(word: str) -> Column:
     return F.expr(f"CAST(concat('0x', hex({word}), 'p0') AS DOUBLE)")
 
 
+def subtract(left: str, right: str) -> Column:
+    """The word ``left - right``, in pieces of seven bytes.
+
+    A piece borrows exactly if the bytes after it are lower on the left than on the right.
+    """
+    pieces = []
+    for start, length in ((1, 4), (5, 7), (12, 7), (19, 7), (26, 7)):
+        minuend, subtrahend = (f"bigint({_digits(word, start, length)})" for word in (left, right))
+        rest = start + length
+        borrow = f"bigint(substring({left}, {rest}) < substring({right}, {rest}))"
+        piece = f"({minuend} - {subtrahend} - {borrow}) & {256**length - 1}L"
+        pieces.append(f"lpad(hex({piece}), {2 * length}, '0')")
+    return F.expr(f"IF({right} = {ZERO}, {left}, unhex(concat({', '.join(pieces)})))")
+
+
 def _limb_struct(values: Iterable[str]) -> Column:
     fields = ", ".join(f"{value} AS {name}" for name, value in zip(_LIMB_NAMES, values))
     return F.expr(f"struct({fields})")
@@ -148,7 +174,7 @@ def _limbs(word: str) -> list[str]:
             f"IF({word} < X'{'00' * (start + 6)}01', 0L,"
             f" CAST(conv(hex(substring({word}, {start}, 8)), 16, -10) AS BIGINT))"
         )
-        limbs += [f"shiftright({quarter}, {low}) & {2**width - 1}" for low, width in _QUARTER_LIMBS]
+        limbs += [f"shiftright({quarter}, {low}) & {2**bits - 1}L" for low, bits in _QUARTER_LIMBS]
     return limbs
 
 
@@ -178,15 +204,15 @@ def _from_limbs(limbs: str) -> Column:
     for _ in range(4):
         bits = []
         for low, width in _QUARTER_LIMBS:
-            total = f"(coalesce({limbs}.{next(names)}, 0){carry})"
-            bits.append(f"shiftleft({total} & {2**width - 1}, {low})")
+            total = f"({limbs}.{next(names)}{carry})"
+            bits.append(f"shiftleft({total} & {2**width - 1}L, {low})")
             carry = f" + shiftright({total}, {width})"
         quarters.append(f"lpad(hex({' | '.join(bits)}), 16, '0')")
     return F.expr(f"unhex(concat({', '.join(reversed(quarters))}))")
 
 
 def settle(rows: DataFrame, *limb_sums: str) -> DataFrame:
-    """Turn columns of summed limbs into words by passing on their carries. An empty sum is 0.
+    """Turn columns of summed limbs into words by passing on their carries.
 
     Exploding a one-element array keeps Catalyst from copying the long carry formula into every
     later filter on the word, which would make the generated method too large for the JIT.
@@ -201,9 +227,3 @@ def agg(groups: GroupedData, *measures: Column, **limb_sums: Column) -> DataFram
     """``groups.agg(*measures)`` plus one word column for each named :func:`sum_limbs`."""
     totals = groups.agg(*measures, *(total.alias(name) for name, total in limb_sums.items()))
     return settle(totals, *limb_sums)
-
-
-def with_difference(rows: DataFrame, name: str, left: str, right: str) -> DataFrame:
-    """Add the word ``left - right`` as column ``name``."""
-    difference = _limb_struct(f"({a}) - ({b})" for a, b in zip(_limbs(left), _limbs(right)))
-    return settle(rows.withColumn(name, difference), name)

@@ -19,8 +19,9 @@ OUTLIER_SCORE = 3.5
 # A pool needs this many trading days before any of them is scored.
 MIN_DAYS = 5
 
-# Wash trading: at least this many trades, of whose volume their own traders undo this share.
-WASH_MIN_TRADES = 4
+# Wash trading: traders undo this share of the day's volume, and one of them buys and sells at
+# least so many times. Doing it once is a sandwich or a change of mind.
+WASH_MIN_REVERSALS = 2
 WASH_MIN_SHARE = 0.8
 
 # Manipulation: a swing of which no more than this share is left at the end of the day.
@@ -37,15 +38,18 @@ _SCORED = {
 def pool_days(trades: DataFrame) -> DataFrame:
     """Each pool's trading per UTC date, from trades that have a ``trader`` column.
 
-    ``wash_share`` is the part of the token0 volume that traders both bought and sold that day.
-    ``price_swing`` is the logarithm of the highest over the lowest price paid, and ``price_move``
-    that of the last over the first.
+    ``wash_share`` is the part of the token0 volume that traders both bought and sold that day, and
+    ``most_reversals`` the most pairs of a buy and a sell by one trader. ``price_swing`` is the
+    logarithm of the highest over the lowest price paid, and ``price_move`` that of the last over
+    the first.
     """
-    priced = trades.withColumns(
-        {"paid": wide.to_double("amount_in"), "got": wide.to_double("amount_out")}
-    ).selectExpr("*", f"{UTC_DATE} AS date", "ln(IF(zero_for_one, got / paid, paid / got)) AS price")
+    amounts = {"paid": wide.to_double("amount_in"), "got": wide.to_double("amount_out")}
+    priced = trades.withColumns(amounts).selectExpr(
+        "*", f"{UTC_DATE} AS date", "ln(IF(zero_for_one, got / paid, paid / got)) AS price"
+    )
     traders = priced.groupBy("pool", "chain", "version", "date", "trader").agg(
-        F.expr("count(*) AS trades"),
+        F.expr("count_if(zero_for_one) AS sells"),
+        F.expr("count_if(NOT zero_for_one) AS buys"),
         F.expr("sum(IF(zero_for_one, paid, 0)) AS sold"),
         F.expr("sum(IF(zero_for_one, 0, got)) AS bought"),
         F.expr("min(price) AS low"),
@@ -55,8 +59,9 @@ def pool_days(trades: DataFrame) -> DataFrame:
     )
     undone = "IF(trader IS NULL, 0, 2 * least(sold, bought))"
     return traders.groupBy("pool", "chain", "version", "date").agg(
-        F.expr("sum(trades) AS trade_count"),
+        F.expr("sum(sells + buys) AS trade_count"),
         F.expr("count(trader) AS trader_count"),
+        F.expr("max(IF(trader IS NULL, 0, least(sells, buys))) AS most_reversals"),
         F.expr("sum(sold + bought) AS volume0"),
         F.expr(f"sum({undone}) / sum(sold + bought) AS wash_share"),
         F.expr("max(high) - min(low) AS price_swing"),
@@ -67,7 +72,9 @@ def pool_days(trades: DataFrame) -> DataFrame:
 def _with_scores(days: DataFrame) -> DataFrame:
     """The medians are exact; a pool has one row per date here."""
     pool = "OVER (PARTITION BY pool, chain, version)"
-    gaps = {name: F.expr(f"{value} - median({value}) {pool}") for name, (value, _) in _SCORED.items()}
+    gaps = {
+        name: F.expr(f"{value} - median({value}) {pool}") for name, (value, _) in _SCORED.items()
+    }
     scores = {
         name: F.expr(
             f"""CASE WHEN count(*) {pool} >= {MIN_DAYS}
@@ -95,12 +102,13 @@ def swap_anomalies(trades: DataFrame, pool_tokens: DataFrame) -> DataFrame:
         "date",
         "trade_count",
         "trader_count",
+        "most_reversals",
         "volume0",
         "wash_share",
         "price_swing",
         "price_move",
         *_SCORED,
-        f"""trade_count >= {WASH_MIN_TRADES} AND wash_share >= {WASH_MIN_SHARE}
+        f"""most_reversals >= {WASH_MIN_REVERSALS} AND wash_share >= {WASH_MIN_SHARE}
             AND coalesce(greatest(wash_score, volume_score) >= {OUTLIER_SCORE}, true)
             AS wash_trading""",
         f"""coalesce(swing_score >= {OUTLIER_SCORE}, false)

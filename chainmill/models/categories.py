@@ -6,7 +6,6 @@ different scales. Labels supply the target only; every feature comes from transa
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from chainmill.functions.literals import sql_literal
 from chainmill.operators.activity import each_once
 from chainmill.operators.labels import undisputed_categories
-from chainmill.storage.scratch import Saved, materialize
+from chainmill.storage.scratch import materialize
 
 # The most-called methods each get a feature; the rest are pooled.
 METHOD_FEATURES = 32
@@ -52,10 +51,23 @@ def sender_features(transactions: DataFrame) -> DataFrame:
         *(f"count_if(method = {method}) / count(*)" for method in methods),
     ]
     return rows.groupBy("address").agg(
-        F.expr("count(*) AS transaction_count"), F.expr(f"array({', '.join(features)}) AS behaviour")
+        F.expr("count(*) AS transaction_count"),
+        F.expr(f"array({', '.join(features)}) AS behaviour"),
     )
 
 
+def _with_guesses(senders: DataFrame, training: DataFrame, seed: int) -> DataFrame:
+    if training.isEmpty():
+        return senders.selectExpr("*", "string(NULL) AS guess", "double(NULL) AS confidence")
+    indexer = StringIndexer(inputCol="category", outputCol="label").fit(training)
+    forest = RandomForestClassifier(
+        numTrees=40, maxDepth=8, minInstancesPerNode=2, featureSubsetStrategy="0.4", seed=seed
+    ).fit(indexer.transform(training))
+    naming = IndexToString(inputCol="prediction", outputCol="guess", labels=indexer.labels)
+    confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
+    return naming.transform(forest.transform(senders)).withColumn("confidence", confidence)
+
+
 def predict_categories(transactions: DataFrame, labels: DataFrame, seed: int = 1) -> DataFrame:
     """A predicted category and the confidence in it for every sender.
 
@@ -66,20 +78,9 @@ def predict_categories(transactions: DataFrame, labels: DataFrame, seed: int = 1
         WHEN int(conv(hex(substring(address, -1)), 16, 10)) % 5 = 0 THEN 'test'
         ELSE 'train' END"""
     described = sender_features(transactions).join(undisputed_categories(labels), "address", "left")
-    senders = Saved(described.withColumn("split", F.expr(split)), count_where="split = 'train'")
-    rows = senders.rows.withColumn("features", array_to_vector("behaviour"))
-    if senders.count:
-        indexer = StringIndexer(inputCol="category", outputCol="label")
-        forest = RandomForestClassifier(
-            numTrees=40, maxDepth=8, minInstancesPerNode=2, featureSubsetStrategy="0.4", seed=seed
-        )
-        indexed, trees = Pipeline(stages=[indexer, forest]).fit(rows.where("split = 'train'")).stages
-        naming = IndexToString(inputCol="prediction", outputCol="guess", labels=indexed.labels)
-        confidence = F.least(F.array_max(vector_to_array("probability")), F.lit(1.0))
-        scored = naming.transform(trees.transform(rows)).withColumn("confidence", confidence)
-    else:
-        scored = rows.selectExpr("*", "string(NULL) AS guess", "double(NULL) AS confidence")
-    return scored.selectExpr(
+    senders = materialize(described.withColumn("split", F.expr(split)))
+    senders = senders.withColumn("features", array_to_vector("behaviour"))
+    return _with_guesses(senders, senders.where("split = 'train'"), seed).selectExpr(
         "address",
         "split",
         "category AS known_category",

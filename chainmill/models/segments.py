@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.functions.dates import UTC_DATE
 from chainmill.operators.activity import each_once
-from chainmill.storage.scratch import Saved
+from chainmill.storage.scratch import materialize
 
 SEGMENTS = 8
 
@@ -46,7 +46,7 @@ def _with_points(senders: DataFrame) -> DataFrame:
     """The measures have heavy tails, so a point is their logarithms, standardised."""
     moments = (f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in MEASURES)
     coordinates = {
-        f"{name}_score": F.expr(f"(log1p({name}) - {mean}D) / {spread}D" if spread > 1e-12 else "0D")
+        f"{name}_score": (F.log1p(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
         for name, (mean, spread) in zip(MEASURES, senders.selectExpr(*moments).first())
     }
     assembler = VectorAssembler(inputCols=list(coordinates), outputCol="features")
@@ -55,12 +55,12 @@ def _with_points(senders: DataFrame) -> DataFrame:
 
 def sender_segments(transactions: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Each sender's measures and ``segment``, from one clustering of all chains."""
-    senders = Saved(sender_measures(transactions))
-    if not senders.count:
-        return senders.rows.withColumn("segment", F.lit(0))
-    points = _with_points(senders.rows)
+    senders = materialize(sender_measures(transactions))
+    if senders.isEmpty():
+        return senders.withColumn("segment", F.lit(0))
+    points = _with_points(senders)
     # The block solver fails when there are fewer distinct points than segments.
     clustering = KMeans(
         k=segments, seed=seed, maxIter=50, tol=0.02, solver="row", predictionCol="segment"
     )
-    return clustering.fit(points).transform(points).select(*senders.rows.columns, "segment")
+    return clustering.fit(points).transform(points).select(*senders.columns, "segment")

@@ -111,10 +111,17 @@ def _finish_sketches(state: DataFrame) -> DataFrame:
     return _finish(state, "hll_sketch_estimate(recipients)")
 
 
-eoa_summary = Rollup(_partial_pairs, _merge_pairs, _finish_pairs)
+exact_eoa_summary = Rollup(_partial_pairs, _merge_pairs, _finish_pairs)
 sketched_eoa_summary = Rollup(_partial_sketches, _merge_sketches, _finish_sketches)
 
 
+def eoa_summary(transactions: DataFrame) -> DataFrame:
+    """The exact summary at once. With no state to keep, only narrow rows are shuffled per pair."""
+    state = _as_state(transactions)
+    recipients = state.groupBy("eoa", "chain").agg(F.expr("count(DISTINCT recipient) AS reached"))
+    return _finish(_merge(state, []).join(recipients, ["eoa", "chain"]), "reached")
+
+
 def cross_chain_senders(transactions: DataFrame) -> DataFrame:
     """The senders that are active on several chains, and the order in which they came to them."""
     per_chain = transactions.groupBy(F.col("from_address").alias("eoa"), "chain").agg(

@@ -43,7 +43,8 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
         .groupBy("chain", "from_address", "date")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
     )
-    first_date = "min(IF(transaction_count > 0, date, NULL)) OVER (PARTITION BY from_address, chain)"
+    active_date = "IF(transaction_count > 0, date, NULL)"
+    first_date = f"min({active_date}) OVER (PARTITION BY from_address, chain)"
     return (
         sender_days.selectExpr("*", f"{first_date} AS first_date")
         .groupBy("chain", "date")

@@ -22,6 +22,11 @@ MIN_SIMILARITY = 0.5
 BANDS = 64
 HASHES_PER_BAND = 4
 
+# Four standard errors of the similarity that a whole signature of 256 hashes suggests.
+ESTIMATE_SLACK = 0.125
+
+_SIDES = ("small", "large")
+
 
 def _profiles(members: DataFrame, min_audience: int) -> DataFrame:
     """Each token's audience ``size``, and its ``model``: the lowest token with that audience."""
@@ -36,25 +41,44 @@ def _profiles(members: DataFrame, min_audience: int) -> DataFrame:
     return lookup_join(tokens, models, audience).drop("digest")
 
 
-def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs that share a band and are close enough in size, the smaller audience first."""
-    minima = (f"min(xxhash64(seed, {number}))" for number in range(HASHES_PER_BAND))
-    buckets = (
+def _signatures(members: DataFrame) -> DataFrame:
+    """Each token's MinHash values as an array of bands."""
+    minima = ", ".join(f"min(xxhash64(seed, {number}))" for number in range(HASHES_PER_BAND))
+    return (
         members.selectExpr("chain", "contract", "size", "xxhash64(address) AS member")
         .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
         .selectExpr("*", "xxhash64(member, band) AS seed")
         .groupBy("chain", "contract", "size", "band")
-        .agg(F.expr(f"xxhash64(band, {', '.join(minima)}) AS bucket"))
+        .agg(F.expr(f"array({minima}) AS minima"))
+        .groupBy("contract", "chain", "size")
+        .agg(F.expr("sort_array(collect_list(struct(band, minima))).minima AS bands"))
     )
-    small = buckets.selectExpr("chain", "bucket", "contract AS small", "size AS small_size")
-    large = buckets.selectExpr("chain", "bucket", "contract AS large", "size AS large_size")
-    return (
+
+
+def _candidates(signatures: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs that share a band and whose sizes and signatures are close, the smaller one first.
+
+    Comparing signatures spares the exact check for large audiences that met by chance.
+    """
+    buckets = signatures.selectExpr("*", "posexplode(bands) AS (band, minima)")
+    bucket = "xxhash64(band, minima) AS bucket"
+    small, large = (
+        buckets.selectExpr("chain", bucket, f"contract AS {side}", f"size AS {side}_size")
+        for side in _SIDES
+    )
+    pairs = (
         small.join(large, ["bucket", "chain"])
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"small_size >= large_size * {min_similarity}")
         .drop("bucket")
         .distinct()
     )
+    compared = pairs
+    for side in _SIDES:
+        hashes = signatures.selectExpr("chain", f"contract {side}", f"flatten(bands) {side}_hashes")
+        compared = lookup_join(compared, hashes, ["chain", side], "inner")
+    estimate = "size(array_intersect(small_hashes, large_hashes)) / size(small_hashes)"
+    return compared.where(f"{estimate} >= {min_similarity - ESTIMATE_SLACK}").select(*pairs.columns)
 
 
 def _verified(candidates: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
@@ -89,9 +113,10 @@ def similar_audiences(
     tokens = materialize(_profiles(members, min_audience))
     models = tokens.where("contract = model").drop("model")
     model_members = lookup_join(members, models, ["chain", "contract"], "inner")
-    similar = _verified(_candidates(model_members, min_similarity), members, min_similarity)
+    candidates = materialize(_candidates(materialize(_signatures(model_members)), min_similarity))
+    similar = _verified(candidates, members, min_similarity)
     pairs = similar.union(models.selectExpr("chain", "contract", "contract", "size", "1D"))
-    for side in ("small", "large"):
+    for side in _SIDES:
         twins = tokens.selectExpr("chain", f"model AS {side}", f"contract AS {side}_token")
         pairs = lookup_join(pairs, twins, ["chain", side], "inner")
     return pairs.where("small != large OR small_token < large_token").selectExpr(

@@ -24,6 +24,19 @@ def transfer_legs(transfers: DataFrame) -> DataFrame:
     )
 
 
+def ledger(transfers: DataFrame) -> DataFrame:
+    """The two legs of each transfer as statement lines, with the other party and the direction."""
+    return transfer_legs(transfers).selectExpr(
+        *HOLDER,
+        "block_number",
+        "timestamp",
+        "log_index",
+        "IF(sign = 1, 'credit', 'debit') AS side",
+        "IF(sign = 1, from_address, to_address) AS counterparty",
+        "value",
+    )
+
+
 def _net_amounts(transfers: DataFrame, *keys: str) -> DataFrame:
     legs = transfer_legs(transfers)
     return wide.agg(legs.groupBy(*keys), balance=wide.sum_limbs("limbs", "sign"))

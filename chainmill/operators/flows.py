@@ -37,7 +37,7 @@ def net_flows(transfers: DataFrame) -> DataFrame:
         received=wide.sum_limbs("received"),
         sent=wide.sum_limbs("sent"),
     )
-    return wide.with_difference(totals, "net_flow", "received", "sent").select(
+    return totals.withColumn("net_flow", wide.subtract("received", "sent")).select(
         "chain",
         "address",
         "received_count",

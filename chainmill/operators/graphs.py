@@ -20,9 +20,9 @@ PAGERANK_STEPS_PER_SAVE = 5
 
 def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], while_any: str) -> DataFrame:
     """Apply ``step`` to the state for as long as any row meets the SQL condition."""
-    state = Saved(start, while_any)
-    while state.count:
-        previous, state = state, Saved(step(state.rows), while_any)
+    state = Saved(start)
+    while not state.rows.where(while_any).isEmpty():
+        previous, state = state, Saved(step(state.rows))
         previous.discard()
     return state.rows
 
@@ -129,7 +129,7 @@ def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     """The nodes that trails reach when each edge must come strictly later than the one before.
 
     Edges are (chain, source, target, at), and trails begin with one of ``first_steps``. The result
-    has the fewest ``hops`` of any trail and the earliest ``arrival`` of any trail. A node is visited
+    has the fewest ``hops`` and the earliest ``arrival`` among all trails. A node is visited
     again whenever a longer trail reaches it sooner, since that may open further edges.
     """
 
@@ -161,49 +161,61 @@ def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     return iterate(best(arrivals(first_steps, "1")), advance, "active").drop("active", "length")
 
 
-def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each node's ``score`` after so many steps over distinct edges, with its two degrees.
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each node with its degrees, an ``id``, its graph's ``size``, and the id of its ``stand_in``.
 
-    Nodes without outgoing edges share their score among all nodes. They are lumped into one stand-in
-    node (Ipsen and Selee, "PageRank computation, with special attention to dangling nodes", 2007),
-    so a step is one join and one sum, with no total to collect in between, and all steps but the
-    last run on the smaller lumped graph.
+    A node with outgoing edges stands for itself. All others of a graph share the id ``lump``.
     """
-    lump = "X''"
-    edges = materialize(edges)
     nodes = materialize(
         edges.selectExpr("chain", "stack(2, source, 0, 1, target, 1, 0) AS (node, ins, outs)")
         .groupBy("chain", "node")
         .agg(F.expr("sum(ins) AS in_degree"), F.expr("sum(outs) AS out_degree"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    sized = with_chain_totals(nodes, nodes, "count(*) AS size")
-    senders = nodes.where("out_degree > 0").selectExpr("chain", "node AS source", "out_degree")
-
-    # A link adds `base + weight * score of its source` to its target.
-    links = (
-        lookup_join(edges, senders, ["chain", "source"])
-        .selectExpr("chain", "source", "target", f"{damping}D / out_degree AS weight", "0D AS base")
-        .union(sized.selectExpr("chain", lump, "node", f"{damping}D / size", f"(1 - {damping}D) / size"))
+    totals = with_chain_totals(nodes, nodes, "count(*) AS size", "-1 - min(id) AS lump")
+    return totals.selectExpr("*", "IF(out_degree > 0, id, lump) AS stand_in")
+
+
+def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each node's ``score`` after so many steps over distinct edges, with its two degrees.
+
+    Nodes without outgoing edges share their score among all nodes. They are lumped into one node
+    (Ipsen and Selee, "PageRank computation, with special attention to dangling nodes", 2007). So a
+    step is one join and one sum over numeric ids, with no total to collect in between, and all
+    steps but the last run on the smaller lumped graph.
+    """
+    edges = materialize(edges)
+    nodes = _numbered_nodes(edges)
+    sources = nodes.selectExpr("chain", "node AS source", "id", "out_degree")
+    targets = nodes.selectExpr("chain", "node AS target", "id AS target_id", "stand_in")
+    numbered = lookup_join(edges, sources, ["chain", "source"])
+    numbered = lookup_join(numbered, targets, ["chain", "target"])
+
+    # A link gives its target `base + weight * score`, where the score is that of node `id`.
+    along_edges = numbered.selectExpr(
+        "id", "target_id", "stand_in", f"{damping}D / out_degree AS weight", "0D AS base"
     )
+    to_everyone = nodes.selectExpr(
+        "lump", "id", "stand_in", f"{damping}D / size", f"(1 - {damping}D) / size"
+    )
+    links = materialize(along_edges.union(to_everyone))
     lumped_links = materialize(
-        lookup_join(links, senders.withColumnRenamed("source", "target"), ["chain", "target"])
-        .groupBy("chain", "source", F.expr(f"IF(out_degree > 0, target, {lump}) AS target"))
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(base) AS base"))
+        links.groupBy("id", F.expr("stand_in AS target_id")).agg(
+            F.expr("sum(weight) AS weight"), F.expr("sum(base) AS base")
+        )
     )
 
     def step(scores: DataFrame, along: DataFrame) -> DataFrame:
         return (
-            lookup_join(along, scores, ["chain", "source"])
-            .groupBy("chain", F.expr("target AS source"))
+            lookup_join(along, scores, ["id"])
+            .groupBy(F.expr("target_id AS id"))
             .agg(F.expr("sum(base + weight * coalesce(score, 0)) AS score"))
         )
 
-    scores = sized.groupBy("chain", F.expr(f"IF(out_degree > 0, node, {lump}) AS source")).agg(
-        F.expr("sum(1D / size) AS score")
-    )
+    scores = nodes.groupBy(F.expr("stand_in AS id")).agg(F.expr("sum(1D / size) AS score"))
     for done in range(1, steps):
         scores = step(scores, lumped_links)
         if done % PAGERANK_STEPS_PER_SAVE == 0:
             scores = materialize(scores)
-    final = step(scores, links).withColumnRenamed("source", "node")
-    return final.join(nodes, ["chain", "node"])
+    ranked = step(scores, links).join(nodes, "id")
+    return ranked.select("chain", "node", "score", "in_degree", "out_degree")

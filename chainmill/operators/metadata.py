@@ -83,6 +83,8 @@ def from_results(results: DataFrame, dimension: Dimension) -> DataFrame:
 def look_up(keys: DataFrame, dimension: Dimension, call: ContractCaller) -> DataFrame:
     """The dimension's row for each of the distinct keys, from one call per key and getter."""
     requests = keys.selectExpr(
-        "chain", f"{dimension.key} AS contract", f"explode(array({dimension.selectors})) AS selector"
+        "chain",
+        f"{dimension.key} AS contract",
+        f"explode(array({dimension.selectors})) AS selector",
     )
     return from_results(call(requests), dimension)

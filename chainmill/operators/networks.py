@@ -62,7 +62,8 @@ def trace_funds(
     Coin only moves forward in time, and a trail ends at an exchange, where it mixes with everyone
     else's.
     """
-    roles = labels.where(F.col("category").isin(source_category, "exchange")).groupBy("address").agg(
+    relevant = labels.where(F.col("category").isin(source_category, "exchange"))
+    roles = relevant.groupBy("address").agg(
         F.bool_or(F.col("category") == source_category).alias("is_source"),
         F.expr("any(category = 'exchange') AS is_exchange"),
     )
@@ -85,7 +86,7 @@ def trace_funds(
 
 
 def token_routes(pool_tokens: DataFrame, wrapped_native: Mapping[str, bytes]) -> DataFrame:
-    """For each pooled token, the length and first step of its shortest route to the wrapped coin."""
+    """The length and first step of each pooled token's shortest route to the wrapped coin."""
     edges = materialize(
         pool_tokens.where(F.col("chain").isin(*wrapped_native))
         .where("token0 != token1")
@@ -97,11 +98,12 @@ def token_routes(pool_tokens: DataFrame, wrapped_native: Mapping[str, bytes]) ->
     reached = graphs.distances(edges, coins.selectExpr("chain", "source AS node").distinct())
     # A token's nearest neighbour is one hop nearer than the token, unless that is the coin itself.
     is_coin = is_wrapped_native("token", wrapped_native)
+    nearest = f"min(struct(hops, target, pool)) FILTER (WHERE hops IS NOT NULL AND NOT {is_coin})"
     return (
         lookup_join(edges, reached.withColumnRenamed("node", "target"), ["chain", "target"])
         .withColumnRenamed("source", "token")
         .groupBy("token", "chain")
-        .agg(F.expr(f"min(struct(hops, target, pool)) FILTER (WHERE hops >= 0 AND NOT {is_coin}) via"))
+        .agg(F.expr(f"{nearest} AS via"))
         .selectExpr(
             "chain",
             "token",

@@ -34,7 +34,7 @@ current_owners = Rollup(_last_transfers, _latest, _live)
 
 
 def ownership_history(transfers: DataFrame) -> DataFrame:
-    """One interval per distinct transfer to an owner, which lasts until the token's next transfer."""
+    """One interval per distinct transfer to an owner, lasting until the token's next transfer."""
     order = ["block_number", "log_index"]
     moves = transfers.selectExpr(*NFT, *order, "to_address AS owner", "timestamp AS held_from")
     return (

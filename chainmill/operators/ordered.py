@@ -17,9 +17,12 @@ from chainmill.functions import wide
 
 SEGMENT_BLOCKS = 1024
 
+# Where a key has one row per block at most, segments can be longer and need fewer handovers.
+LONG_SEGMENT_BLOCKS = 65_536
 
-def _segmented(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"block_number DIV {SEGMENT_BLOCKS} AS segment")
+
+def _segmented(rows: DataFrame, by: str = "block_number", size: int = SEGMENT_BLOCKS) -> DataFrame:
+    return rows.selectExpr("*", f"{by} DIV {size} AS segment")
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:
@@ -37,7 +40,7 @@ def _without_handovers(rows: DataFrame) -> DataFrame:
 
 def with_running_limbs(rows: DataFrame, keys: Sequence[str], limbs: str, name: str) -> DataFrame:
     """Add the sum of ``limbs`` over the key's blocks so far. Rows are one per key and block."""
-    rows = _segmented(rows)
+    rows = _segmented(rows, size=LONG_SEGMENT_BLOCKS)
     earlier = f"{_window(keys, ['segment'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     openings = (
         rows.groupBy(*keys, "segment")
@@ -61,13 +64,13 @@ def with_next(
 ) -> DataFrame:
     """Add the ``value`` of the key's next row, null for the last one.
 
-    ``order`` starts with ``block_number``, and ``value`` never falls along it.
+    ``order`` starts with a counter such as ``block_number``, and ``value`` never falls along it.
     """
-    rows = _segmented(rows).selectExpr("*", f"{value} AS {name}")
+    rows = _segmented(rows, order[0]).selectExpr("*", f"{value} AS {name}")
     successors = (
         rows.groupBy(*keys, "segment")
-        .agg(F.expr(f"min({name}) AS opening"))
-        .selectExpr(*keys, "segment", f"lead(opening) OVER ({_window(keys, ['segment'])}) AS {name}")
+        .agg(F.expr(f"min({name}) AS {name}"))
+        .withColumn(name, F.expr(f"lead({name}) OVER ({_window(keys, ['segment'])})"))
         .where(f"{name} IS NOT NULL")
     )
     within = _window([*keys, "segment"], [f"{column} NULLS LAST" for column in order])

@@ -50,13 +50,13 @@ v3_stats = Rollup(_partial_v3_stats, _merge_v3_stats)
 """Swaps and the sums of their absolute amounts, per version 3 pool and UTC date."""
 
 
-def first_announcements(v2_pools: DataFrame) -> DataFrame:
-    """Each version 2 pool as first announced. Anyone can announce it again with other tokens."""
-    first = "min(struct(block_number, log_index, factory, token0, token1)) AS first"
+def first_announcements(announcements: DataFrame, *extra_fields: str) -> DataFrame:
+    """Each pool as first announced. Anyone can announce it again with other tokens."""
+    fields = ["factory", "token0", "token1", *extra_fields]
     return (
-        v2_pools.groupBy("pool", "chain")
-        .agg(F.expr(first))
-        .select("chain", "pool", "first.factory", "first.token0", "first.token1")
+        announcements.groupBy("pool", "chain")
+        .agg(F.expr(f"min(struct(block_number, log_index, {', '.join(fields)})) AS first"))
+        .select("chain", "pool", *(f"first.{field}" for field in fields))
     )
 
 
@@ -122,3 +122,40 @@ def v3_candles(swaps: DataFrame) -> DataFrame:
             "close.liquidity AS close_liquidity",
         )
     )
+
+
+def v2_closing_reserves(syncs: DataFrame, v2_pools: DataFrame) -> DataFrame:
+    """Each version 2 pool's reserves and price at the end of every UTC date that changed them."""
+    return (
+        syncs.groupBy("pool", "chain", F.expr(f"{UTC_DATE} AS date"))
+        .agg(F.expr("max(struct(block_number, log_index, reserve0, reserve1)) AS last"))
+        .join(first_announcements(v2_pools), ["pool", "chain"], "left")
+        .select(*POOL_DAY, "token0", "token1", "last.reserve0", "last.reserve1")
+        .withColumn("price", F.try_divide(wide.to_double("reserve1"), wide.to_double("reserve0")))
+    )
+
+
+def v3_registry(announcements: DataFrame, v3_pools: DataFrame) -> DataFrame:
+    """Every version 3 pool that was announced or has swaps, with the two sources compared.
+
+    ``status`` is 'unused' without a swap, 'unannounced' without an announcement, 'conflicting' if
+    the pool itself names another token than its announcement does, and otherwise 'active'.
+    """
+    own = v3_pools.selectExpr("chain", "pool", "struct(token0, token1) AS own")
+    return (
+        first_announcements(announcements, "fee", "tick_spacing")
+        .join(own, ["pool", "chain"], "full")
+        .selectExpr(
+            "chain",
+            "pool",
+            "factory",
+            "coalesce(own.token0, token0) AS token0",
+            "coalesce(own.token1, token1) AS token1",
+            "fee",
+            "tick_spacing",
+            """CASE WHEN own IS NULL THEN 'unused'
+                WHEN factory IS NULL THEN 'unannounced'
+                WHEN own.token0 != token0 OR own.token1 != token1 THEN 'conflicting'
+                ELSE 'active' END AS status""",
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainmill.functions import wide
 from chainmill.operators.activity import each_once
-from chainmill.operators.ordered import block_runs
+from chainmill.operators.ordered import block_runs, with_next
 from chainmill.operators.skew import lookup_join
 from chainmill.sources.datasets import BLOCKS, TRANSACTIONS, Dataset
 
@@ -35,19 +35,29 @@ def audit(extracts: Mapping[Dataset, DataFrame]) -> DataFrame:
     blocks = extracts[BLOCKS].selectExpr("chain", "block_number", "true AS has_block").distinct()
     outcomes = each_once(extracts[TRANSACTIONS], "success")
     distinct_rows = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    with_block = lookup_join(distinct_rows, blocks, ["chain", "block_number"])
+    per_block = (
+        lookup_join(distinct_rows, outcomes, ["chain", "transaction_hash"])
+        .groupBy("chain", "dataset", "block_number")
+        .agg(
+            F.expr("sum(copies) AS copies"),
+            F.expr("count(*) AS rows"),
+            F.expr("count(transaction_hash) - count(success) AS orphaned"),
+            F.expr("count_if(NOT success) AS failed"),
+            F.expr("count_if(NOT valid) AS invalid"),
+        )
+    )
     return (
-        lookup_join(with_block, outcomes, ["chain", "transaction_hash"])
+        per_block.join(blocks, ["block_number", "chain"], "left")
         .groupBy("chain", "dataset")
         .agg(
             F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies) - count(*) AS repeated_rows"),
+            F.expr("sum(copies - rows) AS repeated_rows"),
             F.expr("min(block_number) AS first_block"),
             F.expr("max(block_number) AS last_block"),
-            F.expr("count_if(has_block IS NULL) AS without_block"),
-            F.expr("count(transaction_hash) - count(success) AS without_transaction"),
-            F.expr("count_if(NOT success) AS of_failed_transaction"),
-            F.expr("count_if(NOT valid) AS invalid_amounts"),
+            F.expr("sum(IF(has_block, 0, rows)) AS without_block"),
+            F.expr("sum(orphaned) AS without_transaction"),
+            F.expr("sum(failed) AS of_failed_transaction"),
+            F.expr("sum(invalid) AS invalid_amounts"),
         )
     )
 
@@ -80,6 +90,25 @@ def block_gaps(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def nonce_gaps(transactions: DataFrame) -> DataFrame:
+    """The runs of nonces that a sender skips, each of which is a transaction that is missing.
+
+    A sender numbers all its transactions, failed ones too, without gaps.
+    """
+    used = transactions.selectExpr("from_address AS sender", "chain", "nonce").distinct()
+    return (
+        with_next(used, ["sender", "chain"], ["nonce"], "nonce", "next_nonce")
+        .where("next_nonce - nonce > 1")
+        .selectExpr(
+            "chain",
+            "sender",
+            "nonce + 1 AS first_nonce",
+            "next_nonce - 1 AS last_nonce",
+            "next_nonce - nonce - 1 AS missing_transactions",
+        )
+    )
+
+
 def event_catalog(logs: DataFrame) -> DataFrame:
     """Each kind and layout of event with its counts and top emitter. Repeats count once."""
     kind = ["chain", "topic0", "topic_count"]

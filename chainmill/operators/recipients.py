@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmill.functions.abi import ZERO_ADDRESS
-from chainmill.functions.dates import UTC_DATE
+from chainmill.functions.dates import DAY_SECONDS, UTC_DATE
 from chainmill.functions.literals import per_chain
 from chainmill.operators.accounts import SKETCH_PRECISION
 from chainmill.operators.labels import label_addresses
@@ -20,7 +20,6 @@ from chainmill.operators.skew import top_k, with_chain_totals
 WINDOW_DAYS = 7
 RANKING_SIZE = 1000
 
-_DAY_SECONDS = 86400
 _BUSIEST_FIRST = "unique_senders_count DESC, transaction_count DESC, address NULLS LAST"
 
 
@@ -31,14 +30,14 @@ def last_days(transactions: DataFrame, days: int, as_of: datetime | None = None)
     UTC. A first pass over the time and block columns finds the block at which each chain's window
     starts, so that the scan of the wide columns skips all older files.
     """
-    length = days * _DAY_SECONDS
+    length = days * DAY_SECONDS
     timed = transactions.selectExpr("chain", "block_number", "unix_seconds(timestamp) AS time")
     if as_of is None:
         end = "max(latest) OVER (PARTITION BY chain)"
     else:
         end = f"{int(as_of.replace(tzinfo=as_of.tzinfo or timezone.utc).timestamp())}L"
     windows = (
-        timed.groupBy("chain", F.expr(f"time DIV {_DAY_SECONDS}"))
+        timed.groupBy("chain", F.expr(f"time DIV {DAY_SECONDS}"))
         .agg(F.expr("min(block_number) AS first_block"), F.expr("max(time) AS latest"))
         .selectExpr("chain", "first_block", "latest", f"{end} AS window_end")
         .where(f"latest >= window_end - {length}")
@@ -101,7 +100,8 @@ def hot_contracts(
     busiest = top_k(recipient_activity(transactions), ["chain"], _BUSIEST_FIRST, size, "address")
     described = flag_erc20(activity_with_deployment(busiest, transactions), erc20_meta)
     order = f"{_BUSIEST_FIRST}, label NULLS LAST, entity NULLS LAST"
-    return top_k(label_addresses(described, names), ["chain"], order, size, "address, label").select(
+    labelled = label_addresses(described, names)
+    return top_k(labelled, ["chain"], order, size, "address, label").select(
         "chain",
         "address",
         "entity",
@@ -136,7 +136,8 @@ def ranking_history(
     )
     windows = (
         with_chain_totals(visits, calls, "max(date) AS last_date")
-        .selectExpr("*", f"explode(sequence(0, least({days - 1}, datediff(last_date, date)))) AS age")
+        .selectExpr("*", f"least({days - 1}, datediff(last_date, date)) AS reach")
+        .selectExpr("*", "explode(sequence(0, reach)) AS age")
         .groupBy("chain", "address", F.expr("date_add(date, age) AS date"))
         .agg(
             F.expr("sum(IF(age < counts_for, senders, 0)) AS unique_senders_count"),
@@ -144,7 +145,8 @@ def ranking_history(
         )
     )
     listings = "PARTITION BY address, chain ORDER BY date"
-    return top_k(windows, ["date", "chain"], _BUSIEST_FIRST, size, "address", "hot_rank").selectExpr(
+    ranked = top_k(windows, ["date", "chain"], _BUSIEST_FIRST, size, "address", "hot_rank")
+    return ranked.selectExpr(
         "chain",
         "date",
         "hot_rank",

@@ -83,7 +83,8 @@ def _wei(text: str) -> str:
 
 
 def _with_value_string(rows: DataFrame, text: str) -> DataFrame:
-    words = rows.selectExpr("*", f"unhex(right(concat('{'0' * 64}', substring({text}, 3)), 64)) word")
+    padded = f"right(concat(repeat('0', 64), substring({text}, 3)), 64)"
+    words = rows.selectExpr("*", f"unhex({padded}) AS word")
     return words.withColumn("value_string", wide.to_text("word"))
 
 
@@ -168,7 +169,8 @@ def transaction_rows(answered: DataFrame) -> DataFrame:
     ).selectExpr(
         "*", f"{_bytes('sent.hash')} AS transaction_hash", f"{_bytes('sent.input')} AS input"
     )
-    matched = sent.join(_successful_receipts(answered), ["transaction_hash", "block_number", "chain"])
+    receipts = _successful_receipts(answered)
+    matched = sent.join(receipts, ["transaction_hash", "block_number", "chain"])
     # Latin-1 maps each byte to one character, which lets a string function count zero bytes.
     non_zero_bytes = "length(replace(decode(input, 'ISO-8859-1'), chr(0)))"
     return _with_value_string(matched, "sent.value").selectExpr(

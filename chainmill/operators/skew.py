@@ -40,13 +40,16 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group by the SQL ``order``, numbered from 1.
 
-    A group is first cut into slices by a hash of ``spread_by``, and each slice keeps its own first
-    ``k``. The task that ranks a group therefore sees at most ``k * RANKING_SLICES`` rows.
+    No task gets a whole group. Spark turns the filter on the row number into a limit that every map
+    task applies before the shuffle, so each sends at most ``k`` rows per group. Where ``k`` is too
+    large for that rule, a group is first cut into slices by a hash of ``spread_by``, and each slice
+    keeps its own first ``k``.
     """
 
     def first_rows(candidates: DataFrame, *partition: str) -> DataFrame:
         number = f"row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
         return candidates.withColumn(rank, F.expr(number)).where(f"{rank} <= {k}")
 
-    finalists = first_rows(rows, f"pmod(xxhash64({spread_by}), {RANKING_SLICES})", *keys)
-    return first_rows(finalists, *keys)
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows, f"pmod(xxhash64({spread_by}), {RANKING_SLICES})", *keys)
+    return first_rows(rows, *keys)

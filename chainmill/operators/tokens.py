@@ -9,7 +9,7 @@ from chainmill.functions import wide
 from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.functions.dates import UTC_DATE
 from chainmill.operators.balances import HOLDER, transfer_legs
-from chainmill.operators.skew import top_k
+from chainmill.operators.skew import lookup_join, top_k
 
 TOKEN = ["contract", "chain"]
 TOP_HOLDERS = 100
@@ -37,20 +37,14 @@ def token_summary(transfers: DataFrame, erc20_meta: DataFrame) -> DataFrame:
         F.expr("count_if(sign = 1) AS receipts"),
         amount=wide.sum_limbs("limbs", "IF(side = 0, sign, 1)"),
     )
-    issued = accounts.select(
-        "*",
-        wide.is_positive("amount").alias("is_positive"),
-        F.expr(f"IF(side = 0, {wide.ZERO}, amount) AS issued"),
-    ).withColumn("limbs", wide.to_limbs("issued"))
-    tokens = wide.agg(
-        issued.groupBy(*TOKEN),
+    tokens = accounts.groupBy(*TOKEN).agg(
         F.expr("sum(receipts) AS transfer_count"),
-        F.expr("count_if(side = 0 AND is_positive) AS holder_count"),
-        minted=wide.sum_limbs("limbs", "int(side = -1)"),
-        burned=wide.sum_limbs("limbs", "int(side = 1)"),
+        F.count_if(F.expr("side = 0") & wide.is_positive("amount")).alias("holder_count"),
+        F.expr(f"max(IF(side = -1, amount, {wide.ZERO})) AS minted"),
+        F.expr(f"max(IF(side = 1, amount, {wide.ZERO})) AS burned"),
     )
     return (
-        wide.with_difference(tokens, "supply", "minted", "burned")
+        tokens.withColumn("supply", wide.subtract("minted", "burned"))
         .join(erc20_meta, TOKEN, "left")
         .withColumn("units", wide.to_text("supply", signed=True).cast("double"))
         .selectExpr(
@@ -148,3 +142,28 @@ def wrapped_native_reconciliation(
     return wide.settle(
         days.withColumn("running_difference", running), "difference", "running_difference"
     )
+
+
+def open_allowances(approvals: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The last approval of each owner and spender, unless it was a revocation.
+
+    ``exposure`` is the most that the spender could take now. It is an upper bound, because a token
+    need not log how much of an allowance has been used.
+    """
+    last = "max(struct(block_number, log_index, timestamp, value)) AS last"
+    granted = (
+        approvals.groupBy("owner", "spender", *TOKEN)
+        .agg(F.expr(last))
+        .where(f"last.value != {wide.ZERO}")
+    )
+    held = holdings.withColumnRenamed("address", "owner")
+    return lookup_join(granted, held, ["owner", *TOKEN]).selectExpr(
+        "chain",
+        "contract",
+        "owner",
+        "spender",
+        "last.timestamp AS approved_at",
+        "last.value AS allowance",
+        "last.value >= X'80' AS is_unlimited",
+        f"least(last.value, coalesce(balance, {wide.ZERO})) AS exposure",
+    )

@@ -25,8 +25,12 @@ def _v2_trades(swaps: DataFrame) -> DataFrame:
         "IF(zero_for_one, amount1_out, amount0_out) AS bought",
         "IF(zero_for_one, amount1_in, amount0_in) AS bought_back",
     )
-    netted = wide.with_difference(sided, "amount_in", "sold", "sold_back")
-    return wide.with_difference(netted, "amount_out", "bought", "bought_back")
+    return sided.withColumns(
+        {
+            "amount_in": wide.subtract("sold", "sold_back"),
+            "amount_out": wide.subtract("bought", "bought_back"),
+        }
+    )
 
 
 def _v3_trades(swaps: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def _v3_trades(swaps: DataFrame) -> DataFrame:
         "IF(zero_for_one, amount0, amount1) AS amount_in",
         "IF(zero_for_one, amount1, amount0) AS loss",
     )
-    return wide.with_difference(sided, "amount_out", wide.ZERO, "loss")
+    return sided.withColumn("amount_out", wide.subtract(wide.ZERO, "loss"))
 
 
 def swap_trades(v2_swaps: DataFrame, v3_swaps: DataFrame) -> DataFrame:
@@ -77,6 +81,7 @@ def sandwiches(trades: DataFrame) -> DataFrame:
     """
     in_pool = "PARTITION BY block_number, pool, chain ORDER BY log_index"
     by_trader = "PARTITION BY block_number, pool, chain, trader ORDER BY log_index"
+    reversal = "struct(log_index, zero_for_one, amount_out, sells, buys)"
     return (
         trades.where("trader IS NOT NULL")
         .selectExpr(
@@ -84,13 +89,10 @@ def sandwiches(trades: DataFrame) -> DataFrame:
             f"count_if(zero_for_one) OVER ({in_pool}) AS sells",
             f"count_if(NOT zero_for_one) OVER ({in_pool}) AS buys",
         )
-        .selectExpr(
-            "*",
-            f"lead(struct(log_index, zero_for_one, amount_out, sells, buys)) OVER ({by_trader}) back",
-        )
+        .selectExpr("*", f"lead({reversal}) OVER ({by_trader}) AS back")
         .selectExpr("*", "IF(zero_for_one, back.sells - sells, back.buys - buys) AS victim_trades")
         .where("back.zero_for_one != zero_for_one AND victim_trades > 0")
-        .transform(wide.with_difference, "gross_profit", "back.amount_out", "amount_in")
+        .withColumn("gross_profit", wide.subtract("back.amount_out", "amount_in"))
         .selectExpr(
             "chain",
             "block_number",
@@ -126,6 +128,6 @@ def arbitrage_loops(trades: DataFrame) -> DataFrame:
             "hops[0].amount_in AS paid",
             "element_at(hops, -1).amount_out AS received",
         )
-        .transform(wide.with_difference, "gross_profit", "received", "paid")
+        .withColumn("gross_profit", wide.subtract("received", "paid"))
         .drop("received", "paid")
     )

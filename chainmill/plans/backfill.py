@@ -29,7 +29,7 @@ Cutter = Callable[[DataFrame], list[Piece]]
 
 
 def _occupied_stretches(rows: DataFrame, width: int) -> list[Row]:
-    """The lowest block, highest block and row count of each occupied stretch of ``width`` blocks."""
+    """The lowest block, highest block and row count of each stretch of ``width`` that has rows."""
     stretches = rows.groupBy("chain", F.expr(f"block_number DIV {width} AS stretch")).agg(
         F.expr("min(block_number) AS lowest"),
         F.expr("max(block_number) AS highest"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 
 from chainmill.operators import standards
 from chainmill.operators.events import decode, select_events
 from chainmill.storage import catalog
+from chainmill.storage.scratch import cached
 from chainmill.storage.table import TableSpec
 
 EVENT_TABLES = {
@@ -27,18 +28,18 @@ def logs_for(logs: DataFrame, tables: Iterable[TableSpec]) -> DataFrame:
     return select_events(logs, *(event for table in tables for event in EVENT_TABLES[table]))
 
 
-def event_rows(logs: DataFrame, table: TableSpec, wrapped_native: Mapping[str, bytes]) -> DataFrame:
-    """The rows that these logs add to an event table."""
-    if table is catalog.ERC20_TRANSFERS:
-        return standards.erc20_transfers(logs, wrapped_native)
-    return decode(logs, *EVENT_TABLES[table])
-
-
 @contextmanager
-def shared(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while several jobs read them. They spill to disk and are recomputed if lost."""
-    rows.persist()
-    try:
+def decoded(
+    logs: DataFrame, tables: Collection[TableSpec], wrapped_native: Mapping[str, bytes]
+) -> Iterator[dict[TableSpec, DataFrame]]:
+    """The rows that these logs add to each of the event tables.
+
+    Fungible transfers are about half of all logs and are read straight from the source. The other
+    events are rare, so their tables share one cached scan.
+    """
+    rare = [table for table in tables if table is not catalog.ERC20_TRANSFERS]
+    with cached(logs_for(logs, rare)) if len(rare) > 1 else nullcontext(logs) as rare_logs:
+        rows = {table: decode(rare_logs, *EVENT_TABLES[table]) for table in rare}
+        if catalog.ERC20_TRANSFERS in tables:
+            rows[catalog.ERC20_TRANSFERS] = standards.erc20_transfers(logs, wrapped_native)
         yield rows
-    finally:
-        rows.unpersist()

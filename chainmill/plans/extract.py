@@ -7,7 +7,7 @@ from chainmill.operators import replies
 from chainmill.plans.parallel import for_each
 from chainmill.sources.datasets import Dataset
 from chainmill.sources.nodes import Nodes
-from chainmill.storage.scratch import Saved
+from chainmill.storage.scratch import saved
 
 
 def extractor_of(dataset: Dataset) -> replies.Extractor:
@@ -23,17 +23,14 @@ def extract_block_range(nodes: Nodes, dataset: Dataset, blocks: BlockRanges, fol
     answers are saved first, so the nodes are asked once although two tables are made from them.
     """
     extractor = extractor_of(dataset)
-    answers = Saved(replies.answers(nodes.replies(blocks, extractor.methods), extractor.methods))
-    answered = answers.rows.where(replies.is_answered(extractor.methods))
-    tables = {
-        "evm": extractor.rows(answered).sortWithinPartitions(*dataset.order),
-        "missing": replies.missing_blocks(answered, blocks),
-    }
-
-    def write(prefix: str) -> None:
-        tables[prefix].write.parquet(f"{folder}/{prefix}_{dataset.name}.parquet")
-
-    try:
-        for_each(answered.sparkSession, tables, write)
-    finally:
-        answers.discard()
+    answers = replies.answers(nodes.replies(blocks, extractor.methods), extractor.methods)
+    with saved(answers.where(replies.is_answered(extractor.methods))) as answered:
+        tables = {
+            f"evm_{dataset.name}": extractor.rows(answered).sortWithinPartitions(*dataset.order),
+            f"missing_{dataset.name}": replies.missing_blocks(answered, blocks),
+        }
+        for_each(
+            answered.sparkSession,
+            tables,
+            lambda name: tables[name].write.parquet(f"{folder}/{name}.parquet"),
+        )

@@ -12,7 +12,14 @@ from chainmill.operators import ingest
 from chainmill.plans.parallel import for_each
 from chainmill.sources import datasets
 from chainmill.sources.chains import Chain, reachable
-from chainmill.sources.datasets import BLOCKS, CONTRACTS, LOGS, NATIVE_TRANSFERS, TRANSACTIONS, Dataset
+from chainmill.sources.datasets import (
+    BLOCKS,
+    CONTRACTS,
+    LOGS,
+    NATIVE_TRANSFERS,
+    TRANSACTIONS,
+    Dataset,
+)
 from chainmill.storage import catalog
 from chainmill.storage.table import Store
 
@@ -39,18 +46,26 @@ class Load:
     rows_added: int
 
 
-def append_raw(store: Store, dataset: Dataset, extracts: Extracts) -> dict[str, int]:
-    """Check, convert and append all the given rows. Returns the number added per chain.
+def quarantine_invalid(store: Store, dataset: Dataset, extract: DataFrame) -> None:
+    """Set aside the rows with an invalid amount.
 
-    Rows with an invalid amount go to the quarantine first. That table has a high-water mark of its
-    own, so a load that is tried again does not put them there twice.
+    The quarantine has a high-water mark of its own, so a load that is tried again does not put
+    them there twice.
     """
+    quarantine = store[catalog.QUARANTINE[dataset]]
+    covered = {chain: range(end) for chain, end in quarantine.next_blocks().items()}
+    invalid = ingest.invalid_amounts(extract).where(f"NOT {in_blocks(covered)}")
+    # Looking for one reads only the amounts, so a clean load scans the wide columns once.
+    if not invalid.isEmpty():
+        quarantine.append(invalid)
+
+
+def append_raw(store: Store, dataset: Dataset, extracts: Extracts) -> dict[str, int]:
+    """Check, convert and append all the given rows. Returns the number added per chain."""
     convert, inputs = _RECIPES[dataset]
     checked = [ingest.require_values(extracts(each), each) for each in inputs]
     if dataset in catalog.QUARANTINE:
-        quarantine = store[catalog.QUARANTINE[dataset]]
-        covered = {chain: range(end) for chain, end in quarantine.next_blocks().items()}
-        quarantine.append(ingest.invalid_amounts(checked[0]).where(f"NOT {in_blocks(covered)}"))
+        quarantine_invalid(store, dataset, checked[0])
     return store[catalog.RAW[dataset]].append(convert(*checked))
 
 
@@ -70,13 +85,14 @@ def load_dataset(
     added = {}
     if any(blocks.values()):
         added = append_raw(store, dataset, lambda each: extracts(each).where(wanted))
+        store[catalog.RAW[dataset]].compact(catalog.MAX_PARTS)
     return [Load(chain, dataset.name, span, added.get(chain, 0)) for chain, span in blocks.items()]
 
 
 def incremental_ingest(
     store: Store, chains: Iterable[Chain], extracts: Extracts, ends: Mapping[str, int] | None = None
 ) -> list[Load]:
-    """Load every listed dataset of every reachable chain, up to its safety margin or to ``ends``."""
+    """Load the listed datasets of every reachable chain, up to its safety margin or to ``ends``."""
     chains = reachable(chains)
     wanted = datasets.named(name for chain in chains for name in chain.datasets)
     ends = {chain.name: chain.safe_end for chain in chains} | dict(ends or {})

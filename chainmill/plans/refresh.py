@@ -10,7 +10,9 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chainmill.functions.dates import DAY_SECONDS
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import metadata, recipients
 from chainmill.operators.metadata import ContractCaller
@@ -22,6 +24,9 @@ from chainmill.sources.chains import Chain, reachable, wrapped_natives
 from chainmill.storage import catalog
 from chainmill.storage.table import Store, TableSpec
 
+# How many blocks to read first when looking for the start of a time window.
+FIRST_LOOK_BACK_BLOCKS = 100_000
+
 _RAW_LOGS = catalog.RAW[datasets.LOGS]
 _RAW_TRANSACTIONS = catalog.RAW[datasets.TRANSACTIONS]
 
@@ -99,12 +104,12 @@ def _decode_new_logs(store: Store, tables: Sequence[TableSpec], chains: Sequence
     if not pending:
         return
     widest = {name: max((blocks[name] for blocks in pending.values()), key=len) for name in names}
-    with decoding.shared(decoding.logs_for(store[_RAW_LOGS].read(widest), pending)) as logs:
+    logs = store[_RAW_LOGS].read(widest)
+    with decoding.decoded(logs, pending, wrapped_natives(chains)) as rows:
 
         def extend(table: TableSpec) -> None:
-            new_logs = logs.where(in_blocks(pending[table]))
-            rows = decoding.event_rows(new_logs, table, wrapped_natives(chains))
-            store[table].extend(rows, pending[table])
+            store[table].extend(rows[table].where(in_blocks(pending[table])), pending[table])
+            store[table].compact(catalog.MAX_PARTS)
 
         for_each(store.spark, pending, extend)
 
@@ -123,6 +128,23 @@ def _follow_source(
     store[table].compact(catalog.MAX_PARTS)
 
 
+def _recent_transactions(store: Store, chains: Sequence[str], days: int) -> DataFrame:
+    """The newest raw transactions, going back at least ``days``, without a scan of the history."""
+    table = store[_RAW_TRANSACTIONS]
+    ends = {chain: end for chain, end in table.next_blocks().items() if chain in chains}
+    blocks, too_short, reach = {}, list(ends), FIRST_LOOK_BACK_BLOCKS
+    while too_short:
+        blocks |= {chain: range(max(0, ends[chain] - reach), ends[chain]) for chain in too_short}
+        spans = (
+            table.read({chain: blocks[chain] for chain in too_short if blocks[chain].start})
+            .groupBy("chain")
+            .agg(F.expr("unix_seconds(max(timestamp)) - unix_seconds(min(timestamp))"))
+        )
+        too_short = [chain for chain, seconds in spans.collect() if seconds <= days * DAY_SECONDS]
+        reach *= 8
+    return table.read(blocks)
+
+
 def refresh_derived(
     store: Store,
     chains: Sequence[Chain],
@@ -144,8 +166,7 @@ def refresh_derived(
     followers = [table for table in tables if table in _SOURCES and table not in event_tables]
     for_each(store.spark, followers, lambda table: _follow_source(store, table, chain_names, call))
     if catalog.HOT_CONTRACTS in tables:
-        transactions = store[_RAW_TRANSACTIONS].read()
-        transactions = transactions.where(transactions.chain.isin(chain_names))
+        transactions = _recent_transactions(store, chain_names, recipients.WINDOW_DAYS)
         erc20_meta = store[catalog.ERC20_META].read()
         refresh_snapshot(store, transactions, erc20_meta, names, chains=chain_names)
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmill.functions.literals import literal_table
+from chainmill.functions.literals import BlockRanges, literal_table
 from chainmill.operators import replies
 from chainmill.plans.load import Load, incremental_ingest, next_block_range
 from chainmill.plans.refresh import refresh_derived
@@ -17,21 +19,23 @@ from chainmill.sources import datasets
 from chainmill.sources.chains import Chain, reachable
 from chainmill.sources.datasets import Dataset
 from chainmill.sources.nodes import Nodes
-from chainmill.storage.scratch import Saved
+from chainmill.storage.scratch import saved
 from chainmill.storage.table import Store
 
 log = logging.getLogger(__name__)
 
+# A long backlog is fetched and loaded this many blocks at a time, so a stop loses little work.
+STEP_BLOCKS = 100_000
 
-@dataclass(frozen=True)
+
+@dataclass
 class Synced:
-    """What one run did for one chain. ``first_gap`` is the first block without a full answer."""
+    """What a run did for one chain. ``first_gap`` is the first block without a full answer."""
 
     chain: Chain
-    asked: range
-    missing_blocks: int
-    first_gap: int | None
-    loads: tuple[Load, ...]
+    loads: list[Load] = field(default_factory=list)
+    missing_blocks: int = 0
+    first_gap: int | None = None
 
 
 def _fetchable(chain: Chain) -> tuple[str, ...]:
@@ -42,46 +46,60 @@ def _fetchable(chain: Chain) -> tuple[str, ...]:
     return tuple(dataset.name for dataset in listed if dataset in replies.EXTRACTORS)
 
 
-def _wanted_blocks(store: Store, chains: Sequence[Chain], wanted: list[Dataset]) -> dict[str, range]:
-    """Per chain, from where its least advanced table stands up to the safety margin."""
-    ends = {chain.name: chain.safe_end for chain in chains}
-    by_table = [next_block_range(store, dataset, ends) for dataset in wanted]
-    return {name: max((blocks[name] for blocks in by_table), key=len) for name in ends}
-
-
-def _sync_alike(store: Store, chains: Sequence[Chain], nodes: Nodes, skip_gaps: bool) -> list[Synced]:
-    """Fetch and load chains that list the same datasets. Each block is asked for once."""
-    wanted = datasets.named(chains[0].datasets)
-    needed = [method for dataset in wanted for method in replies.EXTRACTORS[dataset].methods]
-    methods = list(dict.fromkeys([replies.BLOCK, *needed]))
-    asked = _wanted_blocks(store, chains, wanted)
-    answers = replies.answers(nodes.replies(asked, methods), methods)
-    complete = Saved(answers.where(replies.is_complete(methods)))
-
-    def extracts(dataset: Dataset) -> DataFrame:
-        extractor = replies.EXTRACTORS[dataset]
-        if set(extractor.methods) <= set(methods):
-            return extractor.rows(complete.rows)
-        return literal_table(store.spark, dataset.columns, [])
-
-    try:
-        runs = replies.missing_blocks(complete.rows, asked)
-        gaps = runs.groupBy("chain").agg(F.min("first_block"), F.sum("block_count")).collect()
-        first_gaps = {chain: first for chain, first, _ in gaps}
-        loads = incremental_ingest(store, chains, extracts, None if skip_gaps else first_gaps)
-    finally:
-        complete.discard()
-    missing = {chain: count for chain, _, count in gaps}
-    return [
-        Synced(
-            chain,
-            asked[chain.name],
-            missing.get(chain.name, 0),
-            first_gaps.get(chain.name),
-            tuple(load for load in loads if load.chain == chain.name),
-        )
-        for chain in chains
-    ]
+def _wanted_blocks(store: Store, chain: Chain) -> range:
+    """From where the chain's least advanced table stands up to the safety margin."""
+    end = {chain.name: chain.safe_end}
+    by_table = (next_block_range(store, dataset, end) for dataset in datasets.named(chain.datasets))
+    return max((blocks[chain.name] for blocks in by_table), key=len)
+
+
+def _methods_for(chain: Chain) -> tuple[replies.Method, ...]:
+    """The methods that a chain's datasets need. The block itself gives all rows their time."""
+    extractors = (replies.EXTRACTORS[dataset] for dataset in datasets.named(chain.datasets))
+    needed = (method for extractor in extractors for method in extractor.methods)
+    return tuple(dict.fromkeys([replies.BLOCK, *needed]))
+
+
+def _extract_rows(answered: DataFrame, dataset: Dataset) -> DataFrame:
+    """A dataset's rows in the answers; none if its methods were not asked."""
+    extractor = replies.EXTRACTORS[dataset]
+    if all(method.column in answered.columns for method in extractor.methods):
+        return extractor.rows(answered)
+    return literal_table(answered.sparkSession, dataset.columns, [])
+
+
+def _fetch_and_load(
+    store: Store, nodes: Nodes, progress: Mapping[str, Synced], step: BlockRanges, skip_gaps: bool
+) -> None:
+    """One step for chains that need the same methods. Each block is asked for once."""
+    chains = [progress[name].chain for name in step]
+    methods = _methods_for(chains[0])
+    answers = replies.answers(nodes.replies(step, methods), methods)
+    with saved(answers.where(replies.is_complete(methods))) as complete:
+        ends = {name: blocks.stop for name, blocks in step.items()}
+        gaps = replies.missing_blocks(complete, step).groupBy("chain")
+        for name, first, count in gaps.agg(F.min("first_block"), F.sum("block_count")).collect():
+            progress[name].missing_blocks += count
+            if progress[name].first_gap is None:
+                progress[name].first_gap = first
+            if not skip_gaps:
+                ends[name] = first
+        for load in incremental_ingest(store, chains, partial(_extract_rows, complete), ends):
+            progress[load.chain].loads.append(load)
+
+
+def _catch_up(
+    store: Store, nodes: Nodes, progress: Mapping[str, Synced], skip_gaps: bool, step_blocks: int
+) -> None:
+    backlog = {name: _wanted_blocks(store, synced.chain) for name, synced in progress.items()}
+    while backlog:
+        step = {name: blocks[:step_blocks] for name, blocks in backlog.items()}
+        _fetch_and_load(store, nodes, progress, step, skip_gaps)
+        backlog = {
+            name: blocks[step_blocks:]
+            for name, blocks in backlog.items()
+            if len(blocks) > step_blocks and (skip_gaps or not progress[name].missing_blocks)
+        }
 
 
 def sync(
@@ -91,6 +109,7 @@ def sync(
     names: DataFrame,
     families: Iterable[str] | None = None,
     skip_gaps: bool = False,
+    step_blocks: int = STEP_BLOCKS,
 ) -> list[Synced]:
     """Bring the store up to each reachable node's head, less the safety margin.
 
@@ -102,12 +121,15 @@ def sync(
         replace(chain, datasets=_fetchable(chain), head_block=nodes.head(chain.name))
         for chain in chains
     )
-    done = []
-    for listed in sorted({chain.datasets for chain in live if chain.datasets}):
-        alike = [chain for chain in live if chain.datasets == listed]
-        done += _sync_alike(store, alike, nodes, skip_gaps)
+    progress = {chain.name: Synced(chain) for chain in live}
+    by_methods = defaultdict(dict)
+    for chain in live:
+        if chain.datasets:
+            by_methods[_methods_for(chain)][chain.name] = progress[chain.name]
+    for alike in by_methods.values():
+        _catch_up(store, nodes, alike, skip_gaps, step_blocks)
     refresh_derived(store, live, nodes.call, names, families)
-    return done
+    return list(progress.values())
 
 
 def report(spark: SparkSession, chains: Iterable[Chain], synced: Iterable[Synced]) -> DataFrame:
@@ -120,17 +142,17 @@ def report(spark: SparkSession, chains: Iterable[Chain], synced: Iterable[Synced
         if chain not in by_chain:
             return ("unreachable",)
         run = by_chain[chain]
-        done = next((load for load in run.loads if load.dataset == dataset), None)
-        if done is None:
+        loads = [load for load in run.loads if load.dataset == dataset]
+        if not loads:
             return ("files only", run.chain.head_block)
         return (
             "has gaps" if run.missing_blocks else "up to date",
             run.chain.head_block,
-            done.blocks.start,
-            done.blocks.stop,
+            loads[0].blocks.start,
+            loads[-1].blocks.stop,
             run.missing_blocks,
             run.first_gap,
-            done.rows_added,
+            sum(load.rows_added for load in loads),
         )
 
     rows = [(c.name, dataset, *outcome(c.name, dataset)) for c in chains for dataset in c.datasets]

@@ -73,6 +73,17 @@ def recipient_activity(
     return readable(rows)
 
 
+def recent_deployments(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = recipients.WINDOW_DAYS,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """The contracts that transactions deployed lately, also those that nobody has called yet."""
+    window = recipients.last_days(Inputs(spark, data_dir).successful_transactions(), days, as_of)
+    return readable(recipients.recent_deployments(window))
+
+
 def hot_contracts_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 7-day ranking of recipients as of every past day, to see which rise and fall."""
     return readable(recipients.ranking_history(Inputs(spark, data_dir).successful_transactions()))

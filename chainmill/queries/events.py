@@ -42,6 +42,12 @@ def erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(Inputs(spark, data_dir).erc20_transfers(), catalog.ERC20_TRANSFERS)
 
 
+def wrapped_native_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who wrapped and who unwrapped how much of each chain's native coin."""
+    inputs = Inputs(spark, data_dir)
+    return readable(standards.wrapping_events(inputs.logs(), inputs.wrapped_native), value=U256)
+
+
 def erc721_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers of non-fungible tokens."""
     return _event_table(spark, data_dir, catalog.ERC721_TRANSFERS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.columns import I256, U256
 from chainmill.functions.display import readable
-from chainmill.operators import balances, pools, prices, standards, trades
+from chainmill.operators import pools, prices, standards, trades
 from chainmill.operators.events import POSITION
 from chainmill.queries.inputs import Inputs, read_back, scratch_store
 from chainmill.storage import catalog
@@ -26,6 +26,20 @@ def amm_v2_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(pools.v2_stats(swaps, announced), volume0=U256, volume1=U256)
 
 
+def amm_v2_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The liquidity and price of every version 2 pool at the end of each day that changed them."""
+    inputs = Inputs(spark, data_dir)
+    syncs, announced = inputs.events(standards.V2_SYNC), inputs.events(standards.V2_PAIR_CREATED)
+    return readable(pools.v2_closing_reserves(syncs, announced), reserve0=U256, reserve1=U256)
+
+
+def amm_v3_pool_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All version 3 pools with their fee tier, also unused ones and those announced falsely."""
+    inputs = Inputs(spark, data_dir)
+    registry = pools.v3_registry(inputs.events(standards.V3_POOL_CREATED), inputs.v3_pools())
+    return readable(registry, fee=U256)
+
+
 def amm_v3_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low and close prices of every version 3 pool."""
     swaps = Inputs(spark, data_dir).events(standards.V3_SWAP)
@@ -82,5 +96,5 @@ def transfer_values_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's token holdings valued in the native coin at the latest traded prices."""
     inputs = Inputs(spark, data_dir)
-    held = balances.holdings(balances.erc20_balances(inputs.erc20_transfers()))
-    return readable(prices.portfolios(held, inputs.pricing_trades(), inputs.wrapped_native))
+    holdings, pricing = inputs.holdings(), inputs.pricing_trades()
+    return readable(prices.portfolios(holdings, pricing, inputs.wrapped_native))

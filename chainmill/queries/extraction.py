@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.functions.display import readable
+from chainmill.operators import replies
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs
 from chainmill.sources import datasets
@@ -13,10 +14,13 @@ from chainmill.sources.folder import InputFolder
 from chainmill.storage import scratch
 
 
+def _safe_blocks(inputs: Inputs) -> dict[str, range]:
+    return {chain.name: range(chain.safe_end) for chain in inputs.chains}
+
+
 def _extract(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), scratch.new_folder(spark)
-    blocks = {chain.name: range(chain.safe_end) for chain in inputs.chains}
-    extract_block_range(inputs.nodes, dataset, blocks, folder)
+    extract_block_range(inputs.nodes, dataset, _safe_blocks(inputs), folder)
     return readable(InputFolder(spark, folder).extract(dataset))
 
 
@@ -38,3 +42,12 @@ def extract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_native_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts of the native transfers that took effect, from call traces."""
     return _extract(spark, data_dir, datasets.NATIVE_TRANSFERS)
+
+
+def unanswered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of blocks to ask for again: their block, receipts or traces are missing or short."""
+    inputs, methods = Inputs(spark, data_dir), (replies.BLOCK, replies.RECEIPTS, replies.TRACES)
+    blocks = _safe_blocks(inputs)
+    answers = replies.answers(inputs.nodes.replies(blocks, methods), methods)
+    complete = answers.where(replies.is_complete(methods)).select("chain", "block_number")
+    return replies.missing_blocks(scratch.materialize(complete), blocks)

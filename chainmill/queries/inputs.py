@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.functions.display import readable
 from chainmill.functions.literals import NO_BLOCK_LIMIT, in_blocks
-from chainmill.operators import ingest, metadata, pools, prices, standards, trades
+from chainmill.operators import balances, ingest, metadata, pools, prices, standards, trades
 from chainmill.operators.events import Event, decode
 from chainmill.operators.labels import named_labels
 from chainmill.sources import datasets
@@ -79,10 +79,17 @@ class Inputs(InputFolder):
     def erc20_transfers(self) -> DataFrame:
         return standards.erc20_transfers(self.logs(), self.wrapped_native)
 
+    def holdings(self) -> DataFrame:
+        return balances.holdings(balances.erc20_balances(self.erc20_transfers()))
+
     def erc20_meta(self) -> DataFrame:
         tokens = metadata.discover_new_keys(self.erc20_transfers(), "contract")
         return metadata.look_up(tokens, metadata.ERC20_META, self.nodes.call)
 
+    def v3_pools(self) -> DataFrame:
+        swapped = metadata.discover_new_keys(self.events(standards.V3_SWAP), "pool")
+        return metadata.look_up(swapped, metadata.V3_POOL_TOKENS, self.nodes.call)
+
     def recorded(self, dimension: metadata.Dimension) -> DataFrame:
         """A dimension's row for every contract with a recorded call.
 

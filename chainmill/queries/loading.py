@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmill.functions.literals import literal_table
+from chainmill.functions.literals import NO_BLOCK_LIMIT, literal_table
 from chainmill.plans import load, refresh, sync
 from chainmill.plans.parallel import for_each
 from chainmill.queries.inputs import Inputs, read_back, scratch_store
@@ -86,7 +86,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     keys = {"chain": "string", "dataset": "string", "run": "int"}
     numbers = dict.fromkeys(["from_block", "to_block", "rows_added"], "bigint")
-    return literal_table(spark, keys | numbers, loads).join(reduce(DataFrame.union, counts), [*keys])
+    report = literal_table(spark, keys | numbers, loads)
+    return report.join(reduce(DataFrame.union, counts), [*keys])
 
 
 def refresh_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +130,6 @@ def live_node_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     real nodes when it is given :class:`chainmill.sources.nodes.LiveNodes`.
     """
     inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    synced = sync.sync(store, inputs.chains, inputs.nodes, inputs.named_labels(), skip_gaps=True)
-    return sync.report(spark, inputs.chains, synced)
+    chains, names = inputs.chains, inputs.named_labels()
+    done = sync.sync(store, chains, inputs.nodes, names, skip_gaps=True, step_blocks=NO_BLOCK_LIMIT)
+    return sync.report(spark, chains, done)

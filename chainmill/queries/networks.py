@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.functions.display import readable
-from chainmill.operators import audiences, contracts, metadata, networks, pools, standards
+from chainmill.operators import audiences, contracts, networks, pools, standards
 from chainmill.queries.inputs import Inputs
 
 
@@ -34,9 +34,7 @@ def contract_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pooled token's shortest route of pools to the wrapped native coin."""
     inputs = Inputs(spark, data_dir)
-    swapped = metadata.discover_new_keys(inputs.events(standards.V3_SWAP), "pool")
-    v3_pools = metadata.look_up(swapped, metadata.V3_POOL_TOKENS, inputs.nodes.call)
-    tokens = pools.pool_tokens(inputs.events(standards.V2_PAIR_CREATED), v3_pools)
+    tokens = pools.pool_tokens(inputs.events(standards.V2_PAIR_CREATED), inputs.v3_pools())
     return readable(networks.token_routes(tokens, inputs.wrapped_native))
 
 

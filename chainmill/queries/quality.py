@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.functions.display import readable
 from chainmill.operators import quality
-from chainmill.queries.inputs import Inputs
+from chainmill.plans.load import quarantine_invalid
+from chainmill.plans.parallel import for_each
+from chainmill.queries.inputs import Inputs, scratch_store
 from chainmill.sources import datasets
+from chainmill.sources.datasets import Dataset
+from chainmill.storage import catalog
 
 
 def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +31,27 @@ def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds and layouts of events in the logs, to choose what to decode next."""
     return readable(quality.event_catalog(Inputs(spark, data_dir).logs()))
+
+
+def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that the extracts must be missing, told by gaps in their senders' nonces."""
+    return readable(quality.nonce_gaps(Inputs(spark, data_dir).all_transactions()))
+
+
+def quarantined_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions and native transfers that a load sets aside for their invalid amount."""
+    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+
+    def set_aside(dataset: Dataset) -> DataFrame:
+        quarantine_invalid(store, dataset, inputs.extract(dataset))
+        stored = store[catalog.QUARANTINE[dataset]].read()
+        return stored.selectExpr(
+            "chain",
+            f"'{dataset.name}' AS dataset",
+            "block_number",
+            f"{dataset.order[-1]} AS position",
+            "transaction_hash",
+            "value_string",
+        )
+
+    return readable(reduce(DataFrame.union, for_each(spark, catalog.QUARANTINE, set_aside)))

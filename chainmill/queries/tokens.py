@@ -45,6 +45,18 @@ def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(table.read(), balance=I256)
 
 
+def transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fungible token transfer as a debit and a credit: the statement behind each balance."""
+    return readable(balances.ledger(Inputs(spark, data_dir).erc20_transfers()), value=U256)
+
+
+def erc20_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approvals that still stand, and how much of the owner's balance each puts at risk."""
+    inputs = Inputs(spark, data_dir)
+    standing = tokens.open_allowances(inputs.events(standards.ERC20_APPROVAL), inputs.holdings())
+    return readable(standing, allowance=U256, exposure=U256)
+
+
 def erc20_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder's balance after each block that touches it, for point-in-time snapshots."""
     history = balances.balance_history(Inputs(spark, data_dir).erc20_transfers())
@@ -55,8 +67,7 @@ def erc20_top_holders(
     spark: SparkSession, data_dir: str, count: int = tokens.TOP_HOLDERS
 ) -> DataFrame:
     """The largest holders of every fungible token, with their share of all holdings."""
-    held = balances.holdings(balances.erc20_balances(Inputs(spark, data_dir).erc20_transfers()))
-    return readable(tokens.top_holders(held, count), balance=U256)
+    return readable(tokens.top_holders(Inputs(spark, data_dir).holdings(), count), balance=U256)
 
 
 def erc20_token_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,5 +66,6 @@ def native_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly flow of native coin between labelled entities, and to and from everyone else."""
     inputs = Inputs(spark, data_dir)
-    weeks = flows.entity_flows(inputs.native_transfers(), inputs.address_labels(), inputs.entities())
+    labels, entities = inputs.address_labels(), inputs.entities()
+    weeks = flows.entity_flows(inputs.native_transfers(), labels, entities)
     return readable(weeks, total_value=U256)

@@ -20,7 +20,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The active session, or a new one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("chainmill")
     if master:

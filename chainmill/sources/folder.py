@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from chainmill.columns import ADDRESS, ddl, spark_type
 from chainmill.functions.literals import literal_table
@@ -16,6 +17,9 @@ from chainmill.storage.files import Files, escape_glob
 # Settings and per-chain totals are collected or broadcast; this is the bound on their size.
 MAX_CHAINS = 1000
 
+# A stream takes a long history in micro-batches of this many files, so a stop loses little work.
+FILES_PER_BATCH = 10_000
+
 CHAIN_COLUMNS = {
     "chain": "string",
     "datasets": "array<string>",
@@ -35,11 +39,41 @@ CALL_COLUMNS = {"chain": "string", "contract": ADDRESS, "selector": "binary", "r
 LABEL_COLUMNS = {"address": ADDRESS, "label": "string", "entity_id": "bigint", "category": "string"}
 ENTITY_COLUMNS = {"entity_id": "bigint", "entity_name": "string"}
 
+_FILES = "*.parquet"
+
+# The key under which a schema holds the value that Spark reads from files without the column.
+_DEFAULT = "EXISTS_DEFAULT"
+
 
 def _is_whole_number(type_name: str) -> bool:
     return type_name in ("tinyint", "smallint", "int", "bigint") or type_name.endswith(",0)")
 
 
+def _checked_field(found: StructType, dataset: Dataset, name: str) -> StructField:
+    """A column as the files have it.
+
+    One file without an optional column would read as nulls, and a lost topic3 would turn every NFT
+    transfer into a fungible one. So the column gets a default value that no real row can have, and
+    the job fails on meeting it. For bytes, Spark's vectorized reader already refuses the file.
+    """
+    if name not in found.names:
+        raise ValueError(f"{dataset.name} extract lacks column {name}")
+    actual, wanted = found[name].dataType.simpleString(), spark_type(dataset.columns[name])
+    if actual != wanted and not (_is_whole_number(actual) and _is_whole_number(wanted)):
+        raise ValueError(f"{dataset.name} extract: column {name} is {actual}, not {wanted}")
+    impossible = "X'00'" if wanted == "binary" else "-1"
+    metadata = {_DEFAULT: impossible} if name in dataset.optional else {}
+    return StructField(name, found[name].dataType, metadata=metadata)
+
+
+def _checked_value(dataset: Dataset, field: StructField) -> str:
+    value = field.name
+    if _DEFAULT in field.metadata:
+        failure = f"raise_error('a file of the {dataset.name} extract lacks column {field.name}')"
+        value = f"IF({value} = {field.metadata[_DEFAULT]}, {failure}, {value})"
+    return f"CAST({value} AS {spark_type(dataset.columns[field.name])}) AS {field.name}"
+
+
 class InputFolder:
     """Each table is a Parquet file or folder ``<name>.parquet``; dataset X is table ``evm_X``."""
 
@@ -86,21 +120,15 @@ class InputFolder:
 
     def _scan(self, dataset: Dataset) -> DataFrame:
         location = self._location(f"evm_{dataset.name}")
-        rows = self.spark.read.parquet(location, mergeSchema=True, pathGlobFilter="*.parquet")
-        found = dict(rows.dtypes)
-        wanted = {name: spark_type(kind) for name, kind in dataset.columns.items()}
-        for name, kind in wanted.items():
-            if name not in found:
-                raise ValueError(f"{location} lacks column {name}")
-            if found[name] != kind and not all(map(_is_whole_number, (found[name], kind))):
-                raise ValueError(f"{location}: column {name} is {found[name]}, not {kind}")
-        return rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in wanted.items()))
-
-    def stream(self, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
+        found = self.spark.read.parquet(location, mergeSchema=True, pathGlobFilter=_FILES).schema
+        schema = StructType([_checked_field(found, dataset, name) for name in dataset.columns])
+        rows = self.spark.read.schema(schema).parquet(location, pathGlobFilter=_FILES)
+        return rows.selectExpr(*(_checked_value(dataset, field) for field in schema))
+
+    def stream(self, dataset: Dataset, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """A dataset's extract files as they arrive."""
         reader = self.spark.readStream.schema(ddl(dataset.columns))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Given as a pattern, the table may be a single file as well as a folder.
         return reader.parquet(self._location(f"{{evm_{dataset.name}}}"))
 

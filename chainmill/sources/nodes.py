@@ -1,10 +1,10 @@
-"""Chain nodes as Spark sources: a live one over JSON-RPC, and a recording that stands in for one."""
+"""Chain nodes as Spark sources: live ones over JSON-RPC, and recordings that stand in for them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 import pyarrow as pa
@@ -17,6 +17,9 @@ from chainmill.sources.folder import CALL_COLUMNS, REPLY_COLUMNS, InputFolder
 from chainmill.sources.rpc import NodeUnavailable, RpcClient
 
 _CALL = ["contract", "selector", "chain"]
+_REPLY_SCHEMA = pa.schema(
+    zip(REPLY_COLUMNS, (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.string()))
+)
 
 
 class Nodes(Protocol):
@@ -49,6 +52,31 @@ class RecordedNodes:
         return requests.join(self.folder.call_results().dropDuplicates(_CALL), _CALL, "left")
 
 
+def _fetch_replies(
+    clients: Mapping[str, RpcClient], methods: list[Method], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Every attempt's reply. Bodies can be megabytes, so each block's go back on their own."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            client, replies = clients[block["chain"]], []
+            for method in methods:
+                params = hex(block["block_number"]), *method.extra_params
+                for attempt, body in enumerate(client.attempts(method.name, *params), start=1):
+                    replies.append(dict(block, rpc_method=method.name, attempt=attempt, body=body))
+            yield pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
+
+
+def _fetch_results(
+    clients: Mapping[str, RpcClient], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        results = [
+            clients[request["chain"]].call(request["contract"], request["selector"])
+            for request in batch.to_pylist()
+        ]
+        yield batch.append_column("result", pa.array(results, pa.binary()))
+
+
 @dataclass(frozen=True)
 class LiveNodes:
     """Asks each chain's node from the executors.
@@ -68,20 +96,6 @@ class LiveNodes:
             return None
 
     def replies(self, blocks: BlockRanges, methods: Iterable[Method]) -> DataFrame:
-        clients, methods = dict(self.clients), list(methods)
-        types = (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.string())
-        schema = pa.schema(zip(REPLY_COLUMNS, types))
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (row for batch in batches for row in batch.to_pylist()):
-                ask, number = clients[block["chain"]].attempts, hex(block["block_number"])
-                replies = [
-                    {**block, "rpc_method": method.name, "attempt": attempt, "body": body}
-                    for method in methods
-                    for attempt, body in enumerate(ask(method.name, number, *method.extra_params), 1)
-                ]
-                yield pa.RecordBatch.from_pylist(replies, schema)
-
         wanted = [
             self.spark.range(span.start, span.stop, numPartitions=self.concurrency).selectExpr(
                 f"{sql_literal(chain)} AS chain", "id AS block_number"
@@ -91,20 +105,10 @@ class LiveNodes:
         ]
         if not wanted:
             return literal_table(self.spark, REPLY_COLUMNS, [])
+        fetch = partial(_fetch_replies, dict(self.clients), list(methods))
         return reduce(DataFrame.union, wanted).mapInArrow(fetch, ddl(REPLY_COLUMNS))
 
     def call(self, requests: DataFrame) -> DataFrame:
-        clients = dict(self.clients)
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                results = [
-                    clients[request["chain"]].call(request["contract"], request["selector"])
-                    for request in batch.to_pylist()
-                ]
-                yield batch.append_column("result", pa.array(results, pa.binary()))
-
-        spread = requests.select("chain", "contract", "selector").repartition(
-            self.concurrency, *_CALL
-        )
-        return spread.mapInArrow(fetch, ddl(CALL_COLUMNS))
+        spread = requests.repartition(self.concurrency, *_CALL)
+        fetch = partial(_fetch_results, dict(self.clients))
+        return spread.select("chain", "contract", "selector").mapInArrow(fetch, ddl(CALL_COLUMNS))

@@ -32,7 +32,7 @@ def _event_table(name: str, event: Event, key: str) -> TableSpec:
 
 
 def _dimension_table(name: str, dimension: Dimension) -> TableSpec:
-    return TableSpec(name, DERIVED_LAYER, dimension.columns, (dimension.key,))
+    return TableSpec(name, DERIVED_LAYER, dimension.columns, (dimension.key,), keyed=True)
 
 
 RAW = {dataset: _raw_table(dataset) for dataset in datasets.DATASETS}
@@ -109,7 +109,7 @@ ACTIVE_EOA_SUMMARY = TableSpec(
     DERIVED_LAYER,
     {"chain": "string", "eoa": ADDRESS, "recipient": ADDRESS, **accounts.STATE_COLUMNS},
     ("eoa", "recipient"),
-    rollup=accounts.eoa_summary,
+    rollup=accounts.exact_eoa_summary,
 )
 ACTIVE_EOA_SKETCHES = TableSpec(
     "active_eoa_sketches",

@@ -6,10 +6,10 @@ import atexit
 import contextlib
 import functools
 import tempfile
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.storage.files import Files, escape_glob
 
@@ -66,22 +66,15 @@ class Saved:
 
     This cuts their lineage in a way that survives lost executors. It also gives Spark the true
     size of the rows, so that it broadcasts them in a later join only if they are small.
-    ``count`` is the number of rows that meet ``count_where``, taken during the write.
     """
 
-    def __init__(self, rows: DataFrame, count_where: str = "true"):
+    def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._files = _space(spark)
         self._folder = self._files.new_folder("chainmill")
-        self._observation = Observation()
-        counter = F.expr(f"count_if({count_where}) AS matches")
-        rows.observe(self._observation, counter).write.parquet(self._folder)
+        rows.write.parquet(self._folder)
         self.rows = spark.read.schema(rows.schema).parquet(escape_glob(self._folder))
 
-    @property
-    def count(self) -> int:
-        return self._observation.get["matches"]
-
     def discard(self) -> None:
         self._files.discard(self._folder)
 
@@ -89,3 +82,23 @@ class Saved:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that would otherwise compute them several times."""
     return Saved(rows).rows
+
+
+@contextlib.contextmanager
+def saved(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are needed only inside the block."""
+    copy = Saved(rows)
+    try:
+        yield copy.rows
+    finally:
+        copy.discard()
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows inside the block. They spill to disk, and are computed again if they are lost."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -35,6 +35,9 @@ from chainmill.storage.files import Files, escape_glob
 BLOCKS = "blocks"
 VERSIONS = "versions"
 
+# Tables in block order keep this many consecutive blocks together.
+STRETCH_BLOCKS = 1000
+
 _PART_PATH = re.compile(r".*/chain=([^/]+)/layer=[^/]+/table=[^/]+/part=(\w+)-(\d+)-(\d+)")
 
 
@@ -44,13 +47,17 @@ class ConflictingWrite(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """What a table holds and how its files are ordered. ``columns`` starts with ``chain``."""
+    """What a table holds and how its files are ordered. ``columns`` starts with ``chain``.
+
+    ``keyed`` says that a part has one row per key, as a table with a ``rollup`` always does.
+    """
 
     name: str
     layer: str
     columns: Mapping[str, str]
     cluster_by: tuple[str, ...]
     by_month: bool = False
+    keyed: bool = False
     rollup: Rollup | None = None
 
 
@@ -210,7 +217,7 @@ class Table:
 
     def extend(self, rows: DataFrame, blocks: BlockRanges) -> None:
         """Add the rows derived from the given block ranges. A range without rows counts too."""
-        with self._staged(rows) as staged:
+        with self._staged(rows, increment=True) as staged:
             self._publish(
                 {
                     Part(chain, BLOCKS, span.start, span.stop): staged.get(chain)
@@ -231,12 +238,13 @@ class Table:
             for chain, folder in staged.items():
                 for path in self._files.matching(folder, "piece=*"):
                     start = int(_folder_value(path))
-                    parts[Part(chain, unit, start, ends[chain, start] if ends else start + 1)] = path
+                    end = ends[chain, start] if ends else start + 1
+                    parts[Part(chain, unit, start, end)] = path
             self._publish(parts)
 
     def append_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Add the rows of a micro-batch, except for chains that have them from an earlier try."""
-        with self._staged(rows) as staged:
+        with self._staged(rows, increment=True) as staged:
             self._publish(
                 {
                     Part(chain, batch.stream, batch.number, batch.number + 1): path
@@ -285,23 +293,35 @@ class Table:
                 }
             )
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, *split_by: str) -> Iterator[dict[str, str]]:
-        """Write rows out of sight and yield each chain's folder.
+    def _distributed(self, rows: DataFrame, folders: list[str], increment: bool) -> DataFrame:
+        """Share rows out to the writing tasks, so that Parquet's statistics can skip most files.
 
-        Range partitioning gives every file a narrow range of the cluster columns for Parquet's
-        statistics to skip on, and spreads a busy chain or contract over many tasks.
+        Block stretches are even enough to be hashed, which spares the largest tables a sampling
+        pass. Other keys are cut into sampled ranges, which spreads a busy contract over many tasks.
+        An increment to a keyed table stays as its aggregation left it, until it is compacted.
         """
+        if self.spec.cluster_by[0] == "block_number":
+            stretches = rows.selectExpr("*", f"block_number DIV {STRETCH_BLOCKS} AS stretch")
+            return stretches.hint("rebalance", *folders, "stretch").drop("stretch")
+        if increment and (self.spec.keyed or self.spec.rollup):
+            return rows
+        return rows.repartitionByRange(*folders, *self.spec.cluster_by)
+
+    @contextmanager
+    def _staged(
+        self, rows: DataFrame, *split_by: str, increment: bool = False
+    ) -> Iterator[dict[str, str]]:
+        """Write rows out of sight and yield each chain's folder."""
         folders = ["chain", *split_by]
         selected = [*self.spec.columns, *split_by]
         if self.spec.by_month:
             folders.append("month")
             selected.append(f"{UTC_MONTH} AS month")
-        order = [*folders, *self.spec.cluster_by]
-        clustered = rows.selectExpr(*selected).repartitionByRange(*order)
+        distributed = self._distributed(rows.selectExpr(*selected), folders, increment)
+        clustered = distributed.sortWithinPartitions(*folders, *self.spec.cluster_by)
         staging = self._files.new_folder(f"_staging/{self.spec.name}")
         try:
-            clustered.sortWithinPartitions(*order).write.partitionBy(*folders).parquet(staging)
+            clustered.write.partitionBy(*folders).parquet(staging)
             yield {_folder_value(path): path for path in self._files.matching(staging, "chain=*")}
         finally:
             self._files.discard(staging)

@@ -35,19 +35,17 @@ def follow_logs(
     An aggregate is fed from the decoded rows of the same micro-batch, not from a second stream over
     the event table. A table that joins later needs a stream with a new ``name`` to get the history.
     """
-    decoded_as = {table: AGGREGATES.get(table, table) for table in tables}
+    sources = {table: AGGREGATES.get(table, table) for table in tables}
+    event_tables = list(dict.fromkeys(sources.values()))
 
     def write(new_logs: DataFrame, batch: MicroBatch) -> None:
-        def update(table: TableSpec) -> None:
-            rows = decoding.event_rows(new_logs, decoded_as[table], wrapped_native)
-            if table in AGGREGATES:
-                runner.fold_batch(store[table], rows, batch)
-            else:
-                store[table].append_batch(rows, batch)
-
-        with decoding.shared(new_logs):
-            for_each(new_logs.sparkSession, decoded_as, update)
+        with decoding.decoded(new_logs, event_tables, wrapped_native) as rows:
+            for_each(
+                new_logs.sparkSession,
+                sources,
+                lambda table: runner.add_batch(store[table], rows[sources[table]], batch),
+            )
 
     # A filter reaches the Parquet scan only from here, not from inside the micro-batch.
-    relevant = decoding.logs_for(ingest.raw_logs(logs), dict.fromkeys(decoded_as.values()))
+    relevant = decoding.logs_for(ingest.raw_logs(logs), event_tables)
     return runner.start(relevant, store, name, write, interval)

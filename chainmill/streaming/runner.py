@@ -40,7 +40,8 @@ def start(
     )
 
 
-def fold_batch(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
-    """Add a micro-batch to an aggregate table, and keep the number of its parts bounded."""
-    table.append_batch(table.spec.rollup.partial(rows), batch)
+def add_batch(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
+    """Add a micro-batch to a table, as partial rows if it is an aggregate, and bound its parts."""
+    rollup = table.spec.rollup
+    table.append_batch(rollup.partial(rows) if rollup else rows, batch)
     table.compact(catalog.MAX_PARTS)

@@ -21,5 +21,5 @@ def follow_senders(
     narrow = ingest.raw_transactions(transactions).select(
         "chain", "timestamp", "from_address", "to_address", "contract_address", "gas_used", "value"
     )
-    fold = partial(runner.fold_batch, store[catalog.ACTIVE_EOA_SKETCHES])
+    fold = partial(runner.add_batch, store[catalog.ACTIVE_EOA_SKETCHES])
     return runner.start(narrow, store, "senders", fold, interval)

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import ingest
-from chainmill.plans.decoding import shared
 from chainmill.sources.datasets import NATIVE_TRANSFERS
 from chainmill.storage import catalog
+from chainmill.storage.scratch import cached
 from chainmill.storage.table import MicroBatch, Store
 from chainmill.streaming import runner
 
@@ -37,20 +37,19 @@ def follow_native_transfers(
     loaded = store[catalog.RAW[NATIVE_TRANSFERS]]
 
     def write(arrivals: DataFrame, batch: MicroBatch) -> None:
-        with shared(arrivals):
+        with cached(arrivals):
             # A transfer can only get its time if it or its block is in this batch.
             touched = _touched_blocks(arrivals)
-            times.append_batch(ingest.block_times(arrivals.where("is_block")), batch)
+            runner.add_batch(times, ingest.block_times(arrivals.where("is_block")), batch)
             new = ingest.effective_transfers(
                 arrivals.where("NOT is_block"), transactions.where(in_blocks(touched))
             )
             candidates = new.select(*waiting.spec.columns).unionByName(waiting.read())
             known = times.read(touched).distinct()
-            with shared(ingest.attach_block_time(candidates, known, "left")) as timed:
+            with cached(ingest.attach_block_time(candidates, known, "left")) as timed:
                 # The waiting list changes last, so a replay after any stop sees what it needs.
-                loaded.append_batch(timed.where("timestamp IS NOT NULL"), batch)
+                runner.add_batch(loaded, timed.where("timestamp IS NOT NULL"), batch)
                 waiting.replace(timed.where("timestamp IS NULL"), batch=batch)
-        times.compact(catalog.MAX_PARTS)
 
     arrivals = transfers.selectExpr("*", "false AS is_block").unionByName(
         blocks.selectExpr("chain", "block_number", "timestamp", "true AS is_block"),

@@ -122,7 +122,7 @@ class _Builder:
             to_address=None if creates else self.pick([self.person(), *TOKENS[:2], *MADE[:2]]),
             contract_address=self.pick(MADE[:3]) if creates else None,
             value_string=self.value_string(),
-            input=self.pick([b"", b"\0\1", b"\xa9\5\0\xbb", b"\xf0\0\0\xc3" + words(self.amount())]),
+            input=self.pick([b"", b"\0\1", b"\xa9\5\0\xbb", b"\xf0\0\0\3" + words(self.amount())]),
             gas_used=self.pick([0, 21_000, 54_321, 30_000_000]),
             gas_price=self.pick([None, 0, 7, 10**10, 2**63 + 1, 2**64 - 1]),
             max_fee_per_gas=self.pick([None, 2**64 - 1]),
@@ -143,7 +143,8 @@ class _Builder:
                 self.add("evm_logs", logs[index][-1])
             for _ in range(self.pick([0, 1, 1])):
                 ends = [self.pick([*PEOPLE, COIN, COIN, COIN]) for _ in range(2)]
-                move = dict(from_address=ends[0], to_address=ends[1], value_string=self.value_string())
+                move = dict(zip(["from_address", "to_address"], ends))
+                move["value_string"] = self.value_string()
                 moved = make.native_transfer(number, next(transfer_index), **within, **move)
                 self.add("evm_native_transfers", moved)
             if self.sometimes(0.25):
@@ -277,7 +278,8 @@ def block_result(header: dict, transactions: list[dict]) -> dict:
 def receipts_result(transactions: list[dict], logs: dict[int, list[dict]]) -> list[dict]:
     def entry(log: dict) -> dict:
         topics = [log[name] for name in ("topic0", "topic1", "topic2", "topic3") if name in log]
-        return _renamed(log, logIndex="log_index", address="address", data="data") | {"topics": topics}
+        fields = _renamed(log, logIndex="log_index", address="address", data="data")
+        return fields | {"topics": topics}
 
     return [
         _renamed(row, transactionHash="transaction_hash", transactionIndex="transaction_index")

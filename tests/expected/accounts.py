@@ -109,3 +109,11 @@ def label_addresses(world):
     for key in {*sent, *received}:
         for names in world.names(key[1]):
             yield *key, sent[key], received[key], *names
+
+
+def recent_deployments(world):
+    for (chain,), rows in grouped(world.successful, "chain").items():
+        start = max(row.timestamp for row in rows) - 7 * 86400
+        creations = [row for row in rows if row.contract_address and row.timestamp >= start]
+        for (made,), times in grouped(creations, "contract_address").items():
+            yield chain, made, instant(min(row.timestamp for row in times))

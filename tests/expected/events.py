@@ -126,3 +126,10 @@ def discover_new_keys(world):
         for (chain, contract), rows in grouped(events, "chain", "address").items():
             if not any(map(world.is_history, rows)):
                 yield chain, dimension, contract, min(row.block_number for row in rows)
+
+
+def wrapped_native_events(world):
+    for row in world.erc20:
+        if row.topic0 != made_up.TRANSFER:
+            is_deposit = row.topic0 == made_up.DEPOSIT
+            yield *fields(row, PLACE), is_deposit, address(row.topic1), str(row.value)

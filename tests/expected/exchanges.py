@@ -4,6 +4,7 @@ from itertools import pairwise
 
 from tests import made_up
 from tests.expected.world import (
+    address,
     chain_order,
     dates,
     day,
@@ -106,3 +107,25 @@ def wallet_portfolios(world):
     for key, rows in grouped(world.holdings, "chain", "holder").items():
         values = [known for known in map(value, rows) if known]
         yield *key, len(rows), len(values), sum(values) if values else None
+
+
+def amm_v2_reserves(world):
+    for key, rows in grouped(world.logs_of(made_up.SYNC), "chain", "address", day).items():
+        reserve0, reserve1 = (word(max(rows, key=chain_order), side) % 2**128 for side in (0, 1))
+        price = reserve1 / reserve0 if reserve0 else None
+        yield *key, *world.v2_tokens(*key[:2]), str(reserve0), str(reserve1), price
+
+
+def amm_v3_pool_registry(world):
+    latest_first = sorted(world.logs_of(made_up.POOL_CREATED), key=chain_order, reverse=True)
+    announced = {(log.chain, (word(log, 1) % 2**160).to_bytes(20)): log for log in latest_first}
+    swapped = {key: world.v3_tokens(*key) for key in grouped(world.v3_swaps, "chain", "address")}
+    for key in swapped.keys() - announced.keys():
+        yield *key, None, *swapped[key], None, None, "unannounced"
+    for key, log in announced.items():
+        claims = list(zip(swapped.get(key, (None, None)), map(address, (log.topic1, log.topic2))))
+        differ = any(own and told and own != told for own, told in claims)
+        status = "unused" if key not in swapped else "conflicting" if differ else "active"
+        fee = log.topic3 and str(int.from_bytes(log.topic3))
+        spacing = (word(log, 0) + 2**31) % 2**32 - 2**31
+        yield *key, log.address, *(own or told for own, told in claims), fee, spacing, status

@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from itertools import pairwise
 
 from tests.expected import accounts, events, exchanges, tokens
 from tests.expected.world import ZERO, fields, plus
@@ -114,6 +115,25 @@ def usable_results(world, method):
     return results
 
 
+def fully_answered(world):
+    blocks = usable_results(world, "eth_getBlockByNumber")
+    lists = [usable_results(world, method) for method in ("eth_getBlockReceipts", "trace_block")]
+    return {
+        key
+        for key, block in blocks.items()
+        if all(key in each and len(each[key]) >= len(block["transactions"]) for each in lists)
+    }
+
+
+def unanswered_blocks(world):
+    answered = fully_answered(world)
+    for chain in world.chains:
+        numbers = sorted(number for name, number in answered if name == chain)
+        for before, after in pairwise([-1, *numbers, world.safe_end(chain)]):
+            if after > before + 1:
+                yield chain, before + 1, after - 1, after - before - 1
+
+
 def _numbers(source, *names):
     return [int(source[name], 16) for name in names]
 
@@ -188,7 +208,8 @@ def extract_logs(world):
 def _undoes(failed, trace):
     own, other = (_bytes(each, "transactionHash") for each in (trace, failed))
     path = failed["traceAddress"]
-    return failed is trace or (own == other != [None] and trace["traceAddress"][: len(path)] == path)
+    is_below = trace["traceAddress"][: len(path)] == path
+    return failed is trace or (own == other != [None] and is_below)
 
 
 def extract_native_transfers(world):

@@ -7,6 +7,7 @@ from tests import made_up
 from tests.expected.events import batch_transfers, single_transfers
 from tests.expected.world import (
     ZERO,
+    address,
     chain_order,
     day,
     fields,
@@ -16,6 +17,7 @@ from tests.expected.world import (
     once,
     signed,
     unsigned,
+    word,
     wrap,
 )
 
@@ -113,7 +115,8 @@ def erc721_ownership_history(world):
         for row, following in zip_longest(rows, rows[1:]):
             if row.recipient != ZERO:
                 until = following and instant(following.timestamp)
-                yield *nft, *fields(row, "recipient block_number log_index timestamp"), until, not until
+                since = fields(row, "recipient block_number log_index timestamp")
+                yield *nft, *since, until, until is None
 
 
 def stream_erc721_owners(world):
@@ -142,3 +145,23 @@ def erc721_collection_stats(world):
 def erc1155_balances(world):
     totals = net_amounts([*single_transfers(world), *batch_transfers(world)], "token_id")
     return [(*key, str(total)) for key, total in totals.items() if total]
+
+
+def transfer_legs(world):
+    for row in world.erc20:
+        token, place = (row.chain, row.address), fields(row, "block_number timestamp log_index")
+        yield *token, row.sender, *place, "debit", row.recipient, str(row.value)
+        yield *token, row.recipient, *place, "credit", row.sender, str(row.value)
+
+
+def erc20_allowances(world):
+    held = {(row.chain, row.contract, row.holder): row.balance for row in world.holdings}
+    last = {
+        (log.chain, log.address, address(log.topic1), address(log.topic2)): log
+        for log in sorted(world.logs_of(made_up.APPROVAL), key=chain_order)
+        if log.topic1 and log.topic2 and not log.topic3
+    }
+    for key, log in last.items():
+        if allowance := word(log, 0):
+            exposure = min(allowance, held.get(key[:3], 0))
+            yield *key, instant(log.timestamp), str(allowance), allowance >= 2**255, str(exposure)

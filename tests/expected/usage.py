@@ -35,10 +35,11 @@ def daily_chain_activity(world):
         seen = set()
         for (date,), rows in sorted(grouped(transactions, day).items()):
             good = [row for row in rows if row.success]
-            counts = len(good), len(rows) - len(good), len(_senders(good)), len(_senders(good) - seen)
+            senders = _senders(good)
+            counts = len(good), len(rows) - len(good), len(senders), len(senders - seen)
             created = sum(row.contract_address is not None for row in good)
             yield chain, date, *counts, created, _gas(good), str(_fees(good))
-            seen |= _senders(good)
+            seen |= senders
 
 
 def sender_retention(world):
@@ -81,7 +82,8 @@ def contract_gas_by_method(world):
     for key, of_contract in grouped(calls, "chain", "to_address").items():
         total = _gas(of_contract)
         for (selector,), rows in grouped(of_contract, lambda row: row.input[:4]).items():
-            gas = _gas(rows), max(row.gas_used for row in rows), _gas(rows) / total if total else None
+            share = _gas(rows) / total if total else None
+            gas = _gas(rows), max(row.gas_used for row in rows), share
             yield *key, selector, len(rows), len(_senders(rows)), *gas
 
 
@@ -171,3 +173,19 @@ def event_catalog(world):
         top = min(emitters, key=lambda emitter: (-emitters[emitter], emitter))
         ragged = sum(size % 32 > 0 for size in sizes)
         yield *key, len(logs), len(emitters), min(sizes), max(sizes), ragged, top
+
+
+def nonce_gaps(world):
+    for key, rows in grouped(world.table("evm_transactions"), "chain", "from_address").items():
+        for before, after in pairwise(sorted(row.nonce for row in rows)):
+            if after > before + 1:
+                yield *key, before + 1, after - 1, after - before - 1
+
+
+def quarantined_amounts(world):
+    positions = {"transactions": "transaction_index", "native_transfers": "transfer_index"}
+    for dataset, position in positions.items():
+        for row in world.table(f"evm_{dataset}"):
+            if amount(row) is None:
+                place = row.block_number, getattr(row, position), row.transaction_hash
+                yield row.chain, dataset, *place, row.value_string

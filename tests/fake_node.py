@@ -1,4 +1,4 @@
-"""A node that answers in process. Its blocks, its failures and its URL are made up for the tests."""
+"""A node that answers in process. Its blocks, failures, URL and key are made up for the tests."""
 
 from __future__ import annotations
 
@@ -54,8 +54,10 @@ class FakeNode:
         if number in self.lagging_blocks:
             return reply_body([])
         if method == "trace_block":
-            action = {"from": make.address(1), "to": make.address(2), "value": 3, "callType": "call"}
-            place = {"transactionHash": transactions[0]["transaction_hash"], "transactionPosition": 0}
+            [sent] = transactions
+            action = {"from": sent["from_address"], "to": sent["to_address"]}
+            action |= {"value": 3, "callType": "call"}
+            place = {"transactionHash": sent["transaction_hash"], "transactionPosition": 0}
             return reply_body([{"type": "call", "action": action, "traceAddress": [], **place}])
         mint = make.token_transfer(number, 0, 1, number)
         return reply_body(receipts_result(transactions, {0: [mint]}))

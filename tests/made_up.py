@@ -151,7 +151,9 @@ def transaction(number: int, index: int = 0, **changes) -> dict:
     return _in_transaction(number, index) | row | changes
 
 
-def log(number: int, index: int, emitter: bytes, topics: list, data: bytes = b"", **changes) -> dict:
+def log(
+    number: int, index: int, emitter: bytes, topics: list, data: bytes = b"", **changes
+) -> dict:
     row = {f"topic{at}": words(topic) for at, topic in enumerate(topics) if topic is not None}
     row |= {"log_index": index, "address": emitter, "data": data}
     return _in_transaction(number, 0) | row | changes

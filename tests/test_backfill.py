@@ -53,7 +53,9 @@ def test_a_stopped_balance_backfill_goes_on_with_another_chunk_size(
 
 
 @pytest.mark.parametrize("spec", [catalog.ACTIVE_EOA_SKETCHES, catalog.ACTIVE_EOA_SUMMARY])
-def test_a_stopped_account_backfill_counts_no_piece_twice(spark, store, awkward_dir, stopped_at, spec):
+def test_a_stopped_account_backfill_counts_no_piece_twice(
+    spark, store, awkward_dir, stopped_at, spec
+):
     inputs, table = Inputs(spark, awkward_dir), store[spec]
     with stopped_at(spec.name, parts_allowed=2):
         backfill.backfill(table, inputs.raw_transactions(), inputs.open_ends, backfill.by_rows(50))
@@ -61,7 +63,7 @@ def test_a_stopped_account_backfill_counts_no_piece_twice(spark, store, awkward_
     assert_same(read_back(table), accounts.active_eoa_summary(World(awkward_dir)))
 
 
-def test_readers_see_the_same_balances_all_through_a_compaction(spark, store, awkward_dir, stopped_at):
+def test_balances_stay_the_same_all_through_a_compaction(spark, store, awkward_dir, stopped_at):
     table, expected = store[catalog.ERC20_BALANCES], tokens.erc20_balances(World(awkward_dir))
     backfill.load_by_day(table, Inputs(spark, awkward_dir).erc20_transfers())
     with stopped_at("erc20_balances", parts_allowed=1):

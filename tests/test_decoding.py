@@ -120,8 +120,14 @@ def test_bad_descriptions_are_rejected():
                 (abi_text(b"\xe2\x82"), None),
             ],
         ),
-        (abi.returned_uint8, [(words(255, 9), 255), (words(0), 0), (words(256), None), (b"\6", None)]),
-        (abi.returned_address, [(words(5, 9), address(5)), (words(2**160), None), (bytes(31), None)]),
+        (
+            abi.returned_uint8,
+            [(words(255, 9), 255), (words(0), 0), (words(256), None), (b"\6", None)],
+        ),
+        (
+            abi.returned_address,
+            [(words(5, 9), address(5)), (words(2**160), None), (bytes(31), None)],
+        ),
     ],
     ids=["text", "uint8", "address"],
 )

@@ -48,8 +48,9 @@ def test_an_unknown_dataset_is_rejected_before_anything_is_loaded(store, extract
 @pytest.mark.parametrize("column", ["chain", "block_number", "success", "value_string", "input"])
 def test_a_missing_required_value_publishes_nothing(store, extracts_of, column):
     rows = [make.transaction(1), make.transaction(2) | {column: None}]
+    extracts = extracts_of(evm_transactions=rows)
     with pytest.raises(Exception, match=f"transactions extract has a null {column}"):
-        load.load_dataset(store, datasets.TRANSACTIONS, extracts_of(evm_transactions=rows), {"alpha": 9})
+        load.load_dataset(store, datasets.TRANSACTIONS, extracts, {make.CHAIN: 9})
     assert store[catalog.RAW[datasets.TRANSACTIONS]].parts() == {}
 
 
@@ -62,8 +63,29 @@ def test_a_missing_required_value_publishes_nothing(store, extracts_of, column):
     ids=["missing", "mistyped"],
 )
 def test_extract_columns_are_checked(spark, tmp_path, table, message):
+    folder = InputFolder(spark, make.add_files(tmp_path, evm_blocks=table))
     with pytest.raises(ValueError, match=message):
-        InputFolder(spark, make.add_files(tmp_path, evm_blocks=table)).scan_extracts(datasets.BLOCKS)
+        folder.scan_extracts(datasets.BLOCKS)
+
+
+@pytest.mark.parametrize(
+    "dataset, row, column, message",
+    [
+        (datasets.LOGS, make.token_transfer(1, 1, 2, 5), "topic3", "Cannot assign default column"),
+        (datasets.BLOCKS, make.block(1), "base_fee_per_gas", "lacks column base_fee_per_gas"),
+        (datasets.NATIVE_TRANSFERS, make.native_transfer(1), "transaction_index", "lacks column"),
+    ],
+    ids=["bytes", "decimal", "long"],
+)
+def test_one_file_without_an_optional_column_fails_the_load(
+    store, extracts_of, tmp_path, dataset, row, column, message
+):
+    name = f"evm_{dataset.name}"
+    table = pa.Table.from_pylist([row], make.SCHEMAS[name])
+    make.add_files(tmp_path, **{name: table.drop_columns(column)})
+    with pytest.raises(Exception, match=message):
+        load.append_raw(store, dataset, extracts_of(**{"evm_blocks": BLOCKS, name: table}))
+    assert store[catalog.RAW[dataset]].parts() == {}
 
 
 def test_unsigned_and_extra_columns_and_stray_files_are_accepted(spark, tmp_path):
@@ -77,10 +99,11 @@ def test_unsigned_and_extra_columns_and_stray_files_are_accepted(spark, tmp_path
     (tmp_path / "evm_blocks.parquet" / "report.json").write_text("{}")
     rows = folder.scan_extracts(datasets.BLOCKS)
     assert rows.dtypes == folder.extract(datasets.BLOCKS).dtypes
-    assert_same(rows.select("block_number", "gas_used", "base_fee_per_gas"), [(2**32 - 1, 7, 2**64 - 1)])
+    numbers = rows.select("block_number", "gas_used", "base_fee_per_gas")
+    assert_same(numbers, [(2**32 - 1, 7, 2**64 - 1)])
 
 
-def test_invalid_amounts_are_quarantined_once_across_stops_and_reruns(store, extracts_of, stopped_at):
+def test_invalid_amounts_are_quarantined_once_across_stops(store, extracts_of, stopped_at):
     amounts = {1: "5", 2: "-5", 3: "6", 4: "0x6"}
     rows = [make.transaction(block, value_string=text) for block, text in amounts.items()]
     extracts = extracts_of(evm_transactions=rows)

@@ -95,7 +95,8 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     alike = [make.transaction(number, from_address=make.address(number)) for number in (1, 2)]
     folder = make.input_folder(tmp_path, evm_transactions=alike)
     assert {row.predicted_gas for row in learning.gas_used_model(spark, folder).collect()} == {None}
-    assert {row.confidence for row in learning.sender_category_model(spark, folder).collect()} == {None}
+    untrained = learning.sender_category_model(spark, folder)
+    assert rows_of(untrained.select("predicted_category", "confidence")) == [(None, None)] * 2
     assert {row.segment for row in learning.sender_segments(spark, folder).collect()} == {0}
     make.add_files(tmp_path, address_labels=[{"address": make.address(1), "category": ""}])
     predicted = learning.sender_category_model(spark, folder)
@@ -116,7 +117,8 @@ def test_planted_abuse_is_flagged_and_honest_moves_are_not(spark, tmp_path):
         for trader in range(6):
             level = 2 if (on_day, trader) >= (15, 3) else 1
             amount = noise.choice([1, -1]) * noise.randint(10**6, 3 * 10**6)
-            trade(on_day, trader, amount * (100 if on_day == 3 else 1), level * noise.uniform(1, 1.02))
+            amount *= 100 if on_day == 3 else 1
+            trade(on_day, trader, amount, level * noise.uniform(1, 1.02))
             if (on_day, trader) == (7, 2):
                 for side in (1, -1) * 5:
                     trade(on_day, 66, side * 10**8, 1.01)

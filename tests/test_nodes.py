@@ -46,7 +46,8 @@ def test_sync_waits_at_a_gap_and_goes_on_from_there(spark, store, tmp_path):
 
     def run(node: FakeNode):
         nodes = LiveNodes(spark, {"a": node.client(), "down": FakeNode(down=True).client()}, 2)
-        return sync.report(spark, chains, sync.sync(store, chains, nodes, names, ["token"]))
+        synced = sync.sync(store, chains, nodes, names, ["token"], step_blocks=7)
+        return sync.report(spark, chains, synced)
 
     assert_same(
         run(FakeNode(head=10, lagging_blocks=(4, 6))),
@@ -80,13 +81,7 @@ def test_extraction_reports_the_blocks_without_a_usable_reply(spark, awkward_dir
 
 def test_recorded_nodes_load_every_fully_answered_block(spark, sample_dir):
     world = World(sample_dir)
-    methods = replies.BLOCK, replies.RECEIPTS, replies.TRACES
-    blocks, *lists = (loading.usable_results(world, method.name) for method in methods)
-    whole = {
-        key
-        for key, block in blocks.items()
-        if all(key in each and len(each[key]) >= len(block["transactions"]) for each in lists)
-    }
+    whole = loading.fully_answered(world)
     expected = Counter(
         (row[0], dataset.name)
         for dataset in replies.EXTRACTORS
@@ -94,4 +89,5 @@ def test_recorded_nodes_load_every_fully_answered_block(spark, sample_dir):
         if row[:2] in whole and (dataset is not datasets.NATIVE_TRANSFERS or row[-1] != "0")
     )
     found = live_node_sync(spark, sample_dir).where("rows_added > 0")
-    assert_same(found.select("chain", "dataset", "rows_added"), [(*k, n) for k, n in expected.items()])
+    counts = [(*key, count) for key, count in expected.items()]
+    assert_same(found.select("chain", "dataset", "rows_added"), counts)

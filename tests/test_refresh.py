@@ -54,7 +54,8 @@ def test_contracts_are_looked_up_once_and_stored_rows_never_change(spark, store,
 
     def look_up(block: int, name: bytes) -> None:
         tokens = [make.address(number) for number in range(1, min(block, 2) + 1)]
-        logs = [make.log(block, at, token, [make.TRANSFER, 1, 2]) for at, token in enumerate(tokens * 2)]
+        topics = [make.TRANSFER, 1, 2]
+        logs = [make.log(block, index, token, topics) for index, token in enumerate(tokens * 2)]
         answers = [make.call_result(token, "name", make.abi_text(name)) for token in tokens]
         folder = make.input_folder(tmp_path / str(block), evm_logs=logs, call_results=answers)
         inputs = Inputs(spark, folder)

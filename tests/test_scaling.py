@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import accounts, balances, ordered, recipients, standards
-from chainmill.operators.skew import lookup_join
+from chainmill.operators.skew import lookup_join, top_k
 from chainmill.queries.inputs import Inputs
 from chainmill.sources import datasets
 from tests.compare import assert_same
@@ -46,7 +46,7 @@ def test_decoding_is_a_pushed_down_filter_without_a_shuffle(inputs, plan_of):
 
 def test_balances_take_one_scan_and_one_combined_shuffle_in_the_jvm(inputs, plan_of):
     plan = plan_of(balances.erc20_balances(inputs.erc20_transfers()))
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("HashAggregate")) == (1, 1, 2)
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "HashAggregate")] == [1, 1, 2]
     assert "Python" not in plan and "transaction_hash" not in plan
 
 
@@ -71,13 +71,25 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, conf
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) x")
+    facts = spark.range(90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
+    )
     lookup = spark.range(1000).groupBy(F.col("id").alias("key")).count()
     joined = lookup_join(facts, lookup, ["key"])
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("k, shuffles", [(1000, 1), (1001, 2)])
+def test_a_ranking_is_cut_before_its_group_meets_in_one_task(spark, plan_of, k, shuffles):
+    rows = spark.range(20_000).selectExpr("id % 2 AS key", "id")
+    top = top_k(rows, ["key"], "id", k, spread_by="id")
+    plan = plan_of(top)
+    assert plan.count("Exchange") == shuffles
+    assert bool(re.search(r"WindowGroupLimit .* Partial", plan)) == (shuffles == 1)
+    assert_same(top, [(number % 2, number, number // 2 + 1) for number in range(2 * k)])
+
+
 @pytest.fixture
 def one_long_history(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

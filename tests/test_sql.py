@@ -1,0 +1,73 @@
+"""The core reports against their DuckDB SQL, on the smallest sample."""
+
+import os
+from datetime import UTC, datetime
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from chainmill.queries import (
+    accounts,
+    duckdb_sql,
+    events,
+    exchanges,
+    loading,
+    metadata,
+    quality,
+    streams,
+    tokens,
+    usage,
+)
+from tests.compare import assert_same
+from tests.made_up import SCHEMAS
+
+STATEMENTS = {
+    loading.ingest_blocks: duckdb_sql.RAW_BLOCKS,
+    loading.ingest_transactions: duckdb_sql.RAW_TRANSACTIONS,
+    loading.ingest_logs: duckdb_sql.RAW_LOGS,
+    loading.ingest_native_transfers: duckdb_sql.RAW_NATIVE_TRANSFERS,
+    loading.ingest_contracts: duckdb_sql.RAW_CONTRACTS,
+    events.erc20_transfers: duckdb_sql.ERC20_TRANSFERS,
+    events.erc721_transfers: duckdb_sql.ERC721_TRANSFERS,
+    events.erc1155_transfers: duckdb_sql.ERC1155_TRANSFERS,
+    events.amm_v2_pools: duckdb_sql.AMM_V2_POOLS,
+    events.amm_v2_swaps: duckdb_sql.AMM_V2_SWAPS,
+    events.amm_v3_swaps: duckdb_sql.AMM_V3_SWAPS,
+    metadata.erc20_meta: duckdb_sql.ERC20_META,
+    metadata.erc721_meta: duckdb_sql.ERC721_META,
+    metadata.amm_v3_pools: duckdb_sql.AMM_V3_POOLS,
+    tokens.erc20_balances: duckdb_sql.ERC20_BALANCES,
+    exchanges.amm_v3_stats: duckdb_sql.AMM_V3_STATS,
+    accounts.active_eoa_summary: duckdb_sql.ACTIVE_EOA_SUMMARY,
+    accounts.hot_contracts: duckdb_sql.HOT_CONTRACTS,
+    accounts.recipient_activity: duckdb_sql.RECIPIENT_ACTIVITY,
+    accounts.label_addresses: duckdb_sql.LABELLED_ADDRESSES,
+    streams.stream_erc721_owners: duckdb_sql.ERC721_OWNERS,
+    quality.event_catalog: duckdb_sql.EVENT_CATALOG,
+    usage.daily_chain_activity: duckdb_sql.DAILY_CHAIN_ACTIVITY,
+}
+
+
+@pytest.fixture(scope="module")
+def folder() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+
+
+@pytest.fixture(scope="module")
+def database(folder):
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        yield connection
+
+
+def in_utc(value):
+    return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+
+
+@pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
+def test_report_matches_its_sql(spark, folder, database, report):
+    found, wanted = report(spark, str(folder)), database.sql(STATEMENTS[report])
+    assert found.columns == wanted.columns
+    assert_same(found, [map(in_utc, row) for row in wanted.fetchall()])

@@ -12,7 +12,8 @@ from chainmill.storage import catalog, scratch
 from chainmill.storage.table import ConflictingWrite, MicroBatch, Store, TableSpec
 from tests.compare import assert_same
 
-NUMBERS = TableSpec("numbers", "raw", {"chain": "string", "block_number": "bigint"}, ("block_number",))
+COLUMNS = {"chain": "string", "block_number": "bigint"}
+NUMBERS = TableSpec("numbers", "raw", COLUMNS, cluster_by=("block_number",))
 
 
 @pytest.fixture
@@ -111,9 +112,10 @@ def test_odd_names_survive_as_folders(spark, tmp_path, blocks):
     assert_same(table.read(), [(name, 0) for name in names])
 
 
-def test_transfers_are_stored_by_chain_and_month_in_contract_order(spark, store, sample_dir, tmp_path):
+def test_transfers_are_stored_by_month_in_contract_order(spark, store, sample_dir, tmp_path):
     store[catalog.ERC20_TRANSFERS].replace(Inputs(spark, sample_dir).erc20_transfers())
-    files = list(tmp_path.glob("store/chain=*/layer=derived/table=erc20_transfers/*/month=*/*.parquet"))
+    pattern = "store/chain=*/layer=derived/table=erc20_transfers/part=*/month=*/*.parquet"
+    files = list(tmp_path.glob(pattern))
     assert len({path.parent for path in files}) > 3
     for path in files:
         rows = pq.ParquetFile(path).read().to_pylist()
@@ -131,9 +133,9 @@ def test_scratch_lives_in_the_configured_folder(spark, configure, tmp_path):
     (tmp_path / "someone else's").mkdir()
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({scratch.CHECKPOINT_SETTING: str(tmp_path)})
-    saved = scratch.Saved(spark.range(10), count_where="id > 6")
-    assert saved.count == 3
-    assert all(tmp_path in Path(path[7:]).parents for path in saved.rows.inputFiles())
+    rows = scratch.materialize(spark.range(10))
+    assert rows.count() == 10
+    assert all(path.startswith(tmp_path.as_uri()) for path in rows.inputFiles())
     scratch.release(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["someone else's"]
 

@@ -96,7 +96,8 @@ def test_sender_summary(spark, store, tmp_path, world, stopped_at):
 def test_transfers_wait_for_their_blocks_across_restarts(spark, store, tmp_path, world, stopped_at):
     arriving = Inputs(spark, str(tmp_path))
     transactions = Inputs(spark, world.folder).extract(datasets.TRANSACTIONS)
-    loaded, waiting = store[catalog.RAW[datasets.NATIVE_TRANSFERS]], store[catalog.WAITING_TRANSFERS]
+    loaded = store[catalog.RAW[datasets.NATIVE_TRANSFERS]]
+    waiting = store[catalog.WAITING_TRANSFERS]
 
     def run():
         streams = arriving.stream(datasets.NATIVE_TRANSFERS), arriving.stream(datasets.BLOCKS)

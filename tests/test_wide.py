@@ -74,5 +74,5 @@ def test_limbs_have_room_for_trillions_of_rows(spark):
 def test_differences_borrow_across_all_limbs(spark):
     pairs = list(zip(NUMBERS, _random.sample(NUMBERS, len(NUMBERS)))) + [(0, 1), (2**255, 2**255)]
     rows = spark.createDataFrame([(words(a), words(b)) for a, b in pairs], "a binary, b binary")
-    found = wide.with_difference(rows, "difference", "a", "b").select("difference")
+    found = rows.select(wide.subtract("a", "b"))
     assert rows_of(found) == [(words(a - b),) for a, b in pairs]
