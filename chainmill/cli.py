@@ -12,16 +12,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainmill import queries
+from chainmill import datasets, queries, scratch
 from chainmill.config import read_config
 from chainmill.plans import refresh, sync
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs, read_back
 from chainmill.session import get_session
-from chainmill.sources import datasets
 from chainmill.sources.folder import FILES_PER_BATCH
 from chainmill.sources.nodes import LiveNodes
-from chainmill.storage import catalog, scratch
+from chainmill.storage import catalog
 from chainmill.storage.table import Store
 from chainmill.streaming.logs import follow_logs
 from chainmill.streaming.transactions import follow_senders

@@ -6,7 +6,7 @@ import tomllib
 from dataclasses import dataclass
 from pathlib import Path
 
-from chainmill.sources import datasets
+from chainmill import datasets
 from chainmill.sources.chains import Chain
 from chainmill.sources.rpc import RpcClient
 

@@ -212,15 +212,17 @@ def _from_limbs(limbs: str) -> Column:
 
 
 def settle(rows: DataFrame, *limb_sums: str) -> DataFrame:
-    """Turn columns of summed limbs into words by passing on their carries.
+    """Turn columns of summed limbs into words by passing on their carries."""
+    return rows.withColumns({name: _from_limbs(name) for name in limb_sums})
 
-    Exploding a one-element array keeps Catalyst from copying the long carry formula into every
-    later filter on the word, which would make the generated method too large for the JIT.
+
+def for_filtering(rows: DataFrame, word: str) -> DataFrame:
+    """The same rows, with a word that was just settled made cheap to filter on.
+
+    Catalyst would copy the long carry formula into each filter, which makes the generated method
+    too large for the JIT. It does not do so across the explosion of a one-element array.
     """
-    for name in limb_sums:
-        rows = rows.withColumn(name, _from_limbs(name))
-        rows = rows.withColumn(name, F.expr(f"explode(array({name}))"))
-    return rows
+    return rows.withColumn(word, F.expr(f"explode(array({word}))"))
 
 
 def agg(groups: GroupedData, *measures: Column, **limb_sums: Column) -> DataFrame:

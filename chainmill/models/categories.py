@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chainmill.functions.literals import sql_literal
 from chainmill.operators.activity import each_once
 from chainmill.operators.labels import undisputed_categories
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 # The most-called methods each get a feature; the rest are pooled.
 METHOD_FEATURES = 32

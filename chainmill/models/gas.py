@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chainmill.operators.activity import each_once
 from chainmill.operators.skew import lookup_join
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 # The gas of a plain transfer, which is the least that a transaction can use.
 BASE_GAS = 21_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.functions.dates import UTC_DATE
 from chainmill.operators.activity import each_once
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 SEGMENTS = 8
 

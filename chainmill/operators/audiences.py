@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.operators.skew import lookup_join
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 MIN_AUDIENCE = 10
 MIN_SIMILARITY = 0.5

@@ -57,7 +57,8 @@ def merge_balances(partials: DataFrame) -> DataFrame:
 
 
 def non_zero(balances: DataFrame) -> DataFrame:
-    return balances.where(f"balance != {wide.ZERO}").drop("partial_rows")
+    kept = wide.for_filtering(balances, "balance").where(f"balance != {wide.ZERO}")
+    return kept.drop("partial_rows")
 
 
 erc20_balances = Rollup(partial_balances, merge_balances, non_zero)

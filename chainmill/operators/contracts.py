@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainmill.operators import graphs
 from chainmill.operators.activity import each_once
 from chainmill.operators.skew import lookup_join
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 
 def _one_creation(creations: DataFrame, pick: str, *columns: str) -> DataFrame:

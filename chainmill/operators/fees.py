@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainmill.functions.dates import UTC_DATE
 from chainmill.operators.activity import each_once
 from chainmill.operators.skew import lookup_join
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 PERCENTILES = (10, 50, 90, 99)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmill.operators.skew import lookup_join, with_chain_totals
-from chainmill.storage.scratch import Saved, materialize
+from chainmill.scratch import Saved, materialize
 
 PAGERANK_STEPS_PER_SAVE = 5
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmill.datasets import Dataset
 from chainmill.functions import wide
 from chainmill.operators.skew import lookup_join
-from chainmill.sources.datasets import Dataset
 
 
 def require_values(extract: DataFrame, dataset: Dataset) -> DataFrame:
@@ -39,7 +39,7 @@ def invalid_amounts(rows: DataFrame, text: str = "value_string") -> DataFrame:
 
 def exclude_failed(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Leave out the rows of failed transactions. Rows of unknown transactions stay."""
-    failed = transactions.where("NOT success").select("chain", "transaction_hash")
+    failed = transactions.where("NOT success").select("chain", "transaction_hash").distinct()
     return lookup_join(rows, failed, ["chain", "transaction_hash"], "left_anti")
 
 

@@ -12,7 +12,7 @@ from chainmill.operators import graphs
 from chainmill.operators.labels import in_categories
 from chainmill.operators.skew import lookup_join
 from chainmill.operators.standards import is_wrapped_native
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 # These pay out to strangers, so being funded by one says nothing about who owns a wallet.
 PUBLIC_FUNDERS = ("exchange", "token", "pool", "app")

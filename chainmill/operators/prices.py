@@ -15,7 +15,7 @@ from chainmill.functions.dates import UTC_DATE
 from chainmill.operators.ordered import as_of_join
 from chainmill.operators.skew import lookup_join, with_chain_totals
 from chainmill.operators.standards import is_wrapped_native
-from chainmill.storage.scratch import materialize
+from chainmill.scratch import materialize
 
 
 def pricing_trades(trades: DataFrame, wrapped_native: Mapping[str, bytes]) -> DataFrame:

@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmill.datasets import BLOCKS, TRANSACTIONS, Dataset
 from chainmill.functions import wide
 from chainmill.operators.activity import each_once
 from chainmill.operators.ordered import block_runs, with_next
 from chainmill.operators.skew import lookup_join
-from chainmill.sources.datasets import BLOCKS, TRANSACTIONS, Dataset
 
 
 def _audit_rows(extract: DataFrame, dataset: Dataset) -> DataFrame:

@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmill import datasets
 from chainmill.functions import wide
 from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.functions.literals import BlockRanges, in_blocks, literal_table
 from chainmill.operators.ordered import block_runs
-from chainmill.sources import datasets
 
 
 def _texts(*names: str) -> str:

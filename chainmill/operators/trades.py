@@ -9,42 +9,36 @@ from chainmill.functions import wide
 from chainmill.operators.events import POSITION
 from chainmill.operators.skew import lookup_join
 
-_TRADE = ("chain", *POSITION, "version", "pool", "zero_for_one", "amount_in", "amount_out")
+_SWAP = ("chain", *POSITION, "pool")
 
 
-def _v2_trades(swaps: DataFrame) -> DataFrame:
-    sided = swaps.where(
-        """amount0_in > amount0_out AND amount1_in < amount1_out
-        OR amount0_in < amount0_out AND amount1_in > amount1_out"""
+def _v2_sides(swaps: DataFrame) -> DataFrame:
+    return swaps.where(
+        """(amount0_in > amount0_out AND amount1_in < amount1_out)
+        OR (amount0_in < amount0_out AND amount1_in > amount1_out)"""
     ).selectExpr(
-        "*",
+        *_SWAP,
         "2 AS version",
         "amount0_in > amount0_out AS zero_for_one",
         "IF(zero_for_one, amount0_in, amount1_in) AS sold",
-        "IF(zero_for_one, amount0_out, amount1_out) AS sold_back",
+        "IF(zero_for_one, amount0_out, amount1_out) AS less_sold",
         "IF(zero_for_one, amount1_out, amount0_out) AS bought",
-        "IF(zero_for_one, amount1_in, amount0_in) AS bought_back",
-    )
-    return sided.withColumns(
-        {
-            "amount_in": wide.subtract("sold", "sold_back"),
-            "amount_out": wide.subtract("bought", "bought_back"),
-        }
+        "IF(zero_for_one, amount1_in, amount0_in) AS less_bought",
     )
 
 
-def _v3_trades(swaps: DataFrame) -> DataFrame:
-    sided = swaps.where(
-        f"""greatest(amount0, amount1) >= X'80'
-        AND least(amount0, amount1) < X'80' AND least(amount0, amount1) != {wide.ZERO}"""
-    ).selectExpr(
-        "*",
+def _v3_sides(swaps: DataFrame) -> DataFrame:
+    """Compared as bytes, the positive amount is the lesser and the negative one the greater."""
+    sides = swaps.selectExpr(
+        *_SWAP,
         "3 AS version",
-        "amount0 < X'80' AS zero_for_one",
-        "IF(zero_for_one, amount0, amount1) AS amount_in",
-        "IF(zero_for_one, amount1, amount0) AS loss",
+        "amount0 < amount1 AS zero_for_one",
+        "least(amount0, amount1) AS sold",
+        f"{wide.ZERO} AS less_sold",
+        f"{wide.ZERO} AS bought",
+        "greatest(amount0, amount1) AS less_bought",
     )
-    return sided.withColumn("amount_out", wide.subtract(wide.ZERO, "loss"))
+    return sides.where(wide.is_positive("sold") & (wide.sign("less_bought") == -1))
 
 
 def swap_trades(v2_swaps: DataFrame, v3_swaps: DataFrame) -> DataFrame:
@@ -53,8 +47,14 @@ def swap_trades(v2_swaps: DataFrame, v3_swaps: DataFrame) -> DataFrame:
     ``amount_in`` is the pool's gain and ``amount_out`` its loss; ``zero_for_one`` says that it
     gained token0.
     """
-    version2, version3 = _v2_trades(v2_swaps), _v3_trades(v3_swaps)
-    return version2.selectExpr(*_TRADE).unionByName(version3.selectExpr(*_TRADE)).distinct()
+    swaps = _v2_sides(v2_swaps).unionByName(_v3_sides(v3_swaps)).distinct()
+    return swaps.select(
+        *_SWAP,
+        "version",
+        "zero_for_one",
+        wide.subtract("sold", "less_sold").alias("amount_in"),
+        wide.subtract("bought", "less_bought").alias("amount_out"),
+    )
 
 
 def with_tokens(trades: DataFrame, pool_tokens: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from chainmill.operators import standards
 from chainmill.operators.events import decode, select_events
+from chainmill.scratch import cached
 from chainmill.storage import catalog
-from chainmill.storage.scratch import cached
 from chainmill.storage.table import TableSpec
 
 EVENT_TABLES = {

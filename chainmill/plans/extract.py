@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from chainmill.datasets import Dataset
 from chainmill.functions.literals import BlockRanges
 from chainmill.operators import replies
 from chainmill.plans.parallel import for_each
-from chainmill.sources.datasets import Dataset
+from chainmill.scratch import saved
 from chainmill.sources.nodes import Nodes
-from chainmill.storage.scratch import saved
 
 
 def extractor_of(dataset: Dataset) -> replies.Extractor:

@@ -7,19 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from chainmill import datasets
+from chainmill.datasets import BLOCKS, CONTRACTS, LOGS, NATIVE_TRANSFERS, TRANSACTIONS, Dataset
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import ingest
 from chainmill.plans.parallel import for_each
-from chainmill.sources import datasets
 from chainmill.sources.chains import Chain, reachable
-from chainmill.sources.datasets import (
-    BLOCKS,
-    CONTRACTS,
-    LOGS,
-    NATIVE_TRANSFERS,
-    TRANSACTIONS,
-    Dataset,
-)
 from chainmill.storage import catalog
 from chainmill.storage.table import Store
 

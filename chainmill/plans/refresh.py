@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmill import datasets
 from chainmill.functions.dates import DAY_SECONDS
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import metadata, recipients
@@ -19,7 +20,6 @@ from chainmill.operators.metadata import ContractCaller
 from chainmill.plans import decoding
 from chainmill.plans.load import Extracts, incremental_ingest
 from chainmill.plans.parallel import for_each
-from chainmill.sources import datasets
 from chainmill.sources.chains import Chain, reachable, wrapped_natives
 from chainmill.storage import catalog
 from chainmill.storage.table import Store, TableSpec

@@ -11,15 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmill import datasets
+from chainmill.datasets import Dataset
 from chainmill.functions.literals import BlockRanges, literal_table
 from chainmill.operators import replies
 from chainmill.plans.load import Load, incremental_ingest, next_block_range
 from chainmill.plans.refresh import refresh_derived
-from chainmill.sources import datasets
+from chainmill.scratch import saved
 from chainmill.sources.chains import Chain, reachable
-from chainmill.sources.datasets import Dataset
 from chainmill.sources.nodes import Nodes
-from chainmill.storage.scratch import saved
 from chainmill.storage.table import Store
 
 log = logging.getLogger(__name__)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainmill import datasets, scratch
+from chainmill.datasets import Dataset
 from chainmill.functions.display import readable
 from chainmill.operators import replies
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs
-from chainmill.sources import datasets
-from chainmill.sources.datasets import Dataset
 from chainmill.sources.folder import InputFolder
-from chainmill.storage import scratch
 
 
 def _safe_blocks(inputs: Inputs) -> dict[str, range]:

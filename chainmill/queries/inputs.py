@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainmill import datasets, scratch
 from chainmill.functions.display import readable
 from chainmill.functions.literals import NO_BLOCK_LIMIT, in_blocks
 from chainmill.operators import balances, ingest, metadata, pools, prices, standards, trades
 from chainmill.operators.events import Event, decode
 from chainmill.operators.labels import named_labels
-from chainmill.sources import datasets
 from chainmill.sources.chains import wrapped_natives
 from chainmill.sources.folder import InputFolder
 from chainmill.sources.nodes import RecordedNodes
-from chainmill.storage import scratch
 from chainmill.storage.table import Store, Table
 
 

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmill import datasets
+from chainmill.datasets import Dataset
 from chainmill.functions.literals import NO_BLOCK_LIMIT, literal_table
 from chainmill.plans import load, refresh, sync
 from chainmill.plans.parallel import for_each
 from chainmill.queries.inputs import Inputs, read_back, scratch_store
-from chainmill.sources import datasets
-from chainmill.sources.datasets import Dataset
 from chainmill.storage import catalog
 from chainmill.storage.table import Store, TableSpec
 

@@ -6,13 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainmill import datasets
+from chainmill.datasets import Dataset
 from chainmill.functions.display import readable
 from chainmill.operators import quality
 from chainmill.plans.load import quarantine_invalid
 from chainmill.plans.parallel import for_each
 from chainmill.queries.inputs import Inputs, scratch_store
-from chainmill.sources import datasets
-from chainmill.sources.datasets import Dataset
 from chainmill.storage import catalog
 
 

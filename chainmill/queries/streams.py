@@ -7,9 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainmill import datasets
 from chainmill.plans.decoding import EVENT_TABLES
 from chainmill.queries.inputs import Inputs, read_back, scratch_store
-from chainmill.sources import datasets
 from chainmill.storage import catalog
 from chainmill.storage.table import Store, TableSpec
 from chainmill.streaming.logs import follow_logs

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainmill import datasets
 from chainmill.columns import I256, U256
 from chainmill.functions.display import readable
 from chainmill.operators import activity, contracts, fees, flows
 from chainmill.queries.inputs import Inputs, scratch_store
-from chainmill.sources import datasets
 from chainmill.storage import catalog
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from chainmill.storage.files import Files, escape_glob
+from chainmill.files import Files, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from chainmill.columns import ADDRESS, ddl, spark_type
+from chainmill.datasets import Dataset
+from chainmill.files import Files, escape_glob
 from chainmill.functions.literals import literal_table
 from chainmill.sources.chains import Chain
-from chainmill.sources.datasets import Dataset
-from chainmill.storage.files import Files, escape_glob
 
 # Settings and per-chain totals are collected or broadcast; this is the bound on their size.
 MAX_CHAINS = 1000

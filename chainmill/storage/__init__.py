@@ -1 +1 @@
-"""Where tables live: per-chain Parquet folders, and scratch space for running jobs."""
+"""The tables of a store: what they hold, and how they are published as Parquet folders."""

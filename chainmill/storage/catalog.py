@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from chainmill import datasets
 from chainmill.columns import ADDRESS, I256, U256
+from chainmill.datasets import Dataset
 from chainmill.operators import accounts, balances, metadata, nfts, pools, recipients, standards
 from chainmill.operators.events import Event
 from chainmill.operators.metadata import Dimension
-from chainmill.sources import datasets
-from chainmill.sources.datasets import Dataset
+from chainmill.operators.rollup import Rollup
 from chainmill.storage.table import TableSpec
 
 RAW_LAYER = "raw"
@@ -20,11 +23,19 @@ MAX_PARTS = 16
 
 
 def _raw_table(dataset: Dataset) -> TableSpec:
-    """The extract's columns, with the block's time as an instant and the amount as a number."""
+    """The extract's columns, with the block's time as an instant and the amount as a number.
+
+    Extract files come in about block order, so they are loaded without a shuffle. Only the datasets
+    that get their time by a join need to be put back in order.
+    """
     columns = {"chain": "string", "block_number": "bigint", "timestamp": "timestamp"}
     for name, kind in dataset.columns.items():
-        columns.setdefault(*(("value", U256) if name == "value_string" else (name, kind)))
-    return TableSpec(dataset.name, RAW_LAYER, columns, dataset.order)
+        if name == "value_string":
+            columns["value"] = U256
+        else:
+            columns.setdefault(name, kind)
+    joined = "timestamp" not in dataset.columns
+    return TableSpec(dataset.name, RAW_LAYER, columns, dataset.order, shuffle_increments=joined)
 
 
 def _event_table(name: str, event: Event, key: str) -> TableSpec:
@@ -32,7 +43,18 @@ def _event_table(name: str, event: Event, key: str) -> TableSpec:
 
 
 def _dimension_table(name: str, dimension: Dimension) -> TableSpec:
-    return TableSpec(name, DERIVED_LAYER, dimension.columns, (dimension.key,), keyed=True)
+    keys = (dimension.key,)
+    return TableSpec(name, DERIVED_LAYER, dimension.columns, keys, shuffle_increments=False)
+
+
+def _aggregate_table(
+    name: str, rollup: Rollup, keys: Mapping[str, str], state: Mapping[str, str]
+) -> TableSpec:
+    """Partial rows come from a shuffle by their keys and are written without a second one."""
+    columns = {"chain": "string", **keys, **state}
+    return TableSpec(
+        name, DERIVED_LAYER, columns, tuple(keys), shuffle_increments=False, rollup=rollup
+    )
 
 
 RAW = {dataset: _raw_table(dataset) for dataset in datasets.DATASETS}
@@ -61,62 +83,37 @@ ERC20_META = _dimension_table("erc20_meta", metadata.ERC20_META)
 ERC721_META = _dimension_table("erc721_meta", metadata.ERC721_META)
 AMM_V3_POOLS = _dimension_table("amm_v3_pools", metadata.V3_POOL_TOKENS)
 
-ERC20_BALANCES = TableSpec(
+ERC20_BALANCES = _aggregate_table(
     "erc20_balances",
-    DERIVED_LAYER,
-    {
-        "chain": "string",
-        "contract": ADDRESS,
-        "address": ADDRESS,
-        "partial_rows": "bigint",
-        "balance": I256,
-    },
-    ("contract", "address"),
-    rollup=balances.erc20_balances,
+    balances.erc20_balances,
+    keys={"contract": ADDRESS, "address": ADDRESS},
+    state={"partial_rows": "bigint", "balance": I256},
 )
-ERC721_OWNERS = TableSpec(
+ERC721_OWNERS = _aggregate_table(
     "erc721_owners",
-    DERIVED_LAYER,
-    {
-        "chain": "string",
-        "contract": ADDRESS,
-        "token_id": U256,
-        "owner": ADDRESS,
-        "block_number": "bigint",
-        "log_index": "bigint",
-    },
-    ("contract", "token_id"),
-    rollup=nfts.current_owners,
+    nfts.current_owners,
+    keys={"contract": ADDRESS, "token_id": U256},
+    state={"owner": ADDRESS, "block_number": "bigint", "log_index": "bigint"},
 )
-AMM_V3_STATS = TableSpec(
+AMM_V3_STATS = _aggregate_table(
     "amm_v3_stats",
-    DERIVED_LAYER,
-    {
-        "chain": "string",
-        "pool": ADDRESS,
-        "date": "date",
-        "swap_count": "bigint",
-        "volume0": U256,
-        "volume1": U256,
-    },
-    ("pool", "date"),
-    rollup=pools.v3_stats,
+    pools.v3_stats,
+    keys={"pool": ADDRESS, "date": "date"},
+    state={"swap_count": "bigint", "volume0": U256, "volume1": U256},
 )
 
 # The account summary comes as exact state, as state of bounded size, and as finished rows.
-ACTIVE_EOA_SUMMARY = TableSpec(
+ACTIVE_EOA_SUMMARY = _aggregate_table(
     "active_eoa_summary",
-    DERIVED_LAYER,
-    {"chain": "string", "eoa": ADDRESS, "recipient": ADDRESS, **accounts.STATE_COLUMNS},
-    ("eoa", "recipient"),
-    rollup=accounts.exact_eoa_summary,
+    accounts.exact_eoa_summary,
+    keys={"eoa": ADDRESS, "recipient": ADDRESS},
+    state=accounts.STATE_COLUMNS,
 )
-ACTIVE_EOA_SKETCHES = TableSpec(
+ACTIVE_EOA_SKETCHES = _aggregate_table(
     "active_eoa_sketches",
-    DERIVED_LAYER,
-    {"chain": "string", "eoa": ADDRESS, "recipients": "binary", **accounts.STATE_COLUMNS},
-    ("eoa",),
-    rollup=accounts.sketched_eoa_summary,
+    accounts.sketched_eoa_summary,
+    keys={"eoa": ADDRESS},
+    state={"recipients": "binary", **accounts.STATE_COLUMNS},
 )
 ACTIVE_EOA_SNAPSHOT = TableSpec(
     "active_eoa_snapshot",

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmill.columns import ddl
+from chainmill.files import Files, escape_glob
 from chainmill.functions.dates import UTC_MONTH
 from chainmill.functions.literals import BlockRanges, in_blocks, literal_table
 from chainmill.operators.rollup import Rollup
-from chainmill.storage.files import Files, escape_glob
 
 BLOCKS = "blocks"
 VERSIONS = "versions"
@@ -49,7 +49,8 @@ class ConflictingWrite(RuntimeError):
 class TableSpec:
     """What a table holds and how its files are ordered. ``columns`` starts with ``chain``.
 
-    ``keyed`` says that a part has one row per key, as a table with a ``rollup`` always does.
+    Every file is sorted by ``cluster_by``. With ``shuffle_increments`` off, new rows stay in the
+    tasks that made them, and files get separate key ranges only when the table is compacted.
     """
 
     name: str
@@ -57,7 +58,7 @@ class TableSpec:
     columns: Mapping[str, str]
     cluster_by: tuple[str, ...]
     by_month: bool = False
-    keyed: bool = False
+    shuffle_increments: bool = True
     rollup: Rollup | None = None
 
 
@@ -195,7 +196,7 @@ class Table:
         A part ends right after its highest block, so the high-water mark is known without a scan.
         """
         starts = self.next_blocks()
-        with self._staged(rows) as staged:
+        with self._staged(rows, increment=True) as staged:
             if not staged:
                 return {}
             staging = next(iter(staged.values())).rpartition("/")[0]
@@ -293,19 +294,18 @@ class Table:
                 }
             )
 
-    def _distributed(self, rows: DataFrame, folders: list[str], increment: bool) -> DataFrame:
+    def _distributed(self, rows: DataFrame, folders: list[str]) -> DataFrame:
         """Share rows out to the writing tasks, so that Parquet's statistics can skip most files.
 
-        Block stretches are even enough to be hashed, which spares the largest tables a sampling
-        pass. Other keys are cut into sampled ranges, which spreads a busy contract over many tasks.
-        An increment to a keyed table stays as its aggregation left it, until it is compacted.
+        Block stretches are even enough to be hashed, which needs no sampling pass. Other keys are
+        cut into sampled ranges. That spreads a busy contract over many tasks, and the partition
+        that a row came from does the same for masses of copies of one row.
         """
         if self.spec.cluster_by[0] == "block_number":
             stretches = rows.selectExpr("*", f"block_number DIV {STRETCH_BLOCKS} AS stretch")
             return stretches.hint("rebalance", *folders, "stretch").drop("stretch")
-        if increment and (self.spec.keyed or self.spec.rollup):
-            return rows
-        return rows.repartitionByRange(*folders, *self.spec.cluster_by)
+        traced = rows.withColumn("origin", F.spark_partition_id())
+        return traced.repartitionByRange(*folders, *self.spec.cluster_by, "origin").drop("origin")
 
     @contextmanager
     def _staged(
@@ -317,8 +317,10 @@ class Table:
         if self.spec.by_month:
             folders.append("month")
             selected.append(f"{UTC_MONTH} AS month")
-        distributed = self._distributed(rows.selectExpr(*selected), folders, increment)
-        clustered = distributed.sortWithinPartitions(*folders, *self.spec.cluster_by)
+        rows = rows.selectExpr(*selected)
+        if self.spec.shuffle_increments or not increment:
+            rows = self._distributed(rows, folders)
+        clustered = rows.sortWithinPartitions(*folders, *self.spec.cluster_by)
         staging = self._files.new_folder(f"_staging/{self.spec.name}")
         try:
             clustered.write.partitionBy(*folders).parquet(staging)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chainmill.datasets import NATIVE_TRANSFERS
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import ingest
-from chainmill.sources.datasets import NATIVE_TRANSFERS
+from chainmill.scratch import cached
 from chainmill.storage import catalog
-from chainmill.storage.scratch import cached
 from chainmill.storage.table import MicroBatch, Store
 from chainmill.streaming import runner
 

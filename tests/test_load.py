@@ -3,8 +3,8 @@
 import pyarrow as pa
 import pytest
 
+from chainmill import datasets
 from chainmill.plans import load
-from chainmill.sources import datasets
 from chainmill.sources.chains import Chain
 from chainmill.sources.folder import InputFolder
 from chainmill.storage import catalog

@@ -4,12 +4,12 @@ from collections import Counter
 
 import pytest
 
+from chainmill import datasets
 from chainmill.operators import replies
 from chainmill.plans import sync
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs, read_back
 from chainmill.queries.loading import live_node_sync
-from chainmill.sources import datasets
 from chainmill.sources.chains import Chain
 from chainmill.sources.nodes import LiveNodes
 from chainmill.sources.rpc import NodeUnavailable

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chainmill import datasets
+from chainmill.cli import reports
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import accounts, balances, ordered, recipients, standards
 from chainmill.operators.skew import lookup_join, top_k
 from chainmill.queries.inputs import Inputs
-from chainmill.sources import datasets
 from tests.compare import assert_same
 
 
@@ -50,6 +51,17 @@ def test_balances_take_one_scan_and_one_combined_shuffle_in_the_jvm(inputs, plan
     assert "Python" not in plan and "transaction_hash" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["erc20_top_holders", "erc20_daily_stats", "amm_v2_stats", "native_net_flows", "dex_trades"],
+)
+def test_wide_arithmetic_stays_small_enough_for_the_jit(spark, sample_dir, configure, capsys, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    reports()[name](spark, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_the_account_summary_reads_no_call_data(inputs, plan_of):
     assert "input:binary" not in plan_of(accounts.eoa_summary(inputs.raw_transactions()))
 

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chainmill import scratch
 from chainmill.queries.inputs import Inputs
-from chainmill.storage import catalog, scratch
+from chainmill.storage import catalog
 from chainmill.storage.table import ConflictingWrite, MicroBatch, Store, TableSpec
 from tests.compare import assert_same
 

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
+from chainmill import datasets
 from chainmill.plans.parallel import for_each
 from chainmill.queries.inputs import Inputs, read_back
-from chainmill.sources import datasets
 from chainmill.storage import catalog
 from chainmill.streaming.logs import follow_logs
 from chainmill.streaming.transactions import follow_senders
