@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill import datasets, queries, scratch
 from chainmill.config import read_config
+from chainmill.functions.display import readable
 from chainmill.plans import refresh, sync
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs, read_back
@@ -22,6 +23,7 @@ from chainmill.sources.folder import FILES_PER_BATCH
 from chainmill.sources.nodes import LiveNodes
 from chainmill.storage import catalog
 from chainmill.storage.table import Store
+from chainmill.storage.views import register_views
 from chainmill.streaming.logs import follow_logs
 from chainmill.streaming.transactions import follow_senders
 
@@ -98,6 +100,12 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(read_back(Store(spark, args.store)[catalog.TABLES[args.name]]), args.output)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL query over a store, whose tables are views such as derived_erc20_balances."""
+    register_views(Store(spark, args.store))
+    _deliver(readable(spark.sql(args.query)), args.output)
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that compaction and newer snapshots have made obsolete."""
     store = Store(spark, args.store)
@@ -137,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     showing = command(_table, "store")
     showing.add_argument("name", choices=sorted(catalog.TABLES))
+    querying = command(_sql, "store", "query")
     command(_superseded, "store")
     reporting = command(_report, "input")
     reporting.add_argument("name", choices=sorted(reports()))
@@ -144,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--families", nargs="+", choices=[*refresh.FAMILIES])
     for each in (refreshing, syncing, extracting):
         each.add_argument("--concurrency", type=int, default=LiveNodes.concurrency)
-    for each in (showing, reporting):
+    for each in (showing, querying, reporting):
         each.add_argument("--output", help="write Parquet to this new folder")
     return parser
 

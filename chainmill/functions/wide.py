@@ -18,7 +18,7 @@ import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from chainmill.functions.literals import sql_literal
@@ -121,8 +121,8 @@ def from_text(text: str) -> Column:
     )
 
 
-def to_text(word: str, signed: bool = False) -> Column:
-    """The exact decimal string of a word. Magnitudes below 2^120 take a short cut."""
+def _text(word: str, signed: bool) -> str:
+    """Magnitudes below 2^120, which is nearly all amounts, fit a decimal and take a short cut."""
     low_120_bits = (
         f"CAST({_digits(word, 18, 7)} AS DECIMAL(17, 0)) * {2**64}BD"
         f" + CAST({_digits(word, 25, 8)} AS DECIMAL(20, 0))"
@@ -139,12 +139,22 @@ def to_text(word: str, signed: bool = False) -> Column:
     magnitude = _rebase(f"transform(sequence(29, 1, -4), at -> {digit})", _BINARY, _DECIMAL)
     cases[f"{word} IS NOT NULL"] = f"concat({minus}, trim(LEADING '0' FROM {magnitude}))"
     branches = " ".join(f"WHEN {condition} THEN {text}" for condition, text in cases.items())
-    return F.expr(f"CASE {branches} END")
+    return f"CASE {branches} END"
+
+
+def to_text(word: str, signed: bool = False) -> Column:
+    """The exact decimal string of a word."""
+    return F.expr(_text(word, signed))
+
+
+def _double(word: str) -> str:
+    """A cast accepts hexadecimal floating-point literals of any length."""
+    return f"double(concat('0x', hex({word}), 'p0'))"
 
 
 def to_double(word: str) -> Column:
-    """The double nearest to an unsigned word, read as a hexadecimal floating-point literal."""
-    return F.expr(f"CAST(concat('0x', hex({word}), 'p0') AS DOUBLE)")
+    """The double nearest to an unsigned word."""
+    return F.expr(_double(word))
 
 
 def subtract(left: str, right: str) -> Column:
@@ -229,3 +239,15 @@ def agg(groups: GroupedData, *measures: Column, **limb_sums: Column) -> DataFram
     """``groups.agg(*measures)`` plus one word column for each named :func:`sum_limbs`."""
     totals = groups.agg(*measures, *(total.alias(name) for name, total in limb_sums.items()))
     return settle(totals, *limb_sums)
+
+
+def register(spark: SparkSession) -> None:
+    """Define ``u256_text``, ``i256_text``, ``u256_double`` and ``i256_double`` for SQL queries."""
+    functions = {
+        "u256_text": _text("word", signed=False),
+        "i256_text": _text("word", signed=True),
+        "u256_double": _double("word"),
+        "i256_double": f"double({_text('word', signed=True)})",
+    }
+    for name, body in functions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(word BINARY) RETURN {body}")

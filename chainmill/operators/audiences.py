@@ -25,6 +25,9 @@ HASHES_PER_BAND = 4
 # Four standard errors of the similarity that a whole signature of 256 hashes suggests.
 ESTIMATE_SLACK = 0.125
 
+# A larger audience is hashed by several tasks.
+SLICE_MEMBERS = 50_000
+
 _SIDES = ("small", "large")
 
 
@@ -42,16 +45,18 @@ def _profiles(members: DataFrame, min_audience: int) -> DataFrame:
 
 
 def _signatures(members: DataFrame) -> DataFrame:
-    """Each token's MinHash values as an array of bands."""
-    minima = ", ".join(f"min(xxhash64(seed, {number}))" for number in range(HASHES_PER_BAND))
+    """Each token's MinHash values.
+
+    The narrow member rows are first brought together by token. Otherwise nearly every member would
+    become a partial signature of its own, a hundred times its size.
+    """
+    hashed = members.selectExpr("chain", "contract", "size", "xxhash64(address) AS member")
+    slice_number = F.expr(f"pmod(member, size DIV {SLICE_MEMBERS} + 1)")
+    minima = (f"min(xxhash64(member, {seed}))" for seed in range(BANDS * HASHES_PER_BAND))
     return (
-        members.selectExpr("chain", "contract", "size", "xxhash64(address) AS member")
-        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
-        .selectExpr("*", "xxhash64(member, band) AS seed")
-        .groupBy("chain", "contract", "size", "band")
-        .agg(F.expr(f"array({minima}) AS minima"))
-        .groupBy("contract", "chain", "size")
-        .agg(F.expr("sort_array(collect_list(struct(band, minima))).minima AS bands"))
+        hashed.repartition("contract", "chain", slice_number)
+        .groupBy("chain", "contract", "size")
+        .agg(F.expr(f"array({', '.join(minima)}) AS hashes"))
     )
 
 
@@ -60,8 +65,8 @@ def _candidates(signatures: DataFrame, min_similarity: float) -> DataFrame:
 
     Comparing signatures spares the exact check for large audiences that met by chance.
     """
-    buckets = signatures.selectExpr("*", "posexplode(bands) AS (band, minima)")
-    bucket = "xxhash64(band, minima) AS bucket"
+    buckets = signatures.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band")
+    bucket = f"xxhash64(slice(hashes, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND})) AS bucket"
     small, large = (
         buckets.selectExpr("chain", bucket, f"contract AS {side}", f"size AS {side}_size")
         for side in _SIDES
@@ -75,7 +80,7 @@ def _candidates(signatures: DataFrame, min_similarity: float) -> DataFrame:
     )
     compared = pairs
     for side in _SIDES:
-        hashes = signatures.selectExpr("chain", f"contract {side}", f"flatten(bands) {side}_hashes")
+        hashes = signatures.selectExpr("chain", f"contract AS {side}", f"hashes AS {side}_hashes")
         compared = lookup_join(compared, hashes, ["chain", side], "inner")
     estimate = "size(array_intersect(small_hashes, large_hashes)) / size(small_hashes)"
     return compared.where(f"{estimate} >= {min_similarity - ESTIMATE_SLACK}").select(*pairs.columns)

@@ -18,19 +18,23 @@ from chainmill.scratch import Saved, materialize
 PAGERANK_STEPS_PER_SAVE = 5
 
 
-def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], while_any: str) -> DataFrame:
-    """Apply ``step`` to the state for as long as any row meets the SQL condition."""
-    state = Saved(start)
-    while not state.rows.where(while_any).isEmpty():
-        previous, state = state, Saved(step(state.rows))
+def iterate(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Replace the state by ``step(state, its active rows)`` until no row is ``active``.
+
+    The active rows are saved apart. Once they are few, Spark sees so and broadcasts them, and the
+    long tail of a search no longer shuffles the edges.
+    """
+    state = Saved(start, flag="active")
+    while state.flagged is not None:
+        previous, state = state, Saved(step(state.rows, state.flagged), flag="active")
         previous.discard()
     return state.rows
 
 
-def _with_target(state: DataFrame, *columns: str) -> DataFrame:
-    """The active rows, each with the named columns of the node it points at as struct ``far``."""
+def _with_target(active: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
+    """Give each active row the named columns of the node that it points at, as struct ``far``."""
     targets = state.selectExpr("chain", "node AS target", f"struct({', '.join(columns)}) AS far")
-    return lookup_join(state.where("active"), targets, ["chain", "target"])
+    return lookup_join(active, targets, ["chain", "target"], "inner")
 
 
 def climb_forest(forest: DataFrame) -> DataFrame:
@@ -42,14 +46,12 @@ def climb_forest(forest: DataFrame) -> DataFrame:
     of the counts too, without ever listing pairs of ancestor and descendant.
     """
 
-    def double(state: DataFrame) -> DataFrame:
-        climbed = _with_target(state, "target", "depth", "active").selectExpr(
+    def double(state: DataFrame, active: DataFrame) -> DataFrame:
+        climbed = _with_target(active, state, "target", "depth", "active").selectExpr(
             "chain", "node", "far.target", "depth + far.depth AS depth", "size", "far.active"
         )
-        handed_up = (
-            state.where("active")
-            .groupBy(F.col("target").alias("node"), "chain")
-            .agg(F.expr("sum(size) AS further"))
+        handed_up = active.groupBy(F.expr("target AS node"), "chain").agg(
+            F.expr("sum(size) AS further")
         )
         return (
             climbed.unionByName(state.where("NOT active"))
@@ -66,7 +68,7 @@ def climb_forest(forest: DataFrame) -> DataFrame:
         "1L AS size",
         "parent IS NOT NULL AS active",
     )
-    return iterate(start, double, "active").selectExpr(
+    return iterate(start, double).selectExpr(
         "chain", "node", "target AS root", "depth", "size - 1 AS descendants"
     )
 
@@ -81,8 +83,8 @@ def parent_components(links: DataFrame) -> DataFrame:
     came up twice, so the two stretches have gone all around the cycle.
     """
 
-    def double(state: DataFrame) -> DataFrame:
-        moved = _with_target(state, "target", "lowest", "active").selectExpr(
+    def double(state: DataFrame, active: DataFrame) -> DataFrame:
+        moved = _with_target(active, state, "target", "lowest", "active").selectExpr(
             "chain",
             "node",
             "far.target",
@@ -100,7 +102,7 @@ def parent_components(links: DataFrame) -> DataFrame:
         "coalesce(parent, node) AS lowest",
         "parent IS NOT NULL AS active",
     )
-    settled = iterate(start, double, "active")
+    settled = iterate(start, double)
     components = settled.selectExpr("chain", "node AS parent", "lowest AS component")
     roots = settled.where("target IS NULL AND lowest = node").select("chain", "node", "lowest")
     members = lookup_join(links, components, ["chain", "parent"])
@@ -110,8 +112,8 @@ def parent_components(links: DataFrame) -> DataFrame:
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``hops`` along edges (chain, source, target) from any start to each node."""
 
-    def advance(reached: DataFrame) -> DataFrame:
-        frontier = reached.where("active").selectExpr("chain", "node AS source", "hops")
+    def advance(reached: DataFrame, active: DataFrame) -> DataFrame:
+        frontier = active.selectExpr("chain", "node AS source", "hops")
         arrivals = lookup_join(edges, frontier, ["chain", "source"], "inner").selectExpr(
             "chain", "target AS node", "hops + 1 AS hops", "true AS active"
         )
@@ -122,7 +124,7 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
         )
 
     start = starts.selectExpr("chain", "node", "0 AS hops", "true AS active")
-    return iterate(start, advance, "active").drop("active")
+    return iterate(start, advance).drop("active")
 
 
 def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
@@ -152,13 +154,13 @@ def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
             f"{length} AS length",
         )
 
-    def advance(reached: DataFrame) -> DataFrame:
-        frontier = reached.where("active").withColumnRenamed("node", "source")
+    def advance(reached: DataFrame, active: DataFrame) -> DataFrame:
+        frontier = active.withColumnRenamed("node", "source")
         onward = lookup_join(edges, frontier, ["chain", "source"], "inner").where("at > arrival")
         known = reached.withColumn("active", F.lit(False))
         return best(arrivals(onward, "length + 1").unionByName(known))
 
-    return iterate(best(arrivals(first_steps, "1")), advance, "active").drop("active", "length")
+    return iterate(best(arrivals(first_steps, "1")), advance).drop("active", "length")
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:

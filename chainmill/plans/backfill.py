@@ -6,7 +6,7 @@ published piece, and folding in newer blocks later is the same job with a later
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from chainmill.functions.dates import UTC_DATE
 from chainmill.functions.literals import in_blocks
-from chainmill.storage.table import BLOCKS, Table
+from chainmill.storage.parts import BLOCKS, DAYS
+from chainmill.storage.table import Table
 
 CHUNK_BLOCKS = 1_000_000
 PIECE_ROWS = 250_000_000
@@ -74,6 +75,21 @@ def by_rows(size: int = PIECE_ROWS) -> Cutter:
     return cut
 
 
+def _fold_in(table: Table, source: DataFrame, pieces: Sequence[Piece]) -> None:
+    """Publish the pieces from one scan of the blocks that they span."""
+    spans: dict[str, range] = {}
+    for chain, blocks in pieces:
+        spans[chain] = range(spans.get(chain, blocks).start, blocks.stop)
+    rows, partial = source.where(in_blocks(spans)), table.spec.rollup.partial
+    if len(pieces) == len(spans):
+        table.extend(partial(rows), spans)
+        return
+    starts = (f"WHEN {in_blocks({chain: blocks})} THEN {blocks.start}L" for chain, blocks in pieces)
+    ends = {(chain, blocks.start): blocks.stop for chain, blocks in pieces}
+    in_pieces = rows.selectExpr("*", f"CASE {' '.join(starts)} END AS piece")
+    table.append_pieces(partial(in_pieces, "piece"), BLOCKS, ends)
+
+
 def backfill(
     table: Table,
     source: DataFrame,
@@ -84,16 +100,10 @@ def backfill(
     """Fold in the source rows that lie above what the table covers and below their chain's end."""
     pieces = cut(source.where(in_blocks(table.blocks_until(ends))))
     for job in batched(pieces, pieces_per_job):
-        spans: dict[str, range] = {}
-        for chain, blocks in job:
-            spans[chain] = range(spans.get(chain, blocks).start, blocks.stop)
-        cases = (f"WHEN {in_blocks({chain: blocks})} THEN {blocks.start}L" for chain, blocks in job)
-        rows = source.where(in_blocks(spans)).selectExpr("*", f"CASE {' '.join(cases)} END piece")
-        stops = {(chain, blocks.start): blocks.stop for chain, blocks in job}
-        table.append_pieces(table.spec.rollup.partial(rows, "piece"), BLOCKS, stops)
+        _fold_in(table, source, job)
 
 
 def load_by_day(table: Table, source: DataFrame) -> None:
     """Store the partial rows of each whole UTC day as a part. Days already stored are kept."""
     days = source.selectExpr("*", f"unix_date({UTC_DATE}) AS piece")
-    table.append_pieces(table.spec.rollup.partial(days, "piece"), "days")
+    table.append_pieces(table.spec.rollup.partial(days, "piece"), DAYS)

@@ -23,7 +23,7 @@ def scratch_store(spark: SparkSession) -> Store:
 
 def read_back(table: Table) -> DataFrame:
     """A stored table's current rows in readable form."""
-    return readable(table.current(), **table.spec.columns)
+    return readable(table.current().drop("month"), **table.spec.columns)
 
 
 class Inputs(InputFolder):

@@ -39,6 +39,11 @@ def row_counts(store: Store, tables: Iterable[TableSpec]) -> DataFrame:
     )
 
 
+def _raw_rows_stored(store: Store) -> DataFrame:
+    counts = row_counts(store, catalog.RAW.values())
+    return counts.selectExpr("chain", "table_name AS dataset", "row_count AS rows_stored")
+
+
 def _ingest(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     store = scratch_store(spark)
     load.append_raw(store, dataset, Inputs(spark, data_dir).scan_extracts)
@@ -79,11 +84,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             (done.chain, done.dataset, run, done.blocks.start, done.blocks.stop, done.rows_added)
             for done in load.incremental_ingest(store, inputs.chains, inputs.scan_extracts, ends)
         ]
-        counts.append(
-            row_counts(store, catalog.RAW.values()).selectExpr(
-                "chain", "table_name AS dataset", f"{run} AS run", "row_count AS rows_stored"
-            )
-        )
+        counts.append(_raw_rows_stored(store).withColumn("run", F.lit(run)))
     keys = {"chain": "string", "dataset": "string", "run": "int"}
     numbers = dict.fromkeys(["from_block", "to_block", "rows_added"], "bigint")
     report = literal_table(spark, keys | numbers, loads)
@@ -132,4 +133,5 @@ def live_node_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), scratch_store(spark)
     chains, names = inputs.chains, inputs.named_labels()
     done = sync.sync(store, chains, inputs.nodes, names, skip_gaps=True, step_blocks=NO_BLOCK_LIMIT)
-    return sync.report(spark, chains, done)
+    report = sync.report(spark, chains, done)
+    return report.join(_raw_rows_stored(store), ["chain", "dataset"], "left")

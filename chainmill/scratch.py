@@ -66,14 +66,20 @@ class Saved:
 
     This cuts their lineage in a way that survives lost executors. It also gives Spark the true
     size of the rows, so that it broadcasts them in a later join only if they are small.
+
+    With a boolean column as ``flag``, the rows where it is true are also offered as ``flagged``,
+    with a size of their own. That is None if there are none.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, flag: str | None = None):
         spark = rows.sparkSession
         self._files = _space(spark)
         self._folder = self._files.new_folder("chainmill")
-        rows.write.parquet(self._folder)
+        rows.write.parquet(self._folder, partitionBy=flag)
         self.rows = spark.read.schema(rows.schema).parquet(escape_glob(self._folder))
+        self.flagged: DataFrame | None = None
+        if flag and self._files.exists(subfolder := f"{self._folder}/{flag}=true"):
+            self.flagged = spark.read.schema(rows.drop(flag).schema).parquet(escape_glob(subfolder))
 
     def discard(self) -> None:
         self._files.discard(self._folder)

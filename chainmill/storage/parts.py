@@ -1,0 +1,79 @@
+"""The folders that make up a table, and the rules that follow from their names.
+
+A *part* is named ``part=<unit>-<start>-<end>`` after what it covers: a range of blocks, of a
+stream's micro-batches, of days or of snapshot versions. That is all the bookkeeping there is:
+
+* a table's progress is the end of its last part, so data and progress can never disagree;
+* a part that is already covered is not published again, which makes replays harmless;
+* a part hides the parts that it covers, which is how compaction and snapshots replace rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+BLOCKS = "blocks"
+DAYS = "days"
+VERSIONS = "versions"
+
+
+class ConflictingWrite(RuntimeError):
+    """A table was already written by another job in a way that this write does not continue."""
+
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """A micro-batch by its stream and number, which stay the same when it is replayed."""
+
+    stream: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Part:
+    """One folder of a chain's table. ``end`` is excluded."""
+
+    chain: str
+    unit: str
+    start: int
+    end: int
+
+    @classmethod
+    def named(cls, chain: str, folder_name: str) -> Part:
+        unit, start, end = folder_name.removeprefix("part=").split("-")
+        return cls(chain, unit, int(start), int(end))
+
+    @property
+    def folder_name(self) -> str:
+        return f"part={self.unit}-{self.start:012}-{self.end:012}"
+
+    def covers(self, other: Part) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return self.start < end and start < self.end
+
+
+def visible(parts: Iterable[Part]) -> dict[str, list[Part]]:
+    """Each chain's parts that no other part covers, oldest first."""
+    by_chain: dict[str, list[Part]] = {}
+    for part in sorted(parts, key=lambda part: (part.start, -part.end)):
+        earlier = by_chain.setdefault(part.chain, [])
+        if not (earlier and earlier[-1].covers(part)):
+            earlier.append(part)
+    return by_chain
+
+
+def count_to_merge(sizes: Sequence[int], max_parts: int) -> int:
+    """How many of the newest parts to merge into one, given all their sizes, oldest first.
+
+    Where the limit allows it, an old part that is larger than all newer ones together is left
+    alone. So frequent small loads do not rewrite the whole history again and again.
+    """
+    if len(sizes) <= max_parts:
+        return 0
+    kept = 0
+    while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+        kept += 1
+    return len(sizes) - kept

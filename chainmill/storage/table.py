@@ -1,16 +1,11 @@
 """Per-chain Parquet tables that are published one whole folder at a time.
 
-A table is a set of *parts*::
+A table is a set of :mod:`parts <chainmill.storage.parts>`::
 
     <root>/chain=<chain>/layer=<layer>/table=<name>/part=<unit>-<start>-<end>/
 
-The name says what a part covers: a range of blocks, of a stream's micro-batches, of days or of
-snapshot versions. One Spark job writes the parts of all chains to a staging folder, and each then
-appears by a single rename. That is all the bookkeeping there is:
-
-* a table's progress is the end of its last part, so data and progress can never disagree;
-* a part that is already covered is not published again, which makes replays harmless;
-* a part hides the parts that it covers, which is how compaction and snapshots replace rows.
+One Spark job writes the new parts of all chains to a staging folder, and each then appears by a
+single rename.
 
 Published files are never changed or removed. See :meth:`Table.superseded` for reclaiming space.
 """
@@ -21,6 +16,7 @@ import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +27,21 @@ from chainmill.files import Files, escape_glob
 from chainmill.functions.dates import UTC_MONTH
 from chainmill.functions.literals import BlockRanges, in_blocks, literal_table
 from chainmill.operators.rollup import Rollup
-
-BLOCKS = "blocks"
-VERSIONS = "versions"
+from chainmill.storage.parts import (
+    BLOCKS,
+    VERSIONS,
+    ConflictingWrite,
+    MicroBatch,
+    Part,
+    count_to_merge,
+    visible,
+)
 
 # Tables in block order keep this many consecutive blocks together.
 STRETCH_BLOCKS = 1000
 
-_PART_PATH = re.compile(r".*/chain=([^/]+)/layer=[^/]+/table=[^/]+/part=(\w+)-(\d+)-(\d+)")
-
-
-class ConflictingWrite(RuntimeError):
-    """A table was already written by another job in a way that this write does not continue."""
+# Merging plain rows only saves on small files, so a part of this size is never rewritten.
+FULL_PART_BYTES = 2**30
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,6 +50,7 @@ class TableSpec:
 
     Every file is sorted by ``cluster_by``. With ``shuffle_increments`` off, new rows stay in the
     tasks that made them, and files get separate key ranges only when the table is compacted.
+    A table that is ``by_month`` is read with a column ``month``, such as 202401, to prune by.
     """
 
     name: str
@@ -62,28 +62,6 @@ class TableSpec:
     rollup: Rollup | None = None
 
 
-@dataclass(frozen=True)
-class Part:
-    chain: str
-    unit: str
-    start: int
-    end: int
-
-    def covers(self, other: Part) -> bool:
-        return self.start <= other.start and other.end <= self.end
-
-    def overlaps(self, start: int, end: int) -> bool:
-        return self.start < end and start < self.end
-
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """A micro-batch by its stream and number, which stay the same when it is replayed."""
-
-    stream: str
-    number: int
-
-
 class Store:
     """The tables below one root folder. ``store[spec]`` gives a :class:`Table`."""
 
@@ -114,7 +92,7 @@ class Table:
         return f"{self._files.root}/chain={escaped}/{self._below_chain}"
 
     def path(self, part: Part) -> str:
-        return f"{self.folder(part.chain)}/part={part.unit}-{part.start:012}-{part.end:012}"
+        return f"{self.folder(part.chain)}/{part.folder_name}"
 
     def create(self, chains: Iterable[str]) -> None:
         """Give each chain this table, empty, unless it has it already."""
@@ -128,23 +106,18 @@ class Table:
 
     def _all_parts(self) -> list[Part]:
         paths = self._files.matching(self._files.root, f"chain=*/{self._below_chain}/part=*")
-        names = (_PART_PATH.fullmatch(path).groups() for path in paths)
-        return [Part(unquote(chain), unit, int(at), int(end)) for chain, unit, at, end in names]
+        halves = (path.rpartition(f"/{self._below_chain}/") for path in paths)
+        return [Part.named(_folder_value(chain), name) for chain, _, name in halves]
 
     def parts(self) -> dict[str, list[Part]]:
         """Each chain's visible parts, oldest first."""
-        visible: dict[str, list[Part]] = {}
-        for part in sorted(self._all_parts(), key=lambda part: (part.start, -part.end)):
-            earlier = visible.setdefault(part.chain, [])
-            if not (earlier and earlier[-1].covers(part)):
-                earlier.append(part)
-        return visible
+        return visible(self._all_parts())
 
     def superseded(self) -> list[str]:
         """The folders of hidden parts. They can be expired once no running job reads them."""
         parts = self._all_parts()
-        visible = self.parts()
-        return [self.path(part) for part in parts if part not in visible[part.chain]]
+        shown = visible(parts)
+        return [self.path(part) for part in parts if part not in shown[part.chain]]
 
     def next_blocks(self) -> dict[str, int]:
         """For each chain with any part, the first block that the table does not cover yet."""
@@ -183,12 +156,12 @@ class Table:
         return rollup.finish(rows)
 
     def _read(self, parts: list[Part]) -> DataFrame:
+        columns = {**self.spec.columns, **({"month": "int"} if self.spec.by_month else {})}
         if not parts:
-            return literal_table(self._spark, self.spec.columns, []).limit(0)
-        reader = self._spark.read.schema(ddl(self.spec.columns))
-        paths = [escape_glob(self.path(part)) for part in parts]
-        rows = reader.option("basePath", self._files.root).parquet(*paths)
-        return rows.selectExpr(*self.spec.columns)
+            return literal_table(self._spark, columns, []).limit(0)
+        reader = self._spark.read.schema(ddl(columns)).option("basePath", self._files.root)
+        rows = reader.parquet(*(escape_glob(self.path(part)) for part in parts))
+        return rows.selectExpr(*columns)
 
     def append(self, rows: DataFrame) -> dict[str, int]:
         """Add rows from above each chain's highest stored block. Returns how many were added.
@@ -269,20 +242,16 @@ class Table:
             self._publish({new_part(chain): staged.get(chain) for chain in replaced})
 
     def compact(self, max_parts: int = 1) -> None:
-        """Merge parts until no chain has more than ``max_parts``. Readers see no change.
-
-        Where the limit allows it, an old part that is larger than all newer ones together is left
-        alone. So frequent small loads do not rewrite the whole history again and again.
-        """
+        """Merge the newest parts of each chain with more than ``max_parts``, unseen by readers."""
         runs = []
         for parts in self.parts().values():
             if len(parts) <= max_parts:
                 continue
-            sizes = [self._files.size(self.path(part)) for part in parts] if max_parts > 1 else []
-            kept = 0
-            while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
-                kept += 1
-            runs.append(parts[kept:])
+            newest_first = (self._files.size(self.path(part)) for part in reversed(parts))
+            if not self.spec.rollup:
+                newest_first = takewhile(lambda size: size < FULL_PART_BYTES, newest_first)
+            if count := count_to_merge([*newest_first][::-1], max_parts):
+                runs.append(parts[-count:])
         if not runs:
             return
         rows = self._read([part for run in runs for part in run])
@@ -330,9 +299,9 @@ class Table:
 
     def _publish(self, staged: Mapping[Part, str | None]) -> None:
         """Move staged folders into the table, oldest first, so that a stop leaves no hole."""
-        visible = self.parts()
+        published = self.parts()
         for part in sorted(staged, key=lambda part: (part.chain, part.start)):
-            present = visible.get(part.chain, [])
+            present = published.get(part.chain, [])
             if present:
                 self._require_unit(present[-1], part.unit)
             if any(old.covers(part) for old in present):

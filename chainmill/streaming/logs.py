@@ -11,7 +11,8 @@ from chainmill.operators import ingest
 from chainmill.plans import decoding
 from chainmill.plans.parallel import for_each
 from chainmill.storage import catalog
-from chainmill.storage.table import MicroBatch, Store, TableSpec
+from chainmill.storage.parts import MicroBatch
+from chainmill.storage.table import Store, TableSpec
 from chainmill.streaming import runner
 
 # Each aggregate with the event table whose rows it folds.

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chainmill.storage import catalog
-from chainmill.storage.table import MicroBatch, Store, Table
+from chainmill.storage.parts import MicroBatch
+from chainmill.storage.table import Store, Table
 
 
 def start(

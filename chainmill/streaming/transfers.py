@@ -16,7 +16,8 @@ from chainmill.functions.literals import in_blocks
 from chainmill.operators import ingest
 from chainmill.scratch import cached
 from chainmill.storage import catalog
-from chainmill.storage.table import MicroBatch, Store
+from chainmill.storage.parts import MicroBatch
+from chainmill.storage.table import Store
 from chainmill.streaming import runner
 
 

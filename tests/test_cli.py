@@ -35,13 +35,20 @@ def test_mistakes_in_the_configuration_are_rejected(tmp_path, line, message):
 
 
 @pytest.mark.parametrize("command", [["refresh", "--families", "token"], ["stream"]])
-def test_building_a_store_and_exporting_a_table(spark, tmp_path, command):
+def test_building_a_store_and_querying_it(spark, tmp_path, command):
     folder = make.input_folder(tmp_path / "in", evm_logs=[make.token_transfer(1, 1, 2, 5)])
     store, output = str(tmp_path / "store"), str(tmp_path / "out")
     cli.main([command[0], folder, store, *command[1:]], spark)
     cli.main(["table", store, "derived.erc20_balances", "--output", output], spark)
     assert_same(spark.read.parquet(output).select("balance"), [("-5",), ("5",)])
 
+    query = """SELECT address, i256_text(balance) AS exact, i256_double(balance) AS near,
+            u256_text(value) AS sent, u256_double(value) AS about
+        FROM derived_erc20_balances JOIN derived_erc20_transfers ON address = from_address
+        WHERE month = 202401"""
+    cli.main(["sql", store, query, "--output", f"{output}2"], spark)
+    assert_same(spark.read.parquet(f"{output}2"), [(make.address(1), "-5", -5.0, "5", 5.0)])
+
 
 def test_extracting_from_a_node_and_reporting_on_the_files(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("chainmill.config.RpcClient", lambda url: FakeNode().client())

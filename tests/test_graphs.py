@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 from chainmill.operators import graphs
 from tests.compare import assert_same
@@ -20,15 +21,14 @@ def test_a_deep_forest_takes_logarithmically_many_passes(spark, monkeypatch):
         paths[node] = [*paths.get(parents[node], []), node]
     below = Counter(ancestor for path in paths.values() for ancestor in path[:-1])
 
-    saves = []
-    save = graphs.Saved
-    monkeypatch.setattr(graphs, "Saved", lambda *args: saves.append(args) or save(*args))
+    saving = Mock(wraps=graphs.Saved)
+    monkeypatch.setattr(graphs, "Saved", saving)
     rows = [("a", address(n), None if p is None else address(p)) for n, p in parents.items()]
     assert_same(
         graphs.climb_forest(spark.createDataFrame(rows, LINKS)),
         [("a", address(n), address(path[0]), len(path) - 1, below[n]) for n, path in paths.items()],
     )
-    assert len(saves) <= 10
+    assert saving.call_count <= 10
 
 
 def test_components_of_trees_and_cycles_with_tails(spark):

@@ -89,5 +89,5 @@ def test_recorded_nodes_load_every_fully_answered_block(spark, sample_dir):
         if row[:2] in whole and (dataset is not datasets.NATIVE_TRANSFERS or row[-1] != "0")
     )
     found = live_node_sync(spark, sample_dir).where("rows_added > 0")
-    counts = [(*key, count) for key, count in expected.items()]
-    assert_same(found.select("chain", "dataset", "rows_added"), counts)
+    counts = [(*key, count, count) for key, count in expected.items()]
+    assert_same(found.select("chain", "dataset", "rows_added", "rows_stored"), counts)

@@ -11,6 +11,7 @@ from chainmill.functions.literals import in_blocks
 from chainmill.operators import accounts, balances, ordered, recipients, standards
 from chainmill.operators.skew import lookup_join, top_k
 from chainmill.queries.inputs import Inputs
+from chainmill.storage import catalog
 from tests.compare import assert_same
 
 
@@ -73,6 +74,12 @@ def test_block_ranges_and_time_windows_reach_the_scan(inputs, plan_of):
     assert "GreaterThanOrEqual(block_number" in pushed_filters(plan_of(window))
 
 
+def test_a_month_filter_prunes_stored_transfers(inputs, store, plan_of):
+    store[catalog.ERC20_TRANSFERS].replace(inputs.erc20_transfers())
+    february = store[catalog.ERC20_TRANSFERS].current().where("month = 202402")
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 202402", plan_of(february))
+
+
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, configure, plan_of):
     configure(
         {

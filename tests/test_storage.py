@@ -1,5 +1,6 @@
 """Publishing, replaying, replacing and compacting tables, and the scratch space."""
 
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from chainmill import scratch
 from chainmill.queries.inputs import Inputs
 from chainmill.storage import catalog
-from chainmill.storage.table import ConflictingWrite, MicroBatch, Store, TableSpec
+from chainmill.storage.parts import ConflictingWrite, MicroBatch, count_to_merge
+from chainmill.storage.table import Store, TableSpec
 from tests.compare import assert_same
 
 COLUMNS = {"chain": "string", "block_number": "bigint"}
@@ -104,6 +106,26 @@ def test_compaction_leaves_a_large_history_alone(store, blocks):
     assert (spans(table), table.read().count()) == ([(0, 50_003)], 50_003)
 
 
+def test_full_parts_of_plain_rows_are_never_rewritten(store, blocks, monkeypatch):
+    monkeypatch.setattr("chainmill.storage.table.FULL_PART_BYTES", 10_000)
+    table = store[NUMBERS]
+    for start, end in [(0, 50_000), (50_000, 100_000), (100_000, 100_001), (100_001, 100_002)]:
+        table.extend(blocks(start, end), {"a": range(start, end)})
+    table.compact()
+    assert spans(table) == [(0, 50_000), (50_000, 100_000), (100_000, 100_002)]
+
+
+def test_a_long_run_of_small_loads_rewrites_each_row_only_a_few_times():
+    sizes, rewritten, loads = [], 0, 50_000
+    for _ in range(loads):
+        sizes.append(1)
+        if count := count_to_merge(sizes, catalog.MAX_PARTS):
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= catalog.MAX_PARTS
+    assert rewritten / loads < math.log2(loads)
+
+
 def test_odd_names_survive_as_folders(spark, tmp_path, blocks):
     table = Store(spark, str(tmp_path / "a [store] {1}"))[NUMBERS]
     names = ["007", "a/b=c", "ü %41*"]
