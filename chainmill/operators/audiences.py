@@ -1,9 +1,14 @@
 """Tokens that were sent to nearly the same addresses, as in spam and airdrop campaigns.
 
-Pairing up the tokens of each address would be quadratic, and busy wallets receive every token. So
-each audience is reduced to a MinHash signature, and only tokens that agree on a whole band of it
-become candidates (Broder, "On the resemblance and containment of documents", 1997). Candidates
-are then checked exactly. Tokens with the very same audience are represented by one of them.
+Pairing up the tokens of each address would be quadratic, and busy wallets receive every token. So:
+
+1. Tokens with the very same audience are represented by one of them.
+2. Each audience becomes a MinHash signature, and tokens that agree on a whole band of it share a
+   bucket (Broder, "On the resemblance and containment of documents", 1997).
+3. The tokens of a small bucket are candidates. Those of a crowded one, as a few bots that buy every
+   new token make it, must also share one of their rarest addresses. That test misses no pair
+   (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+4. Candidates with close signatures are checked exactly.
 """
 
 from __future__ import annotations
@@ -25,6 +30,9 @@ HASHES_PER_BAND = 4
 # Four standard errors of the similarity that a whole signature of 256 hashes suggests.
 ESTIMATE_SLACK = 0.125
 
+# A bucket with more tokens than this is crowded, and its tokens are not paired up.
+CROWDED_BUCKET = 50
+
 # A larger audience is hashed by several tasks.
 SLICE_MEMBERS = 50_000
 
@@ -60,30 +68,65 @@ def _signatures(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(signatures: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs that share a band and whose sizes and signatures are close, the smaller one first.
-
-    Comparing signatures spares the exact check for large audiences that met by chance.
-    """
-    buckets = signatures.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band")
-    bucket = f"xxhash64(slice(hashes, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND})) AS bucket"
+def _meeting(smaller: DataFrame, larger: DataFrame, key: str, min_similarity: float) -> DataFrame:
+    """Pairs of tokens that have a key in common and are close enough in size."""
     small, large = (
-        buckets.selectExpr("chain", bucket, f"contract AS {side}", f"size AS {side}_size")
-        for side in _SIDES
+        tokens.selectExpr("chain", key, f"contract AS {side}", f"size AS {side}_size")
+        for side, tokens in zip(_SIDES, (smaller, larger))
     )
-    pairs = (
-        small.join(large, ["bucket", "chain"])
+    return (
+        lookup_join(small, large, ["chain", key], "inner")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"small_size >= large_size * {min_similarity}")
-        .drop("bucket")
-        .distinct()
+        .drop(key)
+    )
+
+
+def _sharing_rare_addresses(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs that meet among their rarest addresses, as every pair that is similar enough does.
+
+    If a token must share ``n`` addresses, it shares one that is not among its ``n - 1`` commonest.
+    A token is here only if many others resemble it, so none has a large part of all the rows.
+    """
+    popularity = members.groupBy("chain", "address").agg(F.expr("count(*) AS tokens"))
+    commonest_first = "PARTITION BY contract, chain ORDER BY tokens DESC, address"
+    ranked = lookup_join(members, popularity, ["chain", "address"]).selectExpr(
+        "*", f"row_number() OVER ({commonest_first}) AS place"
+    )
+    return _meeting(
+        ranked.where(f"place * (1 + {min_similarity}) >= size * 2 * {min_similarity}"),
+        ranked.where(f"place >= size * {min_similarity}"),
+        "address",
+        min_similarity,
+    )
+
+
+def _candidates(signatures: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs worth a closer look, the smaller audience first."""
+    band_hashes = f"slice(hashes, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND})"
+    entries = signatures.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
+        "chain", "contract", "size", f"xxhash64({band_hashes}) AS bucket"
     )
+    shared_buckets = entries.groupBy("chain", "bucket").count().where("count > 1")
+    entries = materialize(lookup_join(entries, shared_buckets, ["chain", "bucket"], "inner"))
+    roomy = entries.where(f"count <= {CROWDED_BUCKET}")
+    crowded = entries.where(f"count > {CROWDED_BUCKET}")
+    pairs = _meeting(roomy, roomy, "bucket", min_similarity)
+    if not crowded.isEmpty():
+        tokens = crowded.select("chain", "contract", "size").distinct()
+        their_members = materialize(lookup_join(members, tokens, ["chain", "contract"], "inner"))
+        pairs = pairs.unionByName(_sharing_rare_addresses(their_members, min_similarity))
+    return pairs.distinct()
+
+
+def _with_close_signatures(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """Comparing signatures spares the exact check for large audiences that met by chance."""
     compared = pairs
     for side in _SIDES:
         hashes = signatures.selectExpr("chain", f"contract AS {side}", f"hashes AS {side}_hashes")
         compared = lookup_join(compared, hashes, ["chain", side], "inner")
     estimate = "size(array_intersect(small_hashes, large_hashes)) / size(small_hashes)"
-    return compared.where(f"{estimate} >= {min_similarity - ESTIMATE_SLACK}").select(*pairs.columns)
+    return compared.where(f"{estimate} >= {least}").select(*pairs.columns)
 
 
 def _verified(candidates: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
@@ -118,8 +161,10 @@ def similar_audiences(
     tokens = materialize(_profiles(members, min_audience))
     models = tokens.where("contract = model").drop("model")
     model_members = lookup_join(members, models, ["chain", "contract"], "inner")
-    candidates = materialize(_candidates(materialize(_signatures(model_members)), min_similarity))
-    similar = _verified(candidates, members, min_similarity)
+    signatures = materialize(_signatures(model_members))
+    candidates = _candidates(signatures, members, min_similarity)
+    close = _with_close_signatures(candidates, signatures, min_similarity - ESTIMATE_SLACK)
+    similar = _verified(materialize(close), members, min_similarity)
     pairs = similar.union(models.selectExpr("chain", "contract", "contract", "size", "1D"))
     for side in _SIDES:
         twins = tokens.selectExpr("chain", f"model AS {side}", f"contract AS {side}_token")

@@ -97,7 +97,7 @@ def _pending(store: Store, table: TableSpec, chains: Sequence[str]) -> dict[str,
 
 
 def _decode_new_logs(store: Store, tables: Sequence[TableSpec], chains: Sequence[Chain]) -> None:
-    """Extend the event tables from one scan of the logs that any of them lacks."""
+    """Extend the event tables from the logs that they do not cover yet."""
     names = [chain.name for chain in chains]
     pending = {table: _pending(store, table, names) for table in tables}
     pending = {table: blocks for table, blocks in pending.items() if any(blocks.values())}
