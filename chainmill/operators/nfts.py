@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmill.functions import wide
 from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.operators.ordered import with_next
 from chainmill.operators.rollup import Rollup
@@ -83,3 +84,37 @@ def collection_stats(transfers: DataFrame, erc721_meta: DataFrame) -> DataFrame:
     return collections.join(erc721_meta, ["contract", "chain"], "left").select(
         "chain", "contract", "name", *counts, "live_tokens", "owner_count", "largest_holding"
     )
+
+
+def sales(transfers: DataFrame, native_transfers: DataFrame) -> DataFrame:
+    """Transfers between two owners whose transaction also pays the seller in the native coin.
+
+    ``proceeds`` is all that the seller got in the transaction, so it is net of fees and royalties.
+    If that was for a bundle of tokens, ``price`` is an equal share of it. Repeats count once.
+    """
+    deal = ["transaction_hash", "seller", "chain"]
+    payments = native_transfers.withColumnRenamed("to_address", "seller")
+    payments = payments.select(*deal, "block_number", "transfer_index", "value").distinct()
+    proceeds = wide.agg(
+        payments.withColumn("limbs", wide.to_limbs("value")).groupBy(*deal),
+        proceeds=wide.sum_limbs("limbs"),
+    )
+    handovers = (
+        transfers.withColumnsRenamed({"from_address": "seller", "to_address": "buyer"})
+        .where(f"seller != buyer AND {ZERO_ADDRESS} NOT IN (seller, buyer)")
+        .distinct()
+        .selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(deal)}) AS bundle_size")
+    )
+    return handovers.join(proceeds, deal).select(
+        "chain",
+        "contract",
+        "token_id",
+        "block_number",
+        "timestamp",
+        "log_index",
+        "seller",
+        "buyer",
+        "bundle_size",
+        "proceeds",
+        (wide.to_double("proceeds") / F.col("bundle_size")).alias("price"),
+    )

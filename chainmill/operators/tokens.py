@@ -10,6 +10,7 @@ from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.functions.dates import UTC_DATE
 from chainmill.operators.balances import HOLDER, transfer_legs
 from chainmill.operators.skew import lookup_join, top_k
+from chainmill.scratch import materialize
 
 TOKEN = ["contract", "chain"]
 TOP_HOLDERS = 100
@@ -167,3 +168,32 @@ def open_allowances(approvals: DataFrame, holdings: DataFrame) -> DataFrame:
         "last.value >= X'80' AS is_unlimited",
         f"least(last.value, coalesce(balance, {wide.ZERO})) AS exposure",
     )
+
+
+def impersonators(erc20_meta: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Tokens with the symbol of a more widely held token of their chain, ignoring case and spaces.
+
+    Among equally held tokens, the lowest address counts as the original.
+    """
+    holders = holdings.groupBy(*TOKEN).agg(F.expr("count(*) AS holder_count"))
+    named = materialize(
+        erc20_meta.selectExpr(*TOKEN, "symbol", "upper(replace(symbol, ' ')) AS looks_like")
+        .where("looks_like != ''")
+        .join(holders, TOKEN, "left")
+        .fillna({"holder_count": 0})
+    )
+    originals = named.groupBy("chain", "looks_like").agg(
+        F.expr("min(struct(-holder_count, contract, holder_count)) AS original")
+    )
+    return (
+        lookup_join(named, originals, ["chain", "looks_like"])
+        .where("contract != original.contract")
+        .selectExpr(
+            "chain",
+            "contract",
+            "symbol",
+            "holder_count",
+            "original.contract AS original_contract",
+            "original.holder_count AS original_holder_count",
+        )
+    )

@@ -77,6 +77,12 @@ def erc20_token_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(summary, minted=U256, burned=U256, supply=I256)
 
 
+def token_impersonators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fungible tokens that use the symbol of a more widely held one, as fakes do."""
+    inputs = Inputs(spark, data_dir)
+    return readable(tokens.impersonators(inputs.erc20_meta(), inputs.holdings()))
+
+
 def erc20_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fungible token day by day: transfers, volume, and holders gained, lost and left."""
     return readable(tokens.daily_stats(Inputs(spark, data_dir).erc20_transfers()), volume=U256)
@@ -108,6 +114,13 @@ def erc721_collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(nfts.collection_stats(transfers, inputs.recorded(metadata.ERC721_META)))
 
 
+def erc721_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-fungible tokens sold for the native coin, and what their sellers got for them."""
+    inputs = Inputs(spark, data_dir)
+    sold = nfts.sales(inputs.events(standards.ERC721_TRANSFER), inputs.native_transfers())
+    return readable(sold, token_id=U256, proceeds=U256)
+
+
 def erc1155_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who holds how many of each token of multi-token contracts, batch transfers included."""
     inputs = Inputs(spark, data_dir)

@@ -81,7 +81,7 @@ class _Builder:
         token_id = self.pick([0, 1, 2, 2**256 - 1])
         choices = [
             (6, [(token, [make.TRANSFER, one, other], value)]),
-            (3, [(token, [make.TRANSFER, one, other, token_id], b"")]),
+            (3, [(token, [make.TRANSFER, one, other, token_id], b"")] * self.pick([1, 1, 2])),
             (2, [(self.pick([COIN, token]), [make.DEPOSIT, one], value)]),
             (2, [(self.pick([COIN, token]), [make.WITHDRAWAL, one], value)]),
             (2, [(token, [make.APPROVAL, one, other], value)]),
@@ -141,8 +141,10 @@ class _Builder:
             for event in events if row["success"] else []:
                 logs[index].append(make.log(number, next(log_index), *event, **within))
                 self.add("evm_logs", logs[index][-1])
-            for _ in range(self.pick([0, 1, 1])):
+            sellers = [log["topic1"][12:] for log in logs[index] if {"topic1", "topic3"} <= {*log}]
+            for seller in [None] * self.pick([0, 1, 1]) + sellers * self.pick([0, 1, 2]):
                 ends = [self.pick([*PEOPLE, COIN, COIN, COIN]) for _ in range(2)]
+                ends[1] = seller or ends[1]
                 move = dict(zip(["from_address", "to_address"], ends))
                 move["value_string"] = self.value_string()
                 moved = make.native_transfer(number, next(transfer_index), **within, **move)

@@ -165,3 +165,24 @@ def erc20_allowances(world):
         if allowance := word(log, 0):
             exposure = min(allowance, held.get(key[:3], 0))
             yield *key, instant(log.timestamp), str(allowance), allowance >= 2**255, str(exposure)
+
+
+def erc721_sales(world):
+    paid = grouped(once(world.raw["native_transfers"]), "chain", "transaction_hash", "to_address")
+    handovers = [row for row in once(world.erc721) if len({row.sender, row.recipient, ZERO}) == 3]
+    for deal, rows in grouped(handovers, "chain", "transaction_hash", "sender").items():
+        proceeds = sum(payment.value for payment in paid.get(deal, []))
+        names = "chain address token_id block_number timestamp log_index sender recipient"
+        for row in rows if proceeds else []:
+            yield *fields(row, names), len(rows), unsigned(proceeds), proceeds % 2**256 / len(rows)
+
+
+def token_impersonators(world):
+    holders = Counter((row.chain, row.contract) for row in world.holdings)
+    originals = {}
+    for token in sorted(grouped(world.erc20, "chain", "address"), key=lambda t: (-holders[t], t)):
+        symbol = world.text(*token, "symbol")
+        if look := (symbol or "").replace(" ", "").upper():
+            original = originals.setdefault((token[0], look), token)
+            if original != token:
+                yield *token, symbol, holders[token], original[1], holders[original]
