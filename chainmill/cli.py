@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill import datasets, queries, scratch
 from chainmill.config import read_config
+from chainmill.files import Files
 from chainmill.functions.display import readable
 from chainmill.plans import refresh, sync
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs, read_back
-from chainmill.session import get_session
+from chainmill.session import get_session, size_shuffles
 from chainmill.sources.folder import FILES_PER_BATCH
 from chainmill.sources.nodes import LiveNodes
 from chainmill.storage import catalog
@@ -159,9 +160,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = spark or get_session(args.master)
+    if "input" in args:
+        size_shuffles(spark, Files(spark, args.input).size(args.input))
     try:
         args.run(spark, args)
     finally:

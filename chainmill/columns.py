@@ -27,6 +27,7 @@ _SPARK_TYPES = {
 
 
 def spark_type(column_type: str) -> str:
+    """The Spark SQL type that holds a column type."""
     return _SPARK_TYPES.get(column_type, column_type)
 
 

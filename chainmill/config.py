@@ -15,6 +15,8 @@ _CHAIN_SETTINGS = {"rpc_url", "datasets", "safe_block_margin", "wrapped_native"}
 
 @dataclass(frozen=True)
 class Config:
+    """The chains to follow, and a client for each one's node."""
+
     chains: list[Chain]
     clients: dict[str, RpcClient]
 

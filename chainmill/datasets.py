@@ -13,11 +13,10 @@ from chainmill.columns import ADDRESS, HASH, WEI
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """Rows of a chain that agree in ``identity`` are copies. ``order`` is their chain order."""
+    """``order`` is the rows' order on their chain. Only the ``optional`` columns may be null."""
 
     name: str
     columns: Mapping[str, str]
-    identity: tuple[str, ...]
     order: tuple[str, ...]
     optional: tuple[str, ...] = ()
 
@@ -38,7 +37,6 @@ BLOCKS = Dataset(
         "base_fee_per_gas": WEI,
         "extra_data": "binary",
     },
-    identity=("block_number",),
     order=("block_number",),
     optional=("base_fee_per_gas",),
 )
@@ -68,7 +66,6 @@ TRANSACTIONS = Dataset(
         "n_input_zero_bytes": "bigint",
         "n_input_nonzero_bytes": "bigint",
     },
-    identity=("transaction_hash",),
     order=("block_number", "transaction_index"),
     optional=(
         "to_address",
@@ -95,7 +92,6 @@ LOGS = Dataset(
         "topic3": HASH,
         "data": "binary",
     },
-    identity=("block_number", "log_index"),
     order=("block_number", "log_index"),
     optional=("topic0", "topic1", "topic2", "topic3"),
 )
@@ -112,7 +108,6 @@ NATIVE_TRANSFERS = Dataset(
         "to_address": ADDRESS,
         "value_string": "string",
     },
-    identity=("block_number", "transfer_index"),
     order=("block_number", "transfer_index"),
     optional=("transaction_hash", "transaction_index"),
 )
@@ -134,7 +129,6 @@ CONTRACTS = Dataset(
         "n_code_bytes": "bigint",
         "code_hash": HASH,
     },
-    identity=("block_number", "create_index"),
     order=("block_number", "create_index"),
 )
 

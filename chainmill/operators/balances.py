@@ -57,6 +57,7 @@ def merge_balances(partials: DataFrame) -> DataFrame:
 
 
 def non_zero(balances: DataFrame) -> DataFrame:
+    """Leave out the holders whose debits and credits cancel."""
     kept = wide.for_filtering(balances, "balance").where(f"balance != {wide.ZERO}")
     return kept.drop("partial_rows")
 

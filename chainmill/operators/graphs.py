@@ -132,7 +132,8 @@ def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
 
     Edges are (chain, source, target, at), and trails begin with one of ``first_steps``. The result
     has the fewest ``hops`` and the earliest ``arrival`` among all trails. A node is visited
-    again whenever a longer trail reaches it sooner, since that may open further edges.
+    again whenever a longer trail reaches it sooner, since that may open further edges. Each pass
+    extends the trails of one ``length``, and on a tie the arrival that is already known wins.
     """
 
     def best(arrivals: DataFrame) -> DataFrame:

@@ -65,6 +65,7 @@ def raw_transactions(transactions: DataFrame, keep_failed: bool = False) -> Data
 
 
 def raw_logs(logs: DataFrame) -> DataFrame:
+    """All logs, also those whose block or transaction is missing from the other extracts."""
     return with_instant(logs)
 
 
@@ -77,8 +78,10 @@ def effective_transfers(transfers: DataFrame, transactions: DataFrame) -> DataFr
 def raw_native_transfers(
     transfers: DataFrame, blocks: DataFrame, transactions: DataFrame
 ) -> DataFrame:
+    """The transfers that moved something in a known block, with its time."""
     return attach_block_time(effective_transfers(transfers, transactions), block_times(blocks))
 
 
 def raw_contracts(contracts: DataFrame, blocks: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The creations that did not fail and lie in a known block, with its time."""
     return attach_block_time(exclude_failed(contracts, transactions), block_times(blocks))

@@ -136,6 +136,7 @@ def missing_blocks(answered: DataFrame, asked: BlockRanges) -> DataFrame:
 
 
 def block_rows(answered: DataFrame) -> DataFrame:
+    """Each block's header. The base fee is null in blocks from before it existed."""
     return answered.where("block IS NOT NULL").selectExpr(
         "chain",
         "block_number",

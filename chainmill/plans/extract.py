@@ -10,7 +10,7 @@ from chainmill.scratch import saved
 from chainmill.sources.nodes import Nodes
 
 
-def extractor_of(dataset: Dataset) -> replies.Extractor:
+def _extractor_of(dataset: Dataset) -> replies.Extractor:
     if dataset not in replies.EXTRACTORS:
         raise ValueError(f"{dataset.name} cannot be extracted from a node; load it from files")
     return replies.EXTRACTORS[dataset]
@@ -22,7 +22,7 @@ def extract_block_range(nodes: Nodes, dataset: Dataset, blocks: BlockRanges, fol
     Table ``missing_<dataset>`` beside it lists the runs of blocks without a usable reply. The
     answers are saved first, so the nodes are asked once although two tables are made from them.
     """
-    extractor = extractor_of(dataset)
+    extractor = _extractor_of(dataset)
     answers = replies.answers(nodes.replies(blocks, extractor.methods), extractor.methods)
     with saved(answers.where(replies.is_answered(extractor.methods))) as answered:
         tables = {

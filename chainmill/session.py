@@ -19,6 +19,12 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A job shuffles about as many bytes as it reads from compressed files, or fewer.
+INPUT_BYTES_PER_PARTITION = 256 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +34,14 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much input, unless the user has chosen.
+
+    Adaptive execution merges partitions that turn out small, but it cannot make more of them.
+    """
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    chosen = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if not chosen and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)

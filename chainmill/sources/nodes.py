@@ -55,7 +55,11 @@ class RecordedNodes:
 def _fetch_replies(
     clients: Mapping[str, RpcClient], methods: list[Method], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Every attempt's reply. Bodies can be megabytes, so each block's go back on their own."""
+    """Every attempt's reply. Bodies can be megabytes, so each block's go back on their own.
+
+    A block that the node refuses only becomes a gap. A node that sends nothing at all is down, and
+    fails the task rather than being tried in vain for every remaining block.
+    """
     for batch in batches:
         for block in batch.to_pylist():
             client, replies = clients[block["chain"]], []
@@ -63,6 +67,8 @@ def _fetch_replies(
                 params = hex(block["block_number"]), *method.extra_params
                 for attempt, body in enumerate(client.attempts(method.name, *params), start=1):
                     replies.append(dict(block, rpc_method=method.name, attempt=attempt, body=body))
+            if all(reply["body"] is None for reply in replies):
+                raise NodeUnavailable(f"the node of chain {block['chain']} does not answer")
             yield pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
 
 

@@ -23,6 +23,7 @@ class NodeUnavailable(RuntimeError):
 
 
 def post_json(url: str, body: str) -> str:
+    """The transport for real nodes, over HTTP."""
     request = urllib.request.Request(url, body.encode(), {"Content-Type": "application/json"})
     try:
         with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as reply:

@@ -56,3 +56,14 @@ def test_extracting_from_a_node_and_reporting_on_the_files(spark, tmp_path, monk
     cli.main(["extract", str(EXAMPLE), "rollup", "logs", str(tmp_path), *blocks], spark)
     cli.main(["report", str(tmp_path), "event_catalog"], spark)
     assert f"|rollup|{make.TRANSFER.hex().upper()}|3|7|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_syncing_twice_supersedes_the_first_snapshot(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("chainmill.config.RpcClient", lambda url: FakeNode(head=103).client())
+    command = ["sync", str(EXAMPLE), str(tmp_path), "--families", "account", "--concurrency", "1"]
+    for _ in range(2):
+        cli.main(command, spark)
+    assert "|ethereum|logs|uptodate|103|0|3|0|NULL|3|" in capsys.readouterr().out.replace(" ", "")
+    cli.main(["superseded", str(tmp_path)], spark)
+    tables = [Path(path).parent.name for path in capsys.readouterr().out.splitlines()]
+    assert tables == ["table=hot_contracts_7d"] * 2

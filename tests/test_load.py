@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from chainmill import datasets
+from chainmill.operators import ingest
 from chainmill.plans import load
 from chainmill.sources.chains import Chain
 from chainmill.sources.folder import InputFolder
@@ -38,6 +39,12 @@ def test_loads_stay_above_the_mark_and_behind_the_margin(store, extracts_of):
     assert stored_blocks(store, catalog.RAW[datasets.BLOCKS]) == [0, 0, 5, 899]
 
 
+def test_failed_transactions_are_kept_on_request(extracts_of):
+    extracts = extracts_of(evm_transactions=[make.transaction(1, success=False)])
+    assert ingest.raw_transactions(extracts(datasets.TRANSACTIONS)).count() == 0
+    assert ingest.raw_transactions(extracts(datasets.TRANSACTIONS), keep_failed=True).count() == 1
+
+
 def test_an_unknown_dataset_is_rejected_before_anything_is_loaded(store, extracts_of):
     chains = [ALPHA, Chain("beta", ("blocks", "receipts"), head_block=1000)]
     with pytest.raises(ValueError, match="unknown dataset.*receipts"):

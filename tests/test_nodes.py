@@ -1,6 +1,11 @@
 """Fetching from nodes: retries, gaps, and following a chain run after run."""
 
+import io
+import json
 from collections import Counter
+from http.client import IncompleteRead
+from unittest.mock import Mock
+from urllib.error import URLError
 
 import pytest
 
@@ -12,7 +17,7 @@ from chainmill.queries.inputs import Inputs, read_back
 from chainmill.queries.loading import live_node_sync
 from chainmill.sources.chains import Chain
 from chainmill.sources.nodes import LiveNodes
-from chainmill.sources.rpc import NodeUnavailable
+from chainmill.sources.rpc import NodeUnavailable, RpcClient
 from chainmill.storage import catalog
 from tests import made_up as make
 from tests.compare import assert_same
@@ -38,6 +43,20 @@ def test_concurrency_is_the_number_of_fetching_tasks(spark):
     assert nodes.replies({"a": range(500)}, [replies.BLOCK]).rdd.getNumPartitions() == 3
 
 
+def test_http_failures_are_retried(monkeypatch):
+    failures = [URLError("no route"), IncompleteRead(b"{"), TimeoutError()]
+    opening = Mock(side_effect=[*failures, io.BytesIO(b'{"result": "0x2a"}')])
+    monkeypatch.setattr("urllib.request.urlopen", opening)
+    assert RpcClient("https://node.invalid", first_pause_seconds=0).head() == 42
+    assert json.loads(opening.call_args.args[0].data)["method"] == "eth_blockNumber"
+
+
+def test_a_node_that_goes_down_fails_the_fetch_at_once(spark):
+    nodes = LiveNodes(spark, {"a": FakeNode(down=True).client()}, concurrency=1)
+    with pytest.raises(Exception, match="node of chain a does not answer"):
+        nodes.replies({"a": range(10**6)}, [replies.BLOCK]).collect()
+
+
 def test_sync_waits_at_a_gap_and_goes_on_from_there(spark, store, tmp_path):
     listed = ("logs", "native_transfers", "contracts")
     chains = [Chain("a", listed, safe_block_margin=2), Chain("down", ("blocks",))]

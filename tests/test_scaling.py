@@ -11,6 +11,7 @@ from chainmill.functions.literals import in_blocks
 from chainmill.operators import accounts, balances, ordered, recipients, standards
 from chainmill.operators.skew import lookup_join, top_k
 from chainmill.queries.inputs import Inputs
+from chainmill.session import size_shuffles
 from chainmill.storage import catalog
 from tests.compare import assert_same
 
@@ -133,3 +134,11 @@ def test_runs_cost_nothing_for_their_length(spark):
     rows = spark.createDataFrame(ranges, "first_block bigint, last_block bigint, weight int")
     runs = ordered.block_runs(rows.selectExpr("'a' AS chain", "*"), ["chain"])
     assert_same(runs, [("a", 0, 4, 5), ("a", 7, 10**15 + 2, 10**15 - 4)])
+
+
+@pytest.mark.parametrize("size, partitions", [(2**20, None), (2**40, "4096"), (2**47, "100000")])
+def test_shuffles_grow_with_the_input(spark, size, partitions):
+    session = spark.newSession()
+    size_shuffles(session, size)
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert session.conf.get(setting, None) == partitions
