@@ -165,7 +165,14 @@ def similar_audiences(
     candidates = _candidates(signatures, members, min_similarity)
     close = _with_close_signatures(candidates, signatures, min_similarity - ESTIMATE_SLACK)
     similar = _verified(materialize(close), members, min_similarity)
-    pairs = similar.union(models.selectExpr("chain", "contract", "contract", "size", "1D"))
+    identical = models.selectExpr(
+        "chain",
+        "contract AS small",
+        "contract AS large",
+        "size AS shared_count",
+        "1D AS similarity",
+    )
+    pairs = similar.unionByName(identical)
     for side in _SIDES:
         twins = tokens.selectExpr("chain", f"model AS {side}", f"contract AS {side}_token")
         pairs = lookup_join(pairs, twins, ["chain", side], "inner")

@@ -50,7 +50,10 @@ def lineage(creations: DataFrame) -> DataFrame:
     """
     born = materialize(
         _one_creation(creations, "min", "factory").selectExpr(
-            "chain", "contract_address AS node", "factory", "struct(block_number, create_index) at"
+            "chain",
+            "contract_address AS node",
+            "factory",
+            "struct(block_number, create_index) AS at",
         )
     )
     factories = born.selectExpr("chain", "node AS factory", "at AS factory_at")

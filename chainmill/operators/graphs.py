@@ -102,11 +102,11 @@ def parent_components(links: DataFrame) -> DataFrame:
         "coalesce(parent, node) AS lowest",
         "parent IS NOT NULL AS active",
     )
-    settled = iterate(start, double)
-    components = settled.selectExpr("chain", "node AS parent", "lowest AS component")
-    roots = settled.where("target IS NULL AND lowest = node").select("chain", "node", "lowest")
-    members = lookup_join(links, components, ["chain", "parent"])
-    return members.select("chain", "node", "component").union(roots)
+    settled = iterate(start, double).withColumnRenamed("lowest", "component")
+    components = settled.selectExpr("chain", "node AS parent", "component")
+    members = lookup_join(links, components, ["chain", "parent"]).drop("parent")
+    roots = settled.where("target IS NULL AND component = node")
+    return members.unionByName(roots.select(*members.columns))
 
 
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -189,28 +189,32 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
     """
     edges = materialize(edges)
     nodes = _numbered_nodes(edges)
-    sources = nodes.selectExpr("chain", "node AS source", "id", "out_degree")
+    sources = nodes.selectExpr("chain", "node AS source", "id AS source_id", "out_degree")
     targets = nodes.selectExpr("chain", "node AS target", "id AS target_id", "stand_in")
     numbered = lookup_join(edges, sources, ["chain", "source"])
     numbered = lookup_join(numbered, targets, ["chain", "target"])
 
-    # A link gives its target `base + weight * score`, where the score is that of node `id`.
+    # A link gives its target `base + weight * score`, with the score of its source.
     along_edges = numbered.selectExpr(
-        "id", "target_id", "stand_in", f"{damping}D / out_degree AS weight", "0D AS base"
+        "source_id", "target_id", "stand_in", f"{damping}D / out_degree AS weight", "0D AS base"
     )
     to_everyone = nodes.selectExpr(
-        "lump", "id", "stand_in", f"{damping}D / size", f"(1 - {damping}D) / size"
+        "lump AS source_id",
+        "id AS target_id",
+        "stand_in",
+        f"{damping}D / size AS weight",
+        f"(1 - {damping}D) / size AS base",
     )
-    links = materialize(along_edges.union(to_everyone))
+    links = materialize(along_edges.unionByName(to_everyone))
     lumped_links = materialize(
-        links.groupBy("id", F.expr("stand_in AS target_id")).agg(
+        links.groupBy("source_id", F.expr("stand_in AS target_id")).agg(
             F.expr("sum(weight) AS weight"), F.expr("sum(base) AS base")
         )
     )
 
     def step(scores: DataFrame, along: DataFrame) -> DataFrame:
         return (
-            lookup_join(along, scores, ["id"])
+            lookup_join(along, scores.withColumnRenamed("id", "source_id"), ["source_id"])
             .groupBy(F.expr("target_id AS id"))
             .agg(F.expr("sum(base + weight * coalesce(score, 0)) AS score"))
         )

@@ -41,6 +41,7 @@ def _without_handovers(rows: DataFrame) -> DataFrame:
 def with_running_limbs(rows: DataFrame, keys: Sequence[str], limbs: str, name: str) -> DataFrame:
     """Add the sum of ``limbs`` over the key's blocks so far. Rows are one per key and block."""
     rows = _segmented(rows, size=LONG_SEGMENT_BLOCKS)
+    # A segment is handed its opening total, in a row without a block that sorts first.
     earlier = f"{_window(keys, ['segment'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     openings = (
         rows.groupBy(*keys, "segment")
@@ -67,6 +68,7 @@ def with_next(
     ``order`` starts with a counter such as ``block_number``, and ``value`` never falls along it.
     """
     rows = _segmented(rows, order[0]).selectExpr("*", f"{value} AS {name}")
+    # A segment is handed the first value of the next one, in a row that sorts last.
     successors = (
         rows.groupBy(*keys, "segment")
         .agg(F.expr(f"min({name}) AS {name}"))
@@ -95,6 +97,7 @@ def as_of_join(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], name: st
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"last({name}) IGNORE NULLS OVER ({window} {frame})"
 
+    # A segment is handed its own quotes and, sorted first, the last one of any earlier segment.
     carried = (
         quotes.unionByName(rows.select(*keys, "segment").distinct(), allowMissingColumns=True)
         .groupBy(*keys, "segment")
@@ -107,6 +110,13 @@ def as_of_join(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], name: st
     return _without_handovers(merged.withColumn(name, F.expr(last_before(within))))
 
 
+def single_blocks(rows: DataFrame, weight: int) -> DataFrame:
+    """Each row's block as a range of its own, for :func:`block_runs`."""
+    return rows.selectExpr(
+        "chain", "block_number AS first_block", "block_number AS last_block", f"{weight} AS weight"
+    )
+
+
 def block_runs(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The longest runs of consecutive blocks in a set, as ``first_block`` and ``last_block``.
 

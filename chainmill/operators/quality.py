@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chainmill.datasets import BLOCKS, TRANSACTIONS, Dataset
 from chainmill.functions import wide
 from chainmill.operators.activity import each_once
-from chainmill.operators.ordered import block_runs, with_next
+from chainmill.operators.ordered import block_runs, single_blocks, with_next
 from chainmill.operators.skew import lookup_join
 
 
@@ -31,7 +31,8 @@ def _audit_rows(extract: DataFrame, dataset: Dataset) -> DataFrame:
 
 def audit(extracts: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Counts of the rows that a load would repeat, orphan or leave out, per chain and dataset."""
-    rows = reduce(DataFrame.union, (_audit_rows(rows, kind) for kind, rows in extracts.items()))
+    narrowed = (_audit_rows(extract, dataset) for dataset, extract in extracts.items())
+    rows = reduce(DataFrame.unionByName, narrowed)
     blocks = extracts[BLOCKS].selectExpr("chain", "block_number", "true AS has_block").distinct()
     outcomes = each_once(extracts[TRANSACTIONS], "success")
     distinct_rows = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
@@ -77,13 +78,14 @@ def block_gaps(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     incomplete = present.join(gas, ["block_number", "chain"], "left").where(
         "gas_used != coalesce(gas_found, 0)"
     )
-    spans = blocks.groupBy("chain").agg(F.min("block_number"), F.max("block_number"))
-    single_block = ("chain", "block_number", "block_number")
-    ranges = (
-        spans.selectExpr("*", "'missing'", "1")
-        .union(present.selectExpr(*single_block, "'missing'", "-1"))
-        .union(incomplete.selectExpr(*single_block, "'incomplete'", "1"))
-        .toDF("chain", "first_block", "last_block", "problem", "weight")
+    spans = blocks.groupBy("chain").agg(
+        F.expr("min(block_number) AS first_block"),
+        F.expr("max(block_number) AS last_block"),
+        F.expr("1 AS weight"),
+    )
+    missing = spans.unionByName(single_blocks(present, weight=-1))
+    ranges = missing.withColumn("problem", F.lit("missing")).unionByName(
+        single_blocks(incomplete, weight=1).withColumn("problem", F.lit("incomplete"))
     )
     return block_runs(ranges, ["chain", "problem"]).select(
         "chain", "first_block", "last_block", "problem", "block_count"

@@ -16,7 +16,7 @@ from chainmill import datasets
 from chainmill.functions import wide
 from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.functions.literals import BlockRanges, in_blocks, literal_table
-from chainmill.operators.ordered import block_runs
+from chainmill.operators.ordered import block_runs, single_blocks
 
 
 def _texts(*names: str) -> str:
@@ -131,8 +131,9 @@ def missing_blocks(answered: DataFrame, asked: BlockRanges) -> DataFrame:
     """The runs of blocks that were asked for and have no row in ``answered``."""
     columns = {"chain": "string", "first_block": "bigint", "last_block": "bigint", "weight": "int"}
     spans = [(chain, span.start, span.stop - 1, 1) for chain, span in asked.items() if span]
-    got = answered.where(in_blocks(asked)).selectExpr("chain", "block_number", "block_number", "-1")
-    return block_runs(literal_table(answered.sparkSession, columns, spans).union(got), ["chain"])
+    wanted = literal_table(answered.sparkSession, columns, spans)
+    got = single_blocks(answered.where(in_blocks(asked)), weight=-1)
+    return block_runs(wanted.unionByName(got), ["chain"])
 
 
 def block_rows(answered: DataFrame) -> DataFrame:

@@ -32,9 +32,9 @@ def token_summary(transfers: DataFrame, erc20_meta: DataFrame) -> DataFrame:
     Other addresses' debits and credits are netted, but the zero address's are kept apart as
     ``side`` -1 and 1, because they are what was minted and what was burned.
     """
-    legs = transfer_legs(transfers).selectExpr("*", f"IF(address = {ZERO_ADDRESS}, sign, 0) side")
+    side = F.expr(f"IF(address = {ZERO_ADDRESS}, sign, 0)")
     accounts = wide.agg(
-        legs.groupBy(*HOLDER, "side"),
+        transfer_legs(transfers).withColumn("side", side).groupBy(*HOLDER, "side"),
         F.expr("count_if(sign = 1) AS receipts"),
         amount=wide.sum_limbs("limbs", "IF(side = 0, sign, 1)"),
     )
@@ -117,14 +117,14 @@ def wrapped_native_reconciliation(
     """
 
     def movements(rows: DataFrame, kind: str, index: str) -> DataFrame:
-        date = f"{UTC_DATE} AS date"
-        return rows.selectExpr("chain", date, f"{kind} AS kind", "block_number", index, "value")
+        identity = ["chain", "block_number", f"{index} AS position"]
+        return rows.selectExpr(*identity, f"{UTC_DATE} AS date", f"{kind} AS kind", "value")
 
     signs = {"deposited": -1, "withdrawn": 1, "native_in": 1, "native_out": -1}
     moved = (
         movements(wrappings, "IF(is_deposit, 'deposited', 'withdrawn')", "log_index")
-        .union(movements(native_in, "'native_in'", "transfer_index"))
-        .union(movements(native_out, "'native_out'", "transfer_index"))
+        .unionByName(movements(native_in, "'native_in'", "transfer_index"))
+        .unionByName(movements(native_out, "'native_out'", "transfer_index"))
         .distinct()
         .withColumn("limbs", wide.to_limbs("value"))
         .groupBy("chain", "date", "kind")

@@ -29,11 +29,14 @@ def row_counts(store: Store, tables: Iterable[TableSpec]) -> DataFrame:
     existing = {table: chains for table in tables if (chains := store[table].chains())}
     empty = [(chain, table.layer, table.name, 0) for table in existing for chain in existing[table]]
     stored = (
-        store[table].current().selectExpr("chain", f"'{table.layer}'", f"'{table.name}'", "1L")
+        store[table]
+        .current()
+        .selectExpr("chain", f"'{table.layer}' AS layer", f"'{table.name}' AS table_name")
+        .withColumn("rows", F.lit(1))
         for table in existing
     )
     return (
-        reduce(DataFrame.union, stored, literal_table(store.spark, columns, empty))
+        reduce(DataFrame.unionByName, stored, literal_table(store.spark, columns, empty))
         .groupBy("chain", "layer", "table_name")
         .agg(F.expr("sum(rows) AS row_count"))
     )
@@ -88,7 +91,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = {"chain": "string", "dataset": "string", "run": "int"}
     numbers = dict.fromkeys(["from_block", "to_block", "rows_added"], "bigint")
     report = literal_table(spark, keys | numbers, loads)
-    return report.join(reduce(DataFrame.union, counts), [*keys])
+    return report.join(reduce(DataFrame.unionByName, counts), [*keys])
 
 
 def refresh_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,7 @@ def refresh_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             "row_count",
         )
 
-    return run(1, inputs.earlier_ends, ["token"]).union(run(2, inputs.open_ends, None))
+    return run(1, inputs.earlier_ends, ["token"]).unionByName(run(2, inputs.open_ends, None))
 
 
 def live_node_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,5 +63,5 @@ def discover_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for spec, dimension in DIMENSIONS.items()
     )
-    new = reduce(DataFrame.union, first_seen).where(f"NOT {inputs.is_history}")
+    new = reduce(DataFrame.unionByName, first_seen).where(f"NOT {inputs.is_history}")
     return readable(new.withColumnRenamed("block_number", "first_block"))

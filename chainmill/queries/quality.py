@@ -54,4 +54,4 @@ def quarantined_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
             "value_string",
         )
 
-    return readable(reduce(DataFrame.union, for_each(spark, catalog.QUARANTINE, set_aside)))
+    return readable(reduce(DataFrame.unionByName, for_each(spark, catalog.QUARANTINE, set_aside)))

@@ -40,7 +40,7 @@ def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
             f"array_join(array({values}), ',', '') AS decoded",
         )
 
-    return reduce(DataFrame.union, map(listing, EVENT_TABLES))
+    return reduce(DataFrame.unionByName, map(listing, EVENT_TABLES))
 
 
 def stream_erc20_balances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ class LiveNodes:
         if not wanted:
             return literal_table(self.spark, REPLY_COLUMNS, [])
         fetch = partial(_fetch_replies, dict(self.clients), list(methods))
-        return reduce(DataFrame.union, wanted).mapInArrow(fetch, ddl(REPLY_COLUMNS))
+        return reduce(DataFrame.unionByName, wanted).mapInArrow(fetch, ddl(REPLY_COLUMNS))
 
     def call(self, requests: DataFrame) -> DataFrame:
         spread = requests.repartition(self.concurrency, *_CALL)
