@@ -107,6 +107,14 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(readable(spark.sql(args.query)), args.output)
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Say how far each chain's tables reach. Only folder names are read."""
+    store = Store(spark, args.store)
+    for name, spec in catalog.TABLES.items():
+        for chain, parts in sorted(store[spec].parts().items()):
+            print(f"{name} of {chain}: {parts[-1].unit} below {parts[-1].end}, parts: {len(parts)}")
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that compaction and newer snapshots have made obsolete."""
     store = Store(spark, args.store)
@@ -147,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     showing = command(_table, "store")
     showing.add_argument("name", choices=sorted(catalog.TABLES))
     querying = command(_sql, "store", "query")
+    command(_status, "store")
     command(_superseded, "store")
     reporting = command(_report, "input")
     reporting.add_argument("name", choices=sorted(reports()))

@@ -5,23 +5,34 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ESTIMATE_ERROR = 0.08
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def _computed(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _computed(rows).columns)))
 
 
 def _shown(row: Iterable) -> tuple:
     return tuple(value.hex().upper() if isinstance(value, bytes) else value for value in row)
 
 
-def assert_same(frame: DataFrame, expected: Iterable, estimates: Collection[str] = ()) -> None:
-    """Bytes equal their upper-case hex, floats may differ in their last digits, and the columns
-    named in ``estimates`` may be off by 8% or by 1."""
-    inexact = [name in estimates or kind == "double" for name, kind in frame.dtypes]
+def assert_same(
+    rows: DataFrame | pa.Table, expected: Iterable, estimates: Collection[str] = ()
+) -> None:
+    """Fail unless the rows are the expected ones.
+
+    Bytes equal their upper-case hex, floats may differ in their last digits, and the columns named
+    in ``estimates`` may be off by 8% or by 1.
+    """
+    table = _computed(rows)
+    inexact = [field.name in estimates or field.type == pa.float64() for field in table.schema]
 
     def order(row: tuple) -> list:
         return [(value is None, value) for value, loose in zip(row, inexact) if not loose]
@@ -33,9 +44,9 @@ def assert_same(frame: DataFrame, expected: Iterable, estimates: Collection[str]
             return abs(found - wanted) <= max(1, ESTIMATE_ERROR * wanted) * (wanted > 0)
         return math.isclose(found, wanted) if isinstance(found, float) else found == wanted
 
-    found_rows = sorted(map(_shown, rows_of(frame)), key=order)
+    found_rows = sorted(map(_shown, rows_of(table)), key=order)
     wanted_rows = sorted(map(_shown, expected), key=order)
-    columns = frame.columns
+    columns = table.column_names
     for found, wanted in zip(found_rows, wanted_rows):
         if not all(matches(*cell) for cell in zip(columns, found, wanted, strict=True)):
             raise AssertionError(f"columns {columns}\n  found {found}\n wanted {wanted}")

@@ -67,3 +67,7 @@ def test_syncing_twice_supersedes_the_first_snapshot(spark, tmp_path, monkeypatc
     cli.main(["superseded", str(tmp_path)], spark)
     tables = [Path(path).parent.name for path in capsys.readouterr().out.splitlines()]
     assert tables == ["table=hot_contracts_7d"] * 2
+    cli.main(["status", str(tmp_path)], spark)
+    status = capsys.readouterr().out
+    assert "raw.logs of ethereum: blocks below 3, parts: 1" in status
+    assert "raw.logs of rollup" not in status, "all its blocks are within its wider margin"

@@ -1,14 +1,17 @@
-"""Every report with a fixed result against its plain-Python version, on two input folders."""
+"""Every report with a fixed result against its plain-Python version, and against its SQL."""
 
-import functools
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
+import duckdb
 import pytest
 
 from chainmill.cli import reports
+from chainmill.queries import duckdb_sql
 from tests.compare import assert_same
 from tests.expected import accounts, events, exchanges, loading, networks, tokens, usage
 from tests.expected.world import World
+from tests.made_up import SCHEMAS
 
 REPORTS = reports()
 EXPECTED = {
@@ -23,6 +26,34 @@ ESTIMATES = {
     "approx_active_senders": ["senders_1d", "senders_7d", "senders_30d"],
     "approx_hot_contracts": ["estimated_senders"],
 }
+STATEMENTS = {
+    "ingest_blocks": duckdb_sql.RAW_BLOCKS,
+    "ingest_transactions": duckdb_sql.RAW_TRANSACTIONS,
+    "ingest_logs": duckdb_sql.RAW_LOGS,
+    "ingest_native_transfers": duckdb_sql.RAW_NATIVE_TRANSFERS,
+    "ingest_contracts": duckdb_sql.RAW_CONTRACTS,
+    "erc20_transfers": duckdb_sql.ERC20_TRANSFERS,
+    "erc721_transfers": duckdb_sql.ERC721_TRANSFERS,
+    "erc1155_transfers": duckdb_sql.ERC1155_TRANSFERS,
+    "amm_v2_pools": duckdb_sql.AMM_V2_POOLS,
+    "amm_v2_swaps": duckdb_sql.AMM_V2_SWAPS,
+    "amm_v3_swaps": duckdb_sql.AMM_V3_SWAPS,
+    "erc20_meta": duckdb_sql.ERC20_META,
+    "erc721_meta": duckdb_sql.ERC721_META,
+    "amm_v3_pools": duckdb_sql.AMM_V3_POOLS,
+    "erc20_balances": duckdb_sql.ERC20_BALANCES,
+    "amm_v3_stats": duckdb_sql.AMM_V3_STATS,
+    "active_eoa_summary": duckdb_sql.ACTIVE_EOA_SUMMARY,
+    "hot_contracts": duckdb_sql.HOT_CONTRACTS,
+    "recipient_activity": duckdb_sql.RECIPIENT_ACTIVITY,
+    "label_addresses": duckdb_sql.LABELLED_ADDRESSES,
+    "stream_erc721_owners": duckdb_sql.ERC721_OWNERS,
+    "event_catalog": duckdb_sql.EVENT_CATALOG,
+    "daily_chain_activity": duckdb_sql.DAILY_CHAIN_ACTIVITY,
+    "stream_erc20_balances": duckdb_sql.ERC20_BALANCES,
+    "stream_amm_v3_stats": duckdb_sql.AMM_V3_STATS,
+    "stream_native_transfers": duckdb_sql.RAW_NATIVE_TRANSFERS,
+}
 TESTED_ELSEWHERE = {
     "live_node_sync",
     "gas_price_quantiles",
@@ -34,30 +65,47 @@ TESTED_ELSEWHERE = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
-    """The selected comparisons, started ahead in threads: one small job leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir}
-    world_of = functools.cache(World)
+def worlds(sample_dir, awkward_dir):
+    return {"sample": World(sample_dir), "awkward": World(awkward_dir)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, worlds):
+    """The reports that the selected tests need, started ahead: one small job leaves cores idle."""
 
-    def compare(name: str, folder: str) -> None:
-        expected = list(EXPECTED[name](world_of(folders[folder])))
-        assert expected, "the input does not exercise this report"
-        assert_same(REPORTS[name](spark, folders[folder]), expected, ESTIMATES.get(name, ()))
+    def compute(name: str, folder: str):
+        return REPORTS[name](spark, worlds[folder].folder).toArrow()
 
-    cases = [
+    cases = dict.fromkeys(
         (item.callspec.params["name"], item.callspec.params["folder"])
         for item in request.session.items
-        if item.function is test_report_matches_plain_python
-    ]
+        if "results" in item.fixturenames
+    )
     threads = ThreadPoolExecutor(4)
-    yield {case: threads.submit(compare, *case) for case in cases}
+    yield {case: threads.submit(compute, *case) for case in cases}
     threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize("name", EXPECTED)
-def test_report_matches_plain_python(comparisons, name, folder):
-    comparisons[name, folder].result()
+def test_report_matches_plain_python(results, worlds, name, folder):
+    expected = list(EXPECTED[name](worlds[folder]))
+    assert expected, "the input does not exercise this report"
+    assert_same(results[name, folder].result(), expected, ESTIMATES.get(name, ()))
+
+
+@pytest.mark.parametrize("folder", ["sample"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_report_matches_its_sql(results, worlds, name, folder):
+    def in_utc(value):
+        return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{worlds[folder].folder}/{table}.parquet").create_view(table)
+        found, wanted = results[name, folder].result(), database.sql(STATEMENTS[name])
+        assert found.column_names == wanted.columns
+        assert_same(found, [map(in_utc, row) for row in wanted.fetchall()])
 
 
 def test_no_report_goes_untested():
