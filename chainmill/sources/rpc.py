@@ -14,7 +14,7 @@ Transport = Callable[[str, str], str]
 
 TIMEOUT_SECONDS = 60
 
-# Words in an error message which say that the contract failed and the node is fine.
+# Words in the usual messages for a failed contract. Such a call is not tried again.
 _EXECUTION_FAILURES = ("revert", "opcode", "invalid jump", "out of gas", "stack underflow")
 
 
@@ -78,11 +78,20 @@ class RpcClient:
     def head(self) -> int:
         return int(self._result("eth_blockNumber") or "0x0", 16)
 
+    def _call(self, contract: bytes, selector: bytes) -> str | None:
+        call = {"to": f"0x{contract.hex()}", "data": f"0x{selector.hex()}"}
+        return self._result("eth_call", call, "latest")
+
     def call(self, contract: bytes, selector: bytes) -> bytes | None:
         """What a contract function returns, or None if it fails.
 
-        An outage raises instead, because a stored null would never be looked up again.
+        An outage raises instead, because a stored null would never be looked up again. Nodes word
+        their errors in many ways, so a call to an empty account tells the two apart. Otherwise one
+        odd contract could hold up its table for good.
         """
-        call = {"to": f"0x{contract.hex()}", "data": f"0x{selector.hex()}"}
-        result = self._result("eth_call", call, "latest")
+        try:
+            result = self._call(contract, selector)
+        except NodeUnavailable:
+            self._call(bytes(20), selector)
+            return None
         return None if result is None else bytes.fromhex(result.removeprefix("0x"))

@@ -9,9 +9,6 @@ from chainmill.session import get_session
 from chainmill.storage.table import Store, Table
 from tests import awkward
 
-# The tests run many small plans, for which the JIT's quick first tier is the faster choice.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,7 +21,7 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -38,6 +38,17 @@ def test_a_reverted_call_is_null_but_an_outage_raises():
     assert "made-up-key" not in f"{failure.value} {FakeNode().client()}"
 
 
+def test_a_contract_that_fails_in_an_unknown_way_is_no_outage():
+    token = make.address(100)
+
+    def transport(url: str, body: str) -> str:
+        failure = {"error": {"code": -32000, "message": "write protection"}}
+        return json.dumps(failure if token.hex() in body else {"result": "0x"})
+
+    client = RpcClient("https://node.invalid", first_pause_seconds=0, transport=transport)
+    assert client.call(token, make.SELECTORS["name"]) is None
+
+
 def test_concurrency_is_the_number_of_fetching_tasks(spark):
     nodes = LiveNodes(spark, {"a": FakeNode().client()}, concurrency=3)
     assert nodes.replies({"a": range(500)}, [replies.BLOCK]).rdd.getNumPartitions() == 3
