@@ -6,7 +6,7 @@ gathered into *answers*: one row per block, with one column for each method's re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chainmill import datasets
 from chainmill.functions import wide
-from chainmill.functions.abi import ZERO_ADDRESS
 from chainmill.functions.literals import BlockRanges, in_blocks, literal_table
 from chainmill.operators.ordered import block_runs, single_blocks
 
@@ -69,6 +68,15 @@ TRACES = Method(
         result struct<address string>, traceAddress array<bigint>, transactionPosition bigint>>""",
 )
 
+# Whether a `trace` is of a kind that moves coin, and from whom to whom. A reward comes from nobody.
+_MOVES_COIN = """(trace.type IN ('create', 'reward')
+    OR (trace.type = 'call' AND trace.action.callType <=> 'call'))"""
+_PAYER = f"IF(trace.type = 'reward', '0x{bytes(20).hex()}', trace.action.from)"
+_PAYEE = """CASE trace.type
+    WHEN 'create' THEN trace.result.address
+    WHEN 'reward' THEN trace.action.author
+    ELSE trace.action.to END"""
+
 
 def _bytes(text: str) -> str:
     return f"unhex(substring({text}, 3))"
@@ -120,11 +128,20 @@ def is_answered(methods: Iterable[Method]) -> str:
     return " AND ".join(f"{method.column} IS NOT NULL" for method in methods)
 
 
-def is_complete(methods: Iterable[Method]) -> str:
-    """Like :func:`is_answered`, but it also sees through the empty lists of a lagging node."""
-    lists = (method.column for method in methods if method is not BLOCK)
-    long_enough = (f"array_size({column}) >= array_size(block.transactions)" for column in lists)
-    return " AND ".join([is_answered([BLOCK]), *long_enough])
+def is_complete(methods: Collection[Method]) -> str:
+    """A SQL filter for the blocks that can be loaded in full.
+
+    Beyond :func:`is_answered`, it sees through the short lists of a lagging node, and through
+    traces that move coin without saying between whom.
+    """
+    tests = [is_answered([BLOCK])]
+    for method in methods:
+        if method is not BLOCK:
+            tests.append(f"array_size({method.column}) >= array_size(block.transactions)")
+    if TRACES in methods:
+        lacks_party = f"trace.error IS NULL AND ({_PAYER} IS NULL OR {_PAYEE} IS NULL)"
+        tests.append(f"NOT exists(traces, trace -> {_MOVES_COIN} AND {lacks_party})")
+    return " AND ".join(tests)
 
 
 def missing_blocks(answered: DataFrame, asked: BlockRanges) -> DataFrame:
@@ -232,23 +249,17 @@ def native_transfer_rows(answered: DataFrame) -> DataFrame:
     undone_until = f"""max(IF(trace.error IS NULL, NULL, array_append(trace.traceAddress, {2**62})))
         OVER (PARTITION BY block_number, chain, transaction_hash ORDER BY trace.traceAddress)"""
     effective = traces.selectExpr("*", f"{undone_until} AS undone_until").where(
-        """trace.error IS NULL
-        AND (transaction_hash IS NULL OR (trace.traceAddress < undone_until) IS NOT TRUE)
-        AND (trace.type IN ('create', 'reward')
-            OR trace.type = 'call' AND trace.action.callType = 'call')"""
+        f"""{_MOVES_COIN} AND trace.error IS NULL
+        AND (transaction_hash IS NULL OR (trace.traceAddress < undone_until) IS NOT TRUE)"""
     )
-    recipient = """CASE trace.type
-        WHEN 'create' THEN trace.result.address
-        WHEN 'reward' THEN trace.action.author
-        ELSE trace.action.to END"""
     return _with_value_string(effective, "trace.action.value").selectExpr(
         "chain",
         "block_number",
         "transaction_hash",
         "trace.transactionPosition AS transaction_index",
         "bigint(position) AS transfer_index",
-        f"IF(trace.type = 'reward', {ZERO_ADDRESS}, {_bytes('trace.action.from')}) AS from_address",
-        f"{_bytes(recipient)} AS to_address",
+        f"{_bytes(_PAYER)} AS from_address",
+        f"{_bytes(_PAYEE)} AS to_address",
         "value_string",
     )
 

@@ -13,6 +13,7 @@ from chainmill import datasets
 from chainmill.operators import replies
 from chainmill.plans import sync
 from chainmill.plans.extract import extract_block_range
+from chainmill.queries.extraction import unanswered_blocks
 from chainmill.queries.inputs import Inputs, read_back
 from chainmill.queries.loading import live_node_sync
 from chainmill.sources.chains import Chain
@@ -20,6 +21,7 @@ from chainmill.sources.nodes import LiveNodes
 from chainmill.sources.rpc import NodeUnavailable, RpcClient
 from chainmill.storage import catalog
 from tests import made_up as make
+from tests.awkward import block_result, reply_body
 from tests.compare import assert_same
 from tests.expected import loading
 from tests.expected.world import World
@@ -99,6 +101,27 @@ def test_sync_waits_at_a_gap_and_goes_on_from_there(spark, store, tmp_path):
     assert_same(store[catalog.ERC20_META].read(), [("a", make.address(100), "Made Up", None, None)])
 
 
+def test_a_transfer_without_a_recipient_leaves_its_block_unanswered(spark, tmp_path):
+    creation = {"type": "create", "action": {"from": make.address(1), "value": 5}}
+    traces = [
+        creation | {"result": {"address": make.address(2)}},
+        creation,
+        creation | {"error": "Reverted"},
+    ]
+    recorded = [
+        {"chain": make.CHAIN, "block_number": number, "attempt": 1}
+        | {"rpc_method": method.name, "body": reply_body(result)}
+        for number, trace in enumerate(traces)
+        for method, result in {
+            replies.BLOCK: block_result(make.block(number), []),
+            replies.RECEIPTS: [],
+            replies.TRACES: [trace],
+        }.items()
+    ]
+    folder = make.input_folder(tmp_path, node_replies=recorded, chains=[make.chain(head_block=103)])
+    assert_same(unanswered_blocks(spark, folder), [(make.CHAIN, 1, 1, 1)])
+
+
 def test_extraction_reports_the_blocks_without_a_usable_reply(spark, awkward_dir, tmp_path):
     inputs, world = Inputs(spark, awkward_dir), World(awkward_dir)
     asked = range(3, world.safe_end("007"))
