@@ -1,4 +1,4 @@
-"""The command line: ``python -m chainmill <command>``, or the same through ``spark-submit``."""
+"""The command line: ``python -m chainmill [--master URL] <command>``."""
 
 from __future__ import annotations
 
@@ -130,7 +130,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chainmill")
-    parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
+    parser.add_argument("--master", help="the Spark master; by default the configured one")
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable, *positional: str) -> argparse.ArgumentParser:

@@ -29,7 +29,7 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """The active session, or a new one. Without ``master``, ``spark-submit`` decides."""
+    """The active session, or a new one. Without ``master``, Spark's configuration decides."""
     builder = SparkSession.builder.appName("chainmill")
     if master:
         builder = builder.master(master)
