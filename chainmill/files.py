@@ -33,6 +33,14 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file. An existing one is never overwritten."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")

@@ -29,16 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return _local_folder().name
 
 
+def kept_until_exit(spark: SparkSession) -> Files:
+    """A source of new folders in the shared folder, which are removed as the program ends."""
+    files = Files(spark, shared_folder(spark))
+    atexit.register(_tidy_up, files)
+    return files
+
+
 def _space(spark: SparkSession) -> Files:
-    folder = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _spaces:
-        atexit.register(_tidy_up, _spaces.setdefault(key, Files(spark, folder)))
+        _spaces.setdefault(key, kept_until_exit(spark))
     return _spaces[key]
 
 
