@@ -14,7 +14,8 @@ from chainmill.llm import arrays
 
 WORD_FEATURES = 128
 PAIR_FEATURES = 256
-CONTENT_WIDTH = WORD_FEATURES + PAIR_FEATURES
+PHRASE_LENGTHS = (2, 4)
+CONTENT_WIDTH = WORD_FEATURES + PAIR_FEATURES + len(PHRASE_LENGTHS) + 1
 
 TAG_FEATURES = 64
 STEPS_PER_MEASURE = 16
@@ -43,16 +44,31 @@ def _root_frequencies(features: np.ndarray, counts: np.ndarray, width: int) -> n
     return np.sqrt(tally / np.maximum(counts, 1)[:, None])
 
 
+def _repetition(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The shares of each text's words that follow their like, or start a phrase that it repeats."""
+    owners = arrays.owners(counts).view(np.uint64)
+
+    def share_like_the_last(keys: np.ndarray) -> np.ndarray:
+        repeating = owners[1:][keys[1:] == keys[:-1]].view(np.int64)
+        return np.bincount(repeating, minlength=len(counts)) / np.maximum(counts, 1)
+
+    def by_owner(length: int) -> np.ndarray:
+        return owners << 40 | arrays.window_hashes(hashes, length) >> 24
+
+    orders = [by_owner(1), *(np.sort(by_owner(length)) for length in PHRASE_LENGTHS)]
+    return np.stack([share_like_the_last(keys) for keys in orders], axis=1)
+
+
 def content_view(words: arrays.Words) -> np.ndarray:
-    """Hashed frequencies of each text's words and of its pairs of adjacent bytes."""
+    """Hashed frequencies of each text's words and pairs of bytes, and how much it repeats."""
     sizes = np.diff(words.text_bounds)
     following = np.roll(words.content, -1)
     following[words.text_bounds[1:][sizes > 0] - 1] = ord(" ")
     pairs = _FEATURE_OF_PAIR[words.content.astype(np.uint16) << 8 | following]
-    by_word = _root_frequencies(
-        arrays.scaled(words.hashes(), WORD_FEATURES), words.counts, WORD_FEATURES
-    )
-    return _as_bytes(np.hstack([by_word, _root_frequencies(pairs, sizes, PAIR_FEATURES)]))
+    hashes = words.hashes()
+    by_word = _root_frequencies(arrays.scaled(hashes, WORD_FEATURES), words.counts, WORD_FEATURES)
+    by_pair = _root_frequencies(pairs, sizes, PAIR_FEATURES)
+    return _as_bytes(np.hstack([by_word, by_pair, _repetition(hashes, words.counts)]))
 
 
 def _layout_measures(words: arrays.Words) -> dict[str, np.ndarray]:
