@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from chainmill.llm import arrays
 from chainmill.llm.components import LINKS, connected_components, stars
 from chainmill.llm.jobs import Batches, map_batches, save, text_of
+from chainmill.llm.sparse_join import sparse_join
 from chainmill.llm.tiles import Sets, compare_in_tiles, overlaps
 from chainmill.operators.skew import lookup_join
 
@@ -279,7 +280,8 @@ def _remaining_links(
 def _components(texts: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
     """A link from each representative to the lowest one that it reaches."""
     members = save(_shared_buckets(representatives))
-    wanted = texts.join(members.rows.selectExpr("node AS id").distinct(), "id", "left_semi")
+    candidates = members.rows.selectExpr("node AS id").distinct()
+    wanted = sparse_join(texts, candidates, ["id"], "left_semi")
     sets = save(_full_sets(wanted, similarity.shingle_words))
     differences = save(_against_pivots(members.rows, sets.rows))
     sets.discard()
@@ -341,4 +343,5 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(docs, similarity, id_col=id_col, text_col=text_col)
     verdicts = classes.groupBy(F.col(id_col).alias("id")).agg(F.expr("any(kept) AS kept"))
     dropped = save(verdicts.where("NOT kept").select("id")).rows
-    return docs.join(dropped, docs[id_col] == dropped["id"], "left_anti")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    return sparse_join(rows, dropped, ["id"], "left_anti").select("row.*")
