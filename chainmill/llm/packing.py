@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +90,8 @@ def pack_documents(
 
     def pack(batches: Batches) -> Batches:
         bins = OpenBins(capacity, open_bins)
-        first_sequence = TaskContext.get().partitionId() << _BITS_PER_PARTITION
         for chunk in arrays.text_chunks(batches, LOOKAHEAD_BYTES):
+            first_sequence = chunk["partition"][0].as_py() << _BITS_PER_PARTITION
             ids, bounds = vocabulary.encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             sizes = np.diff(bounds) + 1
@@ -114,7 +113,11 @@ def pack_documents(
                 }
             )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("id"),
+        text_of(text_col).alias("text"),
+        F.spark_partition_id().alias("partition"),
+    )
     return map_batches(texts, pack, _PIECES).withColumnRenamed("id", id_col)
 
 

@@ -7,7 +7,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chainmill.llm.chat import CHATML, START, format_conversations
-from tests.compare import assert_same
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}

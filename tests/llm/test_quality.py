@@ -13,7 +13,8 @@ LABELS = "doc_id long, quality int"
 
 def accuracy(scores, labels, column: str = "score") -> float:
     agreement = f"avg(int(({column} >= 0.5) = (quality = 1)))"
-    return scores.join(labels.select("doc_id", "quality"), "doc_id").selectExpr(agreement).first()[0]
+    labelled = scores.join(labels.select("doc_id", "quality"), "doc_id")
+    return labelled.selectExpr(agreement).first()[0]
 
 
 def test_few_labels_suffice_for_held_out_documents(spark, large_sample_dir):

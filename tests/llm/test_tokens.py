@@ -40,7 +40,8 @@ def encoded(vocabulary, texts):
     return [each.tolist() for each in np.split(ids, bounds[1:-1])]
 
 
-PIECES = st.text(max_size=4) | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "İ", "ΑΣ", "\x85"])
+TRICKY = [" ", "\n", "'s", "<|endoftext|>", "İ", "ΑΣ", "\x85"]
+PIECES = st.text(max_size=4) | st.sampled_from(TRICKY)
 
 
 @settings(max_examples=300)
@@ -128,5 +129,5 @@ def test_sequences_are_nearly_full_and_the_same_every_time(table, vocabulary):
     pieces = packing.pack_documents(docs, vocabulary, end_id=0, capacity=256).drop("token_ids")
     found = pieces.collect()
     assert len({row.sequence_id for row in found}) <= 1.005 * (sum(sizes) + len(sizes)) / 256 + 2
-    assert pieces.collect() == found
+    assert pieces.coalesce(1).collect() == found
     assert packing.pack_documents(table([]), vocabulary, end_id=0).collect() == []
