@@ -12,13 +12,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmill.functions.literals import sql_literal
 from chainmill.operators.activity import each_once
 from chainmill.operators.labels import undisputed_categories
 from chainmill.scratch import materialize
 
-# The most-called methods each get a feature; the rest are pooled.
-METHOD_FEATURES = 32
+# Every method selector is hashed to one of so many features, which hold its share of the calls.
+METHOD_FEATURES = 256
 
 # Per-transaction traits. A sender's features are their means, with -1 for none known.
 _TRAITS = {
@@ -35,24 +34,28 @@ _TRAITS = {
 
 def sender_features(transactions: DataFrame) -> DataFrame:
     """Per address over all chains: ``transaction_count`` and the array ``behaviour``."""
-    rows = materialize(
-        each_once(
-            transactions,
-            "from_address AS address",
-            "substring(input, 1, 4) AS method",
-            *(f"{trait} AS {name}" for name, trait in _TRAITS.items()),
-        ).drop("chain", "transaction_hash")
+    rows = each_once(
+        transactions,
+        "from_address AS address",
+        f"int(pmod(xxhash64(substring(input, 1, 4)), {METHOD_FEATURES})) AS method",
+        *(f"{trait} AS {name}" for name, trait in _TRAITS.items()),
     )
-    by_use = rows.groupBy("method").count().orderBy(F.desc("count"), "method")
-    methods = [sql_literal(row.method) for row in by_use.take(METHOD_FEATURES)]
-    features = [
-        "ln(count(*))",
-        *(f"coalesce(avg({name}), -1)" for name in _TRAITS),
-        *(f"count_if(method = {method}) / count(*)" for method in methods),
-    ]
-    return rows.groupBy("address").agg(
-        F.expr("count(*) AS transaction_count"),
-        F.expr(f"array({', '.join(features)}) AS behaviour"),
+    by_method = rows.groupBy("address", "method").agg(
+        F.expr("count(*) AS calls"),
+        *(F.expr(f"sum({name}) AS {name}") for name in _TRAITS),
+        *(F.expr(f"count({name}) AS known_{name}") for name in _TRAITS),
+    )
+    means = (f"coalesce(try_divide(sum({name}), sum(known_{name})), -1)" for name in _TRAITS)
+    shares = f"""transform(
+        sequence(0, {METHOD_FEATURES - 1}), at -> coalesce(calls[at], 0) / transaction_count)"""
+    return (
+        by_method.groupBy("address")
+        .agg(
+            F.expr("sum(calls) AS transaction_count"),
+            F.expr(f"array(ln(sum(calls)), {', '.join(means)}) AS traits"),
+            F.expr("map_from_entries(collect_list(struct(method, calls))) AS calls"),
+        )
+        .selectExpr("address", "transaction_count", f"concat(traits, {shares}) AS behaviour")
     )
 
 
