@@ -3,12 +3,9 @@
 Pairing up the tokens of each address would be quadratic, and busy wallets receive every token. So:
 
 1. Tokens with the very same audience are represented by one of them.
-2. Each audience becomes a MinHash signature, and tokens that agree on a whole band of it share a
-   bucket (Broder, "On the resemblance and containment of documents", 1997).
-3. The tokens of a small bucket are candidates. Those of a crowded one, as a few bots that buy every
-   new token make it, must also share one of their rarest addresses. That test misses no pair
-   (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
-4. Candidates with close signatures are checked exactly.
+2. Two tokens are candidates only if they share one of their rarest addresses. That test misses no
+   pair (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+3. Candidates are checked exactly.
 """
 
 from __future__ import annotations
@@ -23,27 +20,27 @@ from chainmill.scratch import materialize
 MIN_AUDIENCE = 10
 MIN_SIMILARITY = 0.5
 
-# A pair is missed with a chance of (1 - similarity^4)^64: 1.6% at 0.5, and 0.01% at 0.6.
-BANDS = 64
-HASHES_PER_BAND = 4
+# Addresses are ranked in classes: four for each doubling of their tokens, each cut into so many
+# slices. That bounds a token's histogram of classes, however large its audience is.
+SLICES_PER_CLASS = 64
 
-# Four standard errors of the similarity that a whole signature of 256 hashes suggests.
-ESTIMATE_SLACK = 0.125
-
-# A bucket with more tokens than this is crowded, and its tokens are not paired up.
-CROWDED_BUCKET = 50
+_SIDES = ("small", "large")
+_TOKEN = ["chain", "contract"]
 
-# A larger audience is hashed by several tasks.
-SLICE_MEMBERS = 50_000
 
-_SIDES = ("small", "large")
+def _members(transfers: DataFrame) -> DataFrame:
+    return materialize(
+        transfers.where(f"to_address != {ZERO_ADDRESS}")
+        .selectExpr(*_TOKEN, "to_address AS address")
+        .distinct()
+    )
 
 
 def _profiles(members: DataFrame, min_audience: int) -> DataFrame:
     """Each token's audience ``size``, and its ``model``: the lowest token with that audience."""
     digests = (f"sum(CAST(xxhash64({seed}, address) AS DECIMAL(28, 0)))" for seed in (-1, -2))
     tokens = materialize(
-        members.groupBy("chain", "contract")
+        members.groupBy(_TOKEN)
         .agg(F.expr("count(*) AS size"), F.expr(f"array({', '.join(digests)}) AS digest"))
         .where(f"size >= {min_audience}")
     )
@@ -52,81 +49,52 @@ def _profiles(members: DataFrame, min_audience: int) -> DataFrame:
     return lookup_join(tokens, models, audience).drop("digest")
 
 
-def _signatures(members: DataFrame) -> DataFrame:
-    """Each token's MinHash values.
+def _rare_members(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The members among which a token must meet any similar one.
 
-    The narrow member rows are first brought together by token. Otherwise nearly every member would
-    become a partial signature of its own, a hundred times its size.
+    If a token must share ``n`` addresses, it shares one that is not among its ``n - 1`` commonest.
+    With a token at least as large it must share more, so the members that are ``rarest`` suffice.
+    The cut-offs come from a histogram, so that no task has to rank a whole audience.
     """
-    hashed = members.selectExpr("chain", "contract", "size", "xxhash64(address) AS member")
-    slice_number = F.expr(f"pmod(member, size DIV {SLICE_MEMBERS} + 1)")
-    minima = (f"min(xxhash64(member, {seed}))" for seed in range(BANDS * HASHES_PER_BAND))
-    return (
-        hashed.repartition("contract", "chain", slice_number)
-        .groupBy("chain", "contract", "size")
-        .agg(F.expr(f"array({', '.join(minima)}) AS hashes"))
+    rarity = f"""floor(4 * log2(count(*))) * {SLICES_PER_CLASS}
+        + pmod(xxhash64(address), {SLICES_PER_CLASS}) AS class"""
+    classes = members.groupBy("chain", "address").agg(F.expr(rarity))
+    ranked = materialize(lookup_join(members, classes, ["chain", "address"]))
+
+    def last_class(share: float) -> str:
+        return f"max(IF(as_common >= size * {share}D - 1e-3, class, NULL))"
+
+    commonest_first = "PARTITION BY contract, chain ORDER BY class DESC"
+    cuts = (
+        ranked.groupBy(*_TOKEN, "size", "class")
+        .count()
+        .selectExpr("*", f"sum(count) OVER ({commonest_first}) AS as_common")
+        .groupBy(_TOKEN)
+        .agg(
+            F.expr(f"{last_class(min_similarity)} AS rare"),
+            F.expr(f"{last_class(2 * min_similarity / (1 + min_similarity))} AS rarer"),
+        )
     )
+    # The first classes hold the addresses with one token, at which no two can meet.
+    shared = ranked.where(f"class >= {SLICES_PER_CLASS}")
+    rare = lookup_join(shared, cuts, _TOKEN, "inner").where("class <= rare")
+    return rare.selectExpr(*members.columns, "class <= rarer AS rarest")
 
 
-def _meeting(smaller: DataFrame, larger: DataFrame, key: str, min_similarity: float) -> DataFrame:
-    """Pairs of tokens that have a key in common and are close enough in size."""
+def _candidates(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that meet at a rare address and are close enough in size, the smaller first."""
+    rare = materialize(_rare_members(members, min_similarity))
     small, large = (
-        tokens.selectExpr("chain", key, f"contract AS {side}", f"size AS {side}_size")
-        for side, tokens in zip(_SIDES, (smaller, larger))
+        tokens.selectExpr("chain", "address", f"contract AS {side}", f"size AS {side}_size")
+        for side, tokens in zip(_SIDES, (rare.where("rarest"), rare))
     )
     return (
-        lookup_join(small, large, ["chain", key], "inner")
+        lookup_join(small, large, ["chain", "address"], "inner")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(f"small_size >= large_size * {min_similarity}")
-        .drop(key)
-    )
-
-
-def _sharing_rare_addresses(members: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs that meet among their rarest addresses, as every pair that is similar enough does.
-
-    If a token must share ``n`` addresses, it shares one that is not among its ``n - 1`` commonest.
-    A token is here only if many others resemble it, so none has a large part of all the rows.
-    """
-    popularity = members.groupBy("chain", "address").agg(F.expr("count(*) AS tokens"))
-    commonest_first = "PARTITION BY contract, chain ORDER BY tokens DESC, address"
-    ranked = lookup_join(members, popularity, ["chain", "address"]).selectExpr(
-        "*", f"row_number() OVER ({commonest_first}) AS place"
-    )
-    return _meeting(
-        ranked.where(f"place * (1 + {min_similarity}) >= size * 2 * {min_similarity}"),
-        ranked.where(f"place >= size * {min_similarity}"),
-        "address",
-        min_similarity,
-    )
-
-
-def _candidates(signatures: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs worth a closer look, the smaller audience first."""
-    band_hashes = f"slice(hashes, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND})"
-    entries = signatures.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
-        "chain", "contract", "size", f"xxhash64({band_hashes}) AS bucket"
+        .drop("address")
+        .distinct()
     )
-    shared_buckets = entries.groupBy("chain", "bucket").count().where("count > 1")
-    entries = materialize(lookup_join(entries, shared_buckets, ["chain", "bucket"], "inner"))
-    roomy = entries.where(f"count <= {CROWDED_BUCKET}")
-    crowded = entries.where(f"count > {CROWDED_BUCKET}")
-    pairs = _meeting(roomy, roomy, "bucket", min_similarity)
-    if not crowded.isEmpty():
-        tokens = crowded.select("chain", "contract", "size").distinct()
-        their_members = materialize(lookup_join(members, tokens, ["chain", "contract"], "inner"))
-        pairs = pairs.unionByName(_sharing_rare_addresses(their_members, min_similarity))
-    return pairs.distinct()
-
-
-def _with_close_signatures(pairs: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
-    """Comparing signatures spares the exact check for large audiences that met by chance."""
-    compared = pairs
-    for side in _SIDES:
-        hashes = signatures.selectExpr("chain", f"contract AS {side}", f"hashes AS {side}_hashes")
-        compared = lookup_join(compared, hashes, ["chain", side], "inner")
-    estimate = "size(array_intersect(small_hashes, large_hashes)) / size(small_hashes)"
-    return compared.where(f"{estimate} >= {least}").select(*pairs.columns)
 
 
 def _verified(candidates: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
@@ -149,22 +117,28 @@ def _verified(candidates: DataFrame, members: DataFrame, min_similarity: float)
     )
 
 
+def audience_groups(transfers: DataFrame, min_audience: int = MIN_AUDIENCE) -> DataFrame:
+    """One row per token, with the lowest token that has exactly the same recipients."""
+    return _profiles(_members(transfers), min_audience).selectExpr(
+        *_TOKEN, "size AS audience_size", "model AS representative"
+    )
+
+
 def similar_audiences(
-    transfers: DataFrame, min_audience: int = MIN_AUDIENCE, min_similarity: float = MIN_SIMILARITY
+    transfers: DataFrame,
+    min_audience: int = MIN_AUDIENCE,
+    min_similarity: float = MIN_SIMILARITY,
+    representatives_only: bool = False,
 ) -> DataFrame:
-    """Pairs of tokens with the exact Jaccard similarity of their recipients, where that is high."""
-    members = materialize(
-        transfers.where(f"to_address != {ZERO_ADDRESS}")
-        .selectExpr("chain", "contract", "to_address AS address")
-        .distinct()
-    )
+    """All pairs of tokens whose recipients have a high Jaccard similarity, with its exact value.
+
+    k tokens with the same audience make k squared pairs. ``representatives_only`` avoids that by
+    pairing just the representatives of :func:`audience_groups`.
+    """
+    members = _members(transfers)
     tokens = materialize(_profiles(members, min_audience))
     models = tokens.where("contract = model").drop("model")
-    model_members = lookup_join(members, models, ["chain", "contract"], "inner")
-    signatures = materialize(_signatures(model_members))
-    candidates = _candidates(signatures, members, min_similarity)
-    close = _with_close_signatures(candidates, signatures, min_similarity - ESTIMATE_SLACK)
-    similar = _verified(materialize(close), members, min_similarity)
+    candidates = _candidates(lookup_join(members, models, _TOKEN, "inner"), min_similarity)
     identical = models.selectExpr(
         "chain",
         "contract AS small",
@@ -172,9 +146,10 @@ def similar_audiences(
         "size AS shared_count",
         "1D AS similarity",
     )
-    pairs = similar.unionByName(identical)
+    pairs = _verified(materialize(candidates), members, min_similarity).unionByName(identical)
+    listed = tokens.where("contract = model") if representatives_only else tokens
     for side in _SIDES:
-        twins = tokens.selectExpr("chain", f"model AS {side}", f"contract AS {side}_token")
+        twins = listed.selectExpr("chain", f"model AS {side}", f"contract AS {side}_token")
         pairs = lookup_join(pairs, twins, ["chain", side], "inner")
     return pairs.where("small != large OR small_token < large_token").selectExpr(
         "chain",
