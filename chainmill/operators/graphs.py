@@ -8,15 +8,20 @@ edges are split by :func:`lookup_join` and combined by map-side aggregation.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmill.operators.skew import lookup_join, with_chain_totals
-from chainmill.scratch import Saved, materialize
+from chainmill.scratch import Saved, cached, materialize
 
+FIRST_PRUNING_PASS = 4
 PAGERANK_STEPS_PER_SAVE = 5
 
+# The links of a busier source are shared out among several tasks.
+LINKS_PER_SLICE = 1_000_000
+
 
 def iterate(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Replace the state by ``step(state, its active rows)`` until no row is ``active``.
@@ -133,35 +138,39 @@ def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     Edges are (chain, source, target, at), and trails begin with one of ``first_steps``. The result
     has the fewest ``hops`` and the earliest ``arrival`` among all trails. A node is visited
     again whenever a longer trail reaches it sooner, since that may open further edges. Each pass
-    extends the trails of one ``length``, and on a tie the arrival that is already known wins.
+    saves only the nodes that it reaches sooner. Whenever the number of passes has doubled, those
+    are merged, and the edges that can no longer improve their target are dropped.
     """
 
-    def best(arrivals: DataFrame) -> DataFrame:
-        earliest = "min(struct(arrival, active))"
-        return arrivals.groupBy("node", "chain").agg(
-            F.expr("min(hops) AS hops"),
-            F.expr(f"{earliest}.arrival AS arrival"),
-            F.expr(f"{earliest}.active AS active"),
-            F.expr("max(length) AS length"),
-        )
-
-    def arrivals(steps: DataFrame, length: str) -> DataFrame:
-        return steps.selectExpr(
-            "chain",
-            "target AS node",
-            f"{length} AS hops",
-            "at AS arrival",
-            "true AS active",
-            f"{length} AS length",
-        )
-
-    def advance(reached: DataFrame, active: DataFrame) -> DataFrame:
-        frontier = active.withColumnRenamed("node", "source")
-        onward = lookup_join(edges, frontier, ["chain", "source"], "inner").where("at > arrival")
-        known = reached.withColumn("active", F.lit(False))
-        return best(arrivals(onward, "length + 1").unionByName(known))
-
-    return iterate(best(arrivals(first_steps, "1")), advance).drop("active", "length")
+    def best(*arrivals: DataFrame) -> DataFrame:
+        by_node = reduce(DataFrame.unionByName, arrivals).groupBy("node", "chain")
+        return by_node.agg(F.expr("min(hops) AS hops"), F.expr("min(arrival) AS arrival"))
+
+    def ends(steps: DataFrame, hops: int) -> DataFrame:
+        return best(steps.selectExpr("target AS node", "chain", f"{hops} AS hops", "at AS arrival"))
+
+    def with_arrival(steps: DataFrame, end: str, reached: DataFrame, how: str) -> DataFrame:
+        times = reached.selectExpr("chain", f"node AS {end}", "arrival")
+        return lookup_join(steps, times, ["chain", end], how)
+
+    def improving(steps: DataFrame, reached: DataFrame) -> DataFrame:
+        compared = with_arrival(steps, "target", reached, "left")
+        return compared.where("arrival IS NULL OR at < arrival").drop("arrival")
+
+    frontier = materialize(ends(first_steps, 1))
+    found, hops, pruned = [frontier], 1, None
+    while not frontier.isEmpty():
+        if hops >= FIRST_PRUNING_PASS and hops.bit_count() == 1:
+            found = [materialize(best(*found))]
+            previous, pruned = pruned, Saved(improving(edges, *found))
+            edges = pruned.rows
+            if previous:
+                previous.discard()
+        onward = with_arrival(edges, "source", frontier, "inner").where("at > arrival")
+        hops += 1
+        frontier = materialize(ends(improving(onward.drop("arrival"), best(*found)), hops))
+        found.append(frontier)
+    return best(*found)
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
@@ -185,7 +194,8 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
     Nodes without outgoing edges share their score among all nodes. They are lumped into one node
     (Ipsen and Selee, "PageRank computation, with special attention to dangling nodes", 2007). So a
     step is one join and one sum over numeric ids, with no total to collect in between, and all
-    steps but the last run on the smaller lumped graph.
+    steps but the last run on the smaller lumped graph. Its links are shuffled once and stay in
+    place, and only the scores travel to them.
     """
     edges = materialize(edges)
     nodes = _numbered_nodes(edges)
@@ -196,7 +206,12 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
 
     # A link gives its target `base + weight * score`, with the score of its source.
     along_edges = numbered.selectExpr(
-        "source_id", "target_id", "stand_in", f"{damping}D / out_degree AS weight", "0D AS base"
+        "source_id",
+        "target_id",
+        "stand_in",
+        f"{damping}D / out_degree AS weight",
+        "0D AS base",
+        f"out_degree DIV {LINKS_PER_SLICE} AS last_slice",
     )
     to_everyone = nodes.selectExpr(
         "lump AS source_id",
@@ -204,25 +219,42 @@ def pagerank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFr
         "stand_in",
         f"{damping}D / size AS weight",
         f"(1 - {damping}D) / size AS base",
+        f"size DIV {LINKS_PER_SLICE} AS last_slice",
     )
     links = materialize(along_edges.unionByName(to_everyone))
+    busy = materialize(links.where("last_slice > 0").select("source_id", "last_slice").distinct())
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        sliced = rows.withColumn("slice", F.expr("pmod(xxhash64(target_id), last_slice + 1)"))
+        return sliced.drop("last_slice")
+
     lumped_links = materialize(
-        links.groupBy("source_id", F.expr("stand_in AS target_id")).agg(
-            F.expr("sum(weight) AS weight"), F.expr("sum(base) AS base")
-        )
+        links.groupBy("source_id", "last_slice", F.expr("stand_in AS target_id"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(base) AS base"))
+        .transform(in_slices)
     )
 
     def step(scores: DataFrame, along: DataFrame) -> DataFrame:
+        offered = (
+            scores.withColumnRenamed("id", "source_id")
+            .join(busy, "source_id", "left")
+            .withColumn("slice", F.expr("explode(sequence(0L, coalesce(last_slice, 0)))"))
+        )
         return (
-            lookup_join(along, scores.withColumnRenamed("id", "source_id"), ["source_id"])
+            along.join(offered, place, "left")
             .groupBy(F.expr("target_id AS id"))
             .agg(F.expr("sum(base + weight * coalesce(score, 0)) AS score"))
         )
 
+    place, kept = ["source_id", "slice"], None
     scores = nodes.groupBy(F.expr("stand_in AS id")).agg(F.expr("sum(1D / size) AS score"))
-    for done in range(1, steps):
-        scores = step(scores, lumped_links)
-        if done % PAGERANK_STEPS_PER_SAVE == 0:
-            scores = materialize(scores)
-    ranked = step(scores, links).join(nodes, "id")
+    with cached(lumped_links.repartition(*place).sortWithinPartitions(*place)) as placed:
+        for done in range(1, steps):
+            scores = step(scores, placed)
+            if done % PAGERANK_STEPS_PER_SAVE == 0 or done == steps - 1:
+                previous, kept = kept, Saved(scores)
+                scores = kept.rows
+                if previous:
+                    previous.discard()
+    ranked = step(scores, in_slices(links)).join(nodes, "id")
     return ranked.select("chain", "node", "score", "in_degree", "out_degree")

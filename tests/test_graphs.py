@@ -70,3 +70,12 @@ def test_a_longer_but_earlier_trail_opens_further_edges(spark):
     assert_same(
         reached.select("node", "hops", "arrival"), [(address(n), *v) for n, v in expected.items()]
     )
+
+
+def test_sharing_out_the_links_of_busy_sources_changes_no_score(spark, monkeypatch):
+    pairs = {(node % 3, (7 * node + 1) % 40) for node in range(60)} | {(5, 0), (8, 1)}
+    rows = [("a", address(a), address(b)) for a, b in pairs if a != b]
+    edges = spark.createDataFrame(rows, "chain string, source binary, target binary")
+    whole = graphs.pagerank(edges, steps=3).collect()
+    monkeypatch.setattr(graphs, "LINKS_PER_SLICE", 4)
+    assert_same(graphs.pagerank(edges, steps=3), whole)
