@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmill.functions import products
 from chainmill.functions.dates import UTC_DATE, UTC_WEEK
 
 # One sketch per chain and day can afford 16 KB, for a standard error of 0.8%.
@@ -28,8 +29,8 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
         "failed_count": "count_if(NOT success)",
         "contracts_created": "count_if(success AND creates)",
         "gas_used": "sum(gas)",
-        "fees": "sum(gas * price)",
     }
+    fees = F.expr(products.total("fees")).alias("fees")
     sender_days = (
         each_once(
             transactions,
@@ -40,8 +41,9 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
             "IF(success, gas_used, 0) AS gas",
             "coalesce(gas_price, 0) AS price",
         )
+        .withColumn("fees", F.expr(products.product("gas", "price")))
         .groupBy("chain", "from_address", "date")
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()), fees)
     )
     active_date = "IF(transaction_count > 0, date, NULL)"
     first_date = f"min({active_date}) OVER (PARTITION BY from_address, chain)"
@@ -50,6 +52,7 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
         .groupBy("chain", "date")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in totals),
+            fees,
             F.expr("count_if(transaction_count > 0) AS active_senders"),
             F.expr("count_if(date = first_date) AS new_senders"),
         )
@@ -62,7 +65,7 @@ def daily_activity(transactions: DataFrame) -> DataFrame:
             "new_senders",
             "contracts_created",
             "gas_used",
-            "fees",
+            f"{products.as_text('fees')} AS fees",
         )
     )
 

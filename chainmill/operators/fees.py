@@ -1,13 +1,11 @@
-"""Gas: what it costs, who earns the fees, and which methods use it.
-
-Fees are ``decimal(38,0)`` wei, which holds a quintillion gas at the highest possible price.
-"""
+"""Gas: what it costs, who earns the fees, and which methods use it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmill.functions import products
 from chainmill.functions.dates import UTC_DATE
 from chainmill.operators.activity import each_once
 from chainmill.operators.skew import lookup_join
@@ -20,7 +18,7 @@ QUANTILE_ACCURACY = 1000
 
 
 def block_fees(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each block's fees, split into the burned base fee and its producer's income.
+    """Each block's fees as exact text, split into the burned base fee and its producer's income.
 
     Failed transactions pay too; repeats count once. The exact median sorts the transactions of one
     block, which the gas limit keeps to a number that a single node can run in seconds.
@@ -32,12 +30,13 @@ def block_fees(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
             "*",
             f"row_number() OVER ({block} ORDER BY gas_price NULLS LAST) AS place",
             f"count(gas_price) OVER ({block}) AS priced",
+            f"{products.product('gas_used', '1BD')} AS gas",
+            f"{products.product('gas_used', 'gas_price')} AS paid",
         )
         .groupBy("block_number", "chain")
         .agg(
             F.expr("count(*) AS transaction_count"),
-            F.expr("sum(gas_used) AS gas"),
-            F.expr("sum(gas_used * gas_price) AS paid"),
+            *(F.expr(products.total(name)).alias(name) for name in ("gas", "paid")),
             F.expr("max(gas_price) FILTER (WHERE place = (priced + 1) DIV 2) AS median_gas_price"),
         )
     )
@@ -45,14 +44,17 @@ def block_fees(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
         blocks.select("block_number", "chain", "author", "base_fee_per_gas")
         .dropDuplicates(["block_number", "chain"])
         .join(paid, ["block_number", "chain"], "left")
+        .withColumn("paid", F.expr(products.scaled("paid", "1")))
+        .withColumn("burned", F.expr(products.scaled("gas", "base_fee_per_gas")))
+        .withColumn("income", F.expr(products.difference("paid", "burned")))
         .selectExpr(
             "chain",
             "block_number",
             "author",
             "coalesce(transaction_count, 0) AS transaction_count",
-            "coalesce(paid, 0) AS fees",
-            "coalesce(gas * base_fee_per_gas, 0) AS burned_fees",
-            "fees - burned_fees AS author_income",
+            f"{products.as_text('paid')} AS fees",
+            f"{products.as_text('burned')} AS burned_fees",
+            f"{products.as_text('income')} AS author_income",
             "median_gas_price",
         )
     )

@@ -6,10 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chainmill.cli import reports
 from chainmill.functions import wide
+from tests import made_up as make
 from tests.awkward import BAD_AMOUNTS
 from tests.compare import assert_same, rows_of
-from tests.expected.world import wrap
+from tests.expected import usage
+from tests.expected.world import World, wrap
 from tests.made_up import words
 
 _random = random.Random(7)
@@ -76,3 +79,18 @@ def test_differences_borrow_across_all_limbs(spark):
     rows = spark.createDataFrame([(words(a), words(b)) for a, b in pairs], "a binary, b binary")
     found = rows.select(wide.subtract("a", "b"))
     assert rows_of(found) == [(words(a - b),) for a, b in pairs]
+
+
+def test_fees_are_exact_at_the_limits_of_gas_and_price(spark, tmp_path):
+    most_gas, top = 2**63 - 1, 2**64 - 1
+    cases = [(most_gas, top, 0), (most_gas, 1, top), (10**18, 0, 10**19), (10**9 + 1, 3, 4)]
+    blocks, transactions = [], []
+    for number, (gas, price, base_fee) in enumerate(cases):
+        when = {"timestamp": make.MONDAY + number * make.DAY}
+        blocks.append(make.block(number, base_fee_per_gas=base_fee, **when))
+        for index in range(3):
+            paid = {"gas_used": gas, "gas_price": price, "success": index == 0}
+            transactions.append(make.transaction(number, index, **paid, **when))
+    folder = make.input_folder(tmp_path, evm_blocks=blocks, evm_transactions=transactions)
+    for name in ("block_fees", "daily_chain_activity"):
+        assert_same(reports()[name](spark, folder), getattr(usage, name)(World(folder)))
