@@ -3,21 +3,24 @@
 What is usual for a pool is the median of its own days, and the yardstick is their median absolute
 deviation, so the odd days do not distort the picture that they are compared with. A score counts
 such deviations, scaled to match standard deviations (Iglewicz and Hoaglin, "How to detect and
-handle outliers", 1993).
+handle outliers", 1993). The fewer days a pool has, the more both are drawn towards those of its
+whole chain, so a pool that lives for a day is scored like any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmill.functions import wide
 from chainmill.functions.dates import UTC_DATE
+from chainmill.operators.skew import with_chain_totals
+from chainmill.scratch import materialize
 
 OUTLIER_SCORE = 3.5
 
-# A pool needs this many trading days before any of them is scored.
-MIN_DAYS = 5
+# With this many other days, a pool's own history counts as much as its chain's.
+PRIOR_DAYS = 3
 
 # Wash trading: traders undo this share of the day's volume, and one of them buys and sells at
 # least so many times. Doing it once is a sandwich or a change of mind.
@@ -27,9 +30,11 @@ WASH_MIN_SHARE = 0.8
 # Manipulation: a swing of which no more than this share is left at the end of the day.
 LASTING_SHARE = 0.5
 
-# Each scored measure with the least deviation that counts, for pools that hardly vary.
+# Each scored measure with the least deviation that counts, for pools that hardly vary. Volumes
+# are in each pool's own units, so only their ratio to the pool's median compares across pools.
+_POOL = "OVER (PARTITION BY pool, chain, version)"
 _SCORED = {
-    "volume_score": ("ln(volume0)", 0.25),
+    "volume_score": (f"ln(volume0) - median(ln(volume0)) {_POOL}", 0.25),
     "wash_score": ("wash_share", 0.05),
     "swing_score": ("price_swing", 0.02),
 }
@@ -70,27 +75,36 @@ def pool_days(trades: DataFrame) -> DataFrame:
 
 
 def _with_scores(days: DataFrame) -> DataFrame:
-    """The medians are exact; a pool has one row per date here."""
-    pool = "OVER (PARTITION BY pool, chain, version)"
-    gaps = {
-        name: F.expr(f"{value} - median({value}) {pool}") for name, (value, _) in _SCORED.items()
-    }
-    scores = {
-        name: F.expr(
-            f"""CASE WHEN count(*) {pool} >= {MIN_DAYS}
-                THEN {name} / greatest(1.4826D * median(abs({name})) {pool}, {least}D) END"""
-        )
-        for name, (_, least) in _SCORED.items()
-    }
-    return days.withColumns(gaps).withColumns(scores)
+    """A pool's medians are exact, as it has one row per date here. Its chain's are estimated."""
+    measures = {name: F.expr(value) for name, (value, _) in _SCORED.items()}
+    days = materialize(days.withColumns(measures))
+    days = with_chain_totals(
+        days, days, *(f"approx_percentile({name}, 0.5) AS usual_{name}" for name in _SCORED)
+    )
+    deviations = (f"approx_percentile(abs({n} - usual_{n}), 0.5) AS spread_{n}" for n in _SCORED)
+    days = with_chain_totals(days, days, *deviations)
+
+    def blended(own: str, of_chain: str) -> str:
+        return f"(trust * {own} + (1 - trust) * {of_chain})"
+
+    def score(name: str, least: float) -> Column:
+        spread = blended(f"median(abs({name} - own_{name})) {_POOL}", f"spread_{name}")
+        usual = blended(f"own_{name}", f"usual_{name}")
+        return F.expr(f"({name} - {usual}) / greatest(1.4826D * {spread}, {least}D)")
+
+    return days.selectExpr(
+        "*",
+        f"(count(*) {_POOL} - 1) / (count(*) {_POOL} - 1 + {PRIOR_DAYS}) AS trust",
+        *(f"median({name}) {_POOL} AS own_{name}" for name in _SCORED),
+    ).withColumns({name: score(name, least) for name, (_, least) in _SCORED.items()})
 
 
 def swap_anomalies(trades: DataFrame, pool_tokens: DataFrame) -> DataFrame:
     """Every pool day with its measures and scores, and the two flags.
 
     ``wash_trading`` marks a day on which traders mostly undid their own trades, if that or the
-    volume is unusual for the pool, or the pool has too short a history to tell.
-    ``price_manipulation`` marks an unusually wide swing that had mostly gone by the day's end.
+    volume is unusual for the pool. ``price_manipulation`` marks an unusually wide swing that had
+    mostly gone by the day's end.
     """
     scored = _with_scores(pool_days(trades))
     return scored.join(pool_tokens, ["pool", "chain", "version"], "left").selectExpr(
@@ -109,8 +123,7 @@ def swap_anomalies(trades: DataFrame, pool_tokens: DataFrame) -> DataFrame:
         "price_move",
         *_SCORED,
         f"""most_reversals >= {WASH_MIN_REVERSALS} AND wash_share >= {WASH_MIN_SHARE}
-            AND coalesce(greatest(wash_score, volume_score) >= {OUTLIER_SCORE}, true)
-            AS wash_trading""",
-        f"""coalesce(swing_score >= {OUTLIER_SCORE}, false)
+            AND greatest(wash_score, volume_score) >= {OUTLIER_SCORE} AS wash_trading""",
+        f"""swing_score >= {OUTLIER_SCORE}
             AND abs(price_move) <= {LASTING_SHARE} * price_swing AS price_manipulation""",
     )

@@ -106,11 +106,11 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path):
 def test_planted_abuse_is_flagged_and_honest_moves_are_not(spark, tmp_path):
     noise, logs, transactions = random.Random(5), [], []
 
-    def trade(on_day: int, trader: int, amount: int, price: float) -> None:
+    def trade(on_day: int, trader: int, amount: int, price: float, pool: int = 300) -> None:
         when = {"timestamp": make.MONDAY + on_day * make.DAY}
         block = 1000 * on_day + len(logs)
         data = make.words(amount, -int(amount * price))
-        logs.append(make.log(block, 0, make.address(300), [make.V3_SWAP], data, **when))
+        logs.append(make.log(block, 0, make.address(pool), [make.V3_SWAP], data, **when))
         transactions.append(make.transaction(block, from_address=make.address(trader), **when))
 
     for on_day in range(20):
@@ -125,8 +125,30 @@ def test_planted_abuse_is_flagged_and_honest_moves_are_not(spark, tmp_path):
             if (on_day, trader) == (11, 2):
                 trade(on_day, 77, -(10**7), 3)
 
+    for on_day, price in [(20, 1), (20, 1.01), (21, 1), (21, 4), (21, 1.1)]:
+        trade(on_day, 88, 10**6, price, pool=301)
+
     folder = make.input_folder(tmp_path, evm_logs=logs, evm_transactions=transactions)
     days = sorted(learning.swap_anomalies(spark, folder).collect(), key=lambda row: row.date)
-    assert len(days) == 20
+    assert len(days) == 22
+    assert all(None not in (row.volume_score, row.wash_score, row.swing_score) for row in days)
     assert [number for number, row in enumerate(days) if row.wash_trading] == [7]
-    assert [number for number, row in enumerate(days) if row.price_manipulation] == [11]
+    assert [number for number, row in enumerate(days) if row.price_manipulation] == [11, 21]
+
+
+def test_a_category_that_only_a_rare_method_gives_away_is_learned(spark, tmp_path):
+    def category(sender: int) -> str:
+        return "bot" if sender % 8 == 1 else "holder"
+
+    def call(sender: int, index: int) -> dict:
+        method = 999 if (category(sender), index) == ("bot", 0) else (7 * sender + index) % 41
+        sent = {"from_address": make.address(sender), "input": method.to_bytes(4)}
+        return make.transaction(sender, index, **sent)
+
+    folder = make.input_folder(
+        tmp_path,
+        evm_transactions=[call(sender, index) for sender in range(200) for index in range(8)],
+        address_labels=[{"address": make.address(n), "category": category(n)} for n in range(200)],
+    )
+    held_out = learning.sender_category_model(spark, folder).where("split = 'test'").collect()
+    assert all(row.predicted_category == row.known_category for row in held_out)
