@@ -30,7 +30,10 @@ def pricing_trades(trades: DataFrame, wrapped_native: Mapping[str, bytes]) -> Da
             "block_number",
             "log_index",
             "timestamp",
+            "transaction_hash",
+            f"{pays_native} AS buys",
             f"IF({pays_native}, token_out, token_in) AS token",
+            f"IF({pays_native}, amount_out, amount_in) AS units",
             f"IF({pays_native}, paid, got) AS native_amount",
             f"IF({pays_native}, got, paid) AS token_amount",
         )
@@ -71,7 +74,8 @@ def transfer_values(
     amounts = transfers.select(
         "chain", "contract", "block_number", "log_index", wide.to_double("value").alias("amount")
     ).distinct()
-    quoted = as_of_join(amounts, materialize(_quotes(pricing)), ["contract", "chain"], "quote")
+    sides = materialize(amounts), materialize(_quotes(pricing))
+    quoted = as_of_join(*sides, ["contract", "chain"], "quote")
     return quoted.selectExpr(
         "chain",
         "block_number",
