@@ -64,10 +64,13 @@ TRACES = Method(
     "trace_block",
     "traces",
     f"""array<struct<{_texts("type", "error", "transactionHash")},
-        action struct<{_texts("from", "to", "author", "value", "callType")}>,
-        result struct<address string>, traceAddress array<bigint>, transactionPosition bigint>>""",
+        action struct<{_texts("from", "to", "author", "value", "callType", "init")}>,
+        result struct<{_texts("address", "code")}>,
+        traceAddress array<bigint>, transactionPosition bigint>>""",
 )
 
+_IS_ROOT = "array_size(trace.traceAddress) = 0"
+
 # Whether a `trace` is of a kind that moves coin, and from whom to whom. A reward comes from nobody.
 _MOVES_COIN = """(trace.type IN ('create', 'reward')
     OR (trace.type = 'call' AND trace.action.callType <=> 'call'))"""
@@ -131,15 +134,21 @@ def is_answered(methods: Iterable[Method]) -> str:
 def is_complete(methods: Collection[Method]) -> str:
     """A SQL filter for the blocks that can be loaded in full.
 
-    Beyond :func:`is_answered`, it sees through the short lists of a lagging node, and through
-    traces that move coin without saying between whom.
+    Beyond :func:`is_answered`, it sees through the short lists of a lagging node: each transaction
+    must have its receipt and its root trace. Nor may a trace move coin without saying between whom.
     """
+
+    def covers_all(entries: str) -> str:
+        wanted = "transform(coalesce(block.transactions.hash, array()), hash -> lower(hash))"
+        found = f"transform({entries}, entry -> lower(entry.transactionHash))"
+        return f"array_size(array_except({wanted}, {found})) = 0"
+
     tests = [is_answered([BLOCK])]
-    for method in methods:
-        if method is not BLOCK:
-            tests.append(f"array_size({method.column}) >= array_size(block.transactions)")
+    if RECEIPTS in methods:
+        tests.append(covers_all("receipts"))
     if TRACES in methods:
         lacks_party = f"trace.error IS NULL AND ({_PAYER} IS NULL OR {_PAYEE} IS NULL)"
+        tests.append(covers_all(f"filter(traces, trace -> {_IS_ROOT})"))
         tests.append(f"NOT exists(traces, trace -> {_MOVES_COIN} AND {lacks_party})")
     return " AND ".join(tests)
 
@@ -236,22 +245,42 @@ def log_rows(answered: DataFrame) -> DataFrame:
     )
 
 
-def native_transfer_rows(answered: DataFrame) -> DataFrame:
-    """The calls, creations and rewards that were not undone by their own or a caller's error.
+def _effective_traces(answered: DataFrame) -> DataFrame:
+    """The traces that were not undone by their own or a caller's error.
+
+    Each has its ``position`` among all the block's traces, the number of ``creations`` up to it,
+    and the ``sender`` of its transaction.
 
     Sorted by path, the calls below a trace follow it directly, and all of them sort before its path
     with a huge number appended. So a running maximum of that bound over the failed traces marks
     everything they undid, without comparing traces in pairs.
     """
-    traces = answered.selectExpr(
-        "chain", "block_number", "posexplode(traces) AS (position, trace)"
-    ).selectExpr("*", f"{_bytes('trace.transactionHash')} AS transaction_hash")
-    undone_until = f"""max(IF(trace.error IS NULL, NULL, array_append(trace.traceAddress, {2**62})))
-        OVER (PARTITION BY block_number, chain, transaction_hash ORDER BY trace.traceAddress)"""
-    effective = traces.selectExpr("*", f"{undone_until} AS undone_until").where(
-        f"""{_MOVES_COIN} AND trace.error IS NULL
-        AND (transaction_hash IS NULL OR (trace.traceAddress < undone_until) IS NOT TRUE)"""
+    in_block = "OVER (PARTITION BY block_number, chain ORDER BY position)"
+    by_path = """OVER (
+        PARTITION BY block_number, chain, transaction_hash ORDER BY trace.traceAddress)"""
+    bound = f"IF(trace.error IS NULL, NULL, array_append(trace.traceAddress, {2**62}))"
+    return (
+        answered.selectExpr("chain", "block_number", "posexplode(traces) AS (position, trace)")
+        .selectExpr(
+            "*",
+            f"{_bytes('trace.transactionHash')} AS transaction_hash",
+            f"count_if(trace.type = 'create') {in_block} AS creations",
+        )
+        .selectExpr(
+            "*",
+            f"max({bound}) {by_path} AS undone_until",
+            f"max(IF({_IS_ROOT}, trace.action.from, NULL)) {by_path} AS sender",
+        )
+        .where(
+            """trace.error IS NULL
+            AND (transaction_hash IS NULL OR (trace.traceAddress < undone_until) IS NOT TRUE)"""
+        )
     )
+
+
+def native_transfer_rows(answered: DataFrame) -> DataFrame:
+    """The calls, creations and rewards that took effect."""
+    effective = _effective_traces(answered).where(_MOVES_COIN)
     return _with_value_string(effective, "trace.action.value").selectExpr(
         "chain",
         "block_number",
@@ -264,6 +293,30 @@ def native_transfer_rows(answered: DataFrame) -> DataFrame:
     )
 
 
+def contract_rows(answered: DataFrame) -> DataFrame:
+    """The contract creations that took effect. Their code is identified by its SHA-256."""
+    created = _effective_traces(answered).where(
+        "trace.type = 'create' AND trace.result.address IS NOT NULL"
+    )
+    return created.selectExpr(
+        "chain",
+        "block_number",
+        "transaction_hash",
+        "creations - 1 AS create_index",
+        f"{_bytes('trace.result.address')} AS contract_address",
+        f"{_bytes('sender')} AS deployer",
+        f"{_bytes('trace.action.from')} AS factory",
+        f"coalesce({_bytes('trace.action.init')}, X'') AS init_code",
+        f"coalesce({_bytes('trace.result.code')}, X'') AS code",
+    ).selectExpr(
+        "*",
+        "unhex(sha2(init_code, 256)) AS init_code_hash",
+        "bigint(length(init_code)) AS n_init_code_bytes",
+        "bigint(length(code)) AS n_code_bytes",
+        "unhex(sha2(code, 256)) AS code_hash",
+    )
+
+
 @dataclass(frozen=True)
 class Extractor:
     """The methods that a dataset needs, and how their answers become its extract rows."""
@@ -277,4 +330,5 @@ EXTRACTORS = {
     datasets.TRANSACTIONS: Extractor((BLOCK, RECEIPTS), transaction_rows),
     datasets.LOGS: Extractor((BLOCK, RECEIPTS), log_rows),
     datasets.NATIVE_TRANSFERS: Extractor((TRACES,), native_transfer_rows),
+    datasets.CONTRACTS: Extractor((TRACES,), contract_rows),
 }
