@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,18 @@ from chainmill import datasets, queries, scratch
 from chainmill.config import read_config
 from chainmill.files import Files
 from chainmill.functions.display import readable
-from chainmill.plans import refresh, sync
+from chainmill.plans import backfill, load, refresh, sync
 from chainmill.plans.extract import extract_block_range
+from chainmill.plans.repair import repair_block_ranges
+from chainmill.plans.reports import REPORTS, add_reports
 from chainmill.queries.inputs import Inputs, read_back
 from chainmill.session import get_session, size_shuffles
-from chainmill.sources.folder import FILES_PER_BATCH
-from chainmill.sources.nodes import LiveNodes
-from chainmill.storage import catalog
+from chainmill.sources.chains import Chain, with_heads
+from chainmill.sources.folder import FILES_PER_BATCH, extractor_output
+from chainmill.sources.nodes import LiveNodes, Nodes
+from chainmill.storage import catalog, views
 from chainmill.storage.table import Store
-from chainmill.storage.views import register_views
+from chainmill.streaming.extracts import follow_chains
 from chainmill.streaming.logs import follow_logs
 from chainmill.streaming.transactions import follow_senders
 
@@ -47,14 +51,52 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
+def _chains_and_nodes(inputs: Inputs, args: argparse.Namespace) -> tuple[list[Chain], Nodes]:
+    """The folder's chains, with the heads and calls of live nodes if any are named."""
+    nodes = inputs.nodes
+    if args.nodes:
+        nodes = LiveNodes(inputs.spark, read_config(args.nodes).clients, args.concurrency)
+    return with_heads(inputs.chains, nodes.head), nodes
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new blocks from extract files and bring the derived tables up to date."""
     inputs, store = Inputs(spark, args.input), Store(spark, args.store)
-    nodes = inputs.nodes
-    if args.nodes:
-        nodes = LiveNodes(spark, read_config(args.nodes).clients, args.concurrency)
-    extracts, names = inputs.scan_extracts, inputs.named_labels()
-    refresh.refresh_chains(store, inputs.chains, extracts, nodes.call, names, args.families)
+    chains, nodes = _chains_and_nodes(inputs, args)
+    names = inputs.named_labels()
+    refresh.refresh_chains(store, chains, inputs.extract, nodes.call, names, args.families)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder that an extractor wrote for one chain and dataset, up to the node's head."""
+    config, [dataset] = read_config(args.config), datasets.named([args.dataset])
+    named = (chain for chain in config.chains if chain.name == args.chain)
+    chains = with_heads(named, LiveNodes(spark, config.clients).head)
+    if not (ends := {chain.name: chain.safe_end for chain in chains if chain.head_block}):
+        raise SystemExit(f"chain {args.chain} is not configured, or its node reports no blocks")
+    extracts = partial(extractor_output, spark, {(args.chain, dataset): args.input})
+    [done] = load.load_dataset(Store(spark, args.store), dataset, extracts, ends)
+    print(f"{done.rows_added} rows from block {done.blocks.start} to before {done.blocks.stop}")
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load block ranges of a chain again, and correct the derived tables."""
+    inputs, store = Inputs(spark, args.input), Store(spark, args.store)
+    chains, nodes = _chains_and_nodes(inputs, args)
+    chains = [chain for chain in chains if chain.name == args.chain]
+    ranges = {args.chain: [range(first, last + 1) for first, last in args.blocks]}
+    names = inputs.named_labels()
+    repair_block_ranges(store, chains, ranges, inputs.extract, nodes.call, names, args.families)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build balances and sender totals from the history in resumable pieces, for --no-raw."""
+    inputs, store = Inputs(spark, args.input), Store(spark, args.store)
+    for table, source, cut in (
+        (catalog.ERC20_BALANCES, inputs.erc20_transfers(), backfill.by_blocks()),
+        (catalog.ACTIVE_EOA_SKETCHES, inputs.raw_transactions(), backfill.by_rows()),
+    ):
+        backfill.backfill(store[table], source, inputs.earlier_ends, cut)
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,8 +105,12 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     nodes = LiveNodes(spark, config.clients, args.concurrency)
     while True:
         names = Inputs(spark, args.labels or args.store).named_labels()
-        synced = sync.sync(store, config.chains, nodes, names, args.families, args.skip_gaps)
-        sync.report(spark, config.chains, synced).show(len(config.chains) * len(datasets.DATASETS))
+        synced = sync.sync(store, config.chains, nodes, names, args.families)
+        for done in synced:
+            print(f"{done.chain.name}: head {done.chain.head_block}, {done.failure or 'answering'}")
+        waiting = sync.still_waiting(store, (done.chain for done in synced)).where("waiting > 0")
+        for chain, table, count in waiting.collect():
+            print(f"{chain}: {count} still waiting for {table}")
         if args.every is None:
             return
         time.sleep(args.every)
@@ -78,16 +124,18 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep event tables, balances, owners, pool and sender totals current as files arrive."""
+    """Keep a store's tables current as files arrive, going on from where batch jobs ended."""
     inputs, store = Inputs(spark, args.input), Store(spark, args.store)
-    logs, transactions = (
-        inputs.stream(dataset, args.files_per_batch)
-        for dataset in (datasets.LOGS, datasets.TRANSACTIONS)
-    )
-    running = [
-        follow_logs(logs, store, inputs.wrapped_native, interval=args.interval),
-        follow_senders(transactions, store, args.interval),
-    ]
+    arriving, every = partial(inputs.stream, files_per_batch=args.files_per_batch), args.interval
+    if args.no_raw:
+        running = [
+            follow_logs(arriving(datasets.LOGS), store, inputs.wrapped_native, interval=every),
+            follow_senders(arriving(datasets.TRANSACTIONS), store, every),
+        ]
+    else:
+        chains, nodes = _chains_and_nodes(inputs, args)
+        sources = arriving, nodes.call, inputs.named_labels()
+        running = [follow_chains(store, chains, *sources, args.families, interval=every)]
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -98,33 +146,44 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export the current rows of a stored table."""
-    _deliver(read_back(Store(spark, args.store)[catalog.TABLES[args.name]]), args.output)
+    _deliver(read_back(Store(spark, args.store)[catalog.table_named(args.name)]), args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL query over a store, whose tables are views such as derived_erc20_balances."""
-    register_views(Store(spark, args.store))
+    """Run SQL over a store's tables, such as ethereum_raw.logs or, for all chains, raw_logs."""
+    store = Store(spark, args.store)
+    views.register_views(store)
+    views.open_databases(store)
     _deliver(readable(spark.sql(args.query)), args.output)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Offer a store's tables as databases in Spark's catalog, and add reports to them."""
+    store = Store(spark, args.store)
+    views.open_databases(store)
+    names = Inputs(spark, args.labels or args.store).named_labels()
+    add_reports(store, args.reports, args.windows, names)
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Say how far each chain's tables reach. Only folder names are read."""
+    """Say how far each chain's tables reach. Only the manifests are read."""
     store = Store(spark, args.store)
-    for name, spec in catalog.TABLES.items():
-        for chain, parts in sorted(store[spec].parts().items()):
-            print(f"{name} of {chain}: {parts[-1].unit} below {parts[-1].end}, parts: {len(parts)}")
+    for spec in views.public_tables(store):
+        marks = store[spec].next_blocks()
+        for chain, entry in store[spec].entries().items():
+            reach = f"blocks below {marks[chain]}, " if chain in marks else ""
+            behind = f", behind its source by {len(entry.backlog)}" if entry.backlog else ""
+            print(f"{spec.key} of {chain}: {reach}parts: {len(entry.parts)}{behind}")
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that compaction and newer snapshots have made obsolete."""
-    store = Store(spark, args.store)
-    for spec in catalog.TABLES.values():
-        for path in store[spec].superseded():
-            print(path)
+    for path in Store(spark, args.store).superseded():
+        print(path)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show or export a ready-made report on an input folder."""
+    """Show or export a ready-made report on an input folder or a store."""
     _deliver(reports()[args.name](spark, args.input), args.output)
 
 
@@ -141,27 +200,37 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refreshing = command(_refresh, "input", "store")
-    refreshing.add_argument("--nodes", metavar="CONFIG", help="call contracts on these live nodes")
+    command(_load, "config", "chain", "dataset", "input", "store")
+    repairing = command(_repair, "input", "store", "chain")
+    repairing.add_argument(
+        "--blocks", nargs=2, type=int, action="append", required=True, metavar=("FIRST", "LAST")
+    )
+    command(_backfill, "input", "store")
     syncing = command(_sync, "config", "store")
-    syncing.add_argument("--labels", help="folder of the label tables; by default the store")
     syncing.add_argument("--every", type=float, metavar="SECONDS", help="keep following the nodes")
-    syncing.add_argument("--skip-gaps", action="store_true", help="load past unanswered blocks")
     extracting = command(_extract, "config", "chain", "dataset", "folder")
     extracting.add_argument("--start", type=int, required=True, help="the first block")
     extracting.add_argument("--end", type=int, required=True, help="the first block not wanted")
     streaming = command(_stream, "input", "store")
     streaming.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
     streaming.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    showing = command(_table, "store")
-    showing.add_argument("name", choices=sorted(catalog.TABLES))
+    streaming.add_argument("--no-raw", action="store_true", help="keep only events and totals")
+    publishing = command(_publish, "store")
+    publishing.add_argument("--reports", nargs="+", default=[], choices=[*REPORTS])
+    publishing.add_argument("--windows", nargs="+", default=[], type=int, metavar="DAYS")
+    showing = command(_table, "store", "name")
     querying = command(_sql, "store", "query")
     command(_status, "store")
     command(_superseded, "store")
     reporting = command(_report, "input")
     reporting.add_argument("name", choices=sorted(reports()))
-    for each in (refreshing, syncing):
+    for each in (refreshing, repairing, streaming):
+        each.add_argument("--nodes", metavar="CONFIG", help="ask these nodes for heads and calls")
+    for each in (syncing, publishing):
+        each.add_argument("--labels", help="folder of the label tables; by default the store")
+    for each in (refreshing, repairing, streaming, syncing):
         each.add_argument("--families", nargs="+", choices=[*refresh.FAMILIES])
-    for each in (refreshing, syncing, extracting):
+    for each in (refreshing, repairing, streaming, syncing, extracting):
         each.add_argument("--concurrency", type=int, default=LiveNodes.concurrency)
     for each in (showing, querying, reporting):
         each.add_argument("--output", help="write Parquet to this new folder")

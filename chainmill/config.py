@@ -8,9 +8,9 @@ from pathlib import Path
 
 from chainmill import datasets
 from chainmill.sources.chains import Chain
-from chainmill.sources.rpc import RpcClient
+from chainmill.sources.rpc import BATCH_SIZE, RpcClient
 
-_CHAIN_SETTINGS = {"rpc_url", "datasets", "safe_block_margin", "wrapped_native"}
+_CHAIN_SETTINGS = {"rpc_url", "batch_size", "datasets", "safe_block_margin", "wrapped_native"}
 
 
 @dataclass(frozen=True)
@@ -45,5 +45,8 @@ def read_config(path: str) -> Config:
     sections = {name: defaults | own for name, own in document.get("chains", {}).items()}
     return Config(
         [_chain(name, settings) for name, settings in sections.items()],
-        {name: RpcClient(settings["rpc_url"]) for name, settings in sections.items()},
+        {
+            name: RpcClient(settings["rpc_url"], settings.get("batch_size", BATCH_SIZE))
+            for name, settings in sections.items()
+        },
     )

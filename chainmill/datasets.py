@@ -134,6 +134,9 @@ CONTRACTS = Dataset(
 
 DATASETS = (BLOCKS, TRANSACTIONS, LOGS, NATIVE_TRANSFERS, CONTRACTS)
 
+# These take their time from their block, and are void if their transaction failed.
+FROM_TRACES = (NATIVE_TRANSFERS, CONTRACTS)
+
 
 def named(names: Iterable[str]) -> list[Dataset]:
     """The datasets with these names in load order, which has blocks first."""

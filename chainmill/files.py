@@ -33,6 +33,13 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def read_bytes(self, path: str) -> bytes:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. An existing one is never overwritten."""
         stream = self._system.create(self._path(path), False)
@@ -46,10 +53,11 @@ class Files:
             raise OSError(f"could not create {path}")
 
     def rename(self, source: str, target: str) -> None:
-        """Move a folder to a name that is still free."""
+        """Move a file or folder to a name that is still free."""
         if self.exists(target):
             raise FileExistsError(target)
-        self.make_folder(target.rpartition("/")[0])
+        if not self.exists(parent := target.rpartition("/")[0]):
+            self.make_folder(parent)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.columns import ddl
 
-BlockRanges = Mapping[str, range]
-"""For each chain, a range of block numbers. As always in Python, the end is excluded."""
+BlockRanges = Mapping[str, range | Sequence[range]]
+"""For each chain, one or more ranges of block numbers. As always in Python, the end is excluded."""
 
 NO_BLOCK_LIMIT = 2**63 - 1
 
@@ -28,15 +28,32 @@ def per_chain(conditions: Mapping[str, str]) -> str:
     return f"({' OR '.join(cases) or 'false'})"
 
 
+def in_chains(chains: Iterable[str]) -> str:
+    """A SQL filter for the rows of these chains."""
+    return per_chain(dict.fromkeys(chains, "true"))
+
+
+def spans_of(blocks: range | Iterable[range]) -> list[range]:
+    """The same blocks as the fewest ranges, in order."""
+    given = [blocks] if isinstance(blocks, range) else blocks
+    spans: list[range] = []
+    for span in sorted(filter(None, given), key=lambda span: span.start):
+        if spans and span.start <= spans[-1].stop:
+            spans[-1] = range(spans[-1].start, max(spans[-1].stop, span.stop))
+        else:
+            spans.append(span)
+    return spans
+
+
 def in_blocks(ranges: BlockRanges) -> str:
-    """A SQL filter for the rows within their chain's range. It reaches the Parquet scan."""
-    return per_chain(
-        {
-            chain: f"block_number >= {blocks.start}L AND block_number < {blocks.stop}L"
-            for chain, blocks in ranges.items()
-            if blocks
-        }
-    )
+    """A SQL filter for the rows within their chain's ranges. It reaches the Parquet scan."""
+
+    def any_of(spans: list[range]) -> str:
+        tests = (f"block_number >= {each.start}L AND block_number < {each.stop}L" for each in spans)
+        return f"({' OR '.join(tests)})"
+
+    merged = {chain: spans_of(blocks) for chain, blocks in ranges.items()}
+    return per_chain({chain: any_of(spans) for chain, spans in merged.items() if spans})
 
 
 def literal_table(

@@ -1,8 +1,8 @@
 """Summaries of the accounts that send transactions.
 
 All measures merge by sum, minimum or maximum, except the number of distinct recipients. For that
-there are two kinds of state: a row per sender and recipient, which is exact, and a row per sender
-with a HyperLogLog sketch, which has a bounded size.
+there are two kinds of state: the number of recipients that are new to a list of all pairs so far,
+which is exact, and a HyperLogLog sketch, which has a bounded size and needs no list.
 """
 
 from __future__ import annotations
@@ -86,16 +86,26 @@ def _finish(senders: DataFrame, unique_recipients: str) -> DataFrame:
     )
 
 
-def _partial_pairs(transactions: DataFrame, *extra_keys: str) -> DataFrame:
-    return _merge(_as_state(transactions, *extra_keys), ["recipient", *extra_keys])
+def sender_pairs(transactions: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The state per sender and recipient, and whether the pair ``is_new`` to the ``known`` ones."""
+    pairs = _merge(_as_state(transactions), ["recipient"])
+    if known is None:
+        return pairs.withColumn("is_new", F.lit(True))
+    matched = pairs.join(known.withColumn("is_new", F.lit(False)), known.columns, "left")
+    return matched.fillna({"is_new": True})
 
 
-def _merge_pairs(pairs: DataFrame) -> DataFrame:
-    return _merge(pairs, ["recipient"])
+def sender_state(pairs: DataFrame) -> DataFrame:
+    """The exact state per sender that these :func:`sender_pairs` add."""
+    return _merge(pairs, [], "count_if(is_new) AS new_recipients")
 
 
-def _finish_pairs(pairs: DataFrame) -> DataFrame:
-    return _finish(_merge(pairs, [], "count(*) AS recipient_count"), "recipient_count")
+def _merge_exact(state: DataFrame) -> DataFrame:
+    return _merge(state, [], "sum(new_recipients) AS new_recipients")
+
+
+def _finish_exact(state: DataFrame) -> DataFrame:
+    return _finish(state, "new_recipients")
 
 
 def _partial_sketches(transactions: DataFrame, *extra_keys: str) -> DataFrame:
@@ -111,15 +121,13 @@ def _finish_sketches(state: DataFrame) -> DataFrame:
     return _finish(state, "hll_sketch_estimate(recipients)")
 
 
-exact_eoa_summary = Rollup(_partial_pairs, _merge_pairs, _finish_pairs)
+exact_eoa_summary = Rollup(None, _merge_exact, _finish_exact)
 sketched_eoa_summary = Rollup(_partial_sketches, _merge_sketches, _finish_sketches)
 
 
 def eoa_summary(transactions: DataFrame) -> DataFrame:
-    """The exact summary at once. With no state to keep, only narrow rows are shuffled per pair."""
-    state = _as_state(transactions)
-    recipients = state.groupBy("eoa", "chain").agg(F.expr("count(DISTINCT recipient) AS reached"))
-    return _finish(_merge(state, []).join(recipients, ["eoa", "chain"]), "reached")
+    """The exact summary at once, from one scan."""
+    return _finish_exact(sender_state(sender_pairs(transactions)))
 
 
 def cross_chain_senders(transactions: DataFrame) -> DataFrame:

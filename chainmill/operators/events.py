@@ -6,7 +6,7 @@ state, so it is the same in batch and in a stream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,6 +50,18 @@ class Field:
         return abi.FIELD_TYPES[self.type].format(word=self.source)
 
 
+@dataclass(frozen=True)
+class Decoder:
+    """The SQL filter for some logs, and the SQL for each column that they decode to."""
+
+    condition: str
+    values: Mapping[str, str]
+
+    def __call__(self, logs: DataFrame) -> DataFrame:
+        named = (f"{value} AS `{name}`" for name, value in self.values.items())
+        return logs.where(self.condition).selectExpr(*named)
+
+
 @dataclass(frozen=True)
 class Event:
     """Which logs are this event, and what they hold.
@@ -83,6 +95,11 @@ class Event:
         fields = {field.name: field.type for field in self.fields}
         return {"chain": "string", self.emitter_column: ADDRESS, **POSITION, **fields}
 
+    @property
+    def decoder(self) -> Decoder:
+        values = {name: name for name in self.columns} | {self.emitter_column: "address"}
+        return Decoder(self.condition, values | {field.name: field.value for field in self.fields})
+
 
 def select_events(logs: DataFrame, *events: Event) -> DataFrame:
     """The logs that are any of these events."""
@@ -91,11 +108,27 @@ def select_events(logs: DataFrame, *events: Event) -> DataFrame:
 
 def decode(logs: DataFrame, event: Event) -> DataFrame:
     """One row per log of the event, with one typed column per field."""
-    return select_events(logs, event).selectExpr(
-        "chain",
-        f"address AS `{event.emitter_column}`",
-        *POSITION,
-        *(f"{field.value} AS `{field.name}`" for field in event.fields),
+    return event.decoder(logs)
+
+
+def decode_together(logs: DataFrame, decoders: Mapping[str, Decoder], kind: str) -> DataFrame:
+    """Apply named decoders, no two of which take the same log, in one scan.
+
+    A row has its decoder's name in column ``kind``, and null in the columns of the others.
+    """
+    cases = (f"WHEN {each.condition} THEN {sql_literal(name)}" for name, each in decoders.items())
+    logs = logs.where(" OR ".join(f"({each.condition})" for each in decoders.values()))
+
+    def value_of(column: str) -> str:
+        values = {name: d.values[column] for name, d in decoders.items() if column in d.values}
+        if len(values) == len(decoders) and len(shared := set(values.values())) == 1:
+            return shared.pop()
+        branches = (f"WHEN {sql_literal(name)} THEN {value}" for name, value in values.items())
+        return f"CASE {kind} {' '.join(branches)} END"
+
+    columns = dict.fromkeys(column for each in decoders.values() for column in each.values)
+    return logs.selectExpr("*", f"CASE {' '.join(cases)} END AS {kind}").selectExpr(
+        kind, *(f"{value_of(column)} AS `{column}`" for column in columns)
     )
 
 

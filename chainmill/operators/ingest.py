@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from enum import StrEnum
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,15 @@ from chainmill.functions import wide
 from chainmill.operators.skew import lookup_join
 
 
+class Outcome(StrEnum):
+    """Where a load puts an extract row."""
+
+    RAW = "raw"
+    QUARANTINE = "quarantine"
+    FAILED = "failed"
+    WAITING = "waiting"
+
+
 def require_values(extract: DataFrame, dataset: Dataset) -> DataFrame:
     """Fail the job that reads a null in a required column, without a pass of its own."""
     return extract.selectExpr(
@@ -32,14 +43,20 @@ def parse_amounts(rows: DataFrame, text: str = "value_string", word: str = "valu
     return rows.where(wide.is_amount(text)).withColumn(word, wide.from_text(text)).drop(text)
 
 
-def invalid_amounts(rows: DataFrame, text: str = "value_string") -> DataFrame:
-    """The rows that :func:`parse_amounts` leaves out."""
-    return rows.where(~wide.is_amount(text))
+def try_amounts(rows: DataFrame) -> DataFrame:
+    """Turn each valid ``value_string`` into a ``value``. The other column of the two is null."""
+    text = "value_string"
+    checked = rows.withColumn("value", F.when(wide.is_amount(text), wide.from_text(text)))
+    return checked.withColumn(text, F.when(~wide.is_amount(text), F.col(text)))
+
+
+def failed_hashes(transactions: DataFrame) -> DataFrame:
+    return transactions.where("NOT success").select("chain", "transaction_hash").distinct()
 
 
 def exclude_failed(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Leave out the rows of failed transactions. Rows of unknown transactions stay."""
-    failed = transactions.where("NOT success").select("chain", "transaction_hash").distinct()
+    failed = failed_hashes(transactions)
     return lookup_join(rows, failed, ["chain", "transaction_hash"], "left_anti")
 
 
@@ -85,3 +102,28 @@ def raw_native_transfers(
 def raw_contracts(contracts: DataFrame, blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """The creations that did not fail and lie in a known block, with its time."""
     return attach_block_time(exclude_failed(contracts, transactions), block_times(blocks))
+
+
+def non_zero_transfers(transfers: DataFrame) -> DataFrame:
+    """The transfers of any amount but a valid 0, after :func:`try_amounts`."""
+    return try_amounts(transfers.where(r"NOT value_string RLIKE '^0+\\z'"))
+
+
+def sorted_transactions(transactions: DataFrame) -> DataFrame:
+    """Every transaction in raw form, with its ``outcome``."""
+    outcome = f"""CASE WHEN NOT success THEN '{Outcome.FAILED}'
+        WHEN value_string IS NOT NULL THEN '{Outcome.QUARANTINE}' ELSE '{Outcome.RAW}' END"""
+    rows = try_amounts(with_instant(transactions)).fillna({"gas_price": 0})
+    return rows.withColumn("outcome", F.expr(outcome))
+
+
+def sorted_traces(rows: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Creations or :func:`non_zero_transfers` in raw form, with their ``outcome``."""
+    is_invalid = "value_string IS NOT NULL" if "value_string" in rows.columns else "false"
+    outcome = f"""CASE WHEN {is_invalid} THEN '{Outcome.QUARANTINE}'
+        WHEN has_failed THEN '{Outcome.FAILED}'
+        WHEN timestamp IS NULL THEN '{Outcome.WAITING}' ELSE '{Outcome.RAW}' END"""
+    failed = failed_hashes(transactions).withColumn("has_failed", F.lit(True))
+    judged = lookup_join(rows, failed, ["chain", "transaction_hash"])
+    timed = attach_block_time(judged, times, "left")
+    return timed.withColumn("outcome", F.expr(outcome)).drop("has_failed")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,11 @@ from chainmill.columns import ADDRESS
 from chainmill.functions import abi
 
 ContractCaller = Callable[[DataFrame], DataFrame]
-"""Adds ``result`` to requests (chain, contract, selector); it is null for a call that fails."""
+"""Adds ``result`` and ``answered`` to requests with the columns chain, contract and selector.
+
+The result of a call that the contract refuses is null. A call that got no answer from the contract,
+as after a timeout, is not ``answered``.
+"""
 
 
 @dataclass(frozen=True)
@@ -62,29 +67,56 @@ def discover_new_keys(events: DataFrame, key: str, known: DataFrame | None = Non
     return seen if known is None else seen.join(known, [key, "chain"], "left_anti")
 
 
-def from_results(results: DataFrame, dimension: Dimension) -> DataFrame:
-    """Call results as one row per contract. A missing or bad reply nulls only its own field."""
+def from_results(results: DataFrame, dimension: Dimension, *extra_keys: str) -> DataFrame:
+    """Call results as one row per contract, which is ``answered`` if all its calls are.
+
+    A missing or bad reply nulls only its own field.
+    """
     replies = [
         F.expr(f"max(result) FILTER (WHERE selector = X'{getter.selector}') AS {getter.name}")
         for getter in dimension.getters
     ]
     return (
         results.where(f"selector IN ({dimension.selectors})")
-        .groupBy("contract", "chain")
-        .agg(*replies)
+        .groupBy("contract", "chain", *extra_keys)
+        .agg(*replies, F.expr("every(answered) AS answered"))
         .selectExpr(
             "chain",
             f"contract AS {dimension.key}",
             *(f"{getter.decode(getter.name)} AS {getter.name}" for getter in dimension.getters),
+            *extra_keys,
+            "answered",
         )
     )
 
 
-def look_up(keys: DataFrame, dimension: Dimension, call: ContractCaller) -> DataFrame:
-    """The dimension's row for each of the distinct keys, from one call per key and getter."""
-    requests = keys.selectExpr(
+def _requests(keys: DataFrame, dimension: Dimension) -> DataFrame:
+    return keys.selectExpr(
         "chain",
         f"{dimension.key} AS contract",
         f"explode(array({dimension.selectors})) AS selector",
     )
-    return from_results(call(requests), dimension)
+
+
+def look_up(keys: DataFrame, dimension: Dimension, call: ContractCaller) -> DataFrame:
+    """The dimension's row for each distinct key whose calls, one per getter, are all answered."""
+    rows = from_results(call(_requests(keys, dimension)), dimension)
+    return rows.where("answered").drop("answered")
+
+
+def look_up_together(
+    wanted: Mapping[str, tuple[DataFrame, Dimension]], call: ContractCaller
+) -> DataFrame:
+    """Look up the keys of several named dimensions with one round of calls.
+
+    A row has the columns of all of them, its ``dimension``, and whether it is ``answered``.
+    """
+    requests = (
+        _requests(keys, dimension).withColumn("dimension", F.lit(name))
+        for name, (keys, dimension) in wanted.items()
+    )
+    dimensions = [dimension for _, dimension in wanted.values()]
+    getters = tuple(dict.fromkeys(getter for each in dimensions for getter in each.getters))
+    results = call(reduce(DataFrame.unionByName, requests))
+    rows = from_results(results, Dimension("contract", getters), "dimension")
+    return rows.withColumns({each.key: F.col("contract") for each in dimensions})

@@ -18,10 +18,11 @@ class Rollup:
 
     ``partial(rows, *extra_keys)`` turns source rows into one row of state per key. ``merge`` turns
     any rows of state into one per key, in whatever order and grouping it is applied. ``finish``
-    turns merged state into the values that users see.
+    turns merged state into the values that users see. There is no ``partial`` if the state of new
+    rows depends on earlier ones.
     """
 
-    partial: Callable[..., DataFrame]
+    partial: Callable[..., DataFrame] | None
     merge: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] = _unchanged
 

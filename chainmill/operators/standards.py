@@ -10,7 +10,7 @@ from chainmill.columns import ADDRESS, I32, I256, U128, U256
 from chainmill.functions import abi
 from chainmill.functions.abi import ZERO_ADDRESS, word
 from chainmill.functions.literals import per_chain, sql_literal
-from chainmill.operators.events import POSITION, Event, Field, select_events
+from chainmill.operators.events import POSITION, Decoder, Event, Field, select_events
 
 # The topic0 of each event: the Keccak-256 hash of its signature.
 TRANSFER_TOPIC = "ddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
@@ -143,23 +143,26 @@ def wrapping_events(logs: DataFrame, wrapped_native: Mapping[str, bytes]) -> Dat
     )
 
 
-def erc20_transfers(logs: DataFrame, wrapped_native: Mapping[str, bytes]) -> DataFrame:
-    """Fungible token transfers, in one scan of the logs.
+def erc20_decoder(wrapped_native: Mapping[str, bytes]) -> Decoder:
+    """The decoder of fungible token transfers.
 
     A wrapped native token emits no Transfer when coin is wrapped or unwrapped, so its balances add
     up only if a deposit counts as a mint and a withdrawal as a burn.
     """
-    first, second, value = (field.value for field in ERC20_TRANSFER.fields)
-    return logs.where(f"{ERC20_TRANSFER.condition} OR {_is_wrapping(wrapped_native)}").selectExpr(
-        "chain",
-        "address AS contract",
-        *POSITION,
-        f"IF({DEPOSIT.condition}, {ZERO_ADDRESS}, {first}) AS from_address",
-        f"""CASE WHEN {DEPOSIT.condition} THEN {first}
-                 WHEN {WITHDRAWAL.condition} THEN {ZERO_ADDRESS}
-                 ELSE {second} END AS to_address""",
-        f"{value} AS value",
-    )
+    values = ERC20_TRANSFER.decoder.values
+    first, second = values["from_address"], values["to_address"]
+    parties = {
+        "from_address": f"IF({DEPOSIT.condition}, {ZERO_ADDRESS}, {first})",
+        "to_address": f"""CASE WHEN {DEPOSIT.condition} THEN {first}
+            WHEN {WITHDRAWAL.condition} THEN {ZERO_ADDRESS} ELSE {second} END""",
+    }
+    condition = f"{ERC20_TRANSFER.condition} OR {_is_wrapping(wrapped_native)}"
+    return Decoder(condition, {**values, **parties})
+
+
+def erc20_transfers(logs: DataFrame, wrapped_native: Mapping[str, bytes]) -> DataFrame:
+    """Fungible token transfers, with wrapping and unwrapping, in one scan of the logs."""
+    return erc20_decoder(wrapped_native)(logs)
 
 
 def erc1155_batch_transfers(logs: DataFrame) -> DataFrame:

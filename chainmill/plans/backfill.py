@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainmill.functions.dates import UTC_DATE
-from chainmill.functions.literals import in_blocks
-from chainmill.storage.parts import BLOCKS, DAYS
+from chainmill.functions.literals import in_blocks, in_chains
+from chainmill.storage.manifest import ConflictingWrite
 from chainmill.storage.table import Table
 
 CHUNK_BLOCKS = 1_000_000
@@ -24,6 +24,8 @@ PIECES_PER_JOB = 16
 # No block comes near this many transactions, which sets how finely rows are counted.
 _ROWS_PER_BLOCK_BOUND = 50_000
 
+_LAST_LOAD = "last_load"
+
 Piece = tuple[str, range]
 Cutter = Callable[[DataFrame], list[Piece]]
 """Cuts rows into non-empty pieces, each a chain and a block range, in block order."""
@@ -81,13 +83,17 @@ def _fold_in(table: Table, source: DataFrame, pieces: Sequence[Piece]) -> None:
     for chain, blocks in pieces:
         spans[chain] = range(spans.get(chain, blocks).start, blocks.stop)
     rows, partial = source.where(in_blocks(spans)), table.spec.rollup.partial
-    if len(pieces) == len(spans):
-        table.extend(partial(rows), spans)
-        return
-    starts = (f"WHEN {in_blocks({chain: blocks})} THEN {blocks.start}L" for chain, blocks in pieces)
-    ends = {(chain, blocks.start): blocks.stop for chain, blocks in pieces}
-    in_pieces = rows.selectExpr("*", f"CASE {' '.join(starts)} END AS piece")
-    table.append_pieces(partial(in_pieces, "piece"), BLOCKS, ends)
+    with table.store.transaction() as change:
+        uncovered = table.blocks_until({chain: span.stop for chain, span in spans.items()})
+        if any(span.start < uncovered[chain].start for chain, span in spans.items()):
+            raise ConflictingWrite(f"another job has extended {table.spec.key} meanwhile")
+        table.note_batch_ends(change, {chain: span.stop for chain, span in spans.items()})
+        if len(pieces) == len(spans):
+            change.append(table.spec, partial(rows))
+        else:
+            cases = (f"WHEN {in_blocks({chain: at})} THEN {at.start}L" for chain, at in pieces)
+            in_pieces = rows.selectExpr("*", f"CASE {' '.join(cases)} END AS piece")
+            change.append(table.spec, partial(in_pieces, "piece"), in_pieces=True)
 
 
 def backfill(
@@ -98,12 +104,20 @@ def backfill(
     pieces_per_job: int = PIECES_PER_JOB,
 ) -> None:
     """Fold in the source rows that lie above what the table covers and below their chain's end."""
+    if not (table.spec.rollup and table.spec.rollup.partial):
+        raise ValueError(f"{table.spec.key} cannot be built in independent pieces")
     pieces = cut(source.where(in_blocks(table.blocks_until(ends))))
     for job in batched(pieces, pieces_per_job):
         _fold_in(table, source, job)
 
 
-def load_by_day(table: Table, source: DataFrame) -> None:
-    """Store the partial rows of each whole UTC day as a part. Days already stored are kept."""
-    days = source.selectExpr("*", f"unix_date({UTC_DATE}) AS piece")
-    table.append_pieces(table.spec.rollup.partial(days, "piece"), DAYS)
+def load_by_day(table: Table, source: DataFrame, load: str) -> None:
+    """Store a load's partial rows, with a part for each UTC day. A day may recur in later loads.
+
+    ``load`` names it, so that running it again after a stop adds nothing twice.
+    """
+    with table.store.transaction() as change:
+        done = [chain for chain, last in table.marks(_LAST_LOAD).items() if last == load]
+        days = source.where(f"NOT {in_chains(done)}").withColumn("piece", F.expr(UTC_DATE))
+        chains = change.append(table.spec, table.spec.rollup.partial(days, "piece"), in_pieces=True)
+        change.mark(table.spec, _LAST_LOAD, dict.fromkeys(chains, load))

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from chainmill.operators import standards
-from chainmill.operators.events import decode, select_events
-from chainmill.scratch import cached
+from chainmill.operators.events import Decoder, decode_together, select_events
 from chainmill.storage import catalog
-from chainmill.storage.table import TableSpec
+from chainmill.storage.layout import TableSpec
 
 EVENT_TABLES = {
     catalog.ERC20_TRANSFERS: (standards.ERC20_TRANSFER, standards.DEPOSIT, standards.WITHDRAWAL),
@@ -28,18 +26,15 @@ def logs_for(logs: DataFrame, tables: Iterable[TableSpec]) -> DataFrame:
     return select_events(logs, *(event for table in tables for event in EVENT_TABLES[table]))
 
 
-@contextmanager
-def decoded(
-    logs: DataFrame, tables: Collection[TableSpec], wrapped_native: Mapping[str, bytes]
-) -> Iterator[dict[TableSpec, DataFrame]]:
-    """The rows that these logs add to each of the event tables.
-
-    Fungible transfers are about half of all logs and are read straight from the source. The other
-    events are rare, so their tables share one cached scan.
-    """
-    rare = [table for table in tables if table is not catalog.ERC20_TRANSFERS]
-    with cached(logs_for(logs, rare)) if len(rare) > 1 else nullcontext(logs) as rare_logs:
-        rows = {table: decode(rare_logs, *EVENT_TABLES[table]) for table in rare}
-        if catalog.ERC20_TRANSFERS in tables:
-            rows[catalog.ERC20_TRANSFERS] = standards.erc20_transfers(logs, wrapped_native)
-        yield rows
+def decoder_of(table: TableSpec, wrapped_native: Mapping[str, bytes]) -> Decoder:
+    if table is catalog.ERC20_TRANSFERS:
+        return standards.erc20_decoder(wrapped_native)
+    return EVENT_TABLES[table][0].decoder
+
+
+def event_rows(
+    logs: DataFrame, tables: Iterable[TableSpec], wrapped_native: Mapping[str, bytes]
+) -> DataFrame:
+    """The rows that these logs add to the event tables, from one scan, by ``destination``."""
+    decoders = {table.key: decoder_of(table, wrapped_native) for table in tables}
+    return decode_together(logs, decoders, "destination")

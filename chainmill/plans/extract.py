@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from chainmill.datasets import Dataset
-from chainmill.functions.literals import BlockRanges
 from chainmill.operators import replies
 from chainmill.plans.parallel import for_each
 from chainmill.scratch import saved
 from chainmill.sources.nodes import Nodes
 
 
-def _extractor_of(dataset: Dataset) -> replies.Extractor:
-    if dataset not in replies.EXTRACTORS:
-        raise ValueError(f"{dataset.name} cannot be extracted from a node; load it from files")
-    return replies.EXTRACTORS[dataset]
-
-
-def extract_block_range(nodes: Nodes, dataset: Dataset, blocks: BlockRanges, folder: str) -> None:
+def extract_block_range(
+    nodes: Nodes, dataset: Dataset, blocks: Mapping[str, range], folder: str
+) -> None:
     """Write a dataset's rows for the block ranges as table ``evm_<dataset>`` of a new folder.
 
     Table ``missing_<dataset>`` beside it lists the runs of blocks without a usable reply. The
     answers are saved first, so the nodes are asked once although two tables are made from them.
     """
-    extractor = _extractor_of(dataset)
+    extractor = replies.EXTRACTORS[dataset]
     answers = replies.answers(nodes.replies(blocks, extractor.methods), extractor.methods)
     with saved(answers.where(replies.is_answered(extractor.methods))) as answered:
         tables = {

@@ -4,29 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chainmill import datasets
-from chainmill.datasets import BLOCKS, CONTRACTS, LOGS, NATIVE_TRANSFERS, TRANSACTIONS, Dataset
-from chainmill.functions.literals import in_blocks
+from chainmill.datasets import BLOCKS, LOGS, NATIVE_TRANSFERS, TRANSACTIONS, Dataset
+from chainmill.functions.literals import BlockRanges, in_blocks
 from chainmill.operators import ingest
+from chainmill.operators.ingest import Outcome
 from chainmill.plans.parallel import for_each
 from chainmill.sources.chains import Chain, reachable
 from chainmill.storage import catalog
+from chainmill.storage.layout import TableSpec
 from chainmill.storage.table import Store
+from chainmill.storage.transaction import Transaction
 
 Extracts = Callable[[Dataset], DataFrame]
-"""Gives the extract rows of a dataset, such as ``InputFolder.scan_extracts`` does."""
-
-# How each raw table is made, and from which extracts.
-_RECIPES = {
-    BLOCKS: (ingest.raw_blocks, [BLOCKS]),
-    TRANSACTIONS: (ingest.raw_transactions, [TRANSACTIONS]),
-    LOGS: (ingest.raw_logs, [LOGS]),
-    NATIVE_TRANSFERS: (ingest.raw_native_transfers, [NATIVE_TRANSFERS, BLOCKS, TRANSACTIONS]),
-    CONTRACTS: (ingest.raw_contracts, [CONTRACTS, BLOCKS, TRANSACTIONS]),
-}
+"""Gives the extract rows of a dataset, such as ``InputFolder.extract`` does."""
 
 
 @dataclass(frozen=True)
@@ -39,27 +35,73 @@ class Load:
     rows_added: int
 
 
-def quarantine_invalid(store: Store, dataset: Dataset, extract: DataFrame) -> None:
-    """Set aside the rows with an invalid amount.
+def side_tables(dataset: Dataset) -> list[TableSpec]:
+    """The tables that keep what a load leaves out of a dataset's raw table."""
+    tables = [*catalog.QUARANTINE.values(), catalog.FAILED_TRANSACTIONS]
+    return [table for table in tables if table.name == dataset.name]
+
+
+def sorted_rows(
+    store: Store,
+    dataset: Dataset,
+    extracts: Extracts,
+    blocks: BlockRanges | None = None,
+    held_back: DataFrame | None = None,
+) -> DataFrame:
+    """A dataset's extract rows, checked and in raw form, each with its ``destination`` table.
 
-    The quarantine has a high-water mark of its own, so a load that is tried again does not put
-    them there twice.
+    Transfers and creations are judged by the blocks and failed transactions among the extracts and
+    among the stored rows of ``blocks``. Those ``held_back`` earlier are judged again with them.
     """
-    quarantine = store[catalog.QUARANTINE[dataset]]
-    covered = {chain: range(end) for chain, end in quarantine.next_blocks().items()}
-    invalid = ingest.invalid_amounts(extract).where(f"NOT {in_blocks(covered)}")
-    # Looking for one reads only the amounts, so a clean load scans the wide columns once.
-    if not invalid.isEmpty():
-        quarantine.append(invalid)
+
+    def checked(each: Dataset) -> DataFrame:
+        return ingest.require_values(extracts(each), each)
+
+    def with_stored(rows: DataFrame, *tables: TableSpec) -> DataFrame:
+        stored = (store[table].read(blocks).select(rows.columns) for table in tables)
+        return reduce(DataFrame.unionByName, stored, rows)
+
+    rows = checked(dataset)
+    if dataset in (BLOCKS, LOGS):
+        converted = ingest.raw_blocks(rows) if dataset is BLOCKS else ingest.raw_logs(rows)
+        rows = converted.withColumn("outcome", F.lit(Outcome.RAW.value))
+    elif dataset is TRANSACTIONS:
+        rows = ingest.sorted_transactions(rows)
+    else:
+        rows = ingest.non_zero_transfers(rows) if dataset is NATIVE_TRANSFERS else rows
+        if held_back is not None:
+            rows = rows.unionByName(held_back.select(rows.columns))
+        times = ingest.with_instant(checked(BLOCKS).select(*catalog.BLOCK_TIMES.columns))
+        sent = checked(TRANSACTIONS).select("chain", "transaction_hash", "success")
+        rows = ingest.sorted_traces(
+            rows,
+            with_stored(times, catalog.RAW[BLOCKS], catalog.BLOCK_TIMES).distinct(),
+            with_stored(sent, catalog.FAILED_TRANSACTIONS),
+        )
+    return rows.withColumn("destination", F.expr(f"outcome || '.{dataset.name}'")).drop("outcome")
+
+
+def _add_rows(
+    change: Transaction, dataset: Dataset, extracts: Extracts, blocks: BlockRanges | None
+) -> None:
+    """Write the raw table and its side tables in one pass.
+
+    Blocks without a raw row stay above the mark and are read again by the next run, so rows that
+    were set aside before are recognised by their place on the chain.
+    """
+    store, place = change.store, ["chain", *dataset.order]
+    rows = sorted_rows(store, dataset, extracts, blocks)
+    for table in side_tables(dataset):
+        if blocks and store[table].parts_with(blocks):
+            known = store[table].read(blocks).select(*place, F.lit(table.key).alias("destination"))
+            rows = rows.join(known, known.columns, "left_anti")
+    change.distribute([catalog.RAW[dataset], *side_tables(dataset)], rows)
 
 
-def append_raw(store: Store, dataset: Dataset, extracts: Extracts) -> dict[str, int]:
-    """Check, convert and append all the given rows. Returns the number added per chain."""
-    convert, inputs = _RECIPES[dataset]
-    checked = [ingest.require_values(extracts(each), each) for each in inputs]
-    if dataset in catalog.QUARANTINE:
-        quarantine_invalid(store, dataset, checked[0])
-    return store[catalog.RAW[dataset]].append(convert(*checked))
+def append_raw(store: Store, dataset: Dataset, extracts: Extracts) -> None:
+    """Check, convert and append all the given rows, whatever is stored already."""
+    with store.transaction() as change:
+        _add_rows(change, dataset, extracts, None)
 
 
 def next_block_range(store: Store, dataset: Dataset, ends: Mapping[str, int]) -> dict[str, range]:
@@ -67,19 +109,31 @@ def next_block_range(store: Store, dataset: Dataset, ends: Mapping[str, int]) ->
     return store[catalog.RAW[dataset]].blocks_until(ends)
 
 
+def within(extracts: Extracts, blocks: BlockRanges) -> Extracts:
+    """The extracts of these blocks. A row that cannot be placed is let through, to be rejected."""
+    wanted = f"{in_blocks(blocks)} OR chain IS NULL OR block_number IS NULL"
+    return lambda dataset: extracts(dataset).where(wanted)
+
+
+def compact_raw(store: Store, dataset: Dataset) -> None:
+    for table in (catalog.RAW[dataset], *side_tables(dataset)):
+        store[table].compact(catalog.MAX_PARTS)
+
+
 def load_dataset(
     store: Store, dataset: Dataset, extracts: Extracts, ends: Mapping[str, int]
 ) -> list[Load]:
     """Load a dataset's new blocks below each chain's end, with one job for all chains."""
-    store[catalog.RAW[dataset]].create(ends)
-    blocks = next_block_range(store, dataset, ends)
-    # A row that cannot be placed is let through, so that the check of required values meets it.
-    wanted = f"{in_blocks(blocks)} OR chain IS NULL OR block_number IS NULL"
-    added = {}
-    if any(blocks.values()):
-        added = append_raw(store, dataset, lambda each: extracts(each).where(wanted))
-        store[catalog.RAW[dataset]].compact(catalog.MAX_PARTS)
-    return [Load(chain, dataset.name, span, added.get(chain, 0)) for chain, span in blocks.items()]
+    table = catalog.RAW[dataset]
+    with store.transaction() as change:
+        blocks = next_block_range(store, dataset, ends)
+        change.create(table, ends)
+        store[table].note_batch_ends(change, ends)
+        if any(blocks.values()):
+            _add_rows(change, dataset, within(extracts, blocks), blocks)
+    compact_raw(store, dataset)
+    added = change.row_counts(table)
+    return [Load(chain, dataset.name, span, added[chain]) for chain, span in blocks.items()]
 
 
 def incremental_ingest(

@@ -1,28 +1,36 @@
 """Bringing the derived tables up to date with the raw ones.
 
-Each table follows one source table and takes just the blocks that the source covers and it does not
-cover yet. For a new table that is the whole history, so backfill and follow-up are the same step.
+Each table follows one source table and takes in the parts of it that are in its backlog. For a new
+table that is the whole history, so backfill, follow-up and repair are the same step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmill import datasets
 from chainmill.functions.dates import DAY_SECONDS
-from chainmill.functions.literals import in_blocks
-from chainmill.operators import metadata, recipients
+from chainmill.functions.literals import in_chains
+from chainmill.operators import accounts, metadata, recipients
 from chainmill.operators.metadata import ContractCaller
 from chainmill.plans import decoding
 from chainmill.plans.load import Extracts, incremental_ingest
 from chainmill.plans.parallel import for_each
+from chainmill.scratch import saved
 from chainmill.sources.chains import Chain, reachable, wrapped_natives
 from chainmill.storage import catalog
-from chainmill.storage.table import Store, TableSpec
+from chainmill.storage.layout import TableSpec
+from chainmill.storage.table import Store
+from chainmill.storage.transaction import Transaction
+
+# The marks for what a snapshot was made from, and for the token that transfers count wrapping of.
+_SNAPSHOT_INPUTS = "inputs"
+WRAPPED_NATIVE = "wrapped_native"
 
 # How many blocks to read first when looking for the start of a time window.
 FIRST_LOOK_BACK_BLOCKS = 100_000
@@ -49,7 +57,7 @@ FAMILIES = {
     "account": (catalog.ACTIVE_EOA_SUMMARY, catalog.HOT_CONTRACTS),
 }
 
-_SOURCES = {
+SOURCES = {
     **dict.fromkeys(decoding.EVENT_TABLES, _RAW_LOGS),
     catalog.ERC20_META: catalog.ERC20_TRANSFERS,
     catalog.ERC20_BALANCES: catalog.ERC20_TRANSFERS,
@@ -66,13 +74,28 @@ DIMENSIONS = {
 }
 
 
-def new_dimension_rows(
-    store: Store, table: TableSpec, events: DataFrame, call: ContractCaller
-) -> DataFrame:
-    """Look up the contracts in ``events`` that the stored table lacks, each once."""
-    dimension = DIMENSIONS[table]
-    keys = metadata.discover_new_keys(events, dimension.key, store[table].read())
-    return metadata.look_up(keys, dimension, call)
+def look_up_new_keys(
+    change: Transaction,
+    events: Mapping[TableSpec, DataFrame],
+    chains: Sequence[str],
+    call: ContractCaller,
+) -> None:
+    """Add to each of these tables the contracts in its ``events`` that it lacks, each asked once.
+
+    A contract with an unanswered call is not stored. It waits, and is asked again next time.
+    """
+    store, wanted = change.store, {}
+    for table, rows in events.items():
+        waiting = catalog.WAITING_KEYS[table]
+        earlier = store[waiting].read().where(in_chains(chains))
+        seen = rows.select(earlier.columns).unionByName(earlier).distinct()
+        keys = seen.join(store[table].read(), earlier.columns, "left_anti")
+        wanted[table.name] = keys, DIMENSIONS[table]
+        change.clear(waiting, chains)
+    layer = f"IF(answered, '{catalog.DERIVED_LAYER}', '{catalog.WAITING_LAYER}')"
+    destination = F.expr(f"{layer} || '.' || dimension")
+    found = metadata.look_up_together(wanted, call).withColumn("destination", destination)
+    change.distribute([*events, *(catalog.WAITING_KEYS[table] for table in events)], found)
 
 
 def refresh_snapshot(
@@ -91,41 +114,50 @@ def refresh_snapshot(
     return table
 
 
-def _pending(store: Store, table: TableSpec, chains: Sequence[str]) -> dict[str, range]:
-    available = store[_SOURCES[table]].next_blocks()
-    return store[table].blocks_until({chain: available.get(chain, 0) for chain in chains})
+def _take_backlog(change: Transaction, table: TableSpec, chains: Sequence[str]) -> DataFrame:
+    """The source rows that a table lacks. The transaction counts them as taken in."""
+    backlog = change.store[table].backlog(chains)
+    change.create(table, chains, SOURCES[table])
+    change.consume(table, backlog)
+    return change.store[SOURCES[table]].read_parts(backlog)
 
 
 def _decode_new_logs(store: Store, tables: Sequence[TableSpec], chains: Sequence[Chain]) -> None:
-    """Extend the event tables from the logs that they do not cover yet."""
-    names = [chain.name for chain in chains]
-    pending = {table: _pending(store, table, names) for table in tables}
-    pending = {table: blocks for table, blocks in pending.items() if any(blocks.values())}
-    if not pending:
-        return
-    widest = {name: max((blocks[name] for blocks in pending.values()), key=len) for name in names}
-    logs = store[_RAW_LOGS].read(widest)
-    with decoding.decoded(logs, pending, wrapped_natives(chains)) as rows:
+    """Extend the event tables. Those that lack the same logs share one scan and one write."""
+    names, by_backlog = [chain.name for chain in chains], {}
+    for table in tables:
+        if backlog := store[table].backlog(names):
+            by_backlog.setdefault(backlog, []).append(table)
+    for alike in by_backlog.values():
+        with store.transaction() as change:
+            logs, *_ = [_take_backlog(change, table, names) for table in alike]
+            change.distribute(alike, decoding.event_rows(logs, alike, wrapped_natives(chains)))
 
-        def extend(table: TableSpec) -> None:
-            store[table].extend(rows[table].where(in_blocks(pending[table])), pending[table])
-            store[table].compact(catalog.MAX_PARTS)
 
-        for_each(store.spark, pending, extend)
+def _extend_dimensions(
+    store: Store, tables: Sequence[TableSpec], chains: Sequence[str], call: ContractCaller
+) -> None:
+    def has_work(table: TableSpec) -> bool:
+        waiting = store[catalog.WAITING_KEYS[table]].parts()
+        return bool(store[table].backlog(chains) or waiting.keys() & set(chains))
 
+    with store.transaction() as change:
+        if events := {t: _take_backlog(change, t, chains) for t in tables if has_work(t)}:
+            look_up_new_keys(change, events, chains, call)
 
-def _follow_source(
-    store: Store, table: TableSpec, chains: Sequence[str], call: ContractCaller
-) -> None:
-    blocks = _pending(store, table, chains)
-    if not any(blocks.values()):
+
+def _extend_aggregate(store: Store, table: TableSpec, chains: Sequence[str]) -> None:
+    if not store[table].backlog(chains):
         return
-    new_rows = store[_SOURCES[table]].read(blocks)
-    if table in DIMENSIONS:
-        store[table].extend(new_dimension_rows(store, table, new_rows, call), blocks)
-    else:
-        store[table].extend(table.rollup.partial(new_rows), blocks)
-    store[table].compact(catalog.MAX_PARTS)
+    with store.transaction() as change:
+        new_rows = _take_backlog(change, table, chains)
+        if table is not catalog.ACTIVE_EOA_SUMMARY:
+            change.append(table, table.rollup.partial(new_rows))
+            return
+        known = store[catalog.SENDER_RECIPIENTS].read()
+        with saved(accounts.sender_pairs(new_rows, known)) as pairs:
+            change.append(catalog.SENDER_RECIPIENTS, pairs.where("is_new"))
+            change.append(table, accounts.sender_state(pairs))
 
 
 def _recent_transactions(store: Store, chains: Sequence[str], days: int) -> DataFrame:
@@ -145,6 +177,26 @@ def _recent_transactions(store: Store, chains: Sequence[str], days: int) -> Data
     return table.read(blocks)
 
 
+def _refresh_snapshots(store: Store, chains: Sequence[str], names: DataFrame) -> None:
+    """Replace each window's ranking for chains whose transactions, tokens or labels changed."""
+    labels = names.agg(F.expr("string(sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28, 0))))"))
+    sources = [store[table].entries() for table in (_RAW_TRANSACTIONS, catalog.ERC20_META)]
+    [digest] = labels.first()
+    inputs = {
+        chain: [digest, *(entries[chain].version if chain in entries else 0 for entries in sources)]
+        for chain in chains
+    }
+    for days in catalog.snapshot_windows(store.table_keys()):
+        table = catalog.hot_contracts(days)
+        made_from = store[table].marks(_SNAPSHOT_INPUTS)
+        if stale := {chain: now for chain, now in inputs.items() if made_from.get(chain) != now}:
+            transactions = _recent_transactions(store, list(stale), days)
+            erc20_meta = store[catalog.ERC20_META].read()
+            refresh_snapshot(store, transactions, erc20_meta, names, days, chains=stale)
+            with store.transaction() as change:
+                change.mark(table, _SNAPSHOT_INPUTS, stale)
+
+
 def refresh_derived(
     store: Store,
     chains: Sequence[Chain],
@@ -152,23 +204,31 @@ def refresh_derived(
     names: DataFrame,
     families: Iterable[str] | None = None,
 ) -> None:
-    """Bring the chosen families up to date, all by default. ``names`` are the named labels."""
+    """Bring the chosen families up to date, all by default. ``names`` are the named labels.
+
+    The account family includes the hot contracts of every window length that the store has.
+    """
     families = set(families or FAMILIES)
     if unknown := families.difference(FAMILIES):
         raise ValueError(f"unknown family {sorted(unknown)}; choose from {[*FAMILIES]}")
     tables = [table for family in FAMILIES if family in families for table in FAMILIES[family]]
     chain_names = [chain.name for chain in chains]
-    for table in tables:
-        store[table].create(chain_names)
-
-    event_tables = [table for table in tables if table in decoding.EVENT_TABLES]
-    _decode_new_logs(store, event_tables, chains)
-    followers = [table for table in tables if table in _SOURCES and table not in event_tables]
-    for_each(store.spark, followers, lambda table: _follow_source(store, table, chain_names, call))
+    with store.transaction() as change:
+        for table in tables:
+            change.create(table, chain_names, SOURCES.get(table))
+        if catalog.ERC20_TRANSFERS in tables:
+            wrapped = {chain: token.hex() for chain, token in wrapped_natives(chains).items()}
+            change.mark(catalog.ERC20_TRANSFERS, WRAPPED_NATIVE, wrapped)
+
+    _decode_new_logs(store, [table for table in tables if table in decoding.EVENT_TABLES], chains)
+    dimensions = [table for table in tables if table in DIMENSIONS]
+    jobs = [partial(_extend_dimensions, store, dimensions, chain_names, call)]
+    jobs += [partial(_extend_aggregate, store, t, chain_names) for t in tables if t.rollup]
+    for_each(store.spark, jobs, lambda job: job())
+    for table in (*tables, catalog.SENDER_RECIPIENTS):
+        store[table].compact(catalog.MAX_PARTS)
     if catalog.HOT_CONTRACTS in tables:
-        transactions = _recent_transactions(store, chain_names, recipients.WINDOW_DAYS)
-        erc20_meta = store[catalog.ERC20_META].read()
-        refresh_snapshot(store, transactions, erc20_meta, names, chains=chain_names)
+        _refresh_snapshots(store, chain_names, names)
 
 
 def refresh_chains(

@@ -1,25 +1,35 @@
-"""Following chain nodes: read the heads, fetch the new blocks, load them and refresh the rest."""
+"""Following chain nodes: read the heads, fetch the open blocks, load them and refresh the rest.
+
+For each dataset the store keeps the block ranges that are still open, the last of them without an
+end. A block leaves them in the same transaction that loads it. So whatever a node fails to answer
+is asked for again in every run, and nothing is loaded twice.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
-from functools import partial
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmill import datasets
 from chainmill.datasets import Dataset
-from chainmill.functions.literals import BlockRanges, literal_table
+from chainmill.functions.literals import in_chains, literal_table
 from chainmill.operators import replies
-from chainmill.plans.load import Load, incremental_ingest, next_block_range
+from chainmill.operators.ordered import block_runs, single_blocks
+from chainmill.plans import load
+from chainmill.plans.parallel import for_each
 from chainmill.plans.refresh import refresh_derived
-from chainmill.scratch import saved
-from chainmill.sources.chains import Chain, reachable
+from chainmill.scratch import Saved
+from chainmill.sources.chains import Chain, reachable, with_heads
 from chainmill.sources.nodes import Nodes
+from chainmill.sources.rpc import NodeUnavailable
+from chainmill.storage import catalog
 from chainmill.storage.table import Store
 
 log = logging.getLogger(__name__)
@@ -27,79 +37,121 @@ log = logging.getLogger(__name__)
 # A long backlog is fetched and loaded this many blocks at a time, so a stop loses little work.
 STEP_BLOCKS = 100_000
 
+_ENDLESS = 2**62
+_TRACKED = "tracked_datasets"
+
 
-@dataclass
+@dataclass(frozen=True)
 class Synced:
-    """What a run did for one chain. ``first_gap`` is the first block without a full answer."""
+    """A chain with the head that its node gave, and how the node failed afterwards if it did."""
 
     chain: Chain
-    loads: list[Load] = field(default_factory=list)
-    missing_blocks: int = 0
-    first_gap: int | None = None
+    failure: str | None = None
+
+
+def _methods_for(*wanted: Dataset) -> list[replies.Method]:
+    """The methods that datasets need. The block itself gives all rows their time."""
+    needed = (method for dataset in wanted for method in replies.EXTRACTORS[dataset].methods)
+    return list(dict.fromkeys([replies.BLOCK, *needed]))
+
+
+def _open_new_datasets(store: Store, chains: Sequence[Chain]) -> None:
+    """Open everything above the stored blocks for the datasets that were never fetched."""
+    table = catalog.WAITING_BLOCKS
+    with store.transaction() as change:
+        tracked, opened = store[table].marks(_TRACKED), []
+        for chain in chains:
+            known = tracked.get(chain.name, [])
+            for dataset in datasets.named(chain.datasets):
+                [blocks] = load.next_block_range(store, dataset, {chain.name: _ENDLESS}).values()
+                if dataset.name not in known:
+                    change.create(catalog.RAW[dataset], [chain.name])
+                    opened.append((chain.name, dataset.name, blocks.start, blocks.stop))
+            change.mark(table, _TRACKED, {chain.name: sorted({*known, *chain.datasets})})
+        if opened:
+            change.append(table, literal_table(store.spark, table.columns, opened))
+
+
+def _open_within(store: Store, chain: Chain, blocks: range) -> DataFrame:
+    """The open ranges of the chain's listed datasets, cut to these blocks."""
+    return (
+        store[catalog.WAITING_BLOCKS]
+        .read()
+        .where(in_chains([chain.name]))
+        .where(F.col("dataset").isin(*chain.datasets))
+        .withColumn("first_block", F.greatest("first_block", F.lit(blocks.start)))
+        .withColumn("last_block", F.least("last_block", F.lit(blocks.stop - 1)))
+        .where("first_block <= last_block")
+    )
 
 
-def _fetchable(chain: Chain) -> tuple[str, ...]:
+def _fetch(nodes: Nodes, chain: Chain, step: range, wanted: DataFrame) -> Saved:
+    """The node's answers for the ``wanted`` (dataset, block), each method asked once per block."""
     listed = datasets.named(chain.datasets)
+    needed = F.lit(None)
     for dataset in listed:
-        if dataset not in replies.EXTRACTORS:
-            log.warning("%s of chain %s can only be loaded from files", dataset.name, chain.name)
-    return tuple(dataset.name for dataset in listed if dataset in replies.EXTRACTORS)
-
-
-def _wanted_blocks(store: Store, chain: Chain) -> range:
-    """From where the chain's least advanced table stands up to the safety margin."""
-    end = {chain.name: chain.safe_end}
-    by_table = (next_block_range(store, dataset, end) for dataset in datasets.named(chain.datasets))
-    return max((blocks[chain.name] for blocks in by_table), key=len)
-
-
-def _methods_for(chain: Chain) -> tuple[replies.Method, ...]:
-    """The methods that a chain's datasets need. The block itself gives all rows their time."""
-    extractors = (replies.EXTRACTORS[dataset] for dataset in datasets.named(chain.datasets))
-    needed = (method for extractor in extractors for method in extractor.methods)
-    return tuple(dict.fromkeys([replies.BLOCK, *needed]))
-
-
-def _extract_rows(answered: DataFrame, dataset: Dataset) -> DataFrame:
-    """A dataset's rows in the answers; none if its methods were not asked."""
-    extractor = replies.EXTRACTORS[dataset]
-    if all(method.column in answered.columns for method in extractor.methods):
-        return extractor.rows(answered)
-    return literal_table(answered.sparkSession, dataset.columns, [])
-
-
-def _fetch_and_load(
-    store: Store, nodes: Nodes, progress: Mapping[str, Synced], step: BlockRanges, skip_gaps: bool
-) -> None:
-    """One step for chains that need the same methods. Each block is asked for once."""
-    chains = [progress[name].chain for name in step]
-    methods = _methods_for(chains[0])
-    answers = replies.answers(nodes.replies(step, methods), methods)
-    with saved(answers.where(replies.is_complete(methods))) as complete:
-        ends = {name: blocks.stop for name, blocks in step.items()}
-        gaps = replies.missing_blocks(complete, step).groupBy("chain")
-        for name, first, count in gaps.agg(F.min("first_block"), F.sum("block_count")).collect():
-            progress[name].missing_blocks += count
-            if progress[name].first_gap is None:
-                progress[name].first_gap = first
-            if not skip_gaps:
-                ends[name] = first
-        for load in incremental_ingest(store, chains, partial(_extract_rows, complete), ends):
-            progress[load.chain].loads.append(load)
-
-
-def _catch_up(
-    store: Store, nodes: Nodes, progress: Mapping[str, Synced], skip_gaps: bool, step_blocks: int
-) -> None:
-    backlog = {name: _wanted_blocks(store, synced.chain) for name, synced in progress.items()}
-    while backlog:
-        step = {name: blocks[:step_blocks] for name, blocks in backlog.items()}
-        _fetch_and_load(store, nodes, progress, step, skip_gaps)
-        backlog = {
-            name: blocks[step_blocks:]
-            for name, blocks in backlog.items()
-            if len(blocks) > step_blocks and (skip_gaps or not progress[name].missing_blocks)
-        }
+        names = F.lit([method.name for method in _methods_for(dataset)])
+        needed = F.when(F.col("dataset") == dataset.name, names).otherwise(needed)
+    requests, methods = wanted.withColumn("rpc_method", F.explode(needed)), _methods_for(*listed)
+    try:
+        return Saved(replies.answers(nodes.replies({chain.name: step}, methods, requests), methods))
+    except (PySparkException, Py4JJavaError) as error:
+        if NodeUnavailable.__name__ not in str(error):
+            raise
+        raise NodeUnavailable(f"the node stopped answering from block {step.start}") from error
+
+
+def _extract_rows(answered: DataFrame, loading: Dataset, dataset: Dataset) -> DataFrame:
+    """A node reports no failed transactions, so only a dataset and its blocks have rows."""
+    if dataset in (loading, datasets.BLOCKS):
+        return replies.EXTRACTORS[dataset].rows(answered)
+    return literal_table(answered.sparkSession, dataset.columns, []).limit(0)
+
+
+def _fetch_and_load(store: Store, nodes: Nodes, chain: Chain, step: range) -> None:
+    """Load, for each dataset by itself, the open blocks of a step that are now answered in full."""
+    blocks, block, table = {chain.name: step}, ["block_number", "chain"], catalog.WAITING_BLOCKS
+    with store.transaction() as change:
+        wanted = _open_within(store, chain, step).selectExpr(
+            "chain", "dataset", "explode(sequence(first_block, last_block)) AS block_number"
+        )
+        answers = _fetch(nodes, chain, step, wanted)
+
+        def load_answered(dataset: Dataset) -> DataFrame:
+            raw = catalog.RAW[dataset]
+            complete = answers.rows.where(replies.is_complete(_methods_for(dataset)))
+            closed = complete.join(wanted.where(wanted.dataset == dataset.name), block, "left_semi")
+            # Files may have brought a block since it was opened.
+            new = closed.join(store[raw].read(blocks), block, "left_anti")
+            rows = load.sorted_rows(store, dataset, partial(_extract_rows, new, dataset), {})
+            change.distribute([raw, *load.side_tables(dataset)], rows)
+            store[raw].note_batch_ends(change, {chain.name: step.stop})
+            return single_blocks(closed, weight=-1).withColumn("dataset", F.lit(dataset.name))
+
+        try:
+            closings = for_each(store.spark, datasets.named(chain.datasets), load_answered)
+            before = store[table].read().where(in_chains([chain.name]))
+            ranges = reduce(DataFrame.unionByName, closings, before.withColumn("weight", F.lit(1)))
+            change.replace(table, block_runs(ranges, ["dataset", "chain"]), [chain.name])
+        finally:
+            answers.discard()
+    for dataset in datasets.named(chain.datasets):
+        load.compact_raw(store, dataset)
+
+
+def _catch_up(store: Store, nodes: Nodes, chain: Chain, width: int) -> Synced:
+    spans = _open_within(store, chain, range(chain.safe_end)).selectExpr(
+        f"first_block DIV {width}", f"last_block DIV {width} + 1"
+    )
+    steps = sorted({step for span in spans.distinct().collect() for step in range(*span)})
+    try:
+        for step in steps and nodes.worth_asking(chain.name, steps, width):
+            blocks = range(step * width, min((step + 1) * width, chain.safe_end))
+            _fetch_and_load(store, nodes, chain, blocks)
+    except NodeUnavailable as failure:
+        log.warning("chain %s stays behind: %s", chain.name, failure)
+        return Synced(chain, str(failure))
+    return Synced(chain)
 
 
 def sync(
@@ -108,52 +160,35 @@ def sync(
     nodes: Nodes,
     names: DataFrame,
     families: Iterable[str] | None = None,
-    skip_gaps: bool = False,
     step_blocks: int = STEP_BLOCKS,
 ) -> list[Synced]:
     """Bring the store up to each reachable node's head, less the safety margin.
 
-    A chain is loaded only up to the first block that its node does not answer in full, and the next
-    run goes on from there, so the tables get no holes. With ``skip_gaps`` the blocks beyond are
-    loaded too, for nodes that will never have the missing ones.
+    A node that fails is reported and left for the next run, and the other chains go on.
     """
-    live = reachable(
-        replace(chain, datasets=_fetchable(chain), head_block=nodes.head(chain.name))
-        for chain in chains
-    )
-    progress = {chain.name: Synced(chain) for chain in live}
-    by_methods = defaultdict(dict)
-    for chain in live:
-        if chain.datasets:
-            by_methods[_methods_for(chain)][chain.name] = progress[chain.name]
-    for alike in by_methods.values():
-        _catch_up(store, nodes, alike, skip_gaps, step_blocks)
+    live = reachable(with_heads(chains, nodes.head))
+    _open_new_datasets(store, live)
+    synced = for_each(store.spark, live, lambda chain: _catch_up(store, nodes, chain, step_blocks))
     refresh_derived(store, live, nodes.call, names, families)
-    return list(progress.values())
-
-
-def report(spark: SparkSession, chains: Iterable[Chain], synced: Iterable[Synced]) -> DataFrame:
-    """One row per chain and listed dataset, with a ``status`` and the numbers of the run."""
-    numbers = ["head_block", "from_block", "to_block", "missing_blocks", "first_gap", "rows_added"]
-    columns = dict.fromkeys(["chain", "dataset", "status"], "string")
-    by_chain = {each.chain.name: each for each in synced}
-
-    def outcome(chain: str, dataset: str) -> tuple:
-        if chain not in by_chain:
-            return ("unreachable",)
-        run = by_chain[chain]
-        loads = [load for load in run.loads if load.dataset == dataset]
-        if not loads:
-            return ("files only", run.chain.head_block)
-        return (
-            "has gaps" if run.missing_blocks else "up to date",
-            run.chain.head_block,
-            loads[0].blocks.start,
-            loads[-1].blocks.stop,
-            run.missing_blocks,
-            run.first_gap,
-            sum(load.rows_added for load in loads),
+    return synced
+
+
+def still_waiting(store: Store, chains: Iterable[Chain]) -> DataFrame:
+    """Per chain and ``table_name``, the blocks behind the margin, or keys, that are ``waiting``."""
+    ends = [(chain.name, chain.safe_end) for chain in chains]
+    blocks = (
+        store[catalog.WAITING_BLOCKS]
+        .read()
+        .join(literal_table(store.spark, {"chain": "string", "end": "bigint"}, ends), "chain")
+        .selectExpr(
+            "chain",
+            "dataset AS table_name",
+            "greatest(least(last_block + 1, end) - first_block, 0) AS waiting",
         )
-
-    rows = [(c.name, dataset, *outcome(c.name, dataset)) for c in chains for dataset in c.datasets]
-    return literal_table(spark, columns | dict.fromkeys(numbers, "bigint"), rows)
+    )
+    keys = (
+        store[table].read().selectExpr("chain", f"'{table.name}' AS table_name", "1L AS waiting")
+        for table in catalog.WAITING_KEYS.values()
+    )
+    by_table = reduce(DataFrame.unionByName, keys, blocks).groupBy("chain", "table_name")
+    return by_table.agg(F.sum("waiting").alias("waiting"))

@@ -1,5 +1,7 @@
 """Ready-made reports. Each takes a session and an input folder and returns a DataFrame.
 
+Those that analyse chain data, rather than load it, also take a store in the place of the folder.
+
 Bytes come back as upper-case hex and 256-bit integers as exact decimal strings. A report whose job
 is to build a table builds it in a new store in the shared scratch folder and returns the rows as
 read back. To maintain a lasting store, use :mod:`chainmill.plans` or :mod:`chainmill.streaming`.

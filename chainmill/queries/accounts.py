@@ -10,14 +10,15 @@ from chainmill.functions.display import readable
 from chainmill.operators import accounts, labels, recipients
 from chainmill.plans import backfill
 from chainmill.plans.refresh import refresh_snapshot
-from chainmill.queries.inputs import Inputs, read_back, scratch_store
+from chainmill.queries.inputs import open_inputs, read_back, scratch_store
 from chainmill.storage import catalog
 
 
 def active_eoa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sender's activity, first and last time, gas, amounts, recipients and creations."""
-    table = scratch_store(spark)[catalog.ACTIVE_EOA_SNAPSHOT]
-    table.replace(accounts.eoa_summary(Inputs(spark, data_dir).raw_transactions()))
+    table = scratch_store(spark)[catalog.ACTIVE_EOA_SUMMARY]
+    pairs = accounts.sender_pairs(open_inputs(spark, data_dir).raw_transactions())
+    table.replace(accounts.sender_state(pairs))
     return read_back(table)
 
 
@@ -25,7 +26,7 @@ def backfill_eoa_summary(
     spark: SparkSession, data_dir: str, piece_rows: int = backfill.PIECE_ROWS
 ) -> DataFrame:
     """The account summary, backfilled from the history in pieces and then brought up to date."""
-    inputs, table = Inputs(spark, data_dir), scratch_store(spark)[catalog.ACTIVE_EOA_SKETCHES]
+    inputs, table = open_inputs(spark, data_dir), scratch_store(spark)[catalog.ACTIVE_EOA_SKETCHES]
     transactions, pieces = inputs.raw_transactions(), backfill.by_rows(piece_rows)
     backfill.backfill(table, transactions, inputs.earlier_ends, pieces)
     backfilled = table.current().selectExpr(
@@ -38,7 +39,7 @@ def backfill_eoa_summary(
 
 def cross_chain_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders that are active on several chains, and where they started."""
-    return readable(accounts.cross_chain_senders(Inputs(spark, data_dir).raw_transactions()))
+    return readable(accounts.cross_chain_senders(open_inputs(spark, data_dir).raw_transactions()))
 
 
 def hot_contracts(
@@ -48,7 +49,7 @@ def hot_contracts(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Each chain's 1,000 recipients with the most distinct senders lately, with their labels."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    inputs, store = open_inputs(spark, data_dir), scratch_store(spark)
     transactions, names = inputs.successful_transactions(), inputs.named_labels()
     snapshot = refresh_snapshot(store, transactions, inputs.erc20_meta(), names, days, as_of)
     return read_back(store[snapshot])
@@ -58,7 +59,7 @@ def recipient_activity(
     spark: SparkSession, data_dir: str, days: int = 30, as_of: datetime | None = None
 ) -> DataFrame:
     """The recent use of every recipient, with its deployment time and whether it is a token."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     window = recipients.last_days(inputs.successful_transactions(), days, as_of)
     activity = recipients.activity_with_deployment(recipients.recipient_activity(window), window)
     rows = recipients.flag_erc20(activity, inputs.erc20_meta()).select(
@@ -80,24 +81,26 @@ def recent_deployments(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """The contracts that transactions deployed lately, also those that nobody has called yet."""
-    window = recipients.last_days(Inputs(spark, data_dir).successful_transactions(), days, as_of)
+    transactions = open_inputs(spark, data_dir).successful_transactions()
+    window = recipients.last_days(transactions, days, as_of)
     return readable(recipients.recent_deployments(window))
 
 
 def hot_contracts_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 7-day ranking of recipients as of every past day, to see which rise and fall."""
-    return readable(recipients.ranking_history(Inputs(spark, data_dir).successful_transactions()))
+    transactions = open_inputs(spark, data_dir).successful_transactions()
+    return readable(recipients.ranking_history(transactions))
 
 
 def approx_hot_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's most-used recipients over all history, by an estimate of their senders."""
-    transactions = Inputs(spark, data_dir).successful_transactions()
+    transactions = open_inputs(spark, data_dir).successful_transactions()
     return readable(recipients.approximate_ranking(transactions))
 
 
 def label_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address that sends or receives transactions, with its labels and their entities."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     activity = labels.address_activity(inputs.successful_transactions())
     rows = labels.label_addresses(activity, inputs.named_labels())
     return readable(rows.select(*activity.columns, "label", "entity_id", "entity"))

@@ -12,9 +12,9 @@ from chainmill.functions.display import readable
 from chainmill.operators import standards
 from chainmill.operators.events import Event, field_values
 from chainmill.plans.decoding import EVENT_TABLES
-from chainmill.queries.inputs import Inputs, read_back, scratch_store
+from chainmill.queries.inputs import open_inputs, read_back, scratch_store
 from chainmill.storage import catalog
-from chainmill.storage.table import TableSpec
+from chainmill.storage.layout import TableSpec
 
 EXAMPLE_EVENTS = (
     standards.ERC20_APPROVAL,
@@ -34,17 +34,17 @@ def _stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _event_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return _stored(Inputs(spark, data_dir).events(*EVENT_TABLES[spec]), spec)
+    return _stored(open_inputs(spark, data_dir).events(*EVENT_TABLES[spec]), spec)
 
 
 def erc20_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fungible token transfers, with wrapped-native deposits as mints and withdrawals as burns."""
-    return _stored(Inputs(spark, data_dir).erc20_transfers(), catalog.ERC20_TRANSFERS)
+    return _stored(open_inputs(spark, data_dir).erc20_transfers(), catalog.ERC20_TRANSFERS)
 
 
 def wrapped_native_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who wrapped and who unwrapped how much of each chain's native coin."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return readable(standards.wrapping_events(inputs.logs(), inputs.wrapped_native), value=U256)
 
 
@@ -60,7 +60,7 @@ def erc1155_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erc1155_batch_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch transfers of multi-token contracts, one row per token."""
-    transfers = standards.erc1155_batch_transfers(Inputs(spark, data_dir).logs()).select(
+    transfers = standards.erc1155_batch_transfers(open_inputs(spark, data_dir).logs()).select(
         "chain",
         "contract",
         "block_number",
@@ -94,4 +94,4 @@ def decode_event_fields(
     spark: SparkSession, data_dir: str, events: Sequence[Event] = EXAMPLE_EVENTS
 ) -> DataFrame:
     """Any list of events as one row per log and field, without writing a decoder."""
-    return field_values(Inputs(spark, data_dir).logs(), events)
+    return field_values(open_inputs(spark, data_dir).logs(), events)

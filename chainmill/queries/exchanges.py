@@ -6,49 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.columns import I256, U256
 from chainmill.functions.display import readable
-from chainmill.operators import pools, prices, standards, trades
+from chainmill.operators import pools, prices, profits, standards, trades
 from chainmill.operators.events import POSITION
-from chainmill.queries.inputs import Inputs, read_back, scratch_store
+from chainmill.queries.inputs import open_inputs, read_back, scratch_store
 from chainmill.storage import catalog
 
 
 def amm_v3_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swaps and traded volume per version 3 pool and day."""
     table = scratch_store(spark)[catalog.AMM_V3_STATS]
-    table.replace(pools.v3_stats(Inputs(spark, data_dir).events(standards.V3_SWAP)))
+    table.replace(pools.v3_stats(open_inputs(spark, data_dir).events(standards.V3_SWAP)))
     return read_back(table)
 
 
 def amm_v2_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swaps and traded volume per version 2 pool and day, with the pool's tokens."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     swaps, announced = inputs.events(standards.V2_SWAP), inputs.events(standards.V2_PAIR_CREATED)
     return readable(pools.v2_stats(swaps, announced), volume0=U256, volume1=U256)
 
 
 def amm_v2_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquidity and price of every version 2 pool at the end of each day that changed them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     syncs, announced = inputs.events(standards.V2_SYNC), inputs.events(standards.V2_PAIR_CREATED)
     return readable(pools.v2_closing_reserves(syncs, announced), reserve0=U256, reserve1=U256)
 
 
 def amm_v3_pool_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """All version 3 pools with their fee tier, also unused ones and those announced falsely."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     registry = pools.v3_registry(inputs.events(standards.V3_POOL_CREATED), inputs.v3_pools())
     return readable(registry, fee=U256)
 
 
 def amm_v3_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly open, high, low and close prices of every version 3 pool."""
-    swaps = Inputs(spark, data_dir).events(standards.V3_SWAP)
+    swaps = open_inputs(spark, data_dir).events(standards.V3_SWAP)
     return readable(pools.v3_candles(swaps), close_liquidity=U256)
 
 
 def dex_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version 2 and 3 swaps as one table: who sold which token for which, and how much."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     rows = trades.with_trader(inputs.token_trades(), inputs.all_transactions()).select(
         "chain",
         *POSITION,
@@ -66,14 +66,14 @@ def dex_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sandwich_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traders who trade just before and reverse just after others' swaps in one pool and block."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     traded = trades.with_trader(inputs.swap_trades(), inputs.all_transactions())
     return readable(trades.sandwiches(traded), gross_profit=I256)
 
 
 def arbitrage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose swaps form a closed loop of tokens, with their gross profit."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     loops = trades.arbitrage_loops(inputs.token_trades())
     rows = trades.with_trader(loops, inputs.all_transactions()).select(
         "chain", "transaction_hash", "trader", "token", "hop_count", "route", "gross_profit"
@@ -83,18 +83,25 @@ def arbitrage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traded token's daily price in the native coin, weighted by volume across its pools."""
-    return readable(prices.daily_prices(Inputs(spark, data_dir).pricing_trades()))
+    return readable(prices.daily_prices(open_inputs(spark, data_dir).pricing_trades()))
 
 
 def transfer_values_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fungible token transfer valued in the native coin at the last price before it."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     transfers, pricing = inputs.erc20_transfers(), inputs.pricing_trades()
     return readable(prices.transfer_values(transfers, pricing, inputs.wrapped_native))
 
 
 def wallet_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's token holdings valued in the native coin at the latest traded prices."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     holdings, pricing = inputs.holdings(), inputs.pricing_trades()
     return readable(prices.portfolios(holdings, pricing, inputs.wrapped_native))
+
+
+def trader_profits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trader's realised profit and open position per token, first in, first out."""
+    inputs = open_inputs(spark, data_dir)
+    traded = trades.with_trader(inputs.pricing_trades(), inputs.all_transactions())
+    return readable(profits.fifo_profits(traded))

@@ -11,15 +11,18 @@ from chainmill.operators import replies
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.inputs import Inputs
 from chainmill.sources.folder import InputFolder
+from chainmill.sources.nodes import RecordedNodes
 
 
 def _safe_blocks(inputs: Inputs) -> dict[str, range]:
     return {chain.name: range(chain.safe_end) for chain in inputs.chains}
 
 
-def _extract(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+def _extract(
+    spark: SparkSession, data_dir: str, dataset: Dataset, recording: str = "node_replies"
+) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), scratch.new_folder(spark)
-    extract_block_range(inputs.nodes, dataset, _safe_blocks(inputs), folder)
+    extract_block_range(RecordedNodes(inputs, recording), dataset, _safe_blocks(inputs), folder)
     return readable(InputFolder(spark, folder).extract(dataset))
 
 
@@ -43,6 +46,11 @@ def extract_native_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extract(spark, data_dir, datasets.NATIVE_TRANSFERS)
 
 
+def extract_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts of the contract creations that took effect, from traces that include code."""
+    return _extract(spark, data_dir, datasets.CONTRACTS, "trace_replies")
+
+
 def unanswered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of blocks to ask for again: their block, receipts or traces are missing or short."""
     inputs, methods = Inputs(spark, data_dir), (replies.BLOCK, replies.RECEIPTS, replies.TRACES)

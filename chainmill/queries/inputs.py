@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainmill import datasets, scratch
+from chainmill.datasets import Dataset
+from chainmill.functions import wide
 from chainmill.functions.display import readable
 from chainmill.functions.literals import NO_BLOCK_LIMIT, in_blocks
 from chainmill.operators import balances, ingest, metadata, pools, prices, standards, trades
-from chainmill.operators.events import Event, decode
+from chainmill.operators.events import Event, decode, select_events
 from chainmill.operators.labels import named_labels
+from chainmill.plans import decoding, load, refresh
 from chainmill.sources.chains import wrapped_natives
 from chainmill.sources.folder import InputFolder
 from chainmill.sources.nodes import RecordedNodes
+from chainmill.storage import catalog
+from chainmill.storage.layout import TableSpec
 from chainmill.storage.table import Store, Table
 
+_EXCHANGE_EVENTS = (standards.V2_PAIR_CREATED, standards.V2_SWAP, standards.V3_SWAP)
+
 
 def scratch_store(spark: SparkSession) -> Store:
     """A new, empty store in the shared scratch folder."""
@@ -94,20 +104,97 @@ class Inputs(InputFolder):
 
         To join it to events, this does as well as the real table and needs no scan of the logs.
         """
-        return metadata.from_results(self.call_results(), dimension)
+        results = self.call_results().withColumn("answered", F.lit(True))
+        return metadata.from_results(results, dimension).drop("answered")
 
     def named_labels(self) -> DataFrame:
         return named_labels(self.address_labels(), self.entities())
 
+    @cached_property
+    def _exchange_logs(self) -> DataFrame:
+        return scratch.materialize(select_events(self.logs(), *_EXCHANGE_EVENTS))
+
+    def exchange_events(self, event: Event) -> DataFrame:
+        """Like :meth:`events`, for those that trades are made of. They share one scan."""
+        return decode(self._exchange_logs, event)
+
     def pool_tokens(self) -> DataFrame:
-        announced = self.events(standards.V2_PAIR_CREATED)
+        announced = self.exchange_events(standards.V2_PAIR_CREATED)
         return pools.pool_tokens(announced, self.recorded(metadata.V3_POOL_TOKENS))
 
     def swap_trades(self) -> DataFrame:
-        return trades.swap_trades(self.events(standards.V2_SWAP), self.events(standards.V3_SWAP))
+        swaps = map(self.exchange_events, (standards.V2_SWAP, standards.V3_SWAP))
+        return trades.swap_trades(*swaps)
 
     def token_trades(self) -> DataFrame:
         return trades.with_tokens(self.swap_trades(), self.pool_tokens())
 
     def pricing_trades(self) -> DataFrame:
         return prices.pricing_trades(self.token_trades(), self.wrapped_native)
+
+
+class StoredInputs(Inputs):
+    """A store in the place of an input folder. Label tables may lie in its root.
+
+    Events, balances and looked-up facts come from its derived tables where it has them.
+    """
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.root)
+        self._store = store
+
+    def _stored(self, table: TableSpec | None) -> DataFrame | None:
+        return self._store[table].current() if table and self._store[table].chains() else None
+
+    @property
+    def wrapped_native(self) -> dict[str, bytes]:
+        noted = self._store[catalog.ERC20_TRANSFERS].marks(refresh.WRAPPED_NATIVE)
+        return {chain: bytes.fromhex(token) for chain, token in noted.items()}
+
+    def extract(self, dataset: Dataset) -> DataFrame:
+        """The raw rows and those set aside, turned back into the form of an extract."""
+        rows = self._store[catalog.RAW[dataset]].read()
+        for table in load.side_tables(dataset):
+            rows = rows.unionByName(self._store[table].read(), allowMissingColumns=True)
+        if "value_string" in dataset.columns:
+            amount = F.coalesce("value_string", wide.to_text("value"))
+            rows = rows.withColumn("value_string", amount)
+        return rows.withColumn("timestamp", F.unix_seconds("timestamp")).select(*dataset.columns)
+
+    def raw_transactions(self) -> DataFrame:
+        return self._store[catalog.RAW[datasets.TRANSACTIONS]].read()
+
+    def native_transfers(self) -> DataFrame:
+        return self._store[catalog.RAW[datasets.NATIVE_TRANSFERS]].read()
+
+    def creations(self) -> DataFrame:
+        return self._store[catalog.RAW[datasets.CONTRACTS]].read()
+
+    def events(self, event: Event) -> DataFrame:
+        tables = {events: table for table, events in decoding.EVENT_TABLES.items()}
+        return (self._stored(tables.get((event,))) or super().events(event)).drop("month")
+
+    exchange_events = events
+
+    def erc20_transfers(self) -> DataFrame:
+        return (self._stored(catalog.ERC20_TRANSFERS) or super().erc20_transfers()).drop("month")
+
+    def holdings(self) -> DataFrame:
+        stored = self._stored(catalog.ERC20_BALANCES)
+        return balances.holdings(stored) if stored else super().holdings()
+
+    def recorded(self, dimension: metadata.Dimension) -> DataFrame:
+        [table] = (table for table, each in refresh.DIMENSIONS.items() if each is dimension)
+        return self._store[table].read()
+
+    def erc20_meta(self) -> DataFrame:
+        return self.recorded(metadata.ERC20_META)
+
+    def v3_pools(self) -> DataFrame:
+        return self.recorded(metadata.V3_POOL_TOKENS)
+
+
+def open_inputs(spark: SparkSession, path: str) -> Inputs:
+    """The tables at a path, which is an input folder or a store."""
+    store = Store(spark, str(path))
+    return StoredInputs(store) if store.table_keys() else Inputs(spark, path)

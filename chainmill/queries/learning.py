@@ -6,30 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.functions.display import readable
 from chainmill.models import anomalies, categories, gas, segments
-from chainmill.operators.trades import with_trader
-from chainmill.queries.inputs import Inputs
+from chainmill.operators import ingest, standards
+from chainmill.operators.trades import swap_trades, with_trader
+from chainmill.queries.inputs import open_inputs
 
 
 def sender_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What kind of account every sender is, learned from how the labelled ones behave."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     transactions, labels = inputs.successful_transactions(), inputs.address_labels()
     return readable(categories.predict_categories(transactions, labels))
 
 
 def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders divided into eight segments of similar behaviour."""
-    return readable(segments.sender_segments(Inputs(spark, data_dir).successful_transactions()))
+    transactions = open_inputs(spark, data_dir).successful_transactions()
+    return readable(segments.sender_segments(transactions))
 
 
 def gas_used_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gas of each newer transaction, predicted from its chain's history."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return readable(gas.predict_gas(inputs.successful_transactions(), inputs.is_history))
 
 
 def swap_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pool day scored against the pool's usual trading, with flags for the suspicious."""
-    inputs = Inputs(spark, data_dir)
-    trades = with_trader(inputs.swap_trades(), inputs.all_transactions())
+    """Every pool day scored against the pool's usual trading, with flags for the suspicious.
+
+    The swaps in ``market_logs`` are scored along with the others, if the folder has that table.
+    """
+    inputs = open_inputs(spark, data_dir)
+    market = ingest.raw_logs(inputs.market_logs())
+    further = swap_trades(standards.V2_SWAP.decoder(market), standards.V3_SWAP.decoder(market))
+    trades = with_trader(inputs.swap_trades(), inputs.all_transactions()).unionByName(
+        with_trader(further, market.where("from_address IS NOT NULL"))
+    )
     return readable(anomalies.swap_anomalies(trades, inputs.pool_tokens()))

@@ -4,20 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmill import datasets
 from chainmill.datasets import Dataset
-from chainmill.functions.literals import NO_BLOCK_LIMIT, literal_table
-from chainmill.plans import load, refresh, sync
+from chainmill.functions.literals import in_chains, literal_table
+from chainmill.plans import load, refresh, reports, sync
 from chainmill.plans.parallel import for_each
 from chainmill.queries.inputs import Inputs, read_back, scratch_store
-from chainmill.storage import catalog
-from chainmill.storage.table import Store, TableSpec
+from chainmill.sources.chains import reachable
+from chainmill.sources.nodes import PolledNodes
+from chainmill.storage import catalog, views
+from chainmill.storage.layout import TableSpec
+from chainmill.storage.table import Store
+from chainmill.streaming.extracts import follow_chains
 
 _DERIVED_TABLES = {table: name for name, tables in refresh.FAMILIES.items() for table in tables}
+_ALL_TABLES = [*catalog.RAW.values(), *_DERIVED_TABLES]
+
+# The keys and the values by which changes to the aggregate tables are reported.
+_ITEMS = {
+    catalog.ERC20_BALANCES: (["contract", "address"], ["balance"]),
+    catalog.AMM_V3_STATS: (["pool", "date"], ["swap_count", "volume0", "volume1"]),
+    catalog.ACTIVE_EOA_SUMMARY: (
+        ["eoa"],
+        ["number_of_transactions", "total_value_transferred", "number_of_unique_to"],
+    ),
+}
 
 
 def row_counts(store: Store, tables: Iterable[TableSpec]) -> DataFrame:
@@ -42,6 +58,31 @@ def row_counts(store: Store, tables: Iterable[TableSpec]) -> DataFrame:
     )
 
 
+def stock_of(store: Store) -> DataFrame:
+    """Each table's number of rows, and each balance, pool day and sender, as of this moment."""
+
+    def listed(columns: list[str]) -> Column:
+        return F.concat_ws(",", *(F.col(name).cast("string") for name in columns))
+
+    counts = row_counts(store, _ALL_TABLES).selectExpr(
+        "chain", "table_name", "'rows' AS item", "string(row_count) AS value"
+    )
+    items = (
+        read_back(store[table]).select("chain", F.lit(table.name), *map(listed, columns))
+        for table, columns in _ITEMS.items()
+    )
+    return reduce(DataFrame.unionByName, (rows.toDF(*counts.columns) for rows in items), counts)
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of :func:`stock_of` side by side: all row counts, and the items that differ."""
+    return (
+        before.withColumnRenamed("value", "value_before")
+        .join(after.withColumnRenamed("value", "value_after"), before.columns[:3], "full")
+        .where("item = 'rows' OR NOT value_before <=> value_after")
+    )
+
+
 def _raw_rows_stored(store: Store) -> DataFrame:
     counts = row_counts(store, catalog.RAW.values())
     return counts.selectExpr("chain", "table_name AS dataset", "row_count AS rows_stored")
@@ -49,7 +90,7 @@ def _raw_rows_stored(store: Store) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     store = scratch_store(spark)
-    load.append_raw(store, dataset, Inputs(spark, data_dir).scan_extracts)
+    load.append_raw(store, dataset, Inputs(spark, data_dir).extract)
     return read_back(store[catalog.RAW[dataset]])
 
 
@@ -85,7 +126,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for run, ends in enumerate([inputs.earlier_ends, None, None], start=1):
         loads += [
             (done.chain, done.dataset, run, done.blocks.start, done.blocks.stop, done.rows_added)
-            for done in load.incremental_ingest(store, inputs.chains, inputs.scan_extracts, ends)
+            for done in load.incremental_ingest(store, inputs.chains, inputs.extract, ends)
         ]
         counts.append(_raw_rows_stored(store).withColumn("run", F.lit(run)))
     keys = {"chain": "string", "dataset": "string", "run": "int"}
@@ -99,8 +140,8 @@ def refresh_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), scratch_store(spark)
     names = inputs.named_labels()
     for _ in range(2):
-        refresh.refresh_chains(store, inputs.chains, inputs.scan_extracts, inputs.nodes.call, names)
-    return row_counts(store, [*catalog.RAW.values(), *_DERIVED_TABLES])
+        refresh.refresh_chains(store, inputs.chains, inputs.extract, inputs.nodes.call, names)
+    return row_counts(store, _ALL_TABLES)
 
 
 def refresh_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +153,7 @@ def refresh_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         for_each(
             spark,
             [datasets.TRANSACTIONS, datasets.LOGS],
-            lambda dataset: load.load_dataset(store, dataset, inputs.scan_extracts, ends),
+            lambda dataset: load.load_dataset(store, dataset, inputs.extract, ends),
         )
         names = inputs.named_labels()
         refresh.refresh_derived(store, inputs.chains, inputs.nodes.call, names, families)
@@ -127,14 +168,91 @@ def refresh_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(1, inputs.earlier_ends, ["token"]).unionByName(run(2, inputs.open_ends, None))
 
 
-def live_node_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the nodes whose answers the folder has on record, and report each chain and dataset.
+def live_node_sync(spark: SparkSession, data_dir: str, polls: int = 3) -> DataFrame:
+    """Follow the recorded nodes poll by poll, and count each table's rows and what still waits.
 
-    A recording will never fill its gaps, so they are counted and passed over. The same job follows
-    real nodes when it is given :class:`chainmill.sources.nodes.LiveNodes`.
+    The same job follows real nodes when it is given :class:`chainmill.sources.nodes.LiveNodes`.
     """
     inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    chains, names = inputs.chains, inputs.named_labels()
-    done = sync.sync(store, chains, inputs.nodes, names, skip_gaps=True, step_blocks=NO_BLOCK_LIMIT)
-    report = sync.report(spark, chains, done)
-    return report.join(_raw_rows_stored(store), ["chain", "dataset"], "left")
+
+    def run(poll: int) -> DataFrame:
+        nodes, names = PolledNodes(inputs, poll=poll), inputs.named_labels()
+        live = [done.chain for done in sync.sync(store, inputs.chains, nodes, names)]
+        return (
+            row_counts(store, _ALL_TABLES)
+            .where(in_chains(chain.name for chain in live))
+            .join(sync.still_waiting(store, live), ["chain", "table_name"], "left")
+            .selectExpr("chain", f"{poll} AS run", "table_name", "row_count", "waiting")
+        )
+
+    return reduce(DataFrame.unionByName, map(run, range(1, polls + 1))).fillna({"waiting": 0})
+
+
+def backfill_then_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from the history in batch, hand them to streams, and show what those add."""
+    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    chains, call, names = reachable(inputs.chains), inputs.nodes.call, inputs.named_labels()
+    history = {chain.name: min(chain.earlier_end, chain.safe_end) for chain in chains}
+    load.incremental_ingest(store, chains, inputs.extract, history)
+    refresh.refresh_derived(store, chains, call, names)
+    backfilled, ends = stock_of(store), {chain.name: chain.safe_end for chain in chains}
+    follow_chains(store, chains, inputs.stream, call, names, ends=ends).awaitTermination()
+    return changes_between(backfilled, stock_of(store))
+
+
+def _database_listing(store: Store) -> DataFrame:
+    """Figures of every table of a store, as SQL finds it under its database's name."""
+
+    def figures(database: str, table: TableSpec) -> DataFrame:
+        rows = store.spark.table(f"`{database}`.{table.name}")
+        block, count = (
+            name if name in rows.columns else "bigint(NULL)"
+            for name in ("block_number", "transaction_count")
+        )
+        return rows.selectExpr(
+            f"'{database}' AS database_name",
+            f"'{table.name}' AS table_name",
+            "1 AS present",
+            f"{block} AS block",
+            f"{count} AS transactions",
+        )
+
+    tables = [
+        (views.database_name(chain, table.layer), table)
+        for table in views.public_tables(store)
+        for chain in store[table].chains()
+    ]
+    keys = dict.fromkeys(["database_name", "table_name"], "string")
+    numbers = {"present": "int", "block": "bigint", "transactions": "bigint"}
+    empty = literal_table(store.spark, keys | numbers, [(db, table.name) for db, table in tables])
+    return (
+        reduce(DataFrame.unionByName, starmap(figures, tables), empty)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(present) AS row_count"),
+            F.expr("min(block) AS first_block"),
+            F.expr("max(block) AS last_block"),
+            F.expr("sum(transactions) AS transaction_total"),
+        )
+    )
+
+
+def publish_databases(
+    spark: SparkSession,
+    data_dir: str,
+    added_reports: Iterable[str] = tuple(reports.REPORTS),
+    windows: Iterable[int] = (1, 30),
+) -> DataFrame:
+    """Load and compact a store, publish it as databases, add reports by name, and list it all."""
+    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    chains = reachable(inputs.chains)
+    for ends in ({chain.name: min(chain.earlier_end, chain.safe_end) for chain in chains}, None):
+        load.incremental_ingest(store, chains, inputs.extract, ends)
+        refresh.refresh_derived(store, chains, inputs.nodes.call, inputs.named_labels())
+    for_each(spark, views.public_tables(store), lambda table: store[table].compact())
+    views.open_databases(store)
+
+    analyst = Store(spark.newSession(), store.root)
+    names = Inputs(analyst.spark, data_dir).named_labels()
+    reports.add_reports(analyst, added_reports, windows, names)
+    return _database_listing(Store(spark.newSession(), store.root))

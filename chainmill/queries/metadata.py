@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainmill.functions.display import readable
-from chainmill.functions.literals import in_blocks
-from chainmill.operators import metadata, standards
-from chainmill.plans.refresh import DIMENSIONS, new_dimension_rows
+from chainmill.operators.events import decode_together
+from chainmill.plans.decoding import decoder_of
+from chainmill.plans.refresh import DIMENSIONS, SOURCES, look_up_new_keys
 from chainmill.queries.inputs import Inputs, read_back, scratch_store
 from chainmill.storage import catalog
-from chainmill.storage.table import TableSpec
-
-
-def _events_behind(inputs: Inputs, spec: TableSpec) -> DataFrame:
-    if spec is catalog.ERC20_META:
-        return inputs.erc20_transfers()
-    is_collection = spec is catalog.ERC721_META
-    return inputs.events(standards.ERC721_TRANSFER if is_collection else standards.V3_SWAP)
+from chainmill.storage.layout import TableSpec
 
 
 def _look_up_in_two_runs(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Fill the table from each chain's history, then add what the newer blocks bring."""
     inputs, store = Inputs(spark, data_dir), scratch_store(spark)
-    events = _events_behind(inputs, spec)
-    for ends in (inputs.earlier_ends, inputs.open_ends):
-        blocks = store[spec].blocks_until(ends)
-        new_events = events.where(in_blocks(blocks))
-        store[spec].extend(new_dimension_rows(store, spec, new_events, inputs.nodes.call), blocks)
+    events = decoder_of(SOURCES[spec], inputs.wrapped_native)(inputs.logs())
+    chains = [chain.name for chain in inputs.chains]
+    for is_new in (inputs.is_history, f"NOT {inputs.is_history}"):
+        with store.transaction() as change:
+            look_up_new_keys(change, {spec: events.where(is_new)}, chains, inputs.nodes.call)
     return read_back(store[spec])
 
 
@@ -54,14 +46,11 @@ def discover_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Tables filled from the history hold exactly the keys first seen in it, so one pass does.
     """
     inputs = Inputs(spark, data_dir)
-    first_seen = (
-        metadata.discover_new_keys(_events_behind(inputs, spec), dimension.key).selectExpr(
-            "chain",
-            f"'{spec.name}' AS dimension",
-            f"{dimension.key} AS address",
-            "first_block AS block_number",
-        )
-        for spec, dimension in DIMENSIONS.items()
+    decoders = {spec.name: decoder_of(SOURCES[spec], inputs.wrapped_native) for spec in DIMENSIONS}
+    new = (
+        decode_together(inputs.logs(), decoders, "dimension")
+        .groupBy("chain", "dimension", F.coalesce("contract", "pool").alias("address"))
+        .agg(F.min("block_number").alias("block_number"))
+        .where(f"NOT {inputs.is_history}")
     )
-    new = reduce(DataFrame.unionByName, first_seen).where(f"NOT {inputs.is_history}")
     return readable(new.withColumnRenamed("block_number", "first_block"))

@@ -6,38 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainmill.functions.display import readable
 from chainmill.operators import audiences, contracts, networks, pools, standards
-from chainmill.queries.inputs import Inputs
+from chainmill.queries.inputs import open_inputs
 
 
 def funding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses grouped by who first funded whom, to spot many wallets run by one owner."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return readable(networks.funding_clusters(inputs.native_transfers(), inputs.address_labels()))
 
 
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each address is in the network of token transfers."""
-    return readable(networks.address_rank(Inputs(spark, data_dir).erc20_transfers()))
+    return readable(networks.address_rank(open_inputs(spark, data_dir).erc20_transfers()))
 
 
 def fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Native coin followed forward in time from phishing addresses until it reaches an exchange."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return readable(networks.trace_funds(inputs.native_transfers(), inputs.address_labels()))
 
 
 def contract_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract traced through its factories back to the address that started it."""
-    return readable(contracts.lineage(Inputs(spark, data_dir).creations()))
+    return readable(contracts.lineage(open_inputs(spark, data_dir).creations()))
 
 
 def token_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pooled token's shortest route of pools to the wrapped native coin."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     tokens = pools.pool_tokens(inputs.events(standards.V2_PAIR_CREATED), inputs.v3_pools())
     return readable(networks.token_routes(tokens, inputs.wrapped_native))
 
 
 def token_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of tokens sent to nearly the same addresses, as in spam and airdrop campaigns."""
-    return readable(audiences.similar_audiences(Inputs(spark, data_dir).erc20_transfers()))
+    return readable(audiences.similar_audiences(open_inputs(spark, data_dir).erc20_transfers()))
+
+
+def token_audience_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token with the one that represents all tokens sent to exactly the same addresses."""
+    return readable(audiences.audience_groups(open_inputs(spark, data_dir).erc20_transfers()))

@@ -10,42 +10,42 @@ from chainmill import datasets
 from chainmill.datasets import Dataset
 from chainmill.functions.display import readable
 from chainmill.operators import quality
-from chainmill.plans.load import quarantine_invalid
+from chainmill.plans.load import append_raw, side_tables
 from chainmill.plans.parallel import for_each
-from chainmill.queries.inputs import Inputs, scratch_store
+from chainmill.queries.inputs import open_inputs, scratch_store
 from chainmill.storage import catalog
 
 
 def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows, rows without their block or transaction, failures and invalid amounts."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return quality.audit({dataset: inputs.extract(dataset) for dataset in datasets.DATASETS})
 
 
 def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block ranges below the highest block that are missing or lack transactions."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return quality.block_gaps(inputs.extract(datasets.BLOCKS), inputs.all_transactions())
 
 
 def event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds and layouts of events in the logs, to choose what to decode next."""
-    return readable(quality.event_catalog(Inputs(spark, data_dir).logs()))
+    return readable(quality.event_catalog(open_inputs(spark, data_dir).logs()))
 
 
 def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the extracts must be missing, told by gaps in their senders' nonces."""
-    return readable(quality.nonce_gaps(Inputs(spark, data_dir).all_transactions()))
+    return readable(quality.nonce_gaps(open_inputs(spark, data_dir).all_transactions()))
 
 
 def quarantined_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions and native transfers that a load sets aside for their invalid amount."""
-    inputs, store = Inputs(spark, data_dir), scratch_store(spark)
+    inputs, store = open_inputs(spark, data_dir), scratch_store(spark)
 
     def set_aside(dataset: Dataset) -> DataFrame:
-        quarantine_invalid(store, dataset, inputs.extract(dataset))
-        stored = store[catalog.QUARANTINE[dataset]].read()
-        return stored.selectExpr(
+        append_raw(store, dataset, inputs.extract)
+        aside = reduce(DataFrame.unionByName, (store[t].read() for t in side_tables(dataset)))
+        return aside.where("value_string IS NOT NULL").selectExpr(
             "chain",
             f"'{dataset.name}' AS dataset",
             "block_number",

@@ -11,10 +11,11 @@ from chainmill import datasets
 from chainmill.plans.decoding import EVENT_TABLES
 from chainmill.queries.inputs import Inputs, read_back, scratch_store
 from chainmill.storage import catalog
-from chainmill.storage.table import Store, TableSpec
+from chainmill.storage.layout import TableSpec
+from chainmill.storage.table import Store
+from chainmill.streaming.extracts import follow_native_transfers
 from chainmill.streaming.logs import follow_logs
 from chainmill.streaming.transactions import follow_senders
-from chainmill.streaming.transfers import follow_native_transfers
 
 
 def _from_logs(inputs: Inputs, wrapped_native: Mapping[str, bytes], *tables: TableSpec) -> Store:

@@ -9,14 +9,14 @@ from chainmill.functions import wide
 from chainmill.functions.display import readable
 from chainmill.operators import balances, metadata, nfts, standards, tokens
 from chainmill.plans import backfill
-from chainmill.queries.inputs import Inputs, read_back, scratch_store
+from chainmill.queries.inputs import open_inputs, read_back, scratch_store
 from chainmill.storage import catalog
 
 
 def erc20_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who holds how much of each fungible token."""
     table = scratch_store(spark)[catalog.ERC20_BALANCES]
-    table.replace(balances.partial_balances(Inputs(spark, data_dir).erc20_transfers()))
+    table.replace(balances.partial_balances(open_inputs(spark, data_dir).erc20_transfers()))
     return read_back(table)
 
 
@@ -24,7 +24,7 @@ def backfill_erc20_balances(
     spark: SparkSession, data_dir: str, chunk_blocks: int = backfill.CHUNK_BLOCKS
 ) -> DataFrame:
     """Balances after a chunked backfill of the history, and after folding in the newer blocks."""
-    inputs, table = Inputs(spark, data_dir), scratch_store(spark)[catalog.ERC20_BALANCES]
+    inputs, table = open_inputs(spark, data_dir), scratch_store(spark)[catalog.ERC20_BALANCES]
     transfers, chunks = inputs.erc20_transfers(), backfill.by_blocks(chunk_blocks)
     backfill.backfill(table, transfers, inputs.earlier_ends, chunks)
     backfilled = table.current().withColumnRenamed("balance", "backfilled_balance")
@@ -40,26 +40,26 @@ def backfill_erc20_balances(
 def merge_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day's partial balances, then compact them into one row per holder."""
     table = scratch_store(spark)[catalog.ERC20_BALANCES]
-    backfill.load_by_day(table, Inputs(spark, data_dir).erc20_transfers())
+    backfill.load_by_day(table, open_inputs(spark, data_dir).erc20_transfers(), load="history")
     table.compact()
     return readable(table.read(), balance=I256)
 
 
 def transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fungible token transfer as a debit and a credit: the statement behind each balance."""
-    return readable(balances.ledger(Inputs(spark, data_dir).erc20_transfers()), value=U256)
+    return readable(balances.ledger(open_inputs(spark, data_dir).erc20_transfers()), value=U256)
 
 
 def erc20_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approvals that still stand, and how much of the owner's balance each puts at risk."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     standing = tokens.open_allowances(inputs.events(standards.ERC20_APPROVAL), inputs.holdings())
     return readable(standing, allowance=U256, exposure=U256)
 
 
 def erc20_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder's balance after each block that touches it, for point-in-time snapshots."""
-    history = balances.balance_history(Inputs(spark, data_dir).erc20_transfers())
+    history = balances.balance_history(open_inputs(spark, data_dir).erc20_transfers())
     return readable(history, net_change=I256, balance=I256)
 
 
@@ -67,30 +67,31 @@ def erc20_top_holders(
     spark: SparkSession, data_dir: str, count: int = tokens.TOP_HOLDERS
 ) -> DataFrame:
     """The largest holders of every fungible token, with their share of all holdings."""
-    return readable(tokens.top_holders(Inputs(spark, data_dir).holdings(), count), balance=U256)
+    holdings = open_inputs(spark, data_dir).holdings()
+    return readable(tokens.top_holders(holdings, count), balance=U256)
 
 
 def erc20_token_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fungible token's symbol, transfers, holders, and supply in raw and whole units."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     summary = tokens.token_summary(inputs.erc20_transfers(), inputs.recorded(metadata.ERC20_META))
     return readable(summary, minted=U256, burned=U256, supply=I256)
 
 
 def token_impersonators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fungible tokens that use the symbol of a more widely held one, as fakes do."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return readable(tokens.impersonators(inputs.erc20_meta(), inputs.holdings()))
 
 
 def erc20_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fungible token day by day: transfers, volume, and holders gained, lost and left."""
-    return readable(tokens.daily_stats(Inputs(spark, data_dir).erc20_transfers()), volume=U256)
+    return readable(tokens.daily_stats(open_inputs(spark, data_dir).erc20_transfers()), volume=U256)
 
 
 def wrapped_native_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the wrapped token's mints and burns match its contract's coin flows, day by day."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     transfers, wrapped = inputs.native_transfers(), inputs.wrapped_native
     days = tokens.wrapped_native_reconciliation(
         standards.wrapping_events(inputs.logs(), wrapped),
@@ -103,27 +104,27 @@ def wrapped_native_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def erc721_ownership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-fungible token's owners over time as intervals, the current owner among them."""
-    transfers = Inputs(spark, data_dir).events(standards.ERC721_TRANSFER)
+    transfers = open_inputs(spark, data_dir).events(standards.ERC721_TRANSFER)
     return readable(nfts.ownership_history(transfers), token_id=U256)
 
 
 def erc721_collection_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collection's name, mints, burns, live tokens and how widely they are held."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     transfers = inputs.events(standards.ERC721_TRANSFER)
     return readable(nfts.collection_stats(transfers, inputs.recorded(metadata.ERC721_META)))
 
 
 def erc721_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-fungible tokens sold for the native coin, and what their sellers got for them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     sold = nfts.sales(inputs.events(standards.ERC721_TRANSFER), inputs.native_transfers())
     return readable(sold, token_id=U256, proceeds=U256)
 
 
 def erc1155_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who holds how many of each token of multi-token contracts, batch transfers included."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     held = balances.erc1155_balances(
         inputs.events(standards.ERC1155_TRANSFER), standards.erc1155_batch_transfers(inputs.logs())
     )

@@ -3,69 +3,64 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainmill import datasets
 from chainmill.columns import I256, U256
 from chainmill.functions.display import readable
 from chainmill.operators import activity, contracts, fees, flows
-from chainmill.queries.inputs import Inputs, scratch_store
+from chainmill.queries.inputs import open_inputs, scratch_store
 from chainmill.storage import catalog
 
 
-def _as_text(rows: DataFrame, *amounts: str) -> DataFrame:
-    return rows.withColumns({name: F.expr(f"string({name})") for name in amounts})
-
-
 def daily_chain_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's daily transactions, active and new senders, creations, gas and fees."""
-    return _as_text(activity.daily_activity(Inputs(spark, data_dir).all_transactions()), "fees")
+    return activity.daily_activity(open_inputs(spark, data_dir).all_transactions())
 
 
 def sender_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new senders come back in later weeks."""
-    return activity.weekly_retention(Inputs(spark, data_dir).successful_transactions())
+    return activity.weekly_retention(open_inputs(spark, data_dir).successful_transactions())
 
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active senders, from one stored sketch per day."""
     table = scratch_store(spark)[catalog.DAILY_SENDER_SKETCHES]
-    table.replace(activity.daily_sender_sketches(Inputs(spark, data_dir).successful_transactions()))
+    transactions = open_inputs(spark, data_dir).successful_transactions()
+    table.replace(activity.daily_sender_sketches(transactions))
     return activity.active_senders(table.current())
 
 
 def block_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's fees, split into the burned base fee and its producer's income."""
-    inputs = Inputs(spark, data_dir)
-    rows = fees.block_fees(inputs.extract(datasets.BLOCKS), inputs.all_transactions())
-    return readable(_as_text(rows, "fees", "burned_fees", "author_income"))
+    inputs = open_inputs(spark, data_dir)
+    return readable(fees.block_fees(inputs.extract(datasets.BLOCKS), inputs.all_transactions()))
 
 
 def gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of the gas prices paid, per chain and day."""
-    return fees.gas_price_quantiles(Inputs(spark, data_dir).successful_transactions())
+    return fees.gas_price_quantiles(open_inputs(spark, data_dir).successful_transactions())
 
 
 def contract_gas_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's calls and gas, broken down by the method called."""
-    return readable(fees.gas_by_method(Inputs(spark, data_dir).successful_transactions()))
+    return readable(fees.gas_by_method(open_inputs(spark, data_dir).successful_transactions()))
 
 
 def contract_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts grouped by identical code: who deploys each family, and how much it is used."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return readable(contracts.code_families(inputs.creations(), inputs.successful_transactions()))
 
 
 def native_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The native coin that each address received and sent, internal transfers and rewards too."""
-    totals = flows.net_flows(Inputs(spark, data_dir).native_transfers())
+    totals = flows.net_flows(open_inputs(spark, data_dir).native_transfers())
     return readable(totals, received=U256, sent=U256, net_flow=I256)
 
 
 def entity_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly flow of native coin between labelled entities, and to and from everyone else."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     labels, entities = inputs.address_labels(), inputs.entities()
     weeks = flows.entity_flows(inputs.native_transfers(), labels, entities)
     return readable(weeks, total_value=U256)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,11 @@ class Chain:
         return (self.head_block or 0) - self.safe_block_margin
 
 
+def with_heads(chains: Iterable[Chain], head: Callable[[str], int | None]) -> list[Chain]:
+    """The chains with the latest block that their nodes report now."""
+    return [replace(chain, head_block=head(chain.name)) for chain in chains]
+
+
 def reachable(chains: Iterable[Chain]) -> list[Chain]:
     """The chains whose node reports any block. The others are logged and left out."""
     kept = []

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
 
-from chainmill.columns import ADDRESS, ddl, spark_type
-from chainmill.datasets import Dataset
+from chainmill.columns import ADDRESS, ddl
+from chainmill.datasets import LOGS, Dataset
 from chainmill.files import Files, escape_glob
 from chainmill.functions.literals import literal_table
 from chainmill.sources.chains import Chain
+from chainmill.sources.extracts import read_extract
 
 # Settings and per-chain totals are collected or broadcast; this is the bound on their size.
 MAX_CHAINS = 1000
@@ -38,40 +38,16 @@ REPLY_COLUMNS = {
 CALL_COLUMNS = {"chain": "string", "contract": ADDRESS, "selector": "binary", "result": "binary"}
 LABEL_COLUMNS = {"address": ADDRESS, "label": "string", "entity_id": "bigint", "category": "string"}
 ENTITY_COLUMNS = {"entity_id": "bigint", "entity_name": "string"}
+HEAD_COLUMNS = {"chain": "string", "poll": "int", "head_block": "bigint"}
 
-_FILES = "*.parquet"
 
-# The key under which a schema holds the value that Spark reads from files without the column.
-_DEFAULT = "EXISTS_DEFAULT"
-
-
-def _is_whole_number(type_name: str) -> bool:
-    return type_name in ("tinyint", "smallint", "int", "bigint") or type_name.endswith(",0)")
-
-
-def _checked_field(found: StructType, dataset: Dataset, name: str) -> StructField:
-    """A column as the files have it.
-
-    One file without an optional column would read as nulls, and a lost topic3 would turn every NFT
-    transfer into a fungible one. So the column gets a default value that no real row can have, and
-    the job fails on meeting it. For bytes, Spark's vectorized reader already refuses the file.
-    """
-    if name not in found.names:
-        raise ValueError(f"{dataset.name} extract lacks column {name}")
-    actual, wanted = found[name].dataType.simpleString(), spark_type(dataset.columns[name])
-    if actual != wanted and not (_is_whole_number(actual) and _is_whole_number(wanted)):
-        raise ValueError(f"{dataset.name} extract: column {name} is {actual}, not {wanted}")
-    impossible = "X'00'" if wanted == "binary" else "-1"
-    metadata = {_DEFAULT: impossible} if name in dataset.optional else {}
-    return StructField(name, found[name].dataType, metadata=metadata)
-
-
-def _checked_value(dataset: Dataset, field: StructField) -> str:
-    value = field.name
-    if _DEFAULT in field.metadata:
-        failure = f"raise_error('a file of the {dataset.name} extract lacks column {field.name}')"
-        value = f"IF({value} = {field.metadata[_DEFAULT]}, {failure}, {value})"
-    return f"CAST({value} AS {spark_type(dataset.columns[field.name])}) AS {field.name}"
+def extractor_output(
+    spark: SparkSession, folders: Mapping[tuple[str, Dataset], str], dataset: Dataset
+) -> DataFrame:
+    """A dataset's rows in folders that each hold one chain's files, without a chain column."""
+    own = {chain: folder for (chain, each), folder in folders.items() if each is dataset}
+    rows = (read_extract(spark, escape_glob(path), dataset, chain) for chain, path in own.items())
+    return reduce(DataFrame.unionByName, rows, literal_table(spark, dataset.columns, []).limit(0))
 
 
 class InputFolder:
@@ -104,36 +80,30 @@ class InputFolder:
         ]
 
     def extract(self, dataset: Dataset) -> DataFrame:
-        """A dataset's extract files, read with the declared schema."""
-        return self._read(f"evm_{dataset.name}", dataset.columns)
-
-    def scan_extracts(self, dataset: Dataset) -> DataFrame:
-        """A dataset's extract files after a check of their columns, for loading.
-
-        Columns match by name and others are ignored. Whole numbers may have any width, since
-        extractors often write unsigned ones, which Spark reads as a wider type. The files are
-        listed once, so all loads from this object see the same ones.
-        """
+        """A dataset's checked rows. The files are listed once, so every call sees the same ones."""
         if dataset not in self._scanned:
-            self._scanned.setdefault(dataset, self._scan(dataset))
+            rows = read_extract(self.spark, self._location(f"evm_{dataset.name}"), dataset)
+            self._scanned.setdefault(dataset, rows)
         return self._scanned[dataset]
 
-    def _scan(self, dataset: Dataset) -> DataFrame:
-        location = self._location(f"evm_{dataset.name}")
-        found = self.spark.read.parquet(location, mergeSchema=True, pathGlobFilter=_FILES).schema
-        schema = StructType([_checked_field(found, dataset, name) for name in dataset.columns])
-        rows = self.spark.read.schema(schema).parquet(location, pathGlobFilter=_FILES)
-        return rows.selectExpr(*(_checked_value(dataset, field) for field in schema))
-
     def stream(self, dataset: Dataset, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """A dataset's extract files as they arrive."""
-        reader = self.spark.readStream.schema(ddl(dataset.columns))
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """A dataset's checked rows as its files arrive."""
         # Given as a pattern, the table may be a single file as well as a folder.
-        return reader.parquet(self._location(f"{{evm_{dataset.name}}}"))
+        pattern = self._location(f"{{evm_{dataset.name}}}")
+        return read_extract(self.spark, pattern, dataset, files_per_batch=files_per_batch)
+
+    def node_replies(self, table: str = "node_replies") -> DataFrame:
+        return self._read(table, REPLY_COLUMNS)
+
+    def node_heads(self) -> DataFrame:
+        return self._read("node_heads", HEAD_COLUMNS)
+
+    def node_calls(self) -> DataFrame:
+        return self._read("node_calls", CALL_COLUMNS | {"attempt": "int", "outcome": "string"})
 
-    def node_replies(self) -> DataFrame:
-        return self._read("node_replies", REPLY_COLUMNS)
+    def market_logs(self) -> DataFrame:
+        """The swap logs of further pools, with their sender. Empty if there is no such table."""
+        return self._read_optional("market_logs", {**LOGS.columns, "from_address": ADDRESS})
 
     def call_results(self) -> DataFrame:
         return self._read("call_results", CALL_COLUMNS)

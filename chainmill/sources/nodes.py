@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Protocol
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainmill.columns import ddl
-from chainmill.functions.literals import BlockRanges, in_blocks, literal_table, sql_literal
+from chainmill.functions.literals import in_blocks, in_chains, literal_table, sql_literal
 from chainmill.operators.replies import Method
-from chainmill.sources.folder import CALL_COLUMNS, REPLY_COLUMNS, InputFolder
+from chainmill.shipping import ship_package
+from chainmill.sources.folder import MAX_CHAINS, REPLY_COLUMNS, InputFolder
 from chainmill.sources.rpc import NodeUnavailable, RpcClient
 
 _CALL = ["contract", "selector", "chain"]
-_REPLY_SCHEMA = pa.schema(
-    zip(REPLY_COLUMNS, (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.string()))
-)
+_REQUEST = ["block_number", "rpc_method", "chain"]
 
 
 class Nodes(Protocol):
@@ -28,67 +30,136 @@ class Nodes(Protocol):
     def head(self, chain: str) -> int | None:
         """The chain's latest block, or None if its node cannot be reached."""
 
-    def replies(self, blocks: BlockRanges, methods: Iterable[Method]) -> DataFrame:
-        """The replies of these methods for these blocks, unusable ones included."""
+    def worth_asking(self, chain: str, stretches: list[int], width: int) -> list[int]:
+        """Which of these numbered stretches of ``width`` blocks the node may know."""
+
+    def replies(
+        self, blocks: Mapping[str, range], methods: Iterable[Method], only: DataFrame | None = None
+    ) -> DataFrame:
+        """The replies of these methods for these blocks, perhaps with unusable ones.
+
+        ``only`` narrows the requests down to its (chain, block_number, rpc_method).
+        """
 
     def call(self, requests: DataFrame) -> DataFrame:
-        """Add ``result`` to (chain, contract, selector); it is null for a call that fails."""
+        """Call contracts, as a :data:`chainmill.operators.metadata.ContractCaller`."""
+
+
+def _narrowed(requests: DataFrame, only: DataFrame | None) -> DataFrame:
+    return requests if only is None else requests.join(only, _REQUEST, "left_semi")
 
 
 @dataclass(frozen=True)
 class RecordedNodes:
-    """Answers from the ``chains``, ``node_replies`` and ``call_results`` tables of a folder."""
+    """The final answers in a folder's ``chains``, ``call_results`` and table of replies."""
 
     folder: InputFolder
+    reply_table: str = "node_replies"
+
+    def _recorded(self) -> DataFrame:
+        return self.folder.node_replies(self.reply_table)
 
     def head(self, chain: str) -> int | None:
         return next((each.head_block for each in self.folder.chains if each.name == chain), None)
 
-    def replies(self, blocks: BlockRanges, methods: Iterable[Method]) -> DataFrame:
+    def worth_asking(self, chain: str, stretches: list[int], width: int) -> list[int]:
+        found = self._recorded().where(in_chains([chain])).selectExpr(f"block_number DIV {width}")
+        if not (recorded := {stretch for (stretch,) in found.distinct().collect()}):
+            raise NodeUnavailable("the recording holds no reply of this node")
+        return [stretch for stretch in stretches if stretch in recorded]
+
+    def replies(
+        self, blocks: Mapping[str, range], methods: Iterable[Method], only: DataFrame | None = None
+    ) -> DataFrame:
         names = ", ".join(sql_literal(method.name) for method in methods)
-        return self.folder.node_replies().where(f"{in_blocks(blocks)} AND rpc_method IN ({names})")
+        wanted = self._recorded().where(f"{in_blocks(blocks)} AND rpc_method IN ({names})")
+        return _narrowed(wanted, only)
 
     def call(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self.folder.call_results().dropDuplicates(_CALL), _CALL, "left")
+        results = self.folder.call_results().dropDuplicates(_CALL)
+        return requests.join(results, _CALL, "left").withColumn("answered", F.lit(True))
 
 
-def _fetch_replies(
-    clients: Mapping[str, RpcClient], methods: list[Method], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Every attempt's reply. Bodies can be megabytes, so each block's go back on their own.
+@dataclass(frozen=True)
+class PolledNodes(RecordedNodes):
+    """The nodes as ``node_heads``, ``node_calls`` and the replies show them at one ``poll``.
 
-    A block that the node refuses only becomes a gap. A node that sends nothing at all is down, and
-    fails the task rather than being tried in vain for every remaining block.
+    By poll n, every request has had its first n attempts. A call that has only met timeouts and
+    rate limits in those is still unanswered, and the first answer is the one that counts.
     """
+
+    poll: int = 1
+
+    @cached_property
+    def _heads(self) -> dict[str, int | None]:
+        heads = self.folder.node_heads().where(F.col("poll") == self.poll).drop("poll")
+        return dict(heads.distinct().take(MAX_CHAINS))
+
+    def _recorded(self) -> DataFrame:
+        return super()._recorded().where(F.col("attempt") <= self.poll)
+
+    def head(self, chain: str) -> int | None:
+        return self._heads.get(chain)
+
+    def call(self, requests: DataFrame) -> DataFrame:
+        answers = (
+            self.folder.node_calls()
+            .where(f"attempt <= {self.poll} AND outcome IN ('ok', 'reverted')")
+            .groupBy(*_CALL)
+            .agg(F.expr("min_by(result, attempt) AS result"), F.expr("true AS answered"))
+        )
+        return requests.join(answers, _CALL, "left").fillna({"answered": False})
+
+
+def _in_portions(
+    clients: Mapping[str, RpcClient], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The requests by chain, as many at a time as its node takes."""
     for batch in batches:
-        for block in batch.to_pylist():
-            client, replies = clients[block["chain"]], []
-            for method in methods:
-                params = hex(block["block_number"]), *method.extra_params
-                for attempt, body in enumerate(client.attempts(method.name, *params), start=1):
-                    replies.append(dict(block, rpc_method=method.name, attempt=attempt, body=body))
-            if all(reply["body"] is None for reply in replies):
-                raise NodeUnavailable(f"the node of chain {block['chain']} does not answer")
-            yield pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
+        for chain in pc.unique(batch["chain"]).to_pylist():
+            own, size = batch.filter(pc.equal(batch["chain"], chain)), clients[chain].batch_size
+            for first in range(0, len(own), size):
+                yield chain, own.slice(first, size)
+
+
+def _fetch_replies(
+    clients: Mapping[str, RpcClient], methods: list[Method], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A block that the node refuses only becomes a gap. A node that is down fails the task."""
+    extra = {method.name: method.extra_params for method in methods}
+    for chain, portion in _in_portions(clients, batches):
+        wanted = zip(portion["rpc_method"].to_pylist(), portion["block_number"].to_pylist())
+        replies = clients[chain].ask([(name, [hex(block), *extra[name]]) for name, block in wanted])
+        bodies = pa.array([reply and json.dumps(reply) for reply in replies], pa.string())
+        attempts = pa.repeat(pa.scalar(1, pa.int32()), len(portion))
+        yield portion.append_column("attempt", attempts).append_column("body", bodies)
 
 
 def _fetch_results(
     clients: Mapping[str, RpcClient], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        results = [
-            clients[request["chain"]].call(request["contract"], request["selector"])
-            for request in batch.to_pylist()
-        ]
-        yield batch.append_column("result", pa.array(results, pa.binary()))
+    """Once a node is down, its remaining calls stay unanswered and the other chains go on."""
+    down = set()
+    for chain, portion in _in_portions(clients, batches):
+        calls = list(zip(portion["contract"].to_pylist(), portion["selector"].to_pylist()))
+        outcomes = [(None, False)] * len(calls)
+        if chain not in down:
+            try:
+                outcomes = clients[chain].call(calls)
+            except NodeUnavailable:
+                down.add(chain)
+        results, answered = zip(*outcomes)
+        with_results = portion.append_column("result", pa.array(results, pa.binary()))
+        yield with_results.append_column("answered", pa.array(answered))
 
 
 @dataclass(frozen=True)
 class LiveNodes:
     """Asks each chain's node from the executors.
 
-    A task sends one request at a time, so ``concurrency``, the number of tasks in a job, bounds
-    the load on a node. Tasks may be retried; the requests only read, so that does no harm.
+    A task sends one batch of requests at a time, over one connection, and the library asks a node
+    from one job at a time. So ``concurrency``, the number of tasks in a job, bounds the load on a
+    node. Tasks may be retried; the requests only read, so that does no harm.
     """
 
     spark: SparkSession
@@ -97,24 +168,38 @@ class LiveNodes:
 
     def head(self, chain: str) -> int | None:
         try:
-            return self.clients[chain].head()
+            return self.clients[chain].head() if chain in self.clients else None
         except NodeUnavailable:
             return None
 
-    def replies(self, blocks: BlockRanges, methods: Iterable[Method]) -> DataFrame:
+    def worth_asking(self, chain: str, stretches: list[int], width: int) -> list[int]:
+        return stretches
+
+    def replies(
+        self, blocks: Mapping[str, range], methods: Iterable[Method], only: DataFrame | None = None
+    ) -> DataFrame:
+        methods = list(methods)
         wanted = [
-            self.spark.range(span.start, span.stop, numPartitions=self.concurrency).selectExpr(
-                f"{sql_literal(chain)} AS chain", "id AS block_number"
+            self.spark.range(span.start, span.stop).select(
+                F.lit(chain).alias("chain"),
+                F.col("id").alias("block_number"),
+                F.explode(F.lit([method.name for method in methods])).alias("rpc_method"),
             )
             for chain, span in blocks.items()
             if span
         ]
         if not wanted:
             return literal_table(self.spark, REPLY_COLUMNS, [])
-        fetch = partial(_fetch_replies, dict(self.clients), list(methods))
-        return reduce(DataFrame.unionByName, wanted).mapInArrow(fetch, ddl(REPLY_COLUMNS))
+        ship_package(self.spark)
+        return (
+            _narrowed(reduce(DataFrame.unionByName, wanted), only)
+            .select("chain", "block_number", "rpc_method")
+            .repartition(self.concurrency, "block_number")
+            .mapInArrow(partial(_fetch_replies, dict(self.clients), methods), ddl(REPLY_COLUMNS))
+        )
 
     def call(self, requests: DataFrame) -> DataFrame:
+        ship_package(self.spark)
+        schema = f"{requests.schema.toDDL()}, result binary, answered boolean"
         spread = requests.repartition(self.concurrency, *_CALL)
-        fetch = partial(_fetch_results, dict(self.clients))
-        return spread.select("chain", "contract", "selector").mapInArrow(fetch, ddl(CALL_COLUMNS))
+        return spread.mapInArrow(partial(_fetch_results, dict(self.clients)), schema)

@@ -1,97 +1,130 @@
-"""A small JSON-RPC client with retries, for use inside Spark tasks."""
+"""A small JSON-RPC client with batches and retries, for use inside Spark tasks."""
 
 from __future__ import annotations
 
 import http.client
 import json
 import time
-import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit, urlunsplit
 
 Transport = Callable[[str, str], str]
 """Sends a request body to a URL and returns the reply body, or raises ``OSError``."""
 
+Request = tuple[str, Sequence]
+"""A method and its parameters."""
+
 TIMEOUT_SECONDS = 60
+BATCH_SIZE = 20
 
-# Words in the usual messages for a failed contract. Such a call is not tried again.
-_EXECUTION_FAILURES = ("revert", "opcode", "invalid jump", "out of gas", "stack underflow")
+# Words in the usual messages for a contract that fails. Any other error says nothing about it.
+_EXECUTION_FAILURES = (
+    "revert",
+    "opcode",
+    "invalid jump",
+    "out of gas",
+    "stack underflow",
+    "stack overflow",
+    "write protection",
+    "vm execution error",
+)
 
 
 class NodeUnavailable(RuntimeError):
     """A node gave no proper answer in any attempt."""
 
 
-def post_json(url: str, body: str) -> str:
-    """The transport for real nodes, over HTTP."""
-    request = urllib.request.Request(url, body.encode(), {"Content-Type": "application/json"})
-    try:
-        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as reply:
-            return reply.read().decode(errors="replace")
-    except http.client.HTTPException as error:
-        raise OSError(type(error).__name__) from error
-
-
-def _final_reply(body: str | None) -> dict | None:
-    """The parsed reply, unless asking again might give a better one."""
-    try:
-        reply = json.loads(body or "")
-    except ValueError:
-        return None
-    if not isinstance(reply, dict):
-        return None
+class HttpTransport:
+    """The transport for real nodes. It keeps its connection open, and each task has its own."""
+
+    def __init__(self) -> None:
+        self._connection: http.client.HTTPConnection | None = None
+
+    def __reduce__(self) -> tuple:
+        return HttpTransport, ()
+
+    def __call__(self, url: str, body: str) -> str:
+        parts = urlsplit(url)
+        if self._connection is None:
+            secure = parts.scheme == "https"
+            connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+            self._connection = connect(parts.hostname, parts.port, timeout=TIMEOUT_SECONDS)
+        target = urlunsplit(("", "", parts.path or "/", parts.query, ""))
+        try:
+            headers = {"Content-Type": "application/json"}
+            self._connection.request("POST", target, body.encode(), headers)
+            return self._connection.getresponse().read().decode(errors="replace")
+        except (OSError, http.client.HTTPException) as error:
+            self._connection.close()
+            raise OSError(type(error).__name__) from error
+
+
+def _is_final(reply: dict) -> bool:
+    """Whether asking again cannot give a better reply."""
     error = str(reply.get("error")).lower()
-    contract_failed = any(words in error for words in _EXECUTION_FAILURES)
-    return reply if reply.get("result") is not None or contract_failed else None
+    return reply.get("result") is not None or any(words in error for words in _EXECUTION_FAILURES)
 
 
 @dataclass(frozen=True)
 class RpcClient:
-    """One node. Its URL often holds a key, so it appears in no message."""
+    """One node. Its URL often holds a key, so it appears in no message.
+
+    Callers send up to ``batch_size`` requests at a time. Set it to 1 if the node takes no batches.
+    """
 
     url: str = field(repr=False)
+    batch_size: int = BATCH_SIZE
     max_attempts: int = 5
     first_pause_seconds: float = 0.5
-    transport: Transport = post_json
+    transport: Transport = field(default_factory=HttpTransport)
+
+    def _send(self, requests: list[dict]) -> list[dict]:
+        body = json.dumps(requests if len(requests) > 1 else requests[0])
+        try:
+            parsed = json.loads(self.transport(self.url, body))
+        except (OSError, ValueError):
+            return []
+        replies = parsed if isinstance(parsed, list) else [parsed]
+        return [reply for reply in replies if isinstance(reply, dict)]
+
+    def ask(self, requests: Sequence[Request]) -> list[dict | None]:
+        """Each request's final reply, or None if it got only timeouts, rate limits and the like.
 
-    def attempts(self, method: str, *params) -> Iterator[str | None]:
-        """Each attempt's body, None if there is none, until one is final. The pauses double."""
-        request = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": params})
+        The requests that are still open are sent again, after pauses that double. If the node says
+        nothing at all in any attempt, it is down, and this raises.
+        """
+        waiting = {
+            number: {"jsonrpc": "2.0", "id": number, "method": method, "params": params}
+            for number, (method, params) in enumerate(requests)
+        }
+        final: list[dict | None] = [None] * len(requests)
+        is_alive = False
         for failures in range(self.max_attempts):
             if failures:
                 time.sleep(self.first_pause_seconds * 2 ** (failures - 1))
-            try:
-                body = self.transport(self.url, request)
-            except OSError:
-                body = None
-            yield body
-            if _final_reply(body):
-                return
-
-    def _result(self, method: str, *params) -> str | None:
-        *_, body = self.attempts(method, *params)
-        reply = _final_reply(body)
-        if reply is None:
-            raise NodeUnavailable(f"{method} failed {self.max_attempts} times")
-        return reply.get("result")
+            for reply in self._send(list(waiting.values())):
+                is_alive = True
+                if _is_final(reply) and waiting.pop(reply.get("id"), None):
+                    final[reply["id"]] = reply
+            if not waiting:
+                break
+        if not is_alive:
+            raise NodeUnavailable(f"the node did not answer in {self.max_attempts} attempts")
+        return final
 
     def head(self) -> int:
-        return int(self._result("eth_blockNumber") or "0x0", 16)
+        [reply] = self.ask([("eth_blockNumber", [])])
+        if not (reply and reply.get("result")):
+            raise NodeUnavailable("the node does not tell its latest block")
+        return int(reply["result"], 16)
 
-    def _call(self, contract: bytes, selector: bytes) -> str | None:
-        call = {"to": f"0x{contract.hex()}", "data": f"0x{selector.hex()}"}
-        return self._result("eth_call", call, "latest")
+    def call(self, calls: Sequence[tuple[bytes, bytes]]) -> list[tuple[bytes | None, bool]]:
+        """For each contract and selector: its result, and whether the contract answered at all."""
 
-    def call(self, contract: bytes, selector: bytes) -> bytes | None:
-        """What a contract function returns, or None if it fails.
+        def outcome(reply: dict | None) -> tuple[bytes | None, bool]:
+            result = reply and reply.get("result")
+            return (bytes.fromhex(result.removeprefix("0x")) if result else None), bool(reply)
 
-        An outage raises instead, because a stored null would never be looked up again. Nodes word
-        their errors in many ways, so a call to an empty account tells the two apart. Otherwise one
-        odd contract could hold up its table for good.
-        """
-        try:
-            result = self._call(contract, selector)
-        except NodeUnavailable:
-            self._call(bytes(20), selector)
-            return None
-        return None if result is None else bytes.fromhex(result.removeprefix("0x"))
+        targets = ({"to": f"0x{to.hex()}", "data": f"0x{data.hex()}"} for to, data in calls)
+        return list(map(outcome, self.ask([("eth_call", [each, "latest"]) for each in targets])))

@@ -2,44 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import functools
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from chainmill import datasets
 from chainmill.columns import ADDRESS, I256, U256
 from chainmill.datasets import Dataset
 from chainmill.operators import accounts, balances, metadata, nfts, pools, recipients, standards
-from chainmill.operators.events import Event
+from chainmill.operators.events import POSITION, Event
+from chainmill.operators.ingest import Outcome
 from chainmill.operators.metadata import Dimension
 from chainmill.operators.rollup import Rollup
-from chainmill.storage.table import TableSpec
+from chainmill.storage.layout import TableSpec
 
-RAW_LAYER = "raw"
+RAW_LAYER = Outcome.RAW.value
 DERIVED_LAYER = "derived"
-QUARANTINE_LAYER = "quarantine"
+FINISHED_LAYER = "finished"
 STATE_LAYER = "state"
+WAITING_LAYER = Outcome.WAITING.value
 
 # Jobs compact a chain's table when it has more parts than this.
 MAX_PARTS = 16
 
+# How many blocks one file may span, in tables with many rows per block and in those with few.
+STRETCH_BLOCKS = 10_000
+LONG_STRETCH_BLOCKS = 1_000_000
 
-def _raw_table(dataset: Dataset) -> TableSpec:
-    """The extract's columns, with the block's time as an instant and the amount as a number.
 
-    Extract files come in about block order, so they are loaded without a shuffle. Only the datasets
-    that get their time by a join need to be put back in order.
-    """
+def _raw_table(dataset: Dataset) -> TableSpec:
+    """The extract's columns, with the block's time as an instant and the amount as a number."""
     columns = {"chain": "string", "block_number": "bigint", "timestamp": "timestamp"}
     for name, kind in dataset.columns.items():
         if name == "value_string":
             columns["value"] = U256
         else:
             columns.setdefault(name, kind)
-    joined = "timestamp" not in dataset.columns
-    return TableSpec(dataset.name, RAW_LAYER, columns, dataset.order, shuffle_increments=joined)
+    stretch = LONG_STRETCH_BLOCKS if dataset is datasets.BLOCKS else STRETCH_BLOCKS
+    return TableSpec(dataset.name, RAW_LAYER, columns, dataset.order, stretch_blocks=stretch)
+
+
+def _set_aside(dataset: Dataset, outcome: Outcome) -> TableSpec:
+    """Rows in the form of raw ones. An invalid amount stays the text that it was."""
+    text = {"value_string": "string"} if "value_string" in dataset.columns else {}
+    return replace(RAW[dataset], layer=outcome.value, columns={**RAW[dataset].columns, **text})
 
 
 def _event_table(name: str, event: Event, key: str) -> TableSpec:
-    return TableSpec(name, DERIVED_LAYER, event.columns, (key, "block_number", "log_index"))
+    order = (key, "timestamp", "block_number", "log_index")
+    return TableSpec(name, DERIVED_LAYER, event.columns, order, by_month=True)
 
 
 def _dimension_table(name: str, dimension: Dimension) -> TableSpec:
@@ -59,20 +71,16 @@ def _aggregate_table(
 
 RAW = {dataset: _raw_table(dataset) for dataset in datasets.DATASETS}
 
-# Extract rows with an invalid amount, kept exactly as they came.
+# What a load keeps out of the raw tables: rows with an invalid amount, failed transactions, and
+# in a stream the rows whose block has not come yet.
 QUARANTINE = {
-    dataset: TableSpec(dataset.name, QUARANTINE_LAYER, dataset.columns, dataset.order)
-    for dataset in datasets.DATASETS
-    if "value_string" in dataset.columns
+    dataset: _set_aside(dataset, Outcome.QUARANTINE)
+    for dataset in (datasets.TRANSACTIONS, datasets.NATIVE_TRANSFERS)
 }
+FAILED_TRANSACTIONS = _set_aside(datasets.TRANSACTIONS, Outcome.FAILED)
+WAITING = {dataset: _set_aside(dataset, Outcome.WAITING) for dataset in datasets.FROM_TRACES}
 
-ERC20_TRANSFERS = TableSpec(
-    "erc20_transfers",
-    DERIVED_LAYER,
-    standards.ERC20_TRANSFER.columns,
-    ("contract", "timestamp", "block_number", "log_index"),
-    by_month=True,
-)
+ERC20_TRANSFERS = _event_table("erc20_transfers", standards.ERC20_TRANSFER, "contract")
 ERC721_TRANSFERS = _event_table("erc721_transfers", standards.ERC721_TRANSFER, "contract")
 ERC1155_TRANSFERS = _event_table("erc1155_transfers", standards.ERC1155_TRANSFER, "contract")
 AMM_V2_POOLS = _event_table("amm_v2_pools", standards.V2_PAIR_CREATED, "pool")
@@ -83,6 +91,14 @@ ERC20_META = _dimension_table("erc20_meta", metadata.ERC20_META)
 ERC721_META = _dimension_table("erc721_meta", metadata.ERC721_META)
 AMM_V3_POOLS = _dimension_table("amm_v3_pools", metadata.V3_POOL_TOKENS)
 
+# The keys of each of those tables that a node has not answered all calls for yet.
+WAITING_KEYS = {
+    table: replace(
+        table, layer=WAITING_LAYER, columns={"chain": "string", table.cluster_by[0]: ADDRESS}
+    )
+    for table in (ERC20_META, ERC721_META, AMM_V3_POOLS)
+}
+
 ERC20_BALANCES = _aggregate_table(
     "erc20_balances",
     balances.erc20_balances,
@@ -102,12 +118,20 @@ AMM_V3_STATS = _aggregate_table(
     state={"swap_count": "bigint", "volume0": U256, "volume1": U256},
 )
 
-# The account summary comes as exact state, as state of bounded size, and as finished rows.
+# The account summary is exact with the help of a list of who has sent to whom. Its other form
+# needs no such list, and estimates the recipients.
 ACTIVE_EOA_SUMMARY = _aggregate_table(
     "active_eoa_summary",
     accounts.exact_eoa_summary,
-    keys={"eoa": ADDRESS, "recipient": ADDRESS},
-    state=accounts.STATE_COLUMNS,
+    keys={"eoa": ADDRESS},
+    state={"new_recipients": "bigint", **accounts.STATE_COLUMNS},
+)
+SENDER_RECIPIENTS = TableSpec(
+    "sender_recipients",
+    STATE_LAYER,
+    {"chain": "string", "eoa": ADDRESS, "recipient": ADDRESS},
+    ("eoa", "recipient"),
+    shuffle_increments=False,
 )
 ACTIVE_EOA_SKETCHES = _aggregate_table(
     "active_eoa_sketches",
@@ -115,25 +139,6 @@ ACTIVE_EOA_SKETCHES = _aggregate_table(
     keys={"eoa": ADDRESS},
     state={"recipients": "binary", **accounts.STATE_COLUMNS},
 )
-ACTIVE_EOA_SNAPSHOT = TableSpec(
-    "active_eoa_snapshot",
-    DERIVED_LAYER,
-    {
-        "chain": "string",
-        "eoa": ADDRESS,
-        "number_of_transactions": "bigint",
-        "first_transaction_time": "timestamp",
-        "last_transaction_time": "timestamp",
-        "total_gas_used": "bigint",
-        "total_value_transferred": U256,
-        "average_transaction_value": "double",
-        "max_transaction_value": U256,
-        "min_transaction_value": U256,
-        "number_of_unique_to": "bigint",
-        "number_of_contracts_created": "bigint",
-    },
-    ("eoa",),
-)
 
 DAILY_SENDER_SKETCHES = TableSpec(
     "daily_sender_sketches",
@@ -142,25 +147,57 @@ DAILY_SENDER_SKETCHES = TableSpec(
     ("date",),
 )
 
-# What the stream of native transfers remembers between micro-batches.
+# The block times that a stream remembers for chains without a raw table of blocks.
 BLOCK_TIMES = TableSpec(
     "block_times",
     STATE_LAYER,
     {"chain": "string", "block_number": "bigint", "timestamp": "timestamp"},
     ("block_number",),
+    stretch_blocks=LONG_STRETCH_BLOCKS,
 )
-WAITING_TRANSFERS = TableSpec(
-    "waiting_transfers",
-    STATE_LAYER,
+
+# The inclusive block ranges of each dataset that a chain's node has not answered yet.
+WAITING_BLOCKS = TableSpec(
+    "block_ranges",
+    WAITING_LAYER,
+    {"chain": "string", "dataset": "string", "first_block": "bigint", "last_block": "bigint"},
+    ("dataset", "first_block"),
+)
+
+DEX_TRADES = TableSpec(
+    "dex_trades",
+    DERIVED_LAYER,
     {
-        name: kind
-        for name, kind in RAW[datasets.NATIVE_TRANSFERS].columns.items()
-        if name != "timestamp"
+        "chain": "string",
+        **POSITION,
+        "version": "int",
+        "pool": ADDRESS,
+        "trader": ADDRESS,
+        "zero_for_one": "boolean",
+        "token_in": ADDRESS,
+        "token_out": ADDRESS,
+        "amount_in": U256,
+        "amount_out": U256,
     },
-    datasets.NATIVE_TRANSFERS.order,
+    ("pool", "block_number", "log_index"),
+    by_month=True,
+)
+ERC20_TOP_HOLDERS = TableSpec(
+    "erc20_top_holders",
+    DERIVED_LAYER,
+    {
+        "chain": "string",
+        "contract": ADDRESS,
+        "holder_rank": "int",
+        "address": ADDRESS,
+        "balance": U256,
+        "share": "double",
+    },
+    ("contract", "holder_rank"),
 )
 
 
+@functools.cache
 def hot_contracts(days: int) -> TableSpec:
     """The snapshot of the busiest recipients; each window length has a table of its own."""
     columns = {
@@ -181,10 +218,14 @@ def hot_contracts(days: int) -> TableSpec:
 HOT_CONTRACTS = hot_contracts(recipients.WINDOW_DAYS)
 
 TABLES = {
-    f"{table.layer}.{table.name}": table
+    table.key: table
     for table in (
         *RAW.values(),
         *QUARANTINE.values(),
+        FAILED_TRANSACTIONS,
+        *WAITING.values(),
+        *WAITING_KEYS.values(),
+        WAITING_BLOCKS,
         ERC20_TRANSFERS,
         ERC20_META,
         ERC20_BALANCES,
@@ -199,10 +240,26 @@ TABLES = {
         AMM_V3_STATS,
         ACTIVE_EOA_SUMMARY,
         ACTIVE_EOA_SKETCHES,
-        ACTIVE_EOA_SNAPSHOT,
+        SENDER_RECIPIENTS,
         HOT_CONTRACTS,
         DAILY_SENDER_SKETCHES,
         BLOCK_TIMES,
-        WAITING_TRANSFERS,
+        DEX_TRADES,
+        ERC20_TOP_HOLDERS,
     )
 }
+
+
+def snapshot_windows(keys: Iterable[str]) -> list[int]:
+    """The window lengths of the hot-contract snapshots among these ``<layer>.<name>``."""
+    matches = (re.fullmatch(rf"{DERIVED_LAYER}\.hot_contracts_(\d+)d", key) for key in keys)
+    return [int(match[1]) for match in matches if match]
+
+
+def table_named(key: str) -> TableSpec:
+    """The table with this ``<layer>.<name>``."""
+    if windows := snapshot_windows([key]):
+        return hot_contracts(*windows)
+    if key not in TABLES:
+        raise ValueError(f"unknown table {key}; choose from {sorted(TABLES)}")
+    return TABLES[key]

@@ -1,153 +1,186 @@
-"""Per-chain Parquet tables that are published one whole folder at a time.
+"""Per-chain Parquet tables, each a set of folders that are published whole::
 
-A table is a set of :mod:`parts <chainmill.storage.parts>`::
+    <root>/chain=<chain>/layer=<layer>/table=<name>/part=<id>/
 
-    <root>/chain=<chain>/layer=<layer>/table=<name>/part=<unit>-<start>-<end>/
-
-One Spark job writes the new parts of all chains to a staging folder, and each then appears by a
-single rename.
-
-Published files are never changed or removed. See :meth:`Table.superseded` for reclaiming space.
+The chain's :mod:`manifest <chainmill.storage.manifest>` says which parts count. One Spark job
+writes the new parts of all chains. Published files are never changed or removed; see
+:meth:`Store.superseded` for reclaiming space.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import takewhile
-from urllib.parse import unquote
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainmill.columns import ddl
 from chainmill.files import Files, escape_glob
-from chainmill.functions.dates import UTC_MONTH
-from chainmill.functions.literals import BlockRanges, in_blocks, literal_table
-from chainmill.operators.rollup import Rollup
-from chainmill.storage.parts import (
-    BLOCKS,
-    VERSIONS,
+from chainmill.functions.literals import (
+    BlockRanges,
+    in_blocks,
+    literal_table,
+    spans_of,
+    sql_literal,
+)
+from chainmill.storage.layout import TableSpec
+from chainmill.storage.manifest import (
     ConflictingWrite,
+    Entry,
+    Manifests,
     MicroBatch,
     Part,
-    count_to_merge,
-    visible,
+    chain_folder,
 )
-
-# Tables in block order keep this many consecutive blocks together.
-STRETCH_BLOCKS = 1000
+from chainmill.storage.transaction import STREAM, Transaction
 
 # Merging plain rows only saves on small files, so a part of this size is never rewritten.
 FULL_PART_BYTES = 2**30
 
+# The mark for the block below which batch jobs have given a table all that they found.
+_BATCH_END = "batch_end"
 
-@dataclass(frozen=True, eq=False)
-class TableSpec:
-    """What a table holds and how its files are ordered. ``columns`` starts with ``chain``.
+# A file of a table in block order, by its part, its stretch and its own name.
+_FILE = "substring_index(_metadata.file_path, '/', -3)"
 
-    Every file is sorted by ``cluster_by``. With ``shuffle_increments`` off, new rows stay in the
-    tasks that made them, and files get separate key ranges only when the table is compacted.
-    A table that is ``by_month`` is read with a column ``month``, such as 202401, to prune by.
-    """
 
-    name: str
-    layer: str
-    columns: Mapping[str, str]
-    cluster_by: tuple[str, ...]
-    by_month: bool = False
-    shuffle_increments: bool = True
-    rollup: Rollup | None = None
+def not_withdrawn(parts: Iterable[Part]) -> str:
+    """A SQL filter for the rows of these parts' folders that still count."""
+    files = ", ".join(sql_literal(file) for part in parts for file in part.withdrawn)
+    return f"{_FILE} NOT IN ({files})" if files else "true"
+
+
+def count_to_merge(sizes: Sequence[int], max_parts: int) -> int:
+    """How many of the newest parts to merge into one, given all their sizes, oldest first.
+
+    Where the limit allows it, an old part that is larger than all newer ones together is left
+    alone. So frequent small loads do not rewrite the whole history again and again.
+    """
+    if len(sizes) <= max_parts:
+        return 0
+    kept = 0
+    while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+        kept += 1
+    return len(sizes) - kept
 
 
 class Store:
-    """The tables below one root folder. ``store[spec]`` gives a :class:`Table`."""
+    """The tables below one root folder. ``store[spec]`` gives a :class:`Table`.
+
+    Each chain takes one writing process at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
+        self.manifests = Manifests(self.files)
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
+    def transaction(self, batch: MicroBatch | None = None) -> Transaction:
+        return Transaction(self, batch)
+
+    def table_keys(self) -> list[str]:
+        """The ``<layer>.<name>`` of every table that any chain has."""
+        return sorted({key for each in self.manifests.current().values() for key in each.tables})
 
-def _folder_value(path: str) -> str:
-    return unquote(path.rpartition("=")[2])
+    def superseded(self) -> list[str]:
+        """The folders that no table needs any more. Expire them only while no job is running."""
+        present = self.files.matching(self.root, "chain=*/layer=*/table=*/part=*")
+        entries = (entry for m in self.manifests.current().values() for entry in m.tables.values())
+        needed = {part.name for entry in entries for part in (*entry.parts, *entry.backlog)}
+        hidden = [path for path in present if path.rpartition("/")[2] not in needed]
+        return hidden + self.manifests.superseded()
 
 
 class Table:
-    """One table of a store, across all chains. Each chain's table takes one writer at a time."""
+    """One table of a store, across all chains."""
 
     def __init__(self, store: Store, spec: TableSpec):
+        self.store = store
         self.spec = spec
-        self._spark = store.spark
-        self._files = store.files
-        self._below_chain = f"layer={spec.layer}/table={spec.name}"
-
-    def folder(self, chain: str) -> str:
-        escaped = re.sub(r"[^\w.\x80-\U0010ffff-]", lambda odd: f"%{ord(odd[0]):02X}", chain)
-        return f"{self._files.root}/chain={escaped}/{self._below_chain}"
 
     def path(self, part: Part) -> str:
-        return f"{self.folder(part.chain)}/{part.folder_name}"
+        table = f"layer={self.spec.layer}/table={self.spec.name}"
+        return f"{chain_folder(self.store.root, part.chain)}/{table}/{part.name}"
 
-    def create(self, chains: Iterable[str]) -> None:
-        """Give each chain this table, empty, unless it has it already."""
-        for chain in chains:
-            self._files.make_folder(self.folder(chain))
+    def entries(self) -> dict[str, Entry]:
+        manifests, key = self.store.manifests.current(), self.spec.key
+        return {chain: each.tables[key] for chain, each in manifests.items() if key in each.tables}
 
     def chains(self) -> list[str]:
-        """The chains that have this table."""
-        folders = self._files.matching(self._files.root, f"chain=*/{self._below_chain}")
-        return [_folder_value(path.removesuffix(f"/{self._below_chain}")) for path in folders]
+        """The chains that have this table, even if it is empty."""
+        return list(self.entries())
 
-    def _all_parts(self) -> list[Part]:
-        paths = self._files.matching(self._files.root, f"chain=*/{self._below_chain}/part=*")
-        halves = (path.rpartition(f"/{self._below_chain}/") for path in paths)
-        return [Part.named(_folder_value(chain), name) for chain, _, name in halves]
+    def parts(self) -> dict[str, tuple[Part, ...]]:
+        """The parts of each chain that has any, oldest first."""
+        return {chain: entry.parts for chain, entry in self.entries().items() if entry.parts}
 
-    def parts(self) -> dict[str, list[Part]]:
-        """Each chain's visible parts, oldest first."""
-        return visible(self._all_parts())
+    def marks(self, name: str) -> dict[str, Any]:
+        """What was noted under this name for each chain."""
+        entries = self.entries().items()
+        return {chain: entry.marks[name] for chain, entry in entries if name in entry.marks}
 
-    def superseded(self) -> list[str]:
-        """The folders of hidden parts. They can be expired once no running job reads them."""
-        parts = self._all_parts()
-        shown = visible(parts)
-        return [self.path(part) for part in parts if part not in shown[part.chain]]
+    def backlog(self, chains: Iterable[str]) -> tuple[Part, ...]:
+        """The parts of its source that this table has yet to take in for these chains."""
+        entries = self.entries()
+        return tuple(part for chain in chains for part in entries[chain].backlog)
+
+    def batch_ends(self) -> dict[str, int]:
+        """For each chain, the block at which batch jobs ended and a stream may take over."""
+        return self.marks(_BATCH_END)
+
+    def note_batch_ends(self, change: Transaction, ends: Mapping[str, int]) -> None:
+        reached = self.batch_ends()
+        further = {chain: end for chain, end in ends.items() if end > reached.get(chain, 0)}
+        change.mark(self.spec, _BATCH_END, further)
 
     def next_blocks(self) -> dict[str, int]:
-        """For each chain with any part, the first block that the table does not cover yet."""
-        newest = {chain: parts[-1] for chain, parts in self.parts().items()}
-        for part in newest.values():
-            self._require_unit(part, BLOCKS)
-        return {chain: part.end for chain, part in newest.items()}
+        """Each chain's high-water mark: just above the stored blocks, or where batch jobs ended."""
+        if not self.spec.stretch_blocks:
+            return self.batch_ends()
+        by_chain = self.parts().items()
+        return {chain: max(part.blocks[1] for part in parts) + 1 for chain, parts in by_chain}
 
     def blocks_until(self, ends: Mapping[str, int]) -> dict[str, range]:
-        """For each given chain, the blocks below its end that the table does not cover yet."""
+        """For each given chain, the blocks from its high-water mark to its end, for a batch job."""
+        if streamed := sorted(self.marks(STREAM).keys() & ends.keys()):
+            raise ConflictingWrite(f"a stream has taken over {self.spec.key} of {streamed}")
         starts = self.next_blocks()
         return {chain: range(starts.get(chain, 0), end) for chain, end in ends.items()}
 
-    def read(self, blocks: BlockRanges | None = None) -> DataFrame:
-        """The stored rows as of now, or only those in the given block ranges."""
+    def parts_with(self, blocks: BlockRanges | None) -> list[Part]:
+        """The parts that may have rows in the block ranges, or all parts."""
         parts = [part for of_chain in self.parts().values() for part in of_chain]
         if blocks is None:
-            return self._read(parts)
-        wanted = [
-            part
-            for part in parts
-            if (span := blocks.get(part.chain))
-            and (part.unit != BLOCKS or part.overlaps(span.start, span.stop))
-        ]
-        return self._read(wanted).where(in_blocks(blocks))
+            return parts
+        return [p for p in parts if any(map(p.may_hold, spans_of(blocks.get(p.chain, ()))))]
+
+    def read(self, blocks: BlockRanges | None = None) -> DataFrame:
+        """The stored rows as of now, or only those in the given block ranges."""
+        rows = self.read_parts(self.parts_with(blocks))
+        return rows if blocks is None else rows.where(in_blocks(blocks))
+
+    def read_parts(self, parts: Sequence[Part], with_file: bool = False) -> DataFrame:
+        """The rows of these parts, and on request the ``file`` that holds each."""
+        spark = self.store.spark
+        columns = {**self.spec.columns, **({"month": "int"} if self.spec.by_month else {})}
+        if not parts:
+            return literal_table(spark, columns, []).limit(0)
+        reader = spark.read.schema(ddl(columns | {"part": "string"}))
+        paths = [escape_glob(self.path(part)) for part in parts]
+        rows = reader.option("basePath", self.store.root).parquet(*paths)
+        if any(part.withdrawn for part in parts):
+            rows = rows.where(not_withdrawn(parts))
+        return rows.selectExpr(*columns, *[f"{_FILE} AS file"] * with_file)
 
     def current(self) -> DataFrame:
         """The table as its users see it: partial aggregates are merged and finished."""
         by_chain = self.parts().values()
-        rows = self._read([part for parts in by_chain for part in parts])
+        rows = self.read_parts([part for parts in by_chain for part in parts])
         rollup = self.spec.rollup
         if rollup is None:
             return rows
@@ -155,166 +188,23 @@ class Table:
             rows = rollup.merge(rows)
         return rollup.finish(rows)
 
-    def _read(self, parts: list[Part]) -> DataFrame:
-        columns = {**self.spec.columns, **({"month": "int"} if self.spec.by_month else {})}
-        if not parts:
-            return literal_table(self._spark, columns, []).limit(0)
-        reader = self._spark.read.schema(ddl(columns)).option("basePath", self._files.root)
-        rows = reader.parquet(*(escape_glob(self.path(part)) for part in parts))
-        return rows.selectExpr(*columns)
-
-    def append(self, rows: DataFrame) -> dict[str, int]:
-        """Add rows from above each chain's highest stored block. Returns how many were added.
-
-        A part ends right after its highest block, so the high-water mark is known without a scan.
-        """
-        starts = self.next_blocks()
-        with self._staged(rows, increment=True) as staged:
-            if not staged:
-                return {}
-            staging = next(iter(staged.values())).rpartition("/")[0]
-            written = (
-                self._spark.read.schema("chain string, block_number bigint")
-                .parquet(escape_glob(staging))
-                .groupBy("chain")
-                .agg(F.min("block_number"), F.max("block_number"), F.count("block_number"))
-                .collect()
-            )
-            parts = {}
-            for chain, lowest, highest, _ in written:
-                start = starts.get(chain, 0)
-                if lowest < start:
-                    raise ConflictingWrite(f"{self.folder(chain)} already covers block {lowest}")
-                parts[Part(chain, BLOCKS, start, highest + 1)] = staged[chain]
-            self._publish(parts)
-        return {chain: count for chain, _, _, count in written}
-
-    def extend(self, rows: DataFrame, blocks: BlockRanges) -> None:
-        """Add the rows derived from the given block ranges. A range without rows counts too."""
-        with self._staged(rows, increment=True) as staged:
-            self._publish(
-                {
-                    Part(chain, BLOCKS, span.start, span.stop): staged.get(chain)
-                    for chain, span in blocks.items()
-                    if span
-                }
-            )
-
-    def append_pieces(
-        self, rows: DataFrame, unit: str, ends: Mapping[tuple[str, int], int] | None = None
-    ) -> None:
-        """Add many parts with one job. Column ``piece`` holds the start of each row's part.
-
-        ``ends`` gives the end for each chain and start. Without it, every part is one unit long.
-        """
-        with self._staged(rows, "piece") as staged:
-            parts = {}
-            for chain, folder in staged.items():
-                for path in self._files.matching(folder, "piece=*"):
-                    start = int(_folder_value(path))
-                    end = ends[chain, start] if ends else start + 1
-                    parts[Part(chain, unit, start, end)] = path
-            self._publish(parts)
-
-    def append_batch(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Add the rows of a micro-batch, except for chains that have them from an earlier try."""
-        with self._staged(rows, increment=True) as staged:
-            self._publish(
-                {
-                    Part(chain, batch.stream, batch.number, batch.number + 1): path
-                    for chain, path in staged.items()
-                }
-            )
-
-    def replace(
-        self, rows: DataFrame, chains: Iterable[str] | None = None, batch: MicroBatch | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, chains: Iterable[str] | None = None) -> None:
         """Replace all rows of the given chains, by default of every chain."""
-        versions = {chain: parts[-1].end for chain, parts in self.parts().items()}
-
-        def new_part(chain: str) -> Part:
-            if batch:
-                return Part(chain, batch.stream, 0, batch.number + 1)
-            return Part(chain, VERSIONS, 0, versions.get(chain, 0) + 1)
-
-        with self._staged(rows) as staged:
-            replaced = {*versions, *staged} if chains is None else chains
-            self._publish({new_part(chain): staged.get(chain) for chain in replaced})
+        with self.store.transaction() as change:
+            change.replace(self.spec, rows, chains)
 
     def compact(self, max_parts: int = 1) -> None:
         """Merge the newest parts of each chain with more than ``max_parts``, unseen by readers."""
-        runs = []
-        for parts in self.parts().values():
-            if len(parts) <= max_parts:
-                continue
-            newest_first = (self._files.size(self.path(part)) for part in reversed(parts))
-            if not self.spec.rollup:
-                newest_first = takewhile(lambda size: size < FULL_PART_BYTES, newest_first)
-            if count := count_to_merge([*newest_first][::-1], max_parts):
-                runs.append(parts[-count:])
-        if not runs:
-            return
-        rows = self._read([part for run in runs for part in run])
-        with self._staged(self.spec.rollup.merge(rows) if self.spec.rollup else rows) as staged:
-            self._publish(
-                {
-                    Part(first.chain, first.unit, first.start, last.end): staged.get(first.chain)
-                    for first, *_, last in runs
-                }
-            )
-
-    def _distributed(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """Share rows out to the writing tasks, so that Parquet's statistics can skip most files.
-
-        Block stretches are even enough to be hashed, which needs no sampling pass. Other keys are
-        cut into sampled ranges. That spreads a busy contract over many tasks, and the partition
-        that a row came from does the same for masses of copies of one row.
-        """
-        if self.spec.cluster_by[0] == "block_number":
-            stretches = rows.selectExpr("*", f"block_number DIV {STRETCH_BLOCKS} AS stretch")
-            return stretches.hint("rebalance", *folders, "stretch").drop("stretch")
-        traced = rows.withColumn("origin", F.spark_partition_id())
-        return traced.repartitionByRange(*folders, *self.spec.cluster_by, "origin").drop("origin")
-
-    @contextmanager
-    def _staged(
-        self, rows: DataFrame, *split_by: str, increment: bool = False
-    ) -> Iterator[dict[str, str]]:
-        """Write rows out of sight and yield each chain's folder."""
-        folders = ["chain", *split_by]
-        selected = [*self.spec.columns, *split_by]
-        if self.spec.by_month:
-            folders.append("month")
-            selected.append(f"{UTC_MONTH} AS month")
-        rows = rows.selectExpr(*selected)
-        if self.spec.shuffle_increments or not increment:
-            rows = self._distributed(rows, folders)
-        clustered = rows.sortWithinPartitions(*folders, *self.spec.cluster_by)
-        staging = self._files.new_folder(f"_staging/{self.spec.name}")
-        try:
-            clustered.write.partitionBy(*folders).parquet(staging)
-            yield {_folder_value(path): path for path in self._files.matching(staging, "chain=*")}
-        finally:
-            self._files.discard(staging)
-
-    def _publish(self, staged: Mapping[Part, str | None]) -> None:
-        """Move staged folders into the table, oldest first, so that a stop leaves no hole."""
-        published = self.parts()
-        for part in sorted(staged, key=lambda part: (part.chain, part.start)):
-            present = published.get(part.chain, [])
-            if present:
-                self._require_unit(present[-1], part.unit)
-            if any(old.covers(part) for old in present):
-                continue
-            if any(old.overlaps(part.start, part.end) and not part.covers(old) for old in present):
-                raise ConflictingWrite(f"{self.path(part)} overlaps a part of another writer")
-            if staged[part]:
-                self._files.rename(staged[part], self.path(part))
-            else:
-                self._files.make_folder(self.path(part))
-
-    def _require_unit(self, part: Part, unit: str) -> None:
-        if part.unit != unit:
-            raise ConflictingWrite(
-                f"{self.folder(part.chain)} counts its progress in {part.unit}, not in {unit}"
-            )
+        with self.store.transaction() as change:
+            merged: list[Part] = []
+            for parts in self.parts().values():
+                if len(parts) <= max_parts:
+                    continue
+                newest_first = (self.store.files.size(self.path(part)) for part in reversed(parts))
+                if not self.spec.rollup:
+                    newest_first = takewhile(lambda size: size < FULL_PART_BYTES, newest_first)
+                if count := count_to_merge([*newest_first][::-1], max_parts):
+                    merged += parts[-count:]
+            if merged:
+                rows, rollup = self.read_parts(merged), self.spec.rollup
+                change.rewrite(self.spec, merged, rollup.merge(rows) if rollup else rows)

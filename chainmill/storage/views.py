@@ -1,22 +1,102 @@
-"""A store for people who write SQL."""
+"""A store for people who write SQL. Views show their table as it was when they were made."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from chainmill.columns import spark_type
+from chainmill.files import escape_glob
 from chainmill.functions import wide
+from chainmill.functions.literals import in_chains, sql_literal
+from chainmill.plans.parallel import for_each
 from chainmill.storage import catalog
-from chainmill.storage.table import Store
+from chainmill.storage.layout import TableSpec
+from chainmill.storage.table import Store, Table, not_withdrawn
+
+_SOURCE_VERSION = "source_version"
+
+
+def stored_tables(store: Store, *layers: str) -> list[TableSpec]:
+    """The tables that the store has in these layers."""
+    keys = (key for key in store.table_keys() if key.partition(".")[0] in layers)
+    return [catalog.table_named(key) for key in keys]
+
 
+def public_tables(store: Store) -> list[TableSpec]:
+    return stored_tables(store, catalog.RAW_LAYER, catalog.DERIVED_LAYER)
 
-def register_views(store: Store) -> list[str]:
-    """Make each existing table a temporary view ``<layer>_<name>``, and return the names.
 
-    A view shows the table as it is now, with partial aggregates merged. The SQL functions of
-    :func:`chainmill.functions.wide.register` come with it.
+def register_views(store: Store) -> None:
+    """Make each table a temporary view ``<layer>_<name>`` over all chains.
+
+    The SQL functions of :func:`chainmill.functions.wide.register` come with them.
     """
     wide.register(store.spark)
-    names = []
-    for spec in catalog.TABLES.values():
-        if store[spec].chains():
-            names.append(f"{spec.layer}_{spec.name}")
-            store[spec].current().createOrReplaceTempView(names[-1])
-    return names
+    for spec in stored_tables(store, *{table.layer for table in catalog.TABLES.values()}):
+        store[spec].current().createOrReplaceTempView(f"{spec.layer}_{spec.name}")
+
+
+def database_name(chain: str, layer: str) -> str:
+    """``<chain>_<layer>``, with a code for each character that Spark refuses or changes there."""
+    return re.sub(r"[^a-z0-9_]", lambda odd: f"_{ord(odd[0]):x}_", chain) + f"_{layer}"
+
+
+def _finished(table: Table) -> Table:
+    """The table of an aggregate's final values, written anew for the chains that changed."""
+    store, spec, columns = table.store, table.spec, dict(table.current().dtypes)
+    finished = store[TableSpec(spec.name, catalog.FINISHED_LAYER, columns, spec.cluster_by)]
+    with store.transaction() as change:
+        done = finished.marks(_SOURCE_VERSION)
+        versions = {chain: entry.version for chain, entry in table.entries().items()}
+        if stale := {chain: at for chain, at in versions.items() if done.get(chain) != at}:
+            change.replace(finished.spec, table.current().where(in_chains(stale)), stale)
+            change.mark(finished.spec, _SOURCE_VERSION, stale)
+    return finished
+
+
+def _view_query(table: Table, chain: str) -> str:
+    columns = {**table.spec.columns, **({"month": "int"} if table.spec.by_month else {})}
+    if not (parts := table.parts().get(chain)):
+        nulls = (f"CAST(NULL AS {spark_type(kind)}) AS `{name}`" for name, kind in columns.items())
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+    listed = [f"{sql_literal(chain)} AS chain", *(f"`{name}`" for name in [*columns][1:])]
+    return " UNION ALL ".join(
+        f"SELECT {', '.join(listed)}"
+        f" FROM parquet.`{escape_glob(table.path(part)).replace('`', '``')}`"
+        f" WHERE {not_withdrawn([part])}"
+        for part in parts
+    )
+
+
+def open_databases(store: Store, tables: Iterable[TableSpec] | None = None) -> None:
+    """Offer each chain's tables in Spark's catalog, as databases ``<chain>_raw`` and ``_derived``.
+
+    It needs nothing but the store, so any later job can call it, with or without a metastore. The
+    views of an aggregate read its final values, which the first call after a change stores.
+    """
+    spark, tables = store.spark, public_tables(store) if tables is None else list(tables)
+    names = {database_name(chain, spec.layer) for spec in tables for chain in store[spec].chains()}
+    for name in names:
+        # Dropping a database removes its location, which must therefore hold no table's files.
+        location = f"{store.root}/_databases/{name}".replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+
+    def offer(spec: TableSpec) -> None:
+        source = _finished(store[spec]) if spec.rollup else store[spec]
+        for chain in store[spec].chains():
+            view = f"`{database_name(chain, spec.layer)}`.{spec.name}"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_view_query(source, chain)}")
+
+    for_each(spark, tables, offer)
+
+
+def read_by_name(store: Store, spec: TableSpec) -> DataFrame:
+    """A table's rows of all chains, through the views of :func:`open_databases`."""
+    names = (f"`{database_name(chain, spec.layer)}`.{spec.name}" for chain in store[spec].chains())
+    if views := [store.spark.table(name) for name in names]:
+        return reduce(DataFrame.unionByName, views)
+    return store[spec].current()

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as extract files arrive.
 
 Holders, senders and days never expire and no row is too late, so there are no watermarks and the
-aggregates do not live in Spark's state store. Each micro-batch is published as a part named after
-it, which makes a replay harmless, and partial aggregates are merged on read.
+aggregates do not live in Spark's state store. Each micro-batch is one transaction, which makes a
+replay harmless, and partial aggregates are merged on read. A stream takes over a table that batch
+jobs have filled at the block where they ended.
 """

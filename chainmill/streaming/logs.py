@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chainmill import datasets
 from chainmill.operators import ingest
 from chainmill.plans import decoding
 from chainmill.plans.parallel import for_each
+from chainmill.scratch import cached
 from chainmill.storage import catalog
-from chainmill.storage.parts import MicroBatch
-from chainmill.storage.table import Store, TableSpec
+from chainmill.storage.layout import TableSpec
+from chainmill.storage.manifest import MicroBatch
+from chainmill.storage.table import Store
 from chainmill.streaming import runner
 
 # Each aggregate with the event table whose rows it folds.
@@ -36,17 +40,39 @@ def follow_logs(
     An aggregate is fed from the decoded rows of the same micro-batch, not from a second stream over
     the event table. A table that joins later needs a stream with a new ``name`` to get the history.
     """
-    sources = {table: AGGREGATES.get(table, table) for table in tables}
-    event_tables = list(dict.fromkeys(sources.values()))
+    tables = list(tables)
+    event_tables = [table for table in tables if table not in AGGREGATES]
+    aggregates = {table: AGGREGATES[table] for table in tables if table in AGGREGATES}
+    # These read back what their event table has just written. The others need the logs cached.
+    chained = [
+        table
+        for table, source in aggregates.items()
+        if source in tables and store[table].batch_ends() == store[source].batch_ends()
+    ]
+    passes = bool(event_tables) + len(aggregates) - len(chained)
+    is_stored = " OR ".join(
+        f"(destination = '{table.key}' AND {runner.is_backfilled(store[table])})"
+        for table in event_tables
+    )
 
     def write(new_logs: DataFrame, batch: MicroBatch) -> None:
-        with decoding.decoded(new_logs, event_tables, wrapped_native) as rows:
-            for_each(
-                new_logs.sparkSession,
-                sources,
-                lambda table: runner.add_batch(store[table], rows[sources[table]], batch),
-            )
+        def fold_in(table: TableSpec) -> None:
+            if table in chained:
+                events = change.new_rows(aggregates[table])
+            else:
+                decoded = decoding.decoder_of(aggregates[table], wrapped_native)(new_logs)
+                events = runner.after_backfill(store[table], decoded)
+            change.append(table, table.rollup.partial(events))
+
+        with cached(new_logs) if passes > 1 else nullcontext(), store.transaction(batch) as change:
+            if event_tables:
+                rows = decoding.event_rows(new_logs, event_tables, wrapped_native)
+                change.distribute(event_tables, rows.where(f"NOT ({is_stored})"))
+            for_each(new_logs.sparkSession, aggregates, fold_in)
+        for table in tables:
+            store[table].compact(catalog.MAX_PARTS)
 
     # A filter reaches the Parquet scan only from here, not from inside the micro-batch.
-    relevant = decoding.logs_for(ingest.raw_logs(logs), event_tables)
-    return runner.start(relevant, store, name, write, interval)
+    relevant = decoding.logs_for(logs, dict.fromkeys([*event_tables, *aggregates.values()]))
+    checked = ingest.raw_logs(ingest.require_values(relevant, datasets.LOGS))
+    return runner.start(checked, store, name, write, interval)

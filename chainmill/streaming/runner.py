@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chainmill.storage import catalog
-from chainmill.storage.parts import MicroBatch
+from chainmill.functions.literals import in_blocks
+from chainmill.storage.manifest import MicroBatch
 from chainmill.storage.table import Store, Table
 
 
@@ -41,8 +41,10 @@ def start(
     )
 
 
-def add_batch(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
-    """Add a micro-batch to a table, as partial rows if it is an aggregate, and bound its parts."""
-    rollup = table.spec.rollup
-    table.append_batch(rollup.partial(rows) if rollup else rows, batch)
-    table.compact(catalog.MAX_PARTS)
+def is_backfilled(table: Table) -> str:
+    """A SQL filter for the blocks that batch jobs gave a table before a stream took it over."""
+    return in_blocks({chain: range(end) for chain, end in table.batch_ends().items()})
+
+
+def after_backfill(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {is_backfilled(table)}")

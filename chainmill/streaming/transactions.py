@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chainmill import datasets
 from chainmill.operators import ingest
 from chainmill.storage import catalog
+from chainmill.storage.manifest import MicroBatch
 from chainmill.storage.table import Store
 from chainmill.streaming import runner
 
@@ -17,9 +17,16 @@ def follow_senders(
     transactions: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Fold each micro-batch into one row of bounded size per sender."""
+    table = store[catalog.ACTIVE_EOA_SKETCHES]
+
+    def fold_in(rows: DataFrame, batch: MicroBatch) -> None:
+        with store.transaction(batch) as change:
+            change.append(table.spec, table.spec.rollup.partial(rows))
+        table.compact(catalog.MAX_PARTS)
+
+    checked = ingest.require_values(transactions, datasets.TRANSACTIONS)
     # Columns are pruned only from here, not from inside the micro-batch, and call data is large.
-    narrow = ingest.raw_transactions(transactions).select(
+    narrow = runner.after_backfill(table, ingest.raw_transactions(checked)).select(
         "chain", "timestamp", "from_address", "to_address", "contract_address", "gas_used", "value"
     )
-    fold = partial(runner.add_batch, store[catalog.ACTIVE_EOA_SKETCHES])
-    return runner.start(narrow, store, "senders", fold, interval)
+    return runner.start(narrow, store, "senders", fold_in, interval)

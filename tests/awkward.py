@@ -191,13 +191,51 @@ class _Builder:
                 traces.append(trace)
         return [trace | {"error": self.pick([None] * 7 + ["Reverted"])} for trace in traces]
 
-    def record(self, place: dict, method: str, result) -> None:
+    def record(self, place: dict, method: str, result, table: str = "node_replies") -> None:
         for attempt in range(1, self.pick([2, 2, 3, 4])):
             body = reply_body(result, upper_case=self.sometimes(0.3))
             broken = [None, "", body[:-1], body[: len(body) // 2], reply_body(None), BUSY_BODY]
             if self.sometimes(0.25):
                 body = self.pick(broken + [reply_body([])] * isinstance(result, list))
-            self.add("node_replies", place | dict(rpc_method=method, attempt=attempt, body=body))
+            self.add(table, place | dict(rpc_method=method, attempt=attempt, body=body))
+
+    def creation_traces(self, chain: str, number: int) -> None:
+        traces = []
+        for index in range(3):
+            for path in [[], *self.random.sample([[0], [0, 0], [1], [1, 0], [10], [2]], 4)]:
+                action = {"from": self.person(), "init": self.pick([None, b"", b"\xab"])}
+                result = {"address": self.pick([None, *MADE[:3]]), "code": self.pick([None, b"\1"])}
+                trace = {"type": self.pick(["create", "create", "call"]), "action": action}
+                trace |= {"result": self.pick([result] * 5 + [None]), "traceAddress": path}
+                trace |= {"error": self.pick([None] * 7 + ["Reverted"])}
+                traces.append(trace | {"transactionHash": make.digest(number, index)})
+        self.random.shuffle(traces)
+        place = {"chain": chain, "block_number": number}
+        self.record(place, "trace_block", traces, "trace_replies")
+
+    def polls(self, chain: dict, numbers: list[int]) -> None:
+        """Heads that fall or are missing, and calls that are answered late, twice or never."""
+        heads = [numbers[len(numbers) // 2], self.pick([numbers[1], None]), numbers[-1]]
+        for poll, block in enumerate(heads, start=1):
+            head = block and block + chain["safe_block_margin"]
+            self.add("node_heads", {"chain": chain["chain"], "poll": poll, "head_block": head})
+        calls = {
+            (row["contract"], row["selector"]): row
+            for row in self.tables["call_results"]
+            if row["chain"] == chain["chain"]
+        }
+        for call in calls.values():
+            for attempt in range(1, 5):
+                outcome = self.pick(["ok", "ok", "ok", "reverted", "timeout", "busy"])
+                result = call["result"] if outcome == "ok" else None
+                self.add("node_calls", call | dict(attempt=attempt, outcome=outcome, result=result))
+
+    def repair_ranges(self, chain: str, numbers: list[int]) -> None:
+        for _ in range(len(numbers) // 3):
+            first = self.pick(numbers)
+            span = {"first_block": first, "last_block": first + self.pick([-1, 0, 2, 4000])}
+            missed = self.random.sample(ALL_DATASETS, self.pick([0, 1, 1, 2, 5]))
+            self.add("repair_ranges", {"chain": chain, "missed": missed, **span})
 
     def call_results(self, chain: str) -> None:
         for token in [ZERO, *TOKENS]:
@@ -309,6 +347,11 @@ def build(folder: Path, seed: int = 1) -> str:
         make.chain("unborn", head_block=0),
         make.chain("young", head_block=30, wrapped_native=COIN),
     ]
+    for chain, numbers in zip(chains, (main, second, digits)):
+        builder.polls(chain, numbers[:16])
+        builder.repair_ranges(chain["chain"], numbers)
+        for number in numbers[-6:]:
+            builder.creation_traces(chain["chain"], number)
     for rows in builder.tables.values():
         builder.random.shuffle(rows)
     halves = {name: rows[::2] for name, rows in builder.tables.items()}

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from chainmill.session import get_session
-from chainmill.storage.table import Store, Table
+from chainmill.storage.table import Store
+from chainmill.storage.transaction import Transaction
 from tests import awkward
 
 
@@ -29,14 +30,20 @@ def spark():
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,23 +76,38 @@ def configure(spark):
 
 @pytest.fixture
 def stopped_at(monkeypatch):
-    """A context in which a job is stopped after a table has published so many more parts."""
-    publish = Table._publish
+    """A context in which a job is stopped after it has changed a table for so many chains."""
+    publish = Transaction._publish
 
     @contextmanager
-    def stop(table_name: str, parts_allowed: int = 0):
-        allowance = iter(range(parts_allowed))
+    def stop(table_name: str, changes_allowed: int = 0):
+        allowance = iter(range(changes_allowed))
 
-        def publish_some(table, staged):
-            if table.spec.name != table_name:
-                return publish(table, staged)
-            for part in sorted(staged, key=lambda part: (part.chain, part.start)):
-                if next(allowance, None) is None:
-                    raise OSError("stopped by the test")
-                publish(table, {part: staged[part]})
+        def publish_some(transaction, chain, edits):
+            changed = [key.partition(".")[2] for key, edit in edits.items() if edit.changes_parts]
+            if table_name in changed and next(allowance, None) is None:
+                raise OSError("stopped by the test")
+            publish(transaction, chain, edits)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Table, "_publish", publish_some)
+            patch.setattr(Transaction, "_publish", publish_some)
             yield
 
     return stop
+
+
+@pytest.fixture
+def counted(spark):
+    """Wraps rows so that each time a job reads one adds 1 to the counter that comes with them."""
+
+    def count(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def tally(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(tally, rows.schema), reads
+
+    return count

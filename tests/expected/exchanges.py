@@ -1,5 +1,7 @@
 """Pools, trades and prices."""
 
+from collections import deque
+from fractions import Fraction
 from itertools import pairwise
 
 from tests import made_up
@@ -129,3 +131,24 @@ def amm_v3_pool_registry(world):
         fee = log.topic3 and str(int.from_bytes(log.topic3))
         spacing = (word(log, 0) + 2**31) % 2**32 - 2**31
         yield *key, log.address, *(own or told for own, told in claims), fee, spacing, status
+
+
+def trader_profits(world):
+    traded = [trade for trades in world.pricing.values() for trade in trades if trade.trader]
+    for key, trades in grouped(traded, "chain", "trader", "token").items():
+        lots, matched, unmatched, cost, proceeds = deque(), 0, 0, 0, 0
+        for trade in trades:
+            units, price = trade.units, Fraction(trade.native, trade.units)
+            if trade.token == trade.token_out:
+                lots.append((units, price))
+                continue
+            while units and lots:
+                held, paid = lots.popleft()
+                used = min(held, units)
+                lots.extendleft([(held - used, paid)] * (held > used))
+                units, matched = units - used, matched + used
+                cost, proceeds = cost + used * paid, proceeds + used * price
+            unmatched += units
+        amounts = matched, unmatched, sum(held for held, _ in lots)
+        values = cost, proceeds - cost, sum(held * paid for held, paid in lots)
+        yield *key, len(trades), *map(str, amounts), *map(float, values)

@@ -1,11 +1,14 @@
 """Extraction, loading and the refresh of whole stores."""
 
+import hashlib
 import json
 from decimal import Decimal
 from itertools import pairwise
 
+from chainmill.storage.views import database_name
 from tests.expected import accounts, events, exchanges, tokens
-from tests.expected.world import ZERO, fields, plus
+from tests.expected.world import ZERO, Row, fields, plus
+from tests.made_up import SCHEMAS, SELECTORS
 
 DERIVED = {
     "erc20_transfers": ("token", events.erc20_transfers),
@@ -102,9 +105,9 @@ def refresh_derived_tables(world):
                     yield chain, run, family, name, len(list(build(seen)))
 
 
-def usable_results(world, method):
+def usable_results(world, method, table="node_replies"):
     results = {}
-    for row in sorted(world.table("node_replies"), key=lambda row: row.attempt):
+    for row in sorted(world.table(table), key=lambda row: row.attempt):
         if row.rpc_method == method and row.block_number < world.safe_end(row.chain):
             try:
                 result = json.loads(row.body or "").get("result")
@@ -115,13 +118,17 @@ def usable_results(world, method):
     return results
 
 
-def fully_answered(world):
-    blocks = usable_results(world, "eth_getBlockByNumber")
-    lists = [usable_results(world, method) for method in ("eth_getBlockReceipts", "trace_block")]
+def fully_answered(world, methods=("eth_getBlockReceipts", "trace_block")):
+    def has_all(block, entries):
+        roots = (entry for entry in entries if not entry.get("traceAddress"))
+        found = [_bytes(entry, "transactionHash") for entry in roots]
+        return all(_bytes(sent, "hash") in found for sent in block["transactions"])
+
+    lists = [usable_results(world, method) for method in methods]
     return {
         key
-        for key, block in blocks.items()
-        if all(key in each and len(each[key]) >= len(block["transactions"]) for each in lists)
+        for key, block in usable_results(world, "eth_getBlockByNumber").items()
+        if all(key in each and has_all(block, each[key]) for each in lists)
     }
 
 
@@ -229,3 +236,114 @@ def extract_native_transfers(world):
                 continue
             place = *_bytes(trace, "transactionHash"), trace.get("transactionPosition"), index
             yield *key, *place, *ends, str(int(action["value"], 16))
+
+
+def extract_contracts(world):
+    for key, traces in usable_results(world, "trace_block", "trace_replies").items():
+        failures = [trace for trace in traces if trace.get("error") is not None]
+        roots = (trace for trace in traces if not trace["traceAddress"])
+        senders = {_bytes(root, "transactionHash")[0]: root["action"] for root in roots}
+        for index, trace in enumerate(trace for trace in traces if trace["type"] == "create"):
+            made, code = _bytes(trace.get("result") or {}, "address", "code")
+            if made is None or any(_undoes(failed, trace) for failed in failures):
+                continue
+            [sent] = _bytes(trace, "transactionHash")
+            factory, init = _bytes(trace["action"], "from", "init")
+            init, code = init or b"", code or b""
+            parties = made, *_bytes(senders.get(sent, {}), "from"), factory
+            of_init, of_code = (hashlib.sha256(each).digest() for each in (init, code))
+            yield *key, sent, index, *parties, init, code, of_init, len(init), len(code), of_code
+
+
+FETCHED = {
+    "blocks": (extract_blocks, []),
+    "transactions": (extract_transactions, ["eth_getBlockReceipts"]),
+    "logs": (extract_logs, ["eth_getBlockReceipts"]),
+    "native_transfers": (extract_native_transfers, ["trace_block"]),
+    "contracts": (extract_contracts, ["trace_block"]),
+}
+GETTERS = {
+    "erc20_meta": ["name", "symbol", "decimals"],
+    "erc721_meta": ["name", "symbol"],
+    "amm_v3_pools": ["token0", "token1"],
+}
+
+
+def live_node_sync(world):
+    done, extracts = {name: set() for name in FETCHED}, {f"evm_{name}": [] for name in FETCHED}
+    for run in (1, 2, 3):
+        heads = {row.chain: row.head_block for row in world.table("node_heads") if row.poll == run}
+        chains = [plus(row, head_block=heads.get(row.chain)) for row in world.table("chains")]
+        replies = [row for row in world.table("node_replies") if row.attempt <= run]
+        polled = world.replaced(chains=chains, node_replies=replies, trace_replies=replies)
+        for name, (extract, methods) in FETCHED.items():
+            new = fully_answered(polled, methods) - done[name]
+            done[name] |= new
+            columns = [column for column in SCHEMAS[f"evm_{name}"].names if column != "success"]
+            rows = (dict(zip(columns, row)) for row in extract(polled) if row[:2] in new)
+            extracts[f"evm_{name}"] += [Row(**row, success=True) for row in rows]
+        answered = {
+            (row.chain, row.contract, row.selector)
+            for row in world.table("node_calls")
+            if row.attempt <= run and row.outcome in ("ok", "reverted")
+        }
+        stored = polled.replaced(**extracts)
+        for chain, layer, name, count in refresh_chains(stored):
+            end, waiting = stored.safe_end(chain), 0
+            if layer == "raw":
+                waiting = max(end, 0) - sum(at == chain and n < end for at, n in done[name])
+            elif name in GETTERS:
+                keys = (row[:2] for row in DERIVED[name][1](loaded(stored, chain)[1]))
+                calls = ({(*key, SELECTORS[getter]) for getter in GETTERS[name]} for key in keys)
+                waiting = sum(not each <= answered for each in calls)
+                count -= waiting
+            yield chain, run, name, count, waiting
+
+
+def changes_between(before, after):
+    """The row counts of two worlds' stores, and the aggregate rows in which they differ."""
+    items = {
+        "erc20_balances": lambda row: (row[1:3], row[3:]),
+        "amm_v3_stats": lambda row: (row[1:3], row[3:]),
+        "active_eoa_summary": lambda row: (row[1:2], [row[2], row[6], row[10]]),
+    }
+
+    def listed(values):
+        return ",".join(v.hex().upper() if isinstance(v, bytes) else str(v) for v in values)
+
+    def stock(world):
+        found = {}
+        for chain, _, name, count in refresh_chains(world):
+            found[chain, name, "rows"] = str(count)
+            for row in DERIVED[name][1](loaded(world, chain)[1]) if name in items else ():
+                key, value = map(listed, items[name](row))
+                found[chain, name, key] = value
+        return found
+
+    old, new = stock(before), stock(after)
+    rows = ((*key, old.get(key), new.get(key)) for key in old | new)
+    return [row for row in rows if row[2] == "rows" or row[3] != row[4]]
+
+
+def backfill_then_follow(world):
+    extracts = (f"evm_{name}" for name in FETCHED)
+    history = {name: list(filter(world.is_history, world.table(name))) for name in extracts}
+    return changes_between(world.replaced(**history), world)
+
+
+def publish_databases(world):
+    block_columns = {name: 2 for name in DERIVED if name.endswith(("transfers", "swaps"))}
+    block_columns |= {"amm_v2_pools": 2, "dex_trades": 1}
+    for chain in (name for name, settings in world.chains.items() if settings.head_block):
+        raw, seen = loaded(world, chain)
+        derived = {name: list(build(seen)) for name, (_, build) in DERIVED.items()}
+        derived |= {f"hot_contracts_{n}d": list(accounts.hot_contracts(seen, n)) for n in (1, 30)}
+        derived["dex_trades"] = list(exchanges.dex_trades(seen))
+        derived["erc20_top_holders"] = list(tokens.erc20_top_holders(seen))
+        for layer, tables in {"raw": raw, "derived": derived}.items():
+            for name, rows in tables.items():
+                blocks = [row.block_number for row in rows if layer == "raw"]
+                blocks += [row[block_columns[name]] for row in rows if name in block_columns]
+                total = sum(row[5] for row in rows if name.startswith("hot_contracts")) or None
+                span = min(blocks, default=None), max(blocks, default=None)
+                yield database_name(chain, layer), name, len(rows), *span, total

@@ -104,12 +104,22 @@ def token_routes(world):
                 yield chain, token, hops.get(token), None, None
 
 
-def token_audience_overlap(world):
-    audiences = {
+def _audiences(world):
+    return {
         token: audience
         for token, rows in grouped(world.erc20, "chain", "address").items()
         if len(audience := {row.recipient for row in rows} - {ZERO}) >= 10
     }
+
+
+def token_audience_groups(world):
+    first_with = {}
+    for (chain, token), audience in sorted(_audiences(world).items()):
+        yield chain, token, len(audience), first_with.setdefault((chain, *sorted(audience)), token)
+
+
+def token_audience_overlap(world):
+    audiences = _audiences(world)
     for a, b in combinations(sorted(audiences), 2):
         shared, either = len(audiences[a] & audiences[b]), len(audiences[a] | audiences[b])
         if a[0] == b[0] and 2 * shared >= either:

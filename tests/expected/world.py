@@ -121,12 +121,15 @@ class World:
         settings = self.chains[chain]
         return (settings.head_block or 0) - settings.safe_block_margin
 
-    def narrowed(self, transactions: list[Row], logs: list[Row]) -> World:
-        """The same folder as a store sees it that has loaded only these rows."""
+    def replaced(self, **tables: list[Row]) -> World:
         world = World(self.folder)
-        world._tables = {**self._tables, "evm_transactions": transactions, "evm_logs": logs}
+        world._tables = {**self._tables, **tables}
         return world
 
+    def narrowed(self, transactions: list[Row], logs: list[Row]) -> World:
+        """The same folder as a store sees it that has loaded only these rows."""
+        return self.replaced(evm_transactions=transactions, evm_logs=logs)
+
     @cached_property
     def successful(self) -> list[Row]:
         return [row for row in self.table("evm_transactions") if row.success]

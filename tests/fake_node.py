@@ -15,25 +15,33 @@ REVERTED_BODY = json.dumps({"id": 1, "error": {"code": 3, "message": "execution
 
 @dataclass
 class FakeNode:
-    """Block n mints n tokens. Every request fails at first, each time in another way."""
+    """Block n mints n tokens. Every batch fails at first, each time in another way.
+
+    The node has no traces yet for its ``lagging_blocks``, and drops the connection at any of its
+    ``dead_methods``. The ``journal`` file gets a line for each batch that it answers.
+    """
 
     head: int = 0
-    down: bool = False
     lagging_blocks: tuple[int, ...] = ()
+    dead_methods: tuple[str, ...] = ()
     journal: str | None = None
     tries: Counter = field(default_factory=Counter)
 
-    def client(self) -> RpcClient:
-        return RpcClient("https://node.invalid/made-up-key", 4, 0, transport=self)
+    def client(self, batch_size: int = 20) -> RpcClient:
+        return RpcClient("https://node.invalid/made-up-key", batch_size, 4, 0, transport=self)
 
     def __call__(self, url: str, body: str) -> str:
         self.tries[body] += 1
-        if self.down or self.tries[body] == 1:
+        if self.tries[body] == 1 or any(method in body for method in self.dead_methods):
             raise ConnectionError
         if self.tries[body] == 2:
             return BUSY_BODY
-        request = json.loads(body)
-        reply = self.answer(request["method"], *request["params"])
+        asked = json.loads(body)
+        replies = [
+            json.loads(self.answer(request["method"], *request["params"])) | {"id": request["id"]}
+            for request in (asked[::-1] if isinstance(asked, list) else [asked])
+        ]
+        reply = json.dumps(replies if isinstance(asked, list) else replies[0])
         if self.tries[body] == 3:
             return reply[:-1]
         if self.journal:
@@ -51,13 +59,12 @@ class FakeNode:
         transactions = [make.transaction(number)]
         if method == "eth_getBlockByNumber":
             return reply_body(block_result(make.block(number), transactions))
-        if number in self.lagging_blocks:
-            return reply_body([])
         if method == "trace_block":
             [sent] = transactions
             action = {"from": sent["from_address"], "to": sent["to_address"]}
             action |= {"value": 3, "callType": "call"}
             place = {"transactionHash": sent["transaction_hash"], "transactionPosition": 0}
-            return reply_body([{"type": "call", "action": action, "traceAddress": [], **place}])
+            trace = {"type": "call", "action": action, "traceAddress": [], **place}
+            return reply_body([] if number in self.lagging_blocks else [trace])
         mint = make.token_transfer(number, 0, 1, number)
         return reply_body(receipts_result(transactions, {0: [mint]}))

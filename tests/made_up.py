@@ -64,6 +64,10 @@ _COLUMNS = {
         deployer:bytes factory:bytes init_code:bytes code:bytes init_code_hash:bytes
         n_init_code_bytes:long n_code_bytes:long code_hash:bytes""",
     "node_replies": f"{_PLACE} rpc_method:text attempt:int body:text",
+    "trace_replies": f"{_PLACE} rpc_method:text attempt:int body:text",
+    "node_heads": "chain:text poll:int head_block:long",
+    "node_calls": "chain:text contract:bytes selector:bytes attempt:int outcome:text result:bytes",
+    "repair_ranges": "chain:text first_block:long last_block:long missed:texts",
     "call_results": "chain:text contract:bytes selector:bytes result:bytes",
     "address_labels": "address:bytes label:text entity_id:long category:text",
     "entities": "entity_id:long entity_name:text",

@@ -2,9 +2,12 @@
 
 import pytest
 
+from chainmill import datasets
 from chainmill.plans import backfill
 from chainmill.queries.inputs import Inputs, read_back
 from chainmill.storage import catalog
+from chainmill.streaming.logs import follow_logs
+from tests import made_up as make
 from tests.compare import assert_same
 from tests.expected import accounts, tokens
 from tests.expected.world import World
@@ -45,19 +48,16 @@ def test_a_stopped_balance_backfill_goes_on_with_another_chunk_size(
 ):
     inputs, table = Inputs(spark, awkward_dir), store[catalog.ERC20_BALANCES]
     transfers = inputs.erc20_transfers()
-    with stopped_at("erc20_balances", parts_allowed=5):
+    with stopped_at("erc20_balances", changes_allowed=3):
         backfill.backfill(table, transfers, inputs.open_ends, backfill.by_blocks(500), 3)
-    assert sum(map(len, table.parts().values())) == 5
+    assert 3 <= sum(map(len, table.parts().values())) <= 9
     backfill.backfill(table, transfers, inputs.open_ends, backfill.by_blocks(7000))
     assert_same(read_back(table), tokens.erc20_balances(World(awkward_dir)))
 
 
-@pytest.mark.parametrize("spec", [catalog.ACTIVE_EOA_SKETCHES, catalog.ACTIVE_EOA_SUMMARY])
-def test_a_stopped_account_backfill_counts_no_piece_twice(
-    spark, store, awkward_dir, stopped_at, spec
-):
-    inputs, table = Inputs(spark, awkward_dir), store[spec]
-    with stopped_at(spec.name, parts_allowed=2):
+def test_a_stopped_account_backfill_counts_no_piece_twice(spark, store, awkward_dir, stopped_at):
+    inputs, table = Inputs(spark, awkward_dir), store[catalog.ACTIVE_EOA_SKETCHES]
+    with stopped_at(table.spec.name, changes_allowed=2):
         backfill.backfill(table, inputs.raw_transactions(), inputs.open_ends, backfill.by_rows(50))
     backfill.backfill(table, inputs.raw_transactions(), inputs.open_ends, backfill.by_rows(50))
     assert_same(read_back(table), accounts.active_eoa_summary(World(awkward_dir)))
@@ -65,8 +65,8 @@ def test_a_stopped_account_backfill_counts_no_piece_twice(
 
 def test_balances_stay_the_same_all_through_a_compaction(spark, store, awkward_dir, stopped_at):
     table, expected = store[catalog.ERC20_BALANCES], tokens.erc20_balances(World(awkward_dir))
-    backfill.load_by_day(table, Inputs(spark, awkward_dir).erc20_transfers())
-    with stopped_at("erc20_balances", parts_allowed=1):
+    backfill.load_by_day(table, Inputs(spark, awkward_dir).erc20_transfers(), "all")
+    with stopped_at("erc20_balances", changes_allowed=1):
         table.compact()
     assert_same(read_back(table), expected)
     table.compact()
@@ -74,3 +74,23 @@ def test_balances_stay_the_same_all_through_a_compaction(spark, store, awkward_d
     table.compact()
     assert table.parts() == compacted and all(len(parts) == 1 for parts in compacted.values())
     assert_same(read_back(table), expected)
+
+
+def test_late_rows_of_a_stored_day_count_and_a_repeated_load_does_not(spark, store, tmp_path):
+    table = store[catalog.ERC20_BALANCES]
+    for run, (load, amount) in enumerate([("first", 100), ("late", 50), ("late", 50)]):
+        logs = [make.token_transfer(amount, 0, 1, amount)]
+        inputs = Inputs(spark, make.input_folder(tmp_path / str(run), evm_logs=logs))
+        backfill.load_by_day(table, inputs.erc20_transfers(), load)
+    assert_same(read_back(table).select("balance"), [("-150",), ("150",)])
+
+
+def test_a_stream_takes_over_where_a_stopped_backfill_ended(spark, store, awkward_dir, stopped_at):
+    inputs, table = Inputs(spark, awkward_dir), store[catalog.ERC20_BALANCES]
+    transfers = inputs.erc20_transfers()
+    with stopped_at("erc20_balances", changes_allowed=2):
+        backfill.backfill(table, transfers, inputs.earlier_ends, backfill.by_blocks())
+    tables = [catalog.ERC20_TRANSFERS, catalog.ERC20_BALANCES]
+    logs = inputs.stream(datasets.LOGS)
+    follow_logs(logs, store, inputs.wrapped_native, tables).awaitTermination()
+    assert_same(read_back(table), tokens.erc20_balances(World(awkward_dir)))

@@ -34,40 +34,72 @@ def test_mistakes_in_the_configuration_are_rejected(tmp_path, line, message):
         read_config(str(path))
 
 
-@pytest.mark.parametrize("command", [["refresh", "--families", "token"], ["stream"]])
-def test_building_a_store_and_querying_it(spark, tmp_path, command):
-    folder = make.input_folder(tmp_path / "in", evm_logs=[make.token_transfer(1, 1, 2, 5)])
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["refresh --families token", "repair alpha --blocks 0 5 --families token"],
+        ["stream --families token"],
+        ["backfill", "stream --no-raw"],
+    ],
+)
+def test_building_a_store_and_querying_it(spark, tmp_path, commands):
+    tables = {"evm_logs": [make.token_transfer(1, 1, 2, 5)], "chains": [make.chain(earlier_end=2)]}
+    folder = make.input_folder(tmp_path / "in", **tables)
     store, output = str(tmp_path / "store"), str(tmp_path / "out")
-    cli.main([command[0], folder, store, *command[1:]], spark)
+    for command, *options in map(str.split, commands):
+        cli.main([command, folder, store, *options], spark)
     cli.main(["table", store, "derived.erc20_balances", "--output", output], spark)
     assert_same(spark.read.parquet(output).select("balance"), [("-5",), ("5",)])
 
     query = """SELECT address, i256_text(balance) AS exact, i256_double(balance) AS near,
             u256_text(value) AS sent, u256_double(value) AS about
-        FROM derived_erc20_balances JOIN derived_erc20_transfers ON address = from_address
+        FROM alpha_derived.erc20_balances JOIN derived_erc20_transfers ON address = from_address
         WHERE month = 202401"""
     cli.main(["sql", store, query, "--output", f"{output}2"], spark)
     assert_same(spark.read.parquet(f"{output}2"), [(make.address(1), "-5", -5.0, "5", 5.0)])
+    holders = cli.reports()["erc20_top_holders"](spark, store)
+    assert_same(holders.select("address", "balance"), [(make.address(2), "5")])
 
 
 def test_extracting_from_a_node_and_reporting_on_the_files(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("chainmill.config.RpcClient", lambda url: FakeNode().client())
+    monkeypatch.setattr("chainmill.config.RpcClient", lambda *_: FakeNode().client())
     blocks = ["--start", "3", "--end", "10", "--concurrency", "2"]
     cli.main(["extract", str(EXAMPLE), "rollup", "logs", str(tmp_path), *blocks], spark)
     cli.main(["report", str(tmp_path), "event_catalog"], spark)
     assert f"|rollup|{make.TRANSFER.hex().upper()}|3|7|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_syncing_twice_supersedes_the_first_snapshot(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("chainmill.config.RpcClient", lambda url: FakeNode(head=103).client())
-    command = ["sync", str(EXAMPLE), str(tmp_path), "--families", "account", "--concurrency", "1"]
-    for _ in range(2):
+def test_file_loads_end_by_the_head_that_the_node_reports(spark, tmp_path, monkeypatch, capsys):
+    node, store = FakeNode(head=103), str(tmp_path / "store")
+    monkeypatch.setattr("chainmill.config.RpcClient", lambda *_: node.client())
+    blocks = [make.block(number, chain="ethereum") for number in range(9)]
+    folder = make.input_folder(tmp_path, evm_blocks=blocks, chains=[make.chain("ethereum")])
+    cli.main(["refresh", folder, store, "--nodes", str(EXAMPLE), "--families", "amm"], spark)
+    node.head = 107
+    output = f"{folder}/evm_blocks.parquet"
+    cli.main(["load", str(EXAMPLE), "ethereum", "blocks", output, store], spark)
+    assert capsys.readouterr().out == "4 rows from block 3 to before 7\n"
+
+
+def test_syncing_keeps_every_window_current_and_spares_unchanged_ones(
+    spark, tmp_path, monkeypatch, capsys
+):
+    node, store = FakeNode(head=103), str(tmp_path)
+    monkeypatch.setattr("chainmill.config.RpcClient", lambda *_: node.client())
+
+    def output(*command: str) -> str:
         cli.main(command, spark)
-    assert "|ethereum|logs|uptodate|103|0|3|0|NULL|3|" in capsys.readouterr().out.replace(" ", "")
-    cli.main(["superseded", str(tmp_path)], spark)
-    tables = [Path(path).parent.name for path in capsys.readouterr().out.splitlines()]
-    assert tables == ["table=hot_contracts_7d"] * 2
-    cli.main(["status", str(tmp_path)], spark)
-    status = capsys.readouterr().out
-    assert "raw.logs of ethereum: blocks below 3, parts: 1" in status
-    assert "raw.logs of rollup" not in status, "all its blocks are within its wider margin"
+        return capsys.readouterr().out
+
+    syncing = ["sync", str(EXAMPLE), store, "--families", "account", "--concurrency", "1"]
+    assert output(*syncing) == output(*syncing) != ""
+    assert "hot_contracts" not in output("superseded", store)
+    output("publish", store, "--windows", "30")
+    node.head = 105
+    output(*syncing)
+    query = "SELECT transaction_count FROM ethereum_derived.hot_contracts_30d"
+    assert "|5|" in output("sql", store, query).replace(" ", "")
+    status = output("status", store)
+    assert "raw.logs of ethereum: blocks below 5, parts: 2" in status
+    assert "raw.logs of rollup: parts: 0" in status, "all its blocks are within its wider margin"
+    assert "derived.hot_contracts_30d of ethereum: parts: 1" in status

@@ -1,13 +1,16 @@
 """Checks, quarantine, block ranges and restarts of the raw load."""
 
+from functools import partial
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chainmill import datasets
 from chainmill.operators import ingest
 from chainmill.plans import load
 from chainmill.sources.chains import Chain
-from chainmill.sources.folder import InputFolder
+from chainmill.sources.folder import InputFolder, extractor_output
 from chainmill.storage import catalog
 from tests import made_up as make
 from tests.compare import assert_same
@@ -18,7 +21,7 @@ BLOCKS = pa.Table.from_pylist([make.block(1)], make.SCHEMAS["evm_blocks"])
 
 @pytest.fixture
 def extracts_of(spark, tmp_path):
-    return lambda **tables: InputFolder(spark, make.input_folder(tmp_path, **tables)).scan_extracts
+    return lambda **tables: InputFolder(spark, make.input_folder(tmp_path, **tables)).extract
 
 
 def stored_blocks(store, table):
@@ -55,10 +58,11 @@ def test_an_unknown_dataset_is_rejected_before_anything_is_loaded(store, extract
 @pytest.mark.parametrize("column", ["chain", "block_number", "success", "value_string", "input"])
 def test_a_missing_required_value_publishes_nothing(store, extracts_of, column):
     rows = [make.transaction(1), make.transaction(2) | {column: None}]
+    rows.append(make.transaction(3, value_string="-1"))
     extracts = extracts_of(evm_transactions=rows)
     with pytest.raises(Exception, match=f"transactions extract has a null {column}"):
         load.load_dataset(store, datasets.TRANSACTIONS, extracts, {make.CHAIN: 9})
-    assert store[catalog.RAW[datasets.TRANSACTIONS]].parts() == {}
+    assert store.table_keys() == []
 
 
 @pytest.mark.parametrize(
@@ -72,13 +76,13 @@ def test_a_missing_required_value_publishes_nothing(store, extracts_of, column):
 def test_extract_columns_are_checked(spark, tmp_path, table, message):
     folder = InputFolder(spark, make.add_files(tmp_path, evm_blocks=table))
     with pytest.raises(ValueError, match=message):
-        folder.scan_extracts(datasets.BLOCKS)
+        folder.extract(datasets.BLOCKS)
 
 
 @pytest.mark.parametrize(
     "dataset, row, column, message",
     [
-        (datasets.LOGS, make.token_transfer(1, 1, 2, 5), "topic3", "Cannot assign default column"),
+        (datasets.LOGS, make.token_transfer(1, 1, 2, 5), "topic3", "lacks column|assign default"),
         (datasets.BLOCKS, make.block(1), "base_fee_per_gas", "lacks column base_fee_per_gas"),
         (datasets.NATIVE_TRANSFERS, make.native_transfer(1), "transaction_index", "lacks column"),
     ],
@@ -104,8 +108,8 @@ def test_unsigned_and_extra_columns_and_stray_files_are_accepted(spark, tmp_path
     )
     folder = InputFolder(spark, make.add_files(tmp_path, evm_blocks=table))
     (tmp_path / "evm_blocks.parquet" / "report.json").write_text("{}")
-    rows = folder.scan_extracts(datasets.BLOCKS)
-    assert rows.dtypes == folder.extract(datasets.BLOCKS).dtypes
+    rows = folder.extract(datasets.BLOCKS)
+    assert rows.dtypes == spark.createDataFrame(BLOCKS).dtypes
     numbers = rows.select("block_number", "gas_used", "base_fee_per_gas")
     assert_same(numbers, [(2**32 - 1, 7, 2**64 - 1)])
 
@@ -118,7 +122,7 @@ def test_invalid_amounts_are_quarantined_once_across_stops(store, extracts_of, s
     def run():
         load.load_dataset(store, datasets.TRANSACTIONS, extracts, {make.CHAIN: 9})
 
-    with stopped_at("transactions", parts_allowed=1):
+    with stopped_at("transactions"):
         run()
     run()
     run()
@@ -129,8 +133,58 @@ def test_invalid_amounts_are_quarantined_once_across_stops(store, extracts_of, s
 def test_a_stop_between_chains_leaves_no_hole_and_no_copy(store, extracts_of, stopped_at):
     rows = [make.block(number, chain=name) for name in ("a", "b") for number in (1, 2)]
     extracts, ends = extracts_of(evm_blocks=rows), {"a": 9, "b": 9}
-    with stopped_at("blocks", parts_allowed=1):
+    with stopped_at("blocks", changes_allowed=1):
         load.load_dataset(store, datasets.BLOCKS, extracts, ends)
     again = load.load_dataset(store, datasets.BLOCKS, extracts, ends)
     assert [(run.chain, run.rows_added) for run in again] == [("a", 0), ("b", 2)]
     assert stored_blocks(store, catalog.RAW[datasets.BLOCKS]) == [1, 1, 2, 2]
+
+
+def test_an_invalid_row_below_an_earlier_one_is_quarantined_too(store, extracts_of):
+    def run(*rows):
+        extracts = extracts_of(evm_transactions=list(rows))
+        load.load_dataset(store, datasets.TRANSACTIONS, extracts, {make.CHAIN: 99})
+
+    run(make.transaction(1), make.transaction(9, value_string="x"))
+    run(make.transaction(5), make.transaction(5, 1, value_string="y"))
+    assert stored_blocks(store, catalog.RAW[datasets.TRANSACTIONS]) == [1, 5]
+    assert stored_blocks(store, catalog.QUARANTINE[datasets.TRANSACTIONS]) == [5, 9]
+
+
+def test_transactions_are_read_once_and_each_lands_in_one_table(store, extracts_of, counted):
+    rows = [make.transaction(1), make.transaction(2, value_string="")]
+    rows.append(make.transaction(3, value_string="", success=False))
+    extract, reads = counted(extracts_of(evm_transactions=rows)(datasets.TRANSACTIONS))
+    load.load_dataset(store, datasets.TRANSACTIONS, lambda _: extract, {make.CHAIN: 9})
+    tables = [catalog.RAW[datasets.TRANSACTIONS], *load.side_tables(datasets.TRANSACTIONS)]
+    assert [stored_blocks(store, table) for table in tables] == [[1], [2], [3]]
+    assert reads.value == 3
+
+
+def test_extractor_folders_load_by_the_blocks_and_failures_stored_before(spark, store, tmp_path):
+    def run(number: int, **rows):
+        folders = {}
+        for dataset in datasets.named(rows):
+            folder = tmp_path / f"{dataset.name}-{number}"
+            folder.mkdir()
+            if listed := rows[dataset.name]:
+                table = pa.Table.from_pylist(listed, make.SCHEMAS[f"evm_{dataset.name}"])
+                pq.write_table(table.drop_columns("chain"), folder / "rows.parquet")
+            folders[make.CHAIN, dataset] = str(folder)
+        chain = Chain(make.CHAIN, tuple(rows), head_block=1000)
+        load.incremental_ingest(store, [chain], partial(extractor_output, spark, folders))
+
+    failed = make.transaction(2, success=False)
+    run(1, blocks=[make.block(1), make.block(2)], transactions=[failed], native_transfers=[])
+    run(2, blocks=[make.block(3)], native_transfers=[make.native_transfer(n) for n in range(1, 5)])
+    assert stored_blocks(store, catalog.RAW[datasets.NATIVE_TRANSFERS]) == [1, 3]
+
+
+def test_late_blocks_in_many_files_are_stored_in_block_order(spark, store, tmp_path):
+    for first in range(8):
+        numbers = range(first, 4 * catalog.STRETCH_BLOCKS, 800)
+        make.add_files(tmp_path, evm_logs=[make.token_transfer(n, 1, 2, 5) for n in numbers])
+    load.append_raw(store, datasets.LOGS, InputFolder(spark, str(tmp_path)).extract)
+    files = (pq.ParquetFile(path).read() for path in tmp_path.glob("store/**/*.parquet"))
+    in_file_order = sum(sorted(file["block_number"].to_pylist() for file in files), [])
+    assert len(in_file_order) == 400 and in_file_order == sorted(in_file_order)

@@ -1,11 +1,8 @@
 """Fetching from nodes: retries, gaps, and following a chain run after run."""
 
-import io
 import json
-from collections import Counter
 from http.client import IncompleteRead
 from unittest.mock import Mock
-from urllib.error import URLError
 
 import pytest
 
@@ -15,40 +12,42 @@ from chainmill.plans import sync
 from chainmill.plans.extract import extract_block_range
 from chainmill.queries.extraction import unanswered_blocks
 from chainmill.queries.inputs import Inputs, read_back
-from chainmill.queries.loading import live_node_sync
 from chainmill.sources.chains import Chain
 from chainmill.sources.nodes import LiveNodes
 from chainmill.sources.rpc import NodeUnavailable, RpcClient
 from chainmill.storage import catalog
 from tests import made_up as make
-from tests.awkward import block_result, reply_body
+from tests.awkward import block_result, receipts_result, reply_body
 from tests.compare import assert_same
 from tests.expected import loading
 from tests.expected.world import World
 from tests.fake_node import FakeNode
 
+TOKEN = make.address(100)
+NAME, SYMBOL = ((TOKEN, make.SELECTORS[getter]) for getter in ("name", "symbol"))
+
 
 def test_client_retries_until_a_reply_is_whole():
     assert FakeNode(head=77).client().head() == 77
 
 
 def test_a_reverted_call_is_null_but_an_outage_raises():
-    token = make.address(100)
-    assert FakeNode().client().call(token, make.SELECTORS["symbol"]) is None
+    answers = [(make.abi_text(b"Made Up"), True), (None, True)]
+    assert FakeNode().client().call([NAME, SYMBOL]) == answers
     with pytest.raises(NodeUnavailable) as failure:
-        FakeNode(down=True).client().call(token, make.SELECTORS["name"])
+        FakeNode(dead_methods=("eth_call",)).client().call([NAME])
     assert "made-up-key" not in f"{failure.value} {FakeNode().client()}"
 
 
-def test_a_contract_that_fails_in_an_unknown_way_is_no_outage():
-    token = make.address(100)
-
-    def transport(url: str, body: str) -> str:
-        failure = {"error": {"code": -32000, "message": "write protection"}}
-        return json.dumps(failure if token.hex() in body else {"result": "0x"})
-
+@pytest.mark.parametrize(
+    "message, answered",
+    [("write protection", True), ("rate limit exceeded", False), ("execution timeout", False)],
+)
+def test_only_an_error_about_the_contract_answers_a_call(message, answered):
+    transport = Mock(return_value=json.dumps({"id": 0, "error": {"message": message}}))
     client = RpcClient("https://node.invalid", first_pause_seconds=0, transport=transport)
-    assert client.call(token, make.SELECTORS["name"]) is None
+    assert client.call([NAME]) == [(None, answered)]
+    assert transport.call_count == (1 if answered else client.max_attempts)
 
 
 def test_concurrency_is_the_number_of_fetching_tasks(spark):
@@ -56,49 +55,89 @@ def test_concurrency_is_the_number_of_fetching_tasks(spark):
     assert nodes.replies({"a": range(500)}, [replies.BLOCK]).rdd.getNumPartitions() == 3
 
 
-def test_http_failures_are_retried(monkeypatch):
-    failures = [URLError("no route"), IncompleteRead(b"{"), TimeoutError()]
-    opening = Mock(side_effect=[*failures, io.BytesIO(b'{"result": "0x2a"}')])
-    monkeypatch.setattr("urllib.request.urlopen", opening)
-    assert RpcClient("https://node.invalid", first_pause_seconds=0).head() == 42
-    assert json.loads(opening.call_args.args[0].data)["method"] == "eth_blockNumber"
+def test_http_failures_are_retried_and_one_connection_serves_all_requests(monkeypatch):
+    connecting = Mock()
+    bodies = [ConnectionError(), IncompleteRead(b"{"), *[b'{"id": 0, "result": "0x2a"}'] * 2]
+    connecting.return_value.getresponse.return_value.read.side_effect = bodies
+    monkeypatch.setattr("http.client.HTTPSConnection", connecting)
+    client = RpcClient("https://node.invalid/v1?key=made-up", first_pause_seconds=0)
+    assert [client.head(), client.head(), connecting.call_count] == [42, 42, 1]
+    _, target, body, _ = connecting.return_value.request.call_args.args
+    assert (target, json.loads(body)["method"]) == ("/v1?key=made-up", "eth_blockNumber")
 
 
 def test_a_node_that_goes_down_fails_the_fetch_at_once(spark):
-    nodes = LiveNodes(spark, {"a": FakeNode(down=True).client()}, concurrency=1)
-    with pytest.raises(Exception, match="node of chain a does not answer"):
-        nodes.replies({"a": range(10**6)}, [replies.BLOCK]).collect()
-
-
-def test_sync_waits_at_a_gap_and_goes_on_from_there(spark, store, tmp_path):
-    listed = ("logs", "native_transfers", "contracts")
-    chains = [Chain("a", listed, safe_block_margin=2), Chain("down", ("blocks",))]
-    journal = tmp_path / "journal"
-    names = Inputs(spark, str(tmp_path)).named_labels()
-
-    def run(node: FakeNode):
-        nodes = LiveNodes(spark, {"a": node.client(), "down": FakeNode(down=True).client()}, 2)
-        synced = sync.sync(store, chains, nodes, names, ["token"], step_blocks=7)
-        return sync.report(spark, chains, synced)
-
-    assert_same(
-        run(FakeNode(head=10, lagging_blocks=(4, 6))),
-        [
-            ("a", "logs", "has gaps", 10, 0, 4, 2, 4, 4),
-            ("a", "native_transfers", "has gaps", 10, 0, 4, 2, 4, 4),
-            ("a", "contracts", "files only", 10, *[None] * 5),
-            ("down", "blocks", "unreachable", *[None] * 6),
-        ],
-    )
-    second = run(FakeNode(head=14, journal=str(journal))).where("dataset = 'logs'")
-    assert_same(second, [("a", "logs", "up to date", 14, 4, 12, 0, None, 8)])
-    answered = journal.read_text().splitlines()
-    assert len(answered) == len(set(answered)) == 1 + 3 * 8
-
+    node = FakeNode(dead_methods=(replies.BLOCK.name,))
+    nodes = LiveNodes(spark, {"a": node.client()}, concurrency=1)
+    with pytest.raises(Exception, match="node did not answer"):
+        nodes.replies({"a": range(10**5)}, [replies.BLOCK]).collect()
+
+
+@pytest.fixture
+def synced(spark, store, tmp_path):
+    """Runs one sync of these nodes, and gives the failed chains and what still waits."""
+
+    def run(listed: tuple[str, ...], **nodes: FakeNode):
+        live = LiveNodes(spark, {name: node.client() for name, node in nodes.items()}, 2)
+        chains = [Chain(name, listed, safe_block_margin=2) for name in nodes]
+        names = Inputs(spark, str(tmp_path)).named_labels()
+        done = sync.sync(store, chains, live, names, ["token"], step_blocks=10)
+        waiting = sync.still_waiting(store, (each.chain for each in done)).where("waiting > 0")
+        return [each.chain.name for each in done if each.failure], sorted(waiting.collect())
+
+    return run
+
+
+def test_a_block_answered_late_is_asked_for_again_and_loaded_once(store, synced, tmp_path):
+    listed, journal = ("logs", "native_transfers"), tmp_path / "journal"
+    first = synced(listed, a=FakeNode(head=10, lagging_blocks=(4, 6)))
+    assert first == ([], [("a", "native_transfers", 2)])
+    assert store[catalog.RAW[datasets.LOGS]].read().count() == 8, "logs do not wait for traces"
+    assert synced(listed, a=FakeNode(head=14, journal=str(journal))) == ([], [])
+
+    _, *batches = map(json.loads, journal.read_text().splitlines())
+    asked = [(request["method"], request["params"][0]) for batch in batches for request in batch]
+    assert len(asked) == len(set(asked)) == 2 * 2 + 3 * 4 and len(batches) <= 2 * 2
+    transfers = store[catalog.RAW[datasets.NATIVE_TRANSFERS]].read()
+    assert_same(transfers.select("block_number"), [(number,) for number in range(12)])
     minted = sum(range(12))
     balances = read_back(store[catalog.ERC20_BALANCES]).select("address", "balance")
     assert_same(balances, [(make.address(0), str(-minted)), (make.address(1), str(minted))])
-    assert_same(store[catalog.ERC20_META].read(), [("a", make.address(100), "Made Up", None, None)])
+
+
+def test_failing_nodes_hold_up_no_other_chain_and_leave_no_null_behind(store, synced):
+    nodes = {
+        "sound": FakeNode(head=5),
+        "dying": FakeNode(head=5, dead_methods=(replies.BLOCK.name,)),
+        "mute": FakeNode(head=5, dead_methods=("eth_call",)),
+        "down": FakeNode(dead_methods=("eth_blockNumber",)),
+    }
+    waiting = [("dying", "logs", 3), ("mute", "erc20_meta", 1)]
+    assert synced(("logs",), **nodes) == (["dying"], waiting)
+    assert_same(store[catalog.ERC20_META].read(), [("sound", TOKEN, "Made Up", None, None)])
+    assert synced(("logs",), dying=FakeNode(head=5), mute=FakeNode(head=5)) == ([], [])
+    assert_same(store[catalog.ERC20_META].read().select("name"), [("Made Up",)] * 3)
+
+
+def test_a_transaction_without_its_root_trace_leaves_its_block_unanswered(spark, tmp_path):
+    sent = [make.transaction(0, 0), make.transaction(0, 1)]
+
+    def trace(index: int, *path: int) -> dict:
+        place = {"transactionHash": sent[index]["transaction_hash"], "traceAddress": path}
+        return {"type": "call", "action": {"callType": "staticcall"}, **place}
+
+    recorded = [
+        {"chain": make.CHAIN, "block_number": number, "attempt": 1}
+        | {"rpc_method": method.name, "body": reply_body(result, method is replies.BLOCK)}
+        for number, second in enumerate([trace(1), trace(0, 0), trace(1, 0)])
+        for method, result in {
+            replies.BLOCK: block_result(make.block(number), sent),
+            replies.RECEIPTS: receipts_result(sent, {}),
+            replies.TRACES: [trace(0), second],
+        }.items()
+    ]
+    folder = make.input_folder(tmp_path, node_replies=recorded, chains=[make.chain(head_block=103)])
+    assert_same(unanswered_blocks(spark, folder), [(make.CHAIN, 1, 2, 2)])
 
 
 def test_a_transfer_without_a_recipient_leaves_its_block_unanswered(spark, tmp_path):
@@ -130,17 +169,3 @@ def test_extraction_reports_the_blocks_without_a_usable_reply(spark, awkward_dir
     usable = [loading.usable_results(world, m.name) for m in (replies.BLOCK, replies.RECEIPTS)]
     missing = [number for number in asked if not all(("007", number) in each for each in usable)]
     assert sorted(n for run in runs for n in range(run.first_block, run.last_block + 1)) == missing
-
-
-def test_recorded_nodes_load_every_fully_answered_block(spark, sample_dir):
-    world = World(sample_dir)
-    whole = loading.fully_answered(world)
-    expected = Counter(
-        (row[0], dataset.name)
-        for dataset in replies.EXTRACTORS
-        for row in getattr(loading, f"extract_{dataset.name}")(world)
-        if row[:2] in whole and (dataset is not datasets.NATIVE_TRANSFERS or row[-1] != "0")
-    )
-    found = live_node_sync(spark, sample_dir).where("rows_added > 0")
-    counts = [(*key, count, count) for key, count in expected.items()]
-    assert_same(found.select("chain", "dataset", "rows_added", "rows_stored"), counts)

@@ -2,21 +2,40 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 
+from chainmill import datasets
 from chainmill.functions.display import readable
 from chainmill.operators import recipients
 from chainmill.plans import refresh
 from chainmill.plans.parallel import for_each
+from chainmill.plans.repair import repair_block_ranges
 from chainmill.queries.inputs import Inputs, read_back
-from chainmill.storage import catalog
+from chainmill.storage import catalog, views
 from tests import made_up as make
-from tests.compare import assert_same
+from tests.compare import assert_same, rows_of
 from tests.expected import accounts, loading
 from tests.expected.world import World
 
 
+def assert_as_built_at_once(store, world):
+    live = [loading.loaded(world, name) for name, chain in world.chains.items() if chain.head_block]
+
+    def compare(table):
+        if table.layer == catalog.RAW_LAYER:
+            stored = SimpleNamespace(raw={table.name: []})
+            for raw, _ in live:
+                stored.raw[table.name] += raw.get(table.name, [])
+            expected = getattr(loading, f"ingest_{table.name}")(stored)
+        else:
+            expected = [row for _, seen in live for row in loading.DERIVED[table.name][1](seen)]
+        assert_same(read_back(store[table]), expected)
+
+    assert len(for_each(store.spark, views.public_tables(store), compare)) == 5 + 13
+
+
 def test_steps_and_stops_end_in_the_tables_of_one_build(spark, store, awkward_dir, stopped_at):
     inputs, world = Inputs(spark, awkward_dir), World(awkward_dir)
     earlier = [
@@ -26,22 +45,45 @@ def test_steps_and_stops_end_in_the_tables_of_one_build(spark, store, awkward_di
 
     def run(chains, families=None):
         call, names = inputs.nodes.call, inputs.named_labels()
-        refresh.refresh_chains(store, chains, inputs.scan_extracts, call, names, families)
+        refresh.refresh_chains(store, chains, inputs.extract, call, names, families)
 
-    with stopped_at("erc20_balances", parts_allowed=1):
+    with stopped_at("erc20_balances", changes_allowed=1):
         run(earlier, ["token", "account"])
     assert store[catalog.AMM_V2_SWAPS].chains() == []
-    with stopped_at("amm_v3_swaps", parts_allowed=1):
+    with stopped_at("amm_v3_swaps", changes_allowed=1):
         run(inputs.chains)
     run(inputs.chains)
+    assert_as_built_at_once(store, world)
+
+    before = store.manifests.current()
+    run(inputs.chains)
+    assert store.manifests.current() == before, "a run with nothing new publishes nothing"
+
+
+def test_a_stopped_and_repeated_repair_ends_in_the_tables_of_one_build(
+    spark, store, awkward_dir, stopped_at
+):
+    inputs = Inputs(spark, awkward_dir)
+    call, names = inputs.nodes.call, inputs.named_labels()
 
-    seen = [loading.loaded(world, chain.name)[1] for chain in inputs.chains if chain.head_block]
+    def with_holes(dataset):
+        missed = f"pmod(hash(block_number, '{dataset.name}'), 3) = 0"
+        missed += " OR NOT success" * (dataset is datasets.TRANSACTIONS)
+        return inputs.extract(dataset).where(f"NOT ({missed})").distinct()
 
-    def compare(name):
-        expected = [row for each in seen for row in loading.DERIVED[name][1](each)]
-        assert_same(read_back(store[catalog.TABLES[f"derived.{name}"]]), expected)
+    def repair():
+        ranges = {chain.name: [range(2**31), range(7, 2**40)] for chain in inputs.chains}
+        repair_block_ranges(store, inputs.chains, ranges, inputs.extract, call, names)
 
-    for_each(spark, loading.DERIVED, compare)
+    refresh.refresh_chains(store, inputs.chains, with_holes, call, names)
+    with stopped_at("native_transfers", changes_allowed=1):
+        repair()
+    repair()
+    assert_as_built_at_once(store, World(awkward_dir))
+    transfers = store[catalog.RAW[datasets.NATIVE_TRANSFERS]]
+    assert any(part.withdrawn for part in transfers.parts()["main"])
+    views.open_databases(store, [transfers.spec])
+    assert_same(views.read_by_name(store, transfers.spec), rows_of(transfers.read()))
 
 
 def test_an_unknown_family_is_rejected(store):
@@ -64,8 +106,9 @@ def test_contracts_are_looked_up_once_and_stored_rows_never_change(spark, store,
             asked.append(requests.count())
             return inputs.nodes.call(requests)
 
-        rows = refresh.new_dimension_rows(store, catalog.ERC20_META, inputs.erc20_transfers(), call)
-        store[catalog.ERC20_META].extend(rows, {make.CHAIN: range(block, block + 1)})
+        with store.transaction() as change:
+            events = {catalog.ERC20_META: inputs.erc20_transfers()}
+            refresh.look_up_new_keys(change, events, [make.CHAIN], call)
 
     for block, name in enumerate([b"first", b"second", b"third"], start=1):
         look_up(block, name)

@@ -5,11 +5,14 @@ from datetime import UTC, datetime
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from chainmill.cli import reports
 from chainmill.queries import duckdb_sql
 from tests.compare import assert_same
 from tests.expected import accounts, events, exchanges, loading, networks, tokens, usage
+from tests.expected.columns import COLUMNS
 from tests.expected.world import World
 from tests.made_up import SCHEMAS
 
@@ -55,7 +58,6 @@ STATEMENTS = {
     "stream_native_transfers": duckdb_sql.RAW_NATIVE_TRANSFERS,
 }
 TESTED_ELSEWHERE = {
-    "live_node_sync",
     "gas_price_quantiles",
     "gas_used_model",
     "sender_category_model",
@@ -108,5 +110,12 @@ def test_report_matches_its_sql(results, worlds, name, folder):
         assert_same(found, [map(in_utc, row) for row in wanted.fetchall()])
 
 
+@pytest.mark.parametrize("folder", ["sample"])
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_has_its_promised_columns(results, name, folder):
+    found = from_arrow_schema(results[name, folder].result().schema)
+    assert found.simpleString() == StructType.fromDDL(COLUMNS[name]).simpleString()
+
+
 def test_no_report_goes_untested():
     assert set(REPORTS) == {*EXPECTED, *TESTED_ELSEWHERE}

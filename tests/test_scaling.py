@@ -10,9 +10,11 @@ from chainmill.cli import reports
 from chainmill.functions.literals import in_blocks
 from chainmill.operators import accounts, balances, ordered, recipients, standards
 from chainmill.operators.skew import lookup_join, top_k
+from chainmill.plans.decoding import EVENT_TABLES
 from chainmill.queries.inputs import Inputs
 from chainmill.session import size_shuffles
 from chainmill.storage import catalog
+from chainmill.streaming.logs import AGGREGATES, follow_logs
 from tests.compare import assert_same
 
 
@@ -64,12 +66,38 @@ def test_wide_arithmetic_stays_small_enough_for_the_jit(spark, sample_dir, confi
     assert 0 < max(map(int, sizes)) < 8000
 
 
-def test_the_account_summary_reads_no_call_data(inputs, plan_of):
-    assert "input:binary" not in plan_of(accounts.eoa_summary(inputs.raw_transactions()))
+def test_the_account_summary_takes_one_scan_without_call_data(inputs, plan_of):
+    plan = plan_of(accounts.eoa_summary(inputs.raw_transactions()))
+    assert plan.count("FileScan") == 1 and "input:binary" not in plan
+
+
+@pytest.mark.parametrize(
+    "name, passes",
+    [
+        ("erc20_transfers", 1),
+        ("amm_v3_swaps", 1),
+        ("discover_new_keys", 1),
+        ("dex_trades", 1),
+        ("transfer_values_asof", 2),
+        ("wallet_portfolios", 2),
+    ],
+)
+def test_reports_read_the_logs_sparingly(spark, inputs, counted, monkeypatch, name, passes):
+    total, (logs, reads) = inputs.logs().count(), counted(inputs.logs())
+    monkeypatch.setattr(Inputs, "logs", lambda self: logs)
+    reports()[name](spark, inputs.path).write.format("noop").mode("append").save()
+    assert reads.value == passes * total
+
+
+@pytest.mark.parametrize("events", [EVENT_TABLES, [catalog.AMM_V2_SWAPS]], ids=["all", "one"])
+def test_a_stream_reads_the_logs_once(inputs, store, counted, events):
+    logs, reads = counted(inputs.stream(datasets.LOGS))
+    follow_logs(logs, store, inputs.wrapped_native, [*events, *AGGREGATES]).awaitTermination()
+    assert reads.value == inputs.logs().count()
 
 
 def test_block_ranges_and_time_windows_reach_the_scan(inputs, plan_of):
-    ranged = inputs.scan_extracts(datasets.LOGS).where(in_blocks({"a": range(5, 9)}))
+    ranged = inputs.extract(datasets.LOGS).where(in_blocks({"a": range(5, 9)}))
     assert "GreaterThanOrEqual(block_number,5)" in pushed_filters(plan_of(ranged))
     window = recipients.last_days(inputs.successful_transactions(), 7)
     assert "GreaterThanOrEqual(block_number" in pushed_filters(plan_of(window))

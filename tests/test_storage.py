@@ -3,6 +3,7 @@
 import math
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from chainmill import scratch
 from chainmill.queries.inputs import Inputs
 from chainmill.storage import catalog
-from chainmill.storage.parts import ConflictingWrite, MicroBatch, count_to_merge
-from chainmill.storage.table import Store, TableSpec
+from chainmill.storage.layout import TableSpec
+from chainmill.storage.manifest import ConflictingWrite, MicroBatch
+from chainmill.storage.table import Store, count_to_merge
 from tests.compare import assert_same
 
 COLUMNS = {"chain": "string", "block_number": "bigint"}
-NUMBERS = TableSpec("numbers", "raw", COLUMNS, cluster_by=("block_number",))
+NUMBERS = TableSpec("numbers", "raw", COLUMNS, ("block_number",), stretch_blocks=20_000)
+FOLLOWER = TableSpec("follower", "derived", COLUMNS, ("block_number",))
 
 
 @pytest.fixture
@@ -30,59 +33,96 @@ def blocks(spark):
 
 
 def spans(table, chain="a"):
-    return [(part.start, part.end) for part in table.parts()[chain]]
+    return [(part.blocks[0], part.blocks[1] + 1) for part in table.parts()[chain]]
+
+
+def append(store, rows, batch=None):
+    with store.transaction(batch) as change:
+        change.append(NUMBERS, rows)
+    return change.row_counts(NUMBERS)
 
 
 def test_missing_and_empty_tables_read_as_empty(store, blocks):
     table = store[NUMBERS]
     assert (table.read().collect(), table.chains()) == ([], [])
-    table.create(["a"])
-    table.extend(blocks(0, 0), {"b": range(9)})
-    assert (table.read().collect(), table.chains()) == ([], ["a", "b"])
-    assert table.next_blocks() == {"b": 9}
+    with store.transaction() as change:
+        change.create(NUMBERS, ["a"])
+        change.append(NUMBERS, blocks(0, 0))
+    assert (table.read().collect(), table.chains(), table.next_blocks()) == ([], ["a"], {})
 
 
 def test_block_zero_counts_as_progress(store, blocks):
-    table = store[NUMBERS]
-    assert table.append(blocks(0, 1).union(blocks(5, 8, "b"))) == {"a": 1, "b": 3}
-    assert table.next_blocks() == {"a": 1, "b": 8}
-    with pytest.raises(ConflictingWrite, match="already covers block 0"):
-        table.append(blocks(0, 4))
+    assert append(store, blocks(0, 1).union(blocks(5, 8, "b"))) == {"a": 1, "b": 3}
+    assert store[NUMBERS].next_blocks() == {"a": 1, "b": 8}
 
 
 def test_reading_a_block_range_opens_only_its_parts(store, blocks):
-    table = store[NUMBERS]
-    table.append(blocks(0, 10))
-    table.append(blocks(10, 20))
-    newer = table.read({"a": range(12, 14)})
-    assert_same(newer, [("a", 12), ("a", 13)])
+    append(store, blocks(0, 10))
+    append(store, blocks(10, 20))
+    newer = store[NUMBERS].read({"a": [range(12, 14), range(13, 15), range(19, 99)]})
+    assert_same(newer, [("a", 12), ("a", 13), ("a", 14), ("a", 19)])
     assert len(newer.inputFiles()) == 1
 
 
-def test_a_failed_write_leaves_nothing_behind(store, blocks, tmp_path):
-    failing = blocks(0, 10).where("assert_true(block_number < 9) IS NULL")
-    with pytest.raises(Exception, match="is not true"):
-        store[NUMBERS].append(failing)
+def test_a_failed_write_leaves_nothing_behind_in_any_table(store, blocks, tmp_path):
+    with pytest.raises(Exception, match="is not true"), store.transaction() as change:
+        change.append(FOLLOWER, blocks(0, 10))
+        change.append(NUMBERS, blocks(0, 10).where("assert_true(block_number < 9) IS NULL"))
     assert [path for path in tmp_path.rglob("*") if path.is_file()] == []
 
 
 def test_replays_are_ignored_but_other_writers_are_refused(store, blocks):
-    table = store[NUMBERS]
     for number in (0, 0, 1):
-        table.append_batch(blocks(number, number + 1), MicroBatch("first", number))
+        append(store, blocks(number, number + 1), MicroBatch("first", number))
+    store[NUMBERS].compact()
+    append(store, blocks(1, 2), MicroBatch("first", 1))
+    with pytest.raises(ConflictingWrite, match="another stream"):
+        append(store, blocks(7, 8), MicroBatch("second", 0))
+    with pytest.raises(ConflictingWrite, match="a stream has taken over"):
+        store[NUMBERS].blocks_until({"a": 9})
+    assert_same(store[NUMBERS].read(), [("a", 0), ("a", 1)])
+
+
+def test_of_two_jobs_that_add_the_same_rows_only_the_first_succeeds(spark, store, blocks):
+    with pytest.raises(ConflictingWrite, match="another job"), store.transaction() as change:
+        change.append(NUMBERS, blocks(0, 10))
+        append(Store(spark, store.root), blocks(0, 10))
+    assert store[NUMBERS].read().count() == 10
+
+
+def test_a_follower_gets_each_source_row_once_through_compactions(store, blocks):
+    append(store, blocks(0, 2))
+    with store.transaction() as change:
+        change.create(FOLLOWER, ["a"], source=NUMBERS)
+    with store.transaction() as change:
+        change.consume(FOLLOWER, store[FOLLOWER].backlog(["a"]))
+    append(store, blocks(2, 3))
+    store[NUMBERS].compact()
+    assert_same(store[NUMBERS].read_parts(store[FOLLOWER].backlog(["a"])), [("a", 2)])
+    assert len(store.superseded()) == 1, "the part that the follower lacks is still needed"
+
+
+def test_withdrawing_rewrites_only_the_files_that_hold_the_rows(store, blocks):
+    table = store[NUMBERS]
+    append(store, blocks(0, 100_000))
+    for number in (30_000, 30_001):
+        with store.transaction() as change:
+            change.withdraw(NUMBERS, blocks(number, number + 1), {"a": range(number, number + 1)})
+    assert spans(table)[-1] == (20_000, 40_000)
+    assert_same(table.read({"a": range(29_999, 30_003)}), [("a", 29_999), ("a", 30_002)])
     table.compact()
-    table.append_batch(blocks(1, 2), MicroBatch("first", 1))
-    with pytest.raises(ConflictingWrite):
-        table.append_batch(blocks(7, 8), MicroBatch("second", 0))
-    with pytest.raises(ConflictingWrite):
-        table.append(blocks(7, 8))
-    assert_same(table.read(), [("a", 0), ("a", 1)])
+    assert table.read().count() == 99_998
 
 
-def test_partly_overlapping_ranges_are_refused(store, blocks):
-    store[NUMBERS].extend(blocks(0, 10), {"a": range(10)})
-    with pytest.raises(ConflictingWrite, match="overlaps"):
-        store[NUMBERS].extend(blocks(5, 15), {"a": range(5, 15)})
+def test_finding_the_current_state_is_cheap_after_a_long_history(spark, store, monkeypatch):
+    monkeypatch.setattr("chainmill.storage.manifest._PER_FOLDER", 40)
+    for number in range(150):
+        with store.transaction() as change:
+            change.mark(NUMBERS, "count", {"a": number})
+    later = Store(spark, store.root)
+    later.files.exists = Mock(wraps=later.files.exists)
+    assert later[NUMBERS].marks("count") == {"a": 149}
+    assert later.files.exists.call_count < 25 and len(later.superseded()) == 2
 
 
 def test_replacing_leaves_no_old_row_and_spares_earlier_readers(store, blocks):
@@ -93,13 +133,13 @@ def test_replacing_leaves_no_old_row_and_spares_earlier_readers(store, blocks):
     assert_same(table.read(), [("a", 5), ("b", 0)])
     table.replace(blocks(6, 7))
     assert_same(table.read(), [("a", 6)])
-    assert earlier.count() == len(table.superseded()) == 3
+    assert earlier.count() == len(store.superseded()) == 3
 
 
 def test_compaction_leaves_a_large_history_alone(store, blocks):
     table = store[NUMBERS]
     for start, end in [(0, 50_000), (50_000, 50_001), (50_001, 50_002), (50_002, 50_003)]:
-        table.extend(blocks(start, end), {"a": range(start, end)})
+        append(store, blocks(start, end))
     table.compact(max_parts=3)
     assert spans(table) == [(0, 50_000), (50_000, 50_003)]
     table.compact()
@@ -108,11 +148,10 @@ def test_compaction_leaves_a_large_history_alone(store, blocks):
 
 def test_full_parts_of_plain_rows_are_never_rewritten(store, blocks, monkeypatch):
     monkeypatch.setattr("chainmill.storage.table.FULL_PART_BYTES", 10_000)
-    table = store[NUMBERS]
     for start, end in [(0, 50_000), (50_000, 100_000), (100_000, 100_001), (100_001, 100_002)]:
-        table.extend(blocks(start, end), {"a": range(start, end)})
-    table.compact()
-    assert spans(table) == [(0, 50_000), (50_000, 100_000), (100_000, 100_002)]
+        append(store, blocks(start, end))
+    store[NUMBERS].compact()
+    assert spans(store[NUMBERS]) == [(0, 50_000), (50_000, 100_000), (100_000, 100_002)]
 
 
 def test_a_long_run_of_small_loads_rewrites_each_row_only_a_few_times():
@@ -130,7 +169,7 @@ def test_odd_names_survive_as_folders(spark, tmp_path, blocks):
     table = Store(spark, str(tmp_path / "a [store] {1}"))[NUMBERS]
     names = ["007", "a/b=c", "ü %41*"]
     for name in names:
-        table.append(blocks(0, 1, name))
+        append(table.store, blocks(0, 1, name))
     assert sorted(table.chains()) == names
     assert_same(table.read(), [(name, 0) for name in names])
 

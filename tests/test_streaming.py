@@ -2,19 +2,22 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from chainmill import datasets
+from chainmill.plans import load
 from chainmill.plans.parallel import for_each
 from chainmill.queries.inputs import Inputs, read_back
 from chainmill.storage import catalog
+from chainmill.streaming.extracts import follow_chains, follow_native_transfers
 from chainmill.streaming.logs import follow_logs
 from chainmill.streaming.transactions import follow_senders
-from chainmill.streaming.transfers import follow_native_transfers
 from tests import made_up as make
 from tests.compare import assert_same
 from tests.expected import accounts, events, exchanges, loading, tokens
 from tests.expected.world import World
+from tests.test_refresh import assert_as_built_at_once
 
 
 @pytest.fixture
@@ -50,13 +53,13 @@ def test_tables_from_logs(spark, store, tmp_path, world, stopped_at):
 
     first, *later = thirds(world, "evm_logs")
     make.add_files(tmp_path, evm_logs=first)
-    with stopped_at("erc20_balances", parts_allowed=2):
+    with stopped_at("erc20_balances", changes_allowed=2):
         run()
     for rows in later:
         make.add_files(tmp_path, evm_logs=rows)
     run()
     for_each(spark, expected, lambda t: assert_same(read_back(store[t]), expected[t](world)))
-    assert store[catalog.ERC20_BALANCES].superseded()
+    assert store.superseded()
 
     before = [store[table].parts() for table in expected]
     run()
@@ -87,7 +90,7 @@ def test_sender_summary(spark, store, tmp_path, world, stopped_at):
 
     for rows in thirds(world, "evm_transactions"):
         make.add_files(tmp_path, evm_transactions=rows)
-    with stopped_at("active_eoa_sketches", parts_allowed=6):
+    with stopped_at("active_eoa_sketches", changes_allowed=6):
         run()
     run()
     assert_same(read_back(store[catalog.ACTIVE_EOA_SKETCHES]), accounts.active_eoa_summary(world))
@@ -97,7 +100,7 @@ def test_transfers_wait_for_their_blocks_across_restarts(spark, store, tmp_path,
     arriving = Inputs(spark, str(tmp_path))
     transactions = Inputs(spark, world.folder).extract(datasets.TRANSACTIONS)
     loaded = store[catalog.RAW[datasets.NATIVE_TRANSFERS]]
-    waiting = store[catalog.WAITING_TRANSFERS]
+    waiting = store[catalog.WAITING[datasets.NATIVE_TRANSFERS]]
 
     def run():
         streams = arriving.stream(datasets.NATIVE_TRANSFERS), arriving.stream(datasets.BLOCKS)
@@ -109,10 +112,41 @@ def test_transfers_wait_for_their_blocks_across_restarts(spark, store, tmp_path,
     assert loaded.read().isEmpty() and not waiting.read().isEmpty()
 
     make.add_files(tmp_path, evm_native_transfers=transfers[1], evm_blocks=blocks[0] + blocks[1])
-    with stopped_at("waiting_transfers", parts_allowed=2):
+    with stopped_at("native_transfers", changes_allowed=2):
         run()
     make.add_files(tmp_path, evm_native_transfers=transfers[2], evm_blocks=blocks[1] + blocks[2])
     run()
     assert_same(read_back(loaded), loading.ingest_native_transfers(world))
     known = {(row.chain, row.block_number) for row in world.table("evm_blocks")}
     assert known.isdisjoint((row.chain, row.block_number) for row in waiting.read().collect())
+
+
+def test_streams_finish_a_backfill_in_any_order(spark, store, tmp_path, world, stopped_at):
+    inputs, arriving = Inputs(spark, world.folder), Inputs(spark, str(tmp_path))
+    chains = [chain for chain in inputs.chains if chain.head_block]
+    ends = {chain.name: chain.safe_end for chain in chains}
+    load.incremental_ingest(store, chains, inputs.extract, ends | {"main": 2**31})
+
+    def run(*arrived: str):
+        for name in arrived:
+            make.add_files(tmp_path, **{name: [vars(row) for row in world.table(name)]})
+        sources = arriving.stream, inputs.nodes.call, inputs.named_labels()
+        follow_chains(store, chains, *sources, ends=ends).awaitTermination()
+
+    run("evm_native_transfers", "evm_contracts")
+    with stopped_at("erc20_balances"):
+        run("evm_blocks", "evm_logs")
+    run("evm_transactions")
+    assert_as_built_at_once(store, world)
+
+
+def test_a_file_without_a_topic_stops_a_stream_and_a_report(spark, store, tmp_path):
+    moved = make.log(1, 0, make.address(100), [make.TRANSFER, 1, 2, 77])
+    inputs = Inputs(spark, make.input_folder(tmp_path, evm_logs=[moved]))
+    logs = inputs.stream(datasets.LOGS)
+    whole = pa.Table.from_pylist([moved], make.SCHEMAS["evm_logs"])
+    make.add_files(tmp_path, evm_logs=whole.drop_columns("topic3"))
+    with pytest.raises(Exception, match="assign default"):
+        follow_logs(logs, store, {}, [catalog.ERC20_TRANSFERS]).awaitTermination()
+    with pytest.raises(Exception, match="lacks column|assign default"):
+        inputs.erc20_transfers().collect()
