@@ -32,6 +32,7 @@ SLOT_BITS = 21
 SLOTS = 2**SLOT_BITS
 
 _CHUNK_BYTES = 2**18
+_PORTION_CHARACTERS = 2 * _CHUNK_BYTES
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -44,23 +45,27 @@ def _folded_characters() -> np.ndarray:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of all n-grams of the texts, and how many each text has.
+    """The hashes of all n-grams of the texts, a portion at a time, and how many each text has.
 
     An n-gram lies within one word and may include the gap before or after it.
     """
+    longest = max(GRAM_LENGTHS)
     padded = pc.binary_join_element_wise(" ", texts.cast(pa.string()), " ", "")
-    content = arrays.raw_bytes(padded)[0].tobytes().decode() + " " * max(GRAM_LENGTHS)
-    codes = _folded_characters()[np.frombuffer(content.encode("utf-32-le"), "<u4")]
+    content = arrays.raw_bytes(padded)[0].tobytes().decode() + " " * longest
+    points = np.frombuffer(content.encode("utf-32-le"), "<u4")
     bounds = arrays.bounds_of(pc.utf8_length(padded).to_numpy())
-    count, in_word = bounds[-1], codes != 0
-    hashes, unbroken = codes[:count] + 1, in_word[:count] | in_word[1 : count + 1]
-    for last in range(1, max(GRAM_LENGTHS)):
-        hashes *= arrays.GOLDEN
-        hashes += codes[last : last + count]
-        if last + 1 in GRAM_LENGTHS:
-            starts = np.flatnonzero(unbroken)
-            yield arrays.mix(hashes[starts]), np.diff(np.searchsorted(starts, bounds))
-        unbroken &= in_word[last : last + count]
+    for first in range(0, bounds[-1], _PORTION_CHARACTERS):
+        count = min(_PORTION_CHARACTERS, bounds[-1] - first)
+        codes = _folded_characters()[points[first : first + count + longest]]
+        in_word = codes != 0
+        hashes, unbroken = codes[:count] + 1, in_word[:count] | in_word[1 : count + 1]
+        for last in range(1, longest):
+            hashes *= arrays.GOLDEN
+            hashes += codes[last : last + count]
+            if last + 1 in GRAM_LENGTHS:
+                starts = np.flatnonzero(unbroken)
+                yield arrays.mix(hashes[starts]), np.diff(np.searchsorted(starts, bounds - first))
+            unbroken &= in_word[last : last + count]
 
 
 @dataclass(frozen=True)
