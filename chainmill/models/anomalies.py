@@ -25,9 +25,13 @@ PRIOR_DAYS = 3
 # Wash trading: traders undo this share of the day's volume, and one of them buys and sells at
 # least so many times. Doing it once is a sandwich or a change of mind.
 WASH_MIN_REVERSALS = 2
-WASH_MIN_SHARE = 0.8
+WASH_MIN_SHARE = 0.5
 
-# Manipulation: a swing of which no more than this share is left at the end of the day.
+# Manipulation: one trader drives a swing, by so many trades more in one direction than in the
+# other, which are this share of the day's. Or it is extreme, and little of it lasts the day.
+PUSH_MIN_TRADES = 4
+PUSH_MIN_SHARE = 0.1
+SPIKE_SCORE = 2 * OUTLIER_SCORE
 LASTING_SHARE = 0.5
 
 # Each scored measure with the least deviation that counts, for pools that hardly vary. Volumes
@@ -44,9 +48,9 @@ def pool_days(trades: DataFrame) -> DataFrame:
     """Each pool's trading per UTC date, from trades that have a ``trader`` column.
 
     ``wash_share`` is the part of the token0 volume that traders both bought and sold that day, and
-    ``most_reversals`` the most pairs of a buy and a sell by one trader. ``price_swing`` is the
-    logarithm of the highest over the lowest price paid, and ``price_move`` that of the last over
-    the first.
+    ``most_reversals`` the most pairs of a buy and a sell by one trader. ``longest_push`` is the
+    most trades by which one trader's buys and sells differ. ``price_swing`` is the logarithm of the
+    highest over the lowest price paid, and ``price_move`` that of the last over the first.
     """
     amounts = {"paid": wide.to_double("amount_in"), "got": wide.to_double("amount_out")}
     priced = trades.withColumns(amounts).selectExpr(
@@ -67,6 +71,7 @@ def pool_days(trades: DataFrame) -> DataFrame:
         F.expr("sum(sells + buys) AS trade_count"),
         F.expr("count(trader) AS trader_count"),
         F.expr("max(IF(trader IS NULL, 0, least(sells, buys))) AS most_reversals"),
+        F.expr("max(IF(trader IS NULL, 0, abs(sells - buys))) AS longest_push"),
         F.expr("sum(sold + bought) AS volume0"),
         F.expr(f"sum({undone}) / sum(sold + bought) AS wash_share"),
         F.expr("max(high) - min(low) AS price_swing"),
@@ -103,8 +108,9 @@ def swap_anomalies(trades: DataFrame, pool_tokens: DataFrame) -> DataFrame:
     """Every pool day with its measures and scores, and the two flags.
 
     ``wash_trading`` marks a day on which traders mostly undid their own trades, if that or the
-    volume is unusual for the pool. ``price_manipulation`` marks an unusually wide swing that had
-    mostly gone by the day's end.
+    volume is unusual for the pool. ``price_manipulation`` marks an unusually wide swing that one
+    trader drove, as in a pump or a dump, or a spike that had mostly gone by the day's end. A move
+    that many traders share is an honest rush.
     """
     scored = _with_scores(pool_days(trades))
     return scored.join(pool_tokens, ["pool", "chain", "version"], "left").selectExpr(
@@ -117,6 +123,7 @@ def swap_anomalies(trades: DataFrame, pool_tokens: DataFrame) -> DataFrame:
         "trade_count",
         "trader_count",
         "most_reversals",
+        "longest_push",
         "volume0",
         "wash_share",
         "price_swing",
@@ -124,6 +131,8 @@ def swap_anomalies(trades: DataFrame, pool_tokens: DataFrame) -> DataFrame:
         *_SCORED,
         f"""most_reversals >= {WASH_MIN_REVERSALS} AND wash_share >= {WASH_MIN_SHARE}
             AND greatest(wash_score, volume_score) >= {OUTLIER_SCORE} AS wash_trading""",
-        f"""swing_score >= {OUTLIER_SCORE}
-            AND abs(price_move) <= {LASTING_SHARE} * price_swing AS price_manipulation""",
+        f"""(swing_score >= {OUTLIER_SCORE}
+                AND longest_push >= greatest({PUSH_MIN_TRADES}, {PUSH_MIN_SHARE} * trade_count))
+            OR (swing_score >= {SPIKE_SCORE} AND abs(price_move) <= {LASTING_SHARE} * price_swing)
+            AS price_manipulation""",
     )

@@ -125,7 +125,7 @@ def test_planted_abuse_is_flagged_and_honest_moves_are_not(spark, tmp_path):
             if (on_day, trader) == (11, 2):
                 trade(on_day, 77, -(10**7), 3)
 
-    for on_day, price in [(20, 1), (20, 1.01), (21, 1), (21, 4), (21, 1.1)]:
+    for on_day, price in [(20, 1), (20, 1.01), (21, 1), (21, 2), (21, 3), (21, 4)]:
         trade(on_day, 88, 10**6, price, pool=301)
 
     folder = make.input_folder(tmp_path, evm_logs=logs, evm_transactions=transactions)
