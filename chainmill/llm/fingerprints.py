@@ -31,10 +31,15 @@ def _rotated(value: Column, bits: int) -> Column:
 
 @dataclass(frozen=True)
 class Winnowing:
-    """Marks for runs of ``gram_words`` words, at least one in every ``window`` consecutive runs."""
+    """Marks for runs of ``gram_words`` words, at least one in every ``window`` consecutive runs.
+
+    A word is a match of ``word_pattern``, by default a run between ASCII white space. For scripts
+    that are written without spaces, let it match single characters.
+    """
 
     gram_words: int = 5
     window: int = 6
+    word_pattern: str = r"\S+"
 
     def __post_init__(self) -> None:
         if not (1 <= self.gram_words <= 64 and self.window >= 1):
@@ -81,11 +86,11 @@ class Winnowing:
     def marks(self, text: Column) -> Column:
         """A text's fingerprint: the chosen (hash, position) in order, positions in words from 0.
 
-        Words are the runs between ASCII white space. Of equal hashes in a window the rightmost is
-        chosen. A text with fewer words than a gram has one mark for them all, and one with fewer
-        grams than a window has one window. A null or wordless text has no marks.
+        Of equal hashes in a window the rightmost is chosen. A text with fewer words than a gram has
+        one mark for them all, and one with fewer grams than a window has one window. A null or
+        wordless text has no marks.
         """
-        words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
+        words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(self.word_pattern), 0)
         return bind(
             F.transform(words, lambda word: F.xxhash64(word)),
             lambda hashes: F.when(F.size(hashes) == 0, F.expr(_NO_MARKS)).otherwise(
@@ -103,7 +108,8 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add each row's :meth:`Winnowing.marks`, in place of any column named ``output_col``.
 
-    Rows are independent of each other, so repeated rows and equal texts get equal marks.
+    Rows are independent of each other, so repeated rows and equal texts get equal marks. The work
+    is linear in a text's length, and an empty table stays empty.
     """
     return docs.withColumn(output_col, winnowing.marks(F.col(text_col).cast("string")))
 

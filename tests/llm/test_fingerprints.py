@@ -72,6 +72,14 @@ def test_resemblance_follows_the_shared_part(table):
         assert found == pytest.approx(wanted, abs=0.02)
 
 
+def test_texts_without_spaces_are_compared_by_characters(table):
+    first, second = ("".join(invented.prose(seed, 300, "漢字文語言")) for seed in (1, 2))
+    pairs = table([(first, first + second)], "a string, b string")
+    marks = Winnowing(gram_words=9, window=8, word_pattern=".").marks
+    [likeness] = pairs.select(fingerprints.resemblance(marks(pairs.a), marks(pairs.b))).first()
+    assert likeness == pytest.approx(0.5, abs=0.05)
+
+
 def test_no_python_no_shuffle_and_a_clashing_column_is_replaced(spark, capsys):
     docs = spark.range(3).select(F.col("id").cast("string").alias("text"), F.lit(7).alias("marks"))
     marked = fingerprint_documents(docs)
