@@ -1,5 +1,9 @@
-"""Preparing text corpora for training language models.
+"""Preparing text corpora for training language models. Nothing else in the library depends on it.
 
-Operators take DataFrames and name the columns they read, so further columns never get in their
-way. Nothing else in the library depends on this package.
+All operators share these rules, and each docstring adds its own for nulls, ties and repeated rows:
+
+* A text is processed whole, however long it is.
+* An empty table gives an empty result with the usual columns.
+* An operator reads only the columns that it names. Others are ignored or passed through unchanged,
+  also if they are named like one of its own.
 """

@@ -217,6 +217,7 @@ def format_conversations(
     A null text or role is empty, and an empty role is out of order. Turns without a number come
     last, ties are ordered by role and text, and repeated rows are further turns. All rows without
     a conversation id form one conversation.
+    Long texts count in full, further columns are ignored, and an empty table gives no rows.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")

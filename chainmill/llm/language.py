@@ -189,6 +189,7 @@ def identify_languages(
     The score is the share of the whole text's n-grams that the language has. A tie goes to the
     language with more training text. A null text, one without a letter, and any text under a model
     without languages are ``und`` with score 0. Ids are only passed on, and may be null or repeat.
+    Long texts count in full, further columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -83,7 +83,7 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one
     without an id. Equally long pieces are placed in input order. A partition's sequences follow
     from its rows and their order alone, so a retried task gives the same ones if the input was
-    read from files or sorted.
+    read from files or sorted. Further columns are ignored, and an empty table gives no rows.
     """
     if min(capacity, open_bins) < 1:
         raise ValueError("capacity and open_bins must be positive")

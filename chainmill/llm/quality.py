@@ -237,6 +237,7 @@ def score_quality(
 
     Each is the probability that the whole document is good. All are 0 for a null or wordless text.
     Ids are only passed on, so they may be null or repeat.
+    Long texts count in full, further columns are ignored, and an empty table gives no rows.
     """
     scored = docs.select(F.col(id_col).alias("id"), _scores(docs, model, text_col).alias("scores"))
     return scored.select(F.col("id").alias(id_col), "scores.*")

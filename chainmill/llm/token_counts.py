@@ -64,6 +64,7 @@ def count_tokens(
     texts are read just once.
 
     A null text counts as empty. Ids are only passed on, so they may be null or repeat.
+    Long texts count in full, further columns are ignored, and an empty table gives no rows.
     """
     # Rows are found again by a hash that includes their id, which keeps a mass of copies spread.
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).withColumn(

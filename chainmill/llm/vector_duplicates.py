@@ -179,7 +179,8 @@ def vector_duplicate_classes(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths do not link. A row without an id links with nothing either,
-    and is kept, with a null component. Repeated rows count as further vectors.
+    and is kept, with a null component. Repeated rows count as further vectors. Further columns are
+    ignored, and an empty table gives no rows.
     """
     if not (0 < cosine <= 1 and 0 < miss_rate < 1 and spill >= 0 and leaf_size > 0):
         raise ValueError("cosine and miss_rate must lie between 0 and 1, the sizes above 0")

@@ -51,7 +51,7 @@ def test_unsound_templates_are_refused(change):
 
 @pytest.mark.parametrize("turns_per_part", [1024, 2])
 def test_order_is_judged_alike_however_a_conversation_is_cut(table, turns_per_part):
-    verdicts = {
+    outcomes = {
         "suaua": ("complete", 5),
         "uatta": ("complete", 5),
         "uau": ("unfinished", 3),
@@ -61,11 +61,11 @@ def test_order_is_judged_alike_however_a_conversation_is_cut(table, turns_per_pa
         "u?ua": ("invalid", 1),
         "ua" * 1500: ("complete", 3000),
     }
-    ids = dict(zip(verdicts, [None, *range(len(verdicts))]))
-    rows = [(ids[o], at, ROLES[role], f"t{at}") for o in verdicts for at, role in enumerate(o)]
+    ids = dict(zip(outcomes, [None, *range(len(outcomes))]))
+    rows = [(ids[o], at, ROLES[role], f"t{at}") for o in outcomes for at, role in enumerate(o)]
     formatted = format_conversations(table(rows[::-1], TURNS), turns_per_part=turns_per_part)
     found = formatted.orderBy("part").collect()
-    for order, (status, n_valid) in verdicts.items():
+    for order, (status, n_valid) in outcomes.items():
         parts = [row for row in found if row.conv_id == ids[order]]
         assert {(row.status, row.is_whole) for row in parts} == {(status, len(parts) == 1)}
         assert sum(row.n_valid_turns for row in parts) == n_valid
