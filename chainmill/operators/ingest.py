@@ -118,7 +118,10 @@ def sorted_transactions(transactions: DataFrame) -> DataFrame:
 
 
 def sorted_traces(rows: DataFrame, times: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Creations or :func:`non_zero_transfers` in raw form, with their ``outcome``."""
+    """Creations or :func:`non_zero_transfers` in raw form, with their ``outcome``.
+
+    A quarantined row gets no time, so that it is the same row whether or not its block is known.
+    """
     is_invalid = "value_string IS NOT NULL" if "value_string" in rows.columns else "false"
     outcome = f"""CASE WHEN {is_invalid} THEN '{Outcome.QUARANTINE}'
         WHEN has_failed THEN '{Outcome.FAILED}'
@@ -126,4 +129,5 @@ def sorted_traces(rows: DataFrame, times: DataFrame, transactions: DataFrame) ->
     failed = failed_hashes(transactions).withColumn("has_failed", F.lit(True))
     judged = lookup_join(rows, failed, ["chain", "transaction_hash"])
     timed = attach_block_time(judged, times, "left")
-    return timed.withColumn("outcome", F.expr(outcome)).drop("has_failed")
+    time = F.expr(f"IF({is_invalid}, NULL, timestamp)")
+    return timed.withColumns({"outcome": F.expr(outcome), "timestamp": time}).drop("has_failed")
