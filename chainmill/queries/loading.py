@@ -255,4 +255,6 @@ def publish_databases(
     analyst = Store(spark.newSession(), store.root)
     names = Inputs(analyst.spark, data_dir).named_labels()
     reports.add_reports(analyst, added_reports, windows, names)
-    return _database_listing(Store(spark.newSession(), store.root))
+    # One row per table, brought over from a further session into the caller's.
+    listing = _database_listing(Store(spark.newSession(), store.root))
+    return literal_table(spark, dict(listing.dtypes), listing.collect())
