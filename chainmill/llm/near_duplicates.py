@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmill.llm import arrays
@@ -182,23 +182,30 @@ def _against_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(differences: DataFrame, percent: int) -> DataFrame:
+def _without_loners(differences: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out members that provably link with no other member of their pivot's buckets.
 
-    Order the shingles with those that the pivot lacks first. Two linked sets must then meet within
-    short prefixes of both, so a member whose whole prefix is its own has no link. This takes out,
-    in linear time, the many documents that share only a common passage.
+    The shingles that a member alone has count against any link. Its best partner would have all
+    its other shingles and be as small as a member can be. In linear time, this takes out documents
+    that share only a common passage, and the copies that were changed too much.
     """
-    probed = differences.withColumn("prefix", F.expr(f"size * {100 - percent} DIV 100 + 1"))
-    own_probes = (
-        probed.selectExpr("frame", "node", "explode(slice(extra, 1, int(prefix))) AS shingle")
+    own_shingles = (
+        differences.selectExpr("frame", "node", "explode(extra) AS shingle")
         .groupBy("frame", "shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
         .groupBy("frame", "node")
         .agg(F.count("*").alias("own"))
     )
-    return probed.join(own_probes, ["frame", "node"], "left").where("coalesce(own, 0) < prefix")
+    size, shareable = F.col("size"), F.expr("size - coalesce(own, 0)")
+
+    def may_link(partner_size: Column) -> Column:
+        return similarity.holds(size + partner_size, size + partner_size - 2 * shareable)
+
+    hopeful = differences.join(own_shingles, ["frame", "node"], "left").where(may_link(shareable))
+    smallest = hopeful.groupBy("frame").agg(F.min("size").alias("smallest"))
+    compared = lookup_join(hopeful, smallest, ["frame"], "inner")
+    return compared.where(may_link(F.greatest("smallest", shareable)))
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -256,7 +263,7 @@ def _remaining_links(
 ) -> DataFrame:
     """Links between the components in ``known`` that meet in a bucket away from its pivot."""
     hopeful = save(
-        _without_loners(differences, similarity.percent)
+        _without_loners(differences, similarity)
         .join(known, "node", "left")
         .selectExpr(
             "node",
@@ -341,7 +348,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """All columns of the documents that :func:`near_duplicate_classes` keeps."""
     classes = near_duplicate_classes(docs, similarity, id_col=id_col, text_col=text_col)
-    verdicts = classes.groupBy(F.col(id_col).alias("id")).agg(F.expr("any(kept) AS kept"))
-    dropped = save(verdicts.where("NOT kept").select("id")).rows
+    by_id = classes.groupBy(F.col(id_col).alias("id")).agg(F.expr("any(kept) AS kept"))
+    dropped = save(by_id.where("NOT kept").select("id")).rows
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
     return sparse_join(rows, dropped, ["id"], "left_anti").select("row.*")
