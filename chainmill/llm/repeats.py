@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from chainmill.llm import arrays
 from chainmill.llm.jobs import bind, map_groups, save, share_count, text_of
+from chainmill.llm.sparse_join import sparse_join
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -116,7 +117,7 @@ class _Sieve:
 
 
 @dataclass(frozen=True)
-class _Verdict:
+class _Ruling:
     """The last level, which gives the spans of the windows that also start earlier."""
 
     length: int
@@ -149,7 +150,7 @@ class _Verdict:
         return pa.table(places | {"end": places["start"] + last - first + 1})
 
 
-def _run_level(passages: DataFrame, level: _Sieve | _Verdict, n_blocks: int) -> DataFrame:
+def _run_level(passages: DataFrame, level: _Sieve | _Ruling, n_blocks: int) -> DataFrame:
     def ask(rows: pa.Table) -> pa.Table:
         hashes, entries = level.questions(_Block(rows, level.length))
         ranges = arrays.scaled(hashes, n_blocks)
@@ -189,8 +190,8 @@ def _run_level(passages: DataFrame, level: _Sieve | _Verdict, n_blocks: int) ->
     return informed.applyInArrow(conclude, level.schema)
 
 
-def _levels(window: int, shortest: int) -> list[_Sieve | _Verdict]:
-    levels: list[_Sieve | _Verdict] = [_Verdict(window)]
+def _levels(window: int, shortest: int) -> list[_Sieve | _Ruling]:
+    levels: list[_Sieve | _Ruling] = [_Ruling(window)]
     while levels[0].length > 1 and (half := -(-levels[0].length // 2)) >= shortest:
         levels.insert(0, _Sieve(half, window))
     return levels
@@ -261,7 +262,7 @@ def _with_cuts(docs: DataFrame, window: int, id_col: str, text_col: str) -> Data
     )
     covered = "transform(spans, (s, i) -> s.end - greatest(s.start, get(spans, i - 1).end))"
     cut = _outside(F.col("original"), F.col("spans"))
-    return rows.join(spans, ["id", "version"], "left").select(
+    return sparse_join(rows, spans, ["id", "version"], "left").select(
         "row",
         F.expr(r"bigint(coalesce(regexp_count(original, '\\S+'), 0)) AS n_words"),
         F.expr(f"coalesce(aggregate({covered}, 0L, (sum, n) -> sum + n), 0) AS n_removed"),
