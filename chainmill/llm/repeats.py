@@ -13,6 +13,7 @@ A window that a third of all documents share therefore costs one entry per block
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,11 @@ from chainmill.llm.jobs import bind, map_groups, save, share_count, text_of
 from chainmill.llm.sparse_join import sparse_join
 
 BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_TASK = 64
 
 _PLACE = ("id", "version", "start")
+_QUESTIONS = "block int, range int, entries binary"
+_ANSWERS = "block int, range int, count long, bits binary"
 _SPANS = "id long, version long, start long, end long"
 
 
@@ -150,7 +154,11 @@ class _Ruling:
         return pa.table(places | {"end": places["start"] + last - first + 1})
 
 
-def _run_level(passages: DataFrame, level: _Sieve | _Ruling, n_blocks: int) -> DataFrame:
+def _run_level(passages: DataFrame, level: _Sieve | _Ruling, total_bytes: int) -> DataFrame:
+    # Hashing would give some tasks several times their share, so they take the numbers in turn.
+    n_tasks = share_count(passages.sparkSession, total_bytes, BLOCKS_PER_TASK * BLOCK_BYTES)
+    n_blocks = n_tasks * math.ceil(total_bytes / (n_tasks * BLOCK_BYTES))
+
     def ask(rows: pa.Table) -> pa.Table:
         hashes, entries = level.questions(_Block(rows, level.length))
         ranges = arrays.scaled(hashes, n_blocks)
@@ -158,7 +166,7 @@ def _run_level(passages: DataFrame, level: _Sieve | _Ruling, n_blocks: int) -> D
         return pa.table(
             {
                 "block": pa.repeat(rows["block"][0], len(firsts)),
-                "range": ranges[firsts],
+                "range": ranges[firsts].astype(np.int32),
                 "entries": arrays.blobs_of(entries, np.append(firsts, len(entries))),
             }
         )
@@ -182,10 +190,10 @@ def _run_level(passages: DataFrame, level: _Sieve | _Ruling, n_blocks: int) -> D
         return level.conclusion(_Block(rows, level.length), flags)
 
     # All passages of a document share a block, so ties between blocks are ties between ids.
-    dealt = passages.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    address = "block long, range long"
-    questions = map_groups(dealt, ["block"], ask, f"{address}, entries binary")
-    answers = map_groups(questions, ["range"], answer, f"{address}, count long, bits binary")
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
+    dealt = passages.withColumn("block", block).repartitionById(n_tasks, "block")
+    questions = map_groups(dealt, ["block"], ask, _QUESTIONS).repartitionById(n_tasks, "range")
+    answers = map_groups(questions, ["range"], answer, _ANSWERS).repartitionById(n_tasks, "block")
     informed = dealt.groupBy("block").cogroup(answers.groupBy("block"))
     return informed.applyInArrow(conclude, level.schema)
 
@@ -217,7 +225,6 @@ def repeated_spans(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    spark = docs.sparkSession
     rows = docs.select(
         *_identity(id_col, text_col), F.expr("0L AS start"), text_of(text_col).alias("text")
     ).where("id IS NOT NULL")
@@ -225,8 +232,8 @@ def repeated_spans(
     for level in _levels(window, shortest):
         total_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0]
         if not total_bytes:
-            return spark.createDataFrame([], _SPANS)
-        survivors = save(_run_level(rows, level, share_count(spark, total_bytes, BLOCK_BYTES)))
+            return docs.sparkSession.createDataFrame([], _SPANS)
+        survivors = save(_run_level(rows, level, total_bytes))
         if previous:
             previous.discard()
         previous, rows = survivors, survivors.rows

@@ -54,3 +54,11 @@ def test_removal_keeps_columns_spacing_and_rows_without_or_with_a_repeated_id(ta
     expected = [*untouched, (2, "a\tb\nc\n"), (2, "another text")]
     assert_same(remaining.select("doc_id", "text", "spans"), [(*row, "x") for row in expected])
     assert repeats.remove_repeats(table([])).collect() == []
+
+
+def test_a_level_shuffles_its_passages_once(table, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    passages = table([(1, 0, 0, "a b c")], repeats._Sieve.schema)
+    repeats._run_level(passages, repeats._Sieve(5, 20), total_bytes=5).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
