@@ -210,9 +210,10 @@ COLUMNS = {
         transaction_hash string, transaction_index bigint, transfer_index bigint,
         from_address string, to_address string, value string""",
     "swap_anomalies": """chain string, pool string, version int, token0 string, token1 string,
-        date date, trade_count bigint, trader_count bigint, most_reversals bigint, volume0 double,
-        wash_share double, price_swing double, price_move double, volume_score double,
-        wash_score double, swing_score double, wash_trading boolean, price_manipulation boolean""",
+        date date, trade_count bigint, trader_count bigint, most_reversals bigint,
+        longest_push bigint, volume0 double, wash_share double, price_swing double,
+        price_move double, volume_score double, wash_score double, swing_score double,
+        wash_trading boolean, price_manipulation boolean""",
     "token_audience_groups": """chain string, contract string, audience_size bigint,
         representative string""",
     "token_audience_overlap": """chain string, contract_a string, contract_b string,

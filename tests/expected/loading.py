@@ -287,9 +287,11 @@ def live_node_sync(world):
             for row in world.table("node_calls")
             if row.attempt <= run and row.outcome in ("ok", "reverted")
         }
-        stored = polled.replaced(**extracts)
+        # A head that falls removes nothing, so every row fetched so far is counted.
+        endless = [plus(row, head_block=row.head_block and 2**62) for row in chains]
+        stored = polled.replaced(chains=endless, **extracts)
         for chain, layer, name, count in refresh_chains(stored):
-            end, waiting = stored.safe_end(chain), 0
+            end, waiting = polled.safe_end(chain), 0
             if layer == "raw":
                 waiting = max(end, 0) - sum(at == chain and n < end for at, n in done[name])
             elif name in GETTERS:
