@@ -10,19 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that the broadcast can have, each with 64 bits.
-BITMAP_WORDS = 2**21
+BITS_PER_KEY = 32
+# A page is one of Spark's bitmaps, of 4 KiB. So the broadcast holds 64 MiB at most.
+PAGE_BITS = 2**15
+MAX_PAGES = 2**14
 
 
 def sparse_join(rows: DataFrame, findings: DataFrame, keys: list[str], how: str) -> DataFrame:
     """``rows.join(findings, keys, how)`` for a ``left``, ``left_semi`` or ``left_anti`` join."""
+    pages = min(findings.count() * BITS_PER_KEY // PAGE_BITS + 1, MAX_PAGES)
     hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})")
-    bit = f"shiftleft(1L, int({hashed} & 63))"
-    by_word = findings.groupBy(word.alias("bitmap_word"))
-    bitmap = by_word.agg(F.expr(f"bit_or({bit}) AS bitmap_bits"))
-    probed = rows.withColumn("bitmap_word", word).join(F.broadcast(bitmap), "bitmap_word", "left")
-    may_match = F.expr(f"coalesce(bitmap_bits & {bit}, 0) != 0")
+    page, bit = F.expr(f"pmod(shiftright({hashed}, 32), {pages})"), f"pmod({hashed}, {PAGE_BITS})"
+    by_page = findings.groupBy(page.alias("bitmap_page"))
+    bitmap = by_page.agg(F.expr(f"bitmap_construct_agg({bit}) AS bitmap"))
+    probed = rows.withColumn("bitmap_page", page).join(F.broadcast(bitmap), "bitmap_page", "left")
+    byte = f"int(conv(hex(substring(bitmap, int({bit} DIV 8) + 1, 1)), 16, 10))"
+    may_match = F.expr(f"getbit({byte}, int({bit} % 8)) <=> 1")
 
     joined = probed.where(may_match).select(rows.columns).join(findings, keys, how)
     if how == "left_semi":

@@ -8,8 +8,8 @@ from tests.compare import assert_same
 
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_it_equals_a_plain_join(spark, monkeypatch, how):
-    monkeypatch.setattr(sparse_join, "BITMAP_WORDS", 4)
-    rows = spark.range(-500, 500).selectExpr("nullif(id DIV 2, 7) AS id", "string(id) AS text")
-    findings = spark.range(-99, 400, 3).selectExpr("nullif(id DIV 6 * 6, 6) AS id", "id AS found")
+    monkeypatch.setattr(sparse_join, "MAX_PAGES", 2)
+    rows = spark.range(-500, 9000).selectExpr("nullif(id DIV 2, 7) AS id", "string(id) AS text")
+    findings = spark.range(-99, 10**5, 3).selectExpr("nullif(id DIV 6 * 6, 6) AS id", "id AS hit")
     expected = rows.join(findings, "id", how).collect()
     assert_same(sparse_join.sparse_join(rows, findings, ["id"], how), expected)
