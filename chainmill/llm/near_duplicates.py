@@ -212,7 +212,9 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal the members of the buckets that span several components into blocks by ``weight``.
 
     The heaviest component of a bucket gets the last blocks, as it needs no comparing within itself.
+    Where few others are copied to each of those blocks, they can be smaller and spread more evenly.
     """
+    main_block = f"least(greatest(total - main.weight, {BLOCK_WEIGHT // 16}), {BLOCK_WEIGHT})"
     mixed = (
         members.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -223,7 +225,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
             "bucket",
             "main.component AS main",
             f"ceil((total - main.weight) / {BLOCK_WEIGHT}) AS n_open",
-            f"ceil(main.weight / {BLOCK_WEIGHT}) AS n_main",
+            f"ceil(main.weight / {main_block}) AS n_main",
         )
     )
     return lookup_join(members, mixed, ["bucket"], "inner").selectExpr(
