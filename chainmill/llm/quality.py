@@ -148,7 +148,11 @@ def _describe(batches: Batches) -> Batches:
 
 
 def _lessons(pool: DataFrame, model: QualityModel, training: CoTraining) -> pa.Table:
-    """A random few of all documents that just one view is sure of, for the other as ``pupil``."""
+    """A random few of all documents that just one view is sure of, for the other as ``pupil``.
+
+    A flaw may show in one view only. So a view may convince the other that a document is bad, but
+    never overrule the other's suspicion.
+    """
     sure_from = np.log(training.confidence / (1 - training.confidence))
 
     def offer(batches: Batches) -> Batches:
@@ -158,7 +162,8 @@ def _lessons(pool: DataFrame, model: QualityModel, training: CoTraining) -> pa.T
             pupils = pa.array(list(VIEWS)).take(sure.argmin(axis=1))
             labels = ((log_odds * sure).sum(axis=1) > 0).astype(np.int32)
             offered = batch.append_column("pupil", pupils).append_column("label", pa.array(labels))
-            yield offered.filter(sure.sum(axis=1) == 1)
+            overrules = (labels == 1) & (log_odds.min(axis=1) <= 0)
+            yield offered.filter((sure.sum(axis=1) == 1) & ~overrules)
 
     offers = map_batches(pool, offer, "content binary, page binary, pupil string, label int")
     draw = F.xxhash64(F.lit(training.seed), F.lit(len(model.exchanged)), *VIEWS)
