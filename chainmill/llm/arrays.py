@@ -91,12 +91,21 @@ def text_chunks(
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` values from each position on, with zeros beyond the end."""
-    padded = np.concatenate([hashes, np.zeros(length - 1, np.uint64)])
-    combined = hashes.copy()
-    for step in range(1, length):
-        combined *= GOLDEN
-        combined += padded[step : step + len(hashes)]
+    """A hash of the ``length`` values from each position on, with zeros beyond the end.
+
+    Two neighbouring windows make one of twice the length, so it takes log(length) passes.
+    """
+
+    def joined(left: np.ndarray, width: int, right: np.ndarray, more: int) -> np.ndarray:
+        both = left * np.uint64(pow(int(GOLDEN), more, 2**64))
+        both[:-width] += right[width:]
+        return both
+
+    combined, width = hashes, 1
+    for digit in f"{length:b}"[1:]:
+        combined, width = joined(combined, width, combined, width), 2 * width
+        if digit == "1":
+            combined, width = joined(combined, width, hashes, 1), width + 1
     return mix(combined)
 
 
