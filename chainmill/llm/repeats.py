@@ -8,12 +8,16 @@ level decides, on 128-bit hashes.
 
 On each level the passages are dealt into blocks of bounded size. A block asks about each of its
 distinct windows once, in one packed message per range of hashes, and gets one bit per window back.
-A window that a third of all documents share therefore costs one entry per block.
+A window that a third of all documents share therefore costs one entry per block. Where blocks are
+so many that a message would hold only a few windows, relays merge the messages on their way, and
+pass on each window once. That changes the route, never an answer.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +31,8 @@ from chainmill.llm.sparse_join import sparse_join
 
 BLOCK_BYTES = 4 * 2**20
 BLOCKS_PER_TASK = 64
+# The most ranges that a block asks directly, which leaves over a hundred windows to a message.
+DIRECT_RANGES = 4096
 
 _PLACE = ("id", "version", "start")
 _QUESTIONS = "block int, range int, entries binary"
@@ -90,18 +96,28 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """A level that keeps the stretches of ``wanted`` words or more whose windows all repeat."""
+    """A level that keeps the stretches of ``wanted`` words or more whose windows all repeat.
+
+    A range tells its windows apart by as many bits of their hashes as ``brief`` holds.
+    """
 
     length: int
     wanted: int
+    brief: np.dtype = np.dtype(np.uint32)
 
-    entry = np.dtype(np.uint32)
+    entry = np.dtype(np.uint64)
     schema = "id long, version long, start long, text string"
 
-    def questions(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    def questions(self, block: _Block) -> np.ndarray:
         hashes = np.sort(block.hashes())
-        distinct = hashes[_changes(hashes)]
-        return distinct, distinct.astype(self.entry)
+        return hashes[_changes(hashes)]
+
+    def keys(self, entries: np.ndarray) -> np.ndarray:
+        return entries
+
+    def firsts(self, entries: np.ndarray) -> np.ndarray:
+        """The entry that stands for each distinct window, in the order of their keys."""
+        return np.unique(entries, return_index=True)[1]
 
     def answers(self, entries: np.ndarray) -> np.ndarray:
         """Which windows more than one block asked about."""
@@ -126,7 +142,7 @@ class _Ruling:
 
     length: int
 
-    entry = np.dtype([("high", np.uint64), ("low", np.uint64), ("id", np.int64)])
+    entry = brief = np.dtype([("high", np.uint64), ("low", np.uint64), ("id", np.int64)])
     schema = _SPANS
 
     def _sorted(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,16 +150,25 @@ class _Ruling:
         order = np.lexsort([low, high])
         return order, high[order], low[order]
 
-    def questions(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    def questions(self, block: _Block) -> np.ndarray:
         order, high, low = self._sorted(block)
         is_first = _changes(high, low)
         ids = block.places(block.first_words[order[is_first]])["id"]
-        return high[is_first], np.rec.fromarrays([high[is_first], low[is_first], ids], self.entry)
+        return np.rec.fromarrays([high[is_first], low[is_first], ids], self.entry)
+
+    def keys(self, entries: np.ndarray) -> np.ndarray:
+        return entries["high"]
+
+    def firsts(self, entries: np.ndarray) -> np.ndarray:
+        """The entry with the smallest id of each distinct window, in the order of their keys."""
+        order = np.lexsort([entries["id"], entries["low"], entries["high"]])
+        return order[_changes(entries["high"][order], entries["low"][order])]
 
     def answers(self, entries: np.ndarray) -> np.ndarray:
         """Which windows another block has in a document with a smaller id."""
-        order = np.lexsort([entries["id"], entries["low"], entries["high"]])
-        return _unsorted(~_changes(entries["high"][order], entries["low"][order]), order)
+        is_later = np.ones(len(entries), bool)
+        is_later[self.firsts(entries)] = False
+        return is_later
 
     def conclusion(self, block: _Block, earlier_elsewhere: np.ndarray) -> pa.Table:
         order, high, low = self._sorted(block)
@@ -154,52 +179,116 @@ class _Ruling:
         return pa.table(places | {"end": places["start"] + last - first + 1})
 
 
-def _run_level(passages: DataFrame, level: _Sieve | _Ruling, total_bytes: int) -> DataFrame:
-    # Hashing would give some tasks several times their share, so they take the numbers in turn.
-    n_tasks = share_count(passages.sparkSession, total_bytes, BLOCKS_PER_TASK * BLOCK_BYTES)
-    n_blocks = n_tasks * math.ceil(total_bytes / (n_tasks * BLOCK_BYTES))
+_Level = _Sieve | _Ruling
+
+
+def _questions(sender: pa.Scalar, ranges: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """Pack entries that are sorted by their ranges into one message for each range."""
+    firsts = np.flatnonzero(_changes(ranges))
+    return pa.table(
+        {
+            "block": pa.repeat(sender, len(firsts)),
+            "range": ranges[firsts].astype(np.int32),
+            "entries": arrays.blobs_of(entries, np.append(firsts, len(entries))),
+        }
+    )
+
+
+def _entries(questions: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of all messages, and how many each has."""
+    content, bounds = arrays.raw_bytes(questions["entries"])
+    return content.view(kind), np.diff(bounds) // kind.itemsize
+
 
+def _answers(questions: pa.Table, counts: np.ndarray, flags: np.ndarray) -> pa.Table:
+    """Pack one flag per entry into a reply to each message."""
+    byte_bounds, bits = _bit_layout(counts)
+    padded = np.zeros(8 * byte_bounds[-1], bool)
+    padded[bits] = flags
+    return (
+        questions.drop_columns("entries")
+        .append_column("count", pa.array(counts))
+        .append_column("bits", arrays.blobs_of(np.packbits(padded), byte_bounds))
+    )
+
+
+def _flags(answers: pa.Table) -> np.ndarray:
+    """The flags in the replies to one sender, in the order in which it asked."""
+    answers = answers.sort_by("range")
+    _, bits = _bit_layout(answers["count"].to_numpy())
+    return np.unpackbits(arrays.raw_bytes(answers["bits"])[0])[bits].view(bool)
+
+
+def _answered(questions: DataFrame, level: _Level, n_tasks: int) -> DataFrame:
+    """Bring the questions to their ranges, and the answers back to the senders."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        entries, counts = _entries(asked, level.brief)
+        return _answers(asked, counts, level.answers(entries))
+
+    delivered = questions.repartitionById(n_tasks, "range")
+    return map_groups(delivered, ["range"], answer, _ANSWERS).repartitionById(n_tasks, "block")
+
+
+def _ask_directly(dealt: DataFrame, level: _Level, n_blocks: int, n_tasks: int) -> DataFrame:
     def ask(rows: pa.Table) -> pa.Table:
-        hashes, entries = level.questions(_Block(rows, level.length))
-        ranges = arrays.scaled(hashes, n_blocks)
-        firsts = np.flatnonzero(_changes(ranges))
-        return pa.table(
-            {
-                "block": pa.repeat(rows["block"][0], len(firsts)),
-                "range": ranges[firsts].astype(np.int32),
-                "entries": arrays.blobs_of(entries, np.append(firsts, len(entries))),
-            }
-        )
+        entries = level.questions(_Block(rows, level.length))
+        ranges = arrays.scaled(level.keys(entries), n_blocks)
+        return _questions(rows["block"][0], ranges, entries.astype(level.brief))
+
+    return _answered(map_groups(dealt, ["block"], ask, _QUESTIONS), level, n_tasks)
 
-    def answer(questions: pa.Table) -> pa.Table:
-        content, bounds = arrays.raw_bytes(questions["entries"])
-        counts = np.diff(bounds) // level.entry.itemsize
-        byte_bounds, bits = _bit_layout(counts)
-        padded = np.zeros(8 * byte_bounds[-1], bool)
-        padded[bits] = level.answers(content.view(level.entry))
-        return (
-            questions.drop_columns("entries")
-            .append_column("count", pa.array(counts))
-            .append_column("bits", arrays.blobs_of(np.packbits(padded), byte_bounds))
-        )
+
+def _ask_through_relays(dealt: DataFrame, level: _Level, n_blocks: int, n_tasks: int) -> DataFrame:
+    """Reach n ranges in two hops of sqrt(n) messages each.
+
+    A relay serves sqrt(n) blocks and as many ranges, so it holds about as much as one block. It
+    settles what repeats among its own blocks, and asks the ranges about each window once.
+    """
+    fan_out = math.isqrt(n_blocks - 1) + 1
+
+    def ask(rows: pa.Table) -> pa.Table:
+        entries = level.questions(_Block(rows, level.length))
+        first_relay = rows["block"][0].as_py() // fan_out * fan_out
+        relays = first_relay + arrays.scaled(level.keys(entries), fan_out)
+        return _questions(rows["block"][0], relays, entries)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        entries, _ = _entries(asked, level.entry)
+        distinct = entries[level.firsts(entries)]
+        ranges = arrays.scaled(level.keys(distinct), fan_out**2)
+        return _questions(asked["range"][0], ranges, distinct.astype(level.brief))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        entries, counts = _entries(asked, level.entry)
+        flags = level.answers(entries)
+        flags[level.firsts(entries)] |= _flags(answers)
+        return _answers(asked, counts, flags)
+
+    relayed = map_groups(dealt, ["block"], ask, _QUESTIONS).repartitionById(n_tasks, "range")
+    answers = _answered(map_groups(relayed, ["range"], pass_on, _QUESTIONS), level, n_tasks)
+    informed = relayed.groupBy("range").cogroup(answers.groupBy("block"))
+    return informed.applyInArrow(pass_back, _ANSWERS).repartitionById(n_tasks, "block")
+
+
+def _run_level(passages: DataFrame, level: _Level, total_bytes: int) -> DataFrame:
+    # Hashing would give some tasks several times their share, so they take the numbers in turn.
+    n_tasks = share_count(passages.sparkSession, total_bytes, BLOCKS_PER_TASK * BLOCK_BYTES)
+    n_blocks = n_tasks * math.ceil(total_bytes / (n_tasks * BLOCK_BYTES))
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("range")
-        _, bits = _bit_layout(answers["count"].to_numpy())
-        flags = np.unpackbits(arrays.raw_bytes(answers["bits"])[0])[bits].view(bool)
-        return level.conclusion(_Block(rows, level.length), flags)
+        return level.conclusion(_Block(rows, level.length), _flags(answers))
 
     # All passages of a document share a block, so ties between blocks are ties between ids.
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
     dealt = passages.withColumn("block", block).repartitionById(n_tasks, "block")
-    questions = map_groups(dealt, ["block"], ask, _QUESTIONS).repartitionById(n_tasks, "range")
-    answers = map_groups(questions, ["range"], answer, _ANSWERS).repartitionById(n_tasks, "block")
-    informed = dealt.groupBy("block").cogroup(answers.groupBy("block"))
+    ask = _ask_directly if n_blocks <= DIRECT_RANGES else _ask_through_relays
+    informed = dealt.groupBy("block").cogroup(ask(dealt, level, n_blocks, n_tasks).groupBy("block"))
     return informed.applyInArrow(conclude, level.schema)
 
 
-def _levels(window: int, shortest: int) -> list[_Sieve | _Ruling]:
-    levels: list[_Sieve | _Ruling] = [_Ruling(window)]
+def _levels(window: int, shortest: int) -> list[_Level]:
+    levels: list[_Level] = [_Ruling(window)]
     while levels[0].length > 1 and (half := -(-levels[0].length // 2)) >= shortest:
         levels.insert(0, _Sieve(half, window))
     return levels
@@ -209,6 +298,52 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
     return [F.col(id_col).cast("long").alias("id"), F.xxhash64(text_of(text_col)).alias("version")]
 
 
+def _climb(
+    docs: DataFrame, levels: Iterable[_Level], id_col: str, text_col: str
+) -> Iterator[tuple[_Level, DataFrame]]:
+    """Each level with its result, until none survives. A result lasts until the next is made."""
+    rows = docs.select(
+        *_identity(id_col, text_col), F.expr("0L AS start"), text_of(text_col).alias("text")
+    ).where("id IS NOT NULL")
+    # The copies of a row would all meet in one block. Looking for them reads only the ids.
+    if not rows.groupBy("id").count().where("count > 1").isEmpty():
+        rows = rows.distinct()
+    previous = None
+    for level in levels:
+        total_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+        if not total_bytes:
+            return
+        survivors = save(_run_level(rows, level, total_bytes))
+        if previous:
+            previous.discard()
+        previous, rows = survivors, survivors.rows
+        yield level, rows
+
+
+def repeat_lengths(
+    docs: DataFrame, shortest: int = 5, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per id, how long its longest passage is that also occurs elsewhere, as ``repeat_words``.
+
+    Here doubling goes on from ``shortest`` until nothing survives, so the true length is at least
+    the one given and less than twice it. That tells boilerplate from copied articles, and helps to
+    choose the window of :func:`cut_repeats`. First occurrences count too, as do repeats within a
+    document. Windows are compared by 64-bit hashes.
+
+    A document without such a passage has 0, as has a null text. Repeated rows are one document,
+    rows without an id are left out, further columns are ignored, and an empty table gives no rows.
+    """
+    if shortest < 1:
+        raise ValueError("a window needs at least one word")
+    lengths = (shortest * 2**step for step in itertools.count())
+    levels = (_Sieve(length, length, _Sieve.entry) for length in lengths)
+    reached = docs.select(F.col(id_col).cast("long").alias("id"), F.expr("0L AS length")).dropna()
+    for level, survivors in _climb(docs, levels, id_col, text_col):
+        ids = save(survivors.select("id").distinct()).rows
+        reached = reached.unionByName(ids.withColumn("length", F.lit(level.length)))
+    return reached.groupBy(F.col("id").alias(id_col)).agg(F.max("length").alias("repeat_words"))
+
+
 def repeated_spans(
     docs: DataFrame,
     window: int = 20,
@@ -225,19 +360,10 @@ def repeated_spans(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    rows = docs.select(
-        *_identity(id_col, text_col), F.expr("0L AS start"), text_of(text_col).alias("text")
-    ).where("id IS NOT NULL")
-    previous = None
-    for level in _levels(window, shortest):
-        total_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0]
-        if not total_bytes:
-            return docs.sparkSession.createDataFrame([], _SPANS)
-        survivors = save(_run_level(rows, level, total_bytes))
-        if previous:
-            previous.discard()
-        previous, rows = survivors, survivors.rows
-    return rows
+    for level, found in _climb(docs, _levels(window, shortest), id_col, text_col):
+        if isinstance(level, _Ruling):
+            return found
+    return docs.sparkSession.createDataFrame([], _SPANS)
 
 
 def _outside(text: Column, spans: Column) -> Column:

@@ -10,8 +10,10 @@ from tests.compare import assert_same
 from tests.llm import invented, plainly
 
 
-@pytest.mark.parametrize("window", [20, 13, 1])
-def test_cuts_equal_brute_force(table, monkeypatch, window):
+@pytest.mark.parametrize("window, relayed", [(20, False), (13, False), (1, False), (20, True)])
+def test_cuts_equal_brute_force(table, monkeypatch, window, relayed):
+    if relayed:
+        monkeypatch.setattr(repeats, "DIRECT_RANGES", 1)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 30_000)
     draw, common = random.Random(1), invented.prose(2, 300)
 
@@ -62,3 +64,26 @@ def test_a_level_shuffles_its_passages_once(table, configure, capsys):
     repeats._run_level(passages, repeats._Sieve(5, 20), total_bytes=5).explain()
     plan = capsys.readouterr().out
     assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
+
+
+def test_doubling_without_an_end_brackets_each_longest_repeat(table):
+    shared = {1: 4, 2: 5, 3: 19, 4: 20, 5: 170}
+    rows = [
+        (10 * n + side, f"{invented.text(10 * n + side, 30)} {invented.text(n, length)}")
+        for n, length in shared.items()
+        for side in (0, 1)
+    ]
+    alone = (3, invented.text(99, 50))
+    rows += [(1, "la " * 41), (2, None), alone, alone, (None, alone[1])]
+    lengths = {1: 0, 2: 5, 3: 10, 4: 20, 5: 160}
+    expected = [(10 * n + side, length) for n, length in lengths.items() for side in (0, 1)]
+    assert_same(repeats.repeat_lengths(table(rows)), [*expected, (1, 40), (2, 0), (3, 0)])
+    assert repeats.repeat_lengths(table([])).collect() == []
+
+
+def test_a_mass_of_one_row_reaches_its_block_once(table, monkeypatch):
+    running = Mock(wraps=repeats._run_level)
+    monkeypatch.setattr(repeats, "_run_level", running)
+    docs = table([*[(1, invented.text(1, 30))] * 500, (2, invented.text(2, 30))])
+    assert repeats.repeated_spans(docs).collect() == []
+    assert running.call_args_list[0].args[0].count() == 2
