@@ -60,8 +60,8 @@ def count_tokens(
     """One row per input row: its id, ``n_bytes`` in UTF-8, and ``n_tokens`` of the whole text.
 
     Only digests are joined with the cache. One row stands for each content that it lacks, and only
-    those are encoded and added. If they are few, no text is shuffled, and if there are none the
-    texts are read just once.
+    those are encoded and added, once each even if the whole row repeats. If they are few, no other
+    text is shuffled, and if there are none the texts are read just once.
 
     A null text counts as empty. Ids are only passed on, so they may be null or repeat.
     Long texts count in full, further columns are ignored, and an empty table gives no rows.
@@ -79,13 +79,17 @@ def count_tokens(
         )
     ).rows
     misses = save(
-        digests.groupBy("digest")
-        .agg(F.min("row_hash").alias("row_hash"))
+        digests.groupBy("digest", "row_hash")
+        .agg(F.expr("count(*) > 1 AS is_repeated"))
+        .groupBy("digest")
+        .agg(F.expr("min(struct(is_repeated, row_hash)) AS chosen"))
         .join(cache.entries(), "digest", "left_anti")
-        .select("row_hash")
+        .select("chosen.*")
     )
-    if not misses.rows.isEmpty():
-        cache.add(rows.join(misses.rows, "row_hash", "left_semi"))
+    for (is_repeated,) in misses.rows.select("is_repeated").distinct().collect():
+        chosen = misses.rows.where(F.col("is_repeated") == is_repeated)
+        texts = rows.join(chosen, "row_hash", "left_semi").select("text")
+        cache.add(texts.distinct() if is_repeated else texts)
     misses.discard()
     counts = cache.entries().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return lookup_join(digests, counts, ["digest"]).select(

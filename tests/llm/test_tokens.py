@@ -91,6 +91,13 @@ def test_only_distinct_misses_are_encoded(spark, table, tmp_path, vocabulary):
     assert CountCache(spark, str(tmp_path), Vocabulary.load(FILES[1])).entries().count() == 0
 
 
+def test_repeated_rows_are_encoded_once(spark, table, tmp_path, vocabulary):
+    cache = CountCache(spark, str(tmp_path), vocabulary)
+    docs = table([(1, "a b"), (None, "c")] * 50 + [(2, "d e f")])
+    assert_same(count_tokens(docs, cache), [(1, 3, 2), (None, 1, 1)] * 50 + [(2, 5, 3)])
+    assert cache.entries().count() == 3
+
+
 @given(st.lists(st.integers(1, 20), max_size=80), st.integers(1, 5))
 def test_open_bins_fit_best_and_close_the_fullest(lengths, limit):
     bins, filled, offsets = packing.OpenBins(20, limit), Counter(), []
