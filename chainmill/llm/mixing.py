@@ -3,7 +3,8 @@
 Each source gets a mean repetition rate that takes it to its share of the mix. Each document then
 draws its number of copies from a Poisson distribution with that mean, by inverting the
 distribution at a hash of its id. No document depends on another, so a huge source is as easy as a
-small one, and a repeated run or task gives the same mix in the same order.
+small one, and a repeated run or task gives the same mix in the same order. The copies of a small
+source with a large share are made by many tasks, however few files it came in.
 """
 
 from __future__ import annotations
@@ -18,6 +19,13 @@ from chainmill.llm.jobs import save, share_count, text_of
 from chainmill.operators.skew import lookup_join
 
 PARTITION_BYTES = 128 * 2**20
+# Above this rate, copies are made in lots of about this size, which are dealt to all tasks first.
+HIGH_RATE = 16
+LOT_BYTES = 8 * 2**20
+
+_ROW_BYTES = 64
+# From here on, Stirling's series gives the logarithm of a factorial to the last digit.
+_STIRLING_FROM = 1000
 
 Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
@@ -64,11 +72,18 @@ def repetition_rates(
     return sources.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
+def _log_mass(rate: Column, count: Column) -> Column:
+    """The logarithm of the Poisson probability of a count that is 0 or large."""
+    gap = rate - count
+    stirling = F.log(2 * math.pi * count) / 2 + 1 / (12 * count) - F.pow(count, -3) / 360
+    return F.when(count == 0, -rate).otherwise(count * F.log1p(gap / count) - gap - stirling)
+
+
 def poisson_quantile(rate: Column, quantile: Column) -> Column:
     """The least count whose cumulative Poisson probability exceeds ``quantile``.
 
-    Probabilities advance as logarithms, so that high rates do not underflow. The walk ends where
-    less probability remains than a double can tell from none.
+    Probabilities advance as logarithms, so that high rates do not underflow. The walk leaves out
+    the tails that a double cannot tell from none, so its length grows with the root of the rate.
     """
 
     def step(state: Column, count: Column) -> Column:
@@ -76,11 +91,15 @@ def poisson_quantile(rate: Column, quantile: Column) -> Column:
         return F.struct(
             (state["log_mass"] + F.log(rate / (count + 1))).alias("log_mass"),
             total.alias("total"),
-            (state["below"] + (total <= quantile).cast("int")).alias("below"),
+            (state["below"] + (total <= quantile).cast("long")).alias("below"),
         )
 
-    counts = F.sequence(F.lit(0), F.ceil(rate + 9 * F.sqrt(rate) + 12).cast("int"))
-    start = F.struct((-rate).alias("log_mass"), F.lit(0.0).alias("total"), F.lit(0).alias("below"))
+    reach = 9 * F.sqrt(rate) + 12
+    first = F.when(rate - reach >= _STIRLING_FROM, F.floor(rate - reach)).otherwise(0)
+    counts = F.sequence(first, F.ceil(rate + reach))
+    start = F.struct(
+        _log_mass(rate, first).alias("log_mass"), F.lit(0.0).alias("total"), first.alias("below")
+    )
     return F.when(rate > 0, F.aggregate(counts, start, step)["below"]).otherwise(0)
 
 
@@ -89,6 +108,23 @@ def _uniform(*seeds: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
 
 
+def _copies(drawn: DataFrame) -> DataFrame:
+    """Each ``row`` once for every ``copy`` of its ``count``."""
+    numbers = "IF(count > 0, sequence(0L, count - 1), NULL)"
+    return drawn.selectExpr("row", "draw", f"explode({numbers}) AS copy")
+
+
+def _copies_in_lots(drawn: DataFrame, row_bytes: Column, partitions: int) -> DataFrame:
+    """The same rows as :func:`_copies`, of which no task makes more than its share."""
+    n_lots = F.least(F.ceil(F.col("count") * (row_bytes / LOT_BYTES)), F.col("count"))
+    return (
+        drawn.withColumn("n_lots", n_lots)
+        .withColumn("lot", F.expr("explode(IF(count > 0, sequence(0L, n_lots - 1), NULL))"))
+        .repartition(partitions, "draw", "lot")
+        .selectExpr("row", "draw", "explode(sequence(lot, count - 1, n_lots)) AS copy")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -113,7 +149,7 @@ def mix_sources(
     whose sources all have weight 0, gives no rows.
     """
     rates = repetition_rates(docs, weights, scale=scale, source_col=source_col, text_col=text_col)
-    mix_bytes = rates.agg(F.expr("sum(size * rate)")).first()[0] or 0
+    mix_bytes, top_rate = rates.selectExpr("sum(size * rate)", "max(rate)").fillna(0.0).first()
     partitions = share_count(docs.sparkSession, mix_bytes, PARTITION_BYTES)
 
     stand_in = F.when(F.col(id_col).isNull(), text_of(text_col))
@@ -124,10 +160,15 @@ def mix_sources(
         F.array(F.col(source_col).cast("string")).alias("source"),
     )
     rated = lookup_join(rows, rates.selectExpr("array(source) AS source", "rate"), ["source"])
-    draws = F.array_repeat("draw", poisson_quantile(F.col("rate"), _uniform("draw")))
+    drawn = rated.withColumn("count", poisson_quantile(F.col("rate"), _uniform("draw")))
+    copies = _copies(drawn.where(F.col("rate") <= HIGH_RATE))
+    if top_rate > HIGH_RATE:
+        text_bytes = F.octet_length(F.col("row")[text_col].cast("string"))
+        row_bytes = F.coalesce(text_bytes, F.lit(0)) + _ROW_BYTES
+        frequent = drawn.where(F.col("rate") > HIGH_RATE)
+        copies = copies.unionByName(_copies_in_lots(frequent, row_bytes, partitions))
     mixed = (
-        rated.select("row", F.posexplode(draws).alias("copy", "draw"))
-        .select("row", "copy", _uniform("draw", "copy").alias("position"))
+        copies.select("row", "copy", _uniform("draw", "copy").alias("position"))
         .repartitionById(partitions, (F.col("position") * partitions).cast("int"))
         .sortWithinPartitions("position", F.col("row")[id_col], "copy")
     )

@@ -3,7 +3,7 @@
 import itertools
 import math
 from collections import Counter
-from statistics import mean, pvariance
+from statistics import NormalDist, mean, pvariance
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def test_quantiles_invert_the_distribution(spark):
     assert found == [*itertools.starmap(least_count, cases), 0]
 
 
+def test_a_rate_beyond_32_bits_is_inverted_in_few_steps(spark):
+    quantiles = [F.lit(NormalDist().cdf(deviations)) for deviations in (-2, 0, 3)]
+    found = spark.range(1).select(*(mixing.poisson_quantile(F.lit(1e10), u) for u in quantiles))
+    assert found.first() == pytest.approx((1e10 - 2e5, 1e10, 1e10 + 3e5), abs=2)
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(40_000).selectExpr(
@@ -68,6 +74,27 @@ def test_the_order_is_global_random_and_set_by_the_seed_alone(skewed, configure)
     assert [row.doc_id for row in mixed(skewed, 1)[:9]] != [row.doc_id for row in first[:9]]
 
 
+def test_lots_change_no_copy_of_a_tiny_source_with_a_large_share(table, monkeypatch):
+    docs = table([(0, None, "tiny"), *((n, "x" * 99, "large") for n in range(1, 201))], SOURCED)
+
+    def mixed():
+        rows = mixing.mix_sources(docs, {"tiny": 1, "large": 1}, copy_col="copy")
+        return rows.select("doc_id", "copy").collect()
+
+    monkeypatch.setattr(mixing, "LOT_BYTES", 5000)
+    in_lots = mixed()
+    assert sum(row.doc_id == 0 for row in in_lots) == pytest.approx(10_000, rel=0.04)
+    monkeypatch.setattr(mixing, "HIGH_RATE", math.inf)
+    assert mixed() == in_lots
+
+
+def test_the_copies_of_one_document_are_made_by_all_tasks(spark):
+    drawn = spark.range(1).selectExpr("struct(id) AS row", "id AS draw", "80000L AS count")
+    copies = mixing._copies_in_lots(drawn, F.lit(mixing.LOT_BYTES // 100), partitions=8)
+    made = copies.groupBy(F.spark_partition_id()).count()
+    assert made.agg(F.sum("count"), F.max("count") < 14_000).first() == (80_000, True)
+
+
 def test_odd_rows_keep_their_columns(table):
     rows = [(1, None, "a"), (2, "", None), (None, "no id", "a"), (3, "x" * 10**6, "b")]
     docs = table([*rows, (4, "twice", "b"), (4, "twice", "b")], SOURCED)
