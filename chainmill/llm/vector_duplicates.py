@@ -4,12 +4,17 @@ Each node of a tree splits its vectors by a random hyperplane, and those close t
 into both halves. Vectors that end in the same leaf are compared exactly. The planes follow from a
 seed, so nothing is fitted or stored, and every task can tell any vector's leaves by itself. That
 also lets a pair be counted in just the first leaf that it shares, without listing pairs.
+
+No plane parts a mass of near copies, so it shows as a crowded leaf. The vectors within half the
+linking angle of that leaf's mean form a core: by the triangle inequality, all of them are linked.
+They are counted, and compared only with vectors outside the core, which takes linear time.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -29,9 +34,13 @@ from chainmill.operators.skew import lookup_join
 PLANES = 1024
 # Trees are searched in passes that each shuffle about this many copies of the vectors.
 COPIES_PER_PASS = 4
+# So many of the most crowded leaves get a core. Vectors in no core are compared one by one.
+MAX_CORES = 256
 
 _PATH_BITS = 44
 _VECTORS_PER_PRODUCT = 2048
+_NO_CORE = -1
+_ROUNDING_MARGIN = 1e-9
 _FINDINGS = "node long, tag long, n_links long, parent long"
 
 
@@ -95,27 +104,96 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.nda
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _chunks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows of one dimension at a time, with their unit vectors."""
+    for batch in batches:
+        for dimension in pc.unique(batch["dimension"]).to_pylist():
+            alike = batch.filter(pc.equal(batch["dimension"], dimension))
+            for first in range(0, len(alike), _VECTORS_PER_PRODUCT):
+                chunk = alike.slice(first, _VECTORS_PER_PRODUCT)
+                yield chunk, _unit_vectors(chunk["vector"], dimension)
+
+
 def _in_leaves(distinct: DataFrame, forest: Forest, trees: range, columns: list[str]) -> DataFrame:
     """These columns of each vector, once for each ``leaf`` that it reaches in the trees."""
 
     def route(batches: Batches) -> Batches:
-        for batch in batches:
-            for dimension in pc.unique(batch["dimension"]).to_pylist():
-                alike = batch.filter(pc.equal(batch["dimension"], dimension))
-                for first in range(0, len(alike), _VECTORS_PER_PRODUCT):
-                    chunk = alike.slice(first, _VECTORS_PER_PRODUCT)
-                    rows, leaves = forest.leaves(_unit_vectors(chunk["vector"], dimension), trees)
-                    yield chunk.select(columns).take(rows).append_column("leaf", pa.array(leaves))
+        for chunk, units in _chunks(batches):
+            rows, leaves = forest.leaves(units, trees)
+            yield chunk.select(columns).take(rows).append_column("leaf", pa.array(leaves))
 
     return map_batches(distinct, route, f"{distinct.select(columns).schema.toDDL()}, leaf long")
 
 
+def _centres(distinct: DataFrame, forest: Forest, block_size: int) -> list[np.ndarray]:
+    """The mean directions of the first tree's most crowded leaves, the fullest first."""
+    crowded = (
+        _in_leaves(distinct, forest, range(1), ["dimension"])
+        .groupBy("leaf", "dimension")
+        .count()
+        .where(F.col("count") > block_size)
+        .orderBy(F.desc("count"), "leaf", "dimension")
+        .take(MAX_CORES)
+    )
+    numbers = {(row.leaf, row.dimension): number for number, row in enumerate(crowded)}
+    if not numbers:
+        return []
+
+    def add_up(batches: Batches) -> Batches:
+        totals = {}
+        for _, units in _chunks(batches):
+            rows, leaves = forest.leaves(units, range(1))
+            for leaf in np.unique(leaves).tolist():
+                if (number := numbers.get((leaf, units.shape[1]))) is not None:
+                    totals[number] = totals.get(number, 0) + units[rows[leaves == leaf]].sum(axis=0)
+        for number, total in totals.items():
+            axes = np.arange(len(total))
+            yield pa.record_batch({"number": np.full_like(axes, number), "axis": axes, "x": total})
+
+    sums = (
+        map_batches(distinct, add_up, "number long, axis long, x double")
+        .groupBy("number", "axis")
+        .agg(F.sum("x").alias("x"))
+        .toArrow()
+        .sort_by([("number", "ascending"), ("axis", "ascending")])
+    )
+    totals = np.split(sums["x"].to_numpy(), np.flatnonzero(sums["axis"].to_numpy() == 0)[1:])
+    return [total / length for total in totals if (length := np.linalg.norm(total)) >= 1]
+
+
+def _with_cores(distinct: DataFrame, centres: list[np.ndarray], cosine: float) -> DataFrame:
+    """Add as ``core`` the number of the first centre within half the linking angle."""
+    near = math.sqrt((1 + cosine) / 2) + _ROUNDING_MARGIN
+
+    def assign(batches: Batches) -> Batches:
+        for chunk, units in _chunks(batches):
+            numbers = [n for n, centre in enumerate(centres) if len(centre) == units.shape[1]]
+            directions = np.reshape([centres[n] for n in numbers], (-1, units.shape[1]))
+            inside = np.column_stack([units @ directions.T >= near, np.ones(len(units), bool)])
+            cores = np.array([*numbers, _NO_CORE], np.int32)[inside.argmax(axis=1)]
+            yield chunk.append_column("core", pa.array(cores))
+
+    return map_batches(distinct, assign, f"{distinct.schema.toDDL()}, core int")
+
+
+def _within_cores(distinct: DataFrame) -> DataFrame:
+    """Link each member of a core with all the others, by counting them."""
+    members = distinct.where(F.col("core") != _NO_CORE).select("core", "node", "tag", "copies")
+    cores = members.groupBy("core").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("parent")
+    )
+    return lookup_join(members, cores, ["core"], "inner").selectExpr(
+        "node", "tag", "size - copies AS n_links", "parent"
+    )
+
+
 def _compare(left: pa.Table, right: pa.Table, forest: Forest, cosine: float) -> pa.Table:
     """Count each vector's links that this leaf is the first to show, and connect their ends."""
     either = left if len(left) else right
     leaf, dimension = either["leaf"][0].as_py(), either["dimension"][0].as_py()
     ours, theirs = (_unit_vectors(side["vector"], dimension) for side in (left, right))
-    linked = ours @ theirs.T >= cosine
+    our_cores, their_cores = left["core"].to_numpy()[:, None], right["core"].to_numpy()
+    linked = (ours @ theirs.T >= cosine) & ((our_cores != their_cores) | (our_cores == _NO_CORE))
     if left is right:
         linked = np.triu(linked, 1)
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
@@ -138,24 +216,49 @@ def _compare(left: pa.Table, right: pa.Table, forest: Forest, cosine: float) ->
     return found.filter(n_links > 0)
 
 
-def _search(
-    distinct: DataFrame, forest: Forest, trees: range, cosine: float, block_size: int
-) -> DataFrame:
+def _in_blocks(distinct: DataFrame, forest: Forest, trees: range, block_size: int) -> DataFrame:
+    """Deal the vectors of each leaf into blocks.
+
+    The largest core of a crowded leaf gets the last blocks, as it needs no comparing within itself.
+    """
     leaf = ["leaf", "dimension"]
     crowded = (
-        _in_leaves(distinct, forest, trees, ["dimension"])
+        _in_leaves(distinct, forest, trees, ["dimension", "core"])
+        .groupBy(*leaf, "core")
+        .agg(F.count("*").alias("size"))
         .groupBy(leaf)
-        .agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks"))
-        .where("n_blocks > 1")
+        .agg(
+            F.expr(f"max(struct(size, core)) FILTER (WHERE core != {_NO_CORE}) AS main"),
+            F.sum("size").alias("total"),
+        )
+        .where(F.col("total") > block_size)
+        .selectExpr(
+            *leaf,
+            "main.core AS main",
+            f"ceil((total - coalesce(main.size, 0)) / {block_size}) AS n_open",
+            f"ceil(main.size / {block_size}) AS n_main",
+        )
     )
     routed = _in_leaves(distinct, forest, trees, distinct.columns)
-    placed = (
+    return (
         lookup_join(routed, save(crowded).rows, leaf)
-        .fillna(1, "n_blocks")
-        .selectExpr("*", "n_blocks AS n_open", "pmod(tag, n_blocks) AS block")
+        .fillna({"n_open": 1, "n_main": 0})
+        .where("n_open > 0")
+        .selectExpr(
+            *routed.columns,
+            "n_open",
+            "n_open + n_main AS n_blocks",
+            "IF(core <=> main, n_open + pmod(tag, n_main), pmod(tag, n_open)) AS block",
+        )
     )
+
+
+def _search(
+    distinct: DataFrame, forest: Forest, trees: range, cosine: float, block_size: int
+) -> DataFrame:
+    placed = _in_blocks(distinct, forest, trees, block_size)
     compare = functools.partial(_compare, forest=forest, cosine=cosine)
-    return compare_in_tiles(placed, leaf, compare, _FINDINGS)
+    return compare_in_tiles(placed, ["leaf", "dimension"], compare, _FINDINGS)
 
 
 def vector_duplicate_classes(
@@ -174,8 +277,8 @@ def vector_duplicate_classes(
     Two vectors are linked if their cosine, in double precision, is at least ``cosine``. No other
     pair is. One right at the threshold is missed with a probability of about ``miss_rate`` at any
     size of input, closer ones far less often, and equal vectors never. ``leaf_size`` is an average;
-    a crowded leaf is compared in tiles, in full. ``component_id`` is the smallest id that links
-    lead to, and that vector is the one kept.
+    what a crowded leaf's core does not settle is compared in tiles, in full. ``component_id`` is
+    the smallest id that links lead to, and that vector is the one kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and vectors of different lengths do not link. A row without an id links with nothing either,
@@ -193,21 +296,24 @@ def vector_duplicate_classes(
         .withColumn("tag", F.expr(f"IF({usable}, xxhash64(vector), NULL)"))
         .withColumn("second_tag", F.expr("xxhash64(size(vector), vector)"))
     )
-    distinct = save(
+    grouped = save(
         rows.where("tag IS NOT NULL")
         .groupBy("tag", "second_tag", "vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    ).rows
-
-    forest = Forest.sized_for(distinct.count(), cosine, leaf_size, spill, miss_rate, seed)
-    searched = distinct.drop("second_tag").withColumn("dimension", F.size("vector"))
-    findings = functools.reduce(
-        DataFrame.unionByName,
-        [
-            save(_search(searched, forest, trees, cosine, leaf_size * 3 // 2)).rows
-            for trees in forest.passes()
-        ],
+        .withColumn("dimension", F.size("vector"))
     )
+    forest = Forest.sized_for(grouped.rows.count(), cosine, leaf_size, spill, miss_rate, seed)
+    block_size = leaf_size * 3 // 2
+    distinct = grouped.rows.withColumn("core", F.lit(_NO_CORE))
+    if centres := _centres(grouped.rows, forest, block_size):
+        distinct = save(_with_cores(grouped.rows, centres, cosine)).rows
+        grouped.discard()
+
+    searched = distinct.drop("second_tag")
+    findings = _within_cores(distinct)
+    for trees in forest.passes():
+        found = save(_search(searched, forest, trees, cosine, block_size))
+        findings = findings.unionByName(found.rows)
     link_counts = findings.groupBy("node", "tag").agg(F.sum("n_links").alias("n_others"))
     classes = (
         distinct.drop("vector")
