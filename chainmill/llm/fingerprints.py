@@ -121,11 +121,25 @@ def resemblance(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(shared, together), F.lit(1.0))
 
 
+def _has_sorted(values: Column, wanted: Column) -> Column:
+    """Whether a sorted array holds a value, by bisection."""
+    steps = F.lit([2**power for power in reversed(range(31))])
+    place = F.aggregate(
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(values, at + step) <= wanted, at + step).otherwise(at),
+    )
+    return F.get(values, place).eqNullSafe(wanted)
+
+
 def matching_positions(marks: Column, other: Column) -> Column:
-    """Where in a text the grams start that the ``other`` fingerprint has too, in order."""
+    """Where in a text the grams start that the ``other`` fingerprint has too, in order.
+
+    It takes n log n steps for n marks, however much two long texts share.
+    """
     return bind(
-        F.array_intersect(marks["hash"], other["hash"]),
-        lambda shared: F.filter(marks, lambda mark: F.array_contains(shared, mark["hash"])),
+        F.sort_array(other["hash"]),
+        lambda theirs: F.filter(marks, lambda mark: _has_sorted(theirs, mark["hash"])),
     )["position"]
 
 

@@ -57,6 +57,14 @@ def test_long_passages_are_always_located_and_short_ones_never(table):
         assert all(30 <= start <= 30 + length - winnowing.gram_words for start in positions)
 
 
+def test_a_long_text_matches_itself_at_every_mark_and_a_null_text_nowhere(table):
+    docs = fingerprints.fingerprint_documents(table([(1, invented.text(1, 100_000))]))
+    nothing = fingerprints.Winnowing().marks(F.lit(None).cast("string"))
+    found = (fingerprints.matching_positions(docs.marks, other) for other in (docs.marks, nothing))
+    positions, with_itself, with_nothing = docs.select("marks.position", *found).first()
+    assert with_itself == positions and with_nothing == []
+
+
 def test_resemblance_follows_the_shared_part(table):
     first, second, third = (invented.text(seed, 3000) for seed in range(3))
     cases = [
