@@ -7,7 +7,7 @@ edges are split by :func:`lookup_join` and combined by map-side aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -140,24 +140,41 @@ def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     again whenever a longer trail reaches it sooner, since that may open further edges. Each pass
     saves only the nodes that it reaches sooner. Whenever the number of passes has doubled, those
     are merged, and the edges that can no longer improve their target are dropped.
+
+    The nodes reached so far are never broadcast, which would take them through the driver in every
+    pass. Only a pass's own nodes are, if they are few, so that the edges can stay where they are.
+    Each of those stands for another edge, so all passes together send at most a row per edge.
     """
 
+    def earliest(arrivals: Sequence[DataFrame], *columns: str) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, (part.drop("former") for part in arrivals))
+        by_node = rows.groupBy("node", "chain")
+        return by_node.agg(*map(F.expr, columns), F.expr("min(arrival) AS arrival"))
+
     def best(*arrivals: DataFrame) -> DataFrame:
-        by_node = reduce(DataFrame.unionByName, arrivals).groupBy("node", "chain")
-        return by_node.agg(F.expr("min(hops) AS hops"), F.expr("min(arrival) AS arrival"))
+        return earliest(arrivals, "min(hops) AS hops")
 
     def ends(steps: DataFrame, hops: int) -> DataFrame:
-        return best(steps.selectExpr("target AS node", "chain", f"{hops} AS hops", "at AS arrival"))
+        return steps.selectExpr("target AS node", "chain", f"{hops} AS hops", "at AS arrival")
+
+    def sooner(steps: DataFrame, hops: int, *reached: DataFrame) -> DataFrame:
+        """The nodes that the steps reach for the first time, or before their ``former`` arrival."""
+        former = f"min(arrival) FILTER (WHERE hops < {hops}) AS former"
+        compared = earliest([ends(steps, hops), *reached], "max(hops) AS hops", former)
+        return compared.where("arrival IS DISTINCT FROM former")
 
-    def with_arrival(steps: DataFrame, end: str, reached: DataFrame, how: str) -> DataFrame:
-        times = reached.selectExpr("chain", f"node AS {end}", "arrival")
-        return lookup_join(steps, times, ["chain", end], how)
+    def opened(steps: DataFrame, frontier: DataFrame) -> DataFrame:
+        """Steps after the former arrival are left out: a shorter trail has taken them."""
+        times = frontier.selectExpr("chain", "node AS source", "arrival", "former")
+        compared = lookup_join(steps, times, ["chain", "source"], "inner")
+        return compared.where("at > arrival AND (former IS NULL OR at <= former)")
 
     def improving(steps: DataFrame, reached: DataFrame) -> DataFrame:
-        compared = with_arrival(steps, "target", reached, "left")
+        times = reached.selectExpr("chain", "node AS target", "arrival").hint("merge")
+        compared = lookup_join(steps, times, ["chain", "target"])
         return compared.where("arrival IS NULL OR at < arrival").drop("arrival")
 
-    frontier = materialize(ends(first_steps, 1))
+    frontier = materialize(best(ends(first_steps, 1))).withColumn("former", F.lit(None))
     found, hops, pruned = [frontier], 1, None
     while not frontier.isEmpty():
         if hops >= FIRST_PRUNING_PASS and hops.bit_count() == 1:
@@ -166,9 +183,8 @@ def earliest_arrivals(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
             edges = pruned.rows
             if previous:
                 previous.discard()
-        onward = with_arrival(edges, "source", frontier, "inner").where("at > arrival")
         hops += 1
-        frontier = materialize(ends(improving(onward.drop("arrival"), best(*found)), hops))
+        frontier = materialize(sooner(opened(edges, frontier), hops, *found))
         found.append(frontier)
     return best(*found)
 

@@ -1,6 +1,7 @@
 """Graph algorithms on long chains, cycles and hubs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ from tests.expected.networks import search
 from tests.made_up import address
 
 LINKS = "chain string, node binary, parent binary"
+TIMED_EDGES = "chain string, source binary, target binary, at bigint"
 
 
 def test_a_deep_forest_takes_logarithmically_many_passes(spark, monkeypatch):
@@ -72,6 +74,40 @@ def test_a_longer_but_earlier_trail_opens_further_edges(spark):
     )
 
 
+def arrivals_from_node_0(spark, moves):
+    rows = [("a", address(a), address(b), time) for a, b, time in moves]
+    edges = spark.createDataFrame(rows, TIMED_EDGES)
+    reached = graphs.earliest_arrivals(edges, edges.where(edges.source == address(0)))
+    return reached.select("node", "hops", "arrival")
+
+
+def test_a_long_trail_does_not_broadcast_the_reached_nodes_again(spark, monkeypatch, capsys):
+    save = graphs.Saved.__init__
+
+    def explain_and_save(self, rows):
+        rows.collect()
+        rows.explain("formatted")
+        save(self, rows)
+
+    monkeypatch.setattr(graphs.Saved, "__init__", explain_and_save)
+    trail, dead_ends = range(1, 6), range(100, 400)
+    moves = [(node - 1, node, node) for node in trail] + [(0, node, 1) for node in dead_ends]
+    assert_same(
+        arrivals_from_node_0(spark, moves),
+        [(address(n), n, n) for n in trail] + [(address(n), 1, 1) for n in dead_ends],
+    )
+    broadcasts = re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, broadcasts)) <= len(moves)
+
+
+def test_a_sooner_arrival_opens_the_edges_up_to_the_former_one(spark):
+    moves = [(0, 1, 10), (0, 2, 50), (1, 2, 20), (2, 3, 50), (2, 4, 51), (2, 5, 20)]
+    moves += [(0, 6, None), (0, 7, None), (1, 7, 30), (7, 8, 40)]
+    expected = {1: (1, 10), 2: (1, 20), 3: (3, 50), 4: (2, 51)}
+    expected |= {6: (1, None), 7: (1, 30), 8: (3, 40)}
+    assert_same(arrivals_from_node_0(spark, moves), [(address(n), *v) for n, v in expected.items()])
+
+
 def test_sharing_out_the_links_of_busy_sources_changes_no_score(spark, monkeypatch):
     pairs = {(node % 3, (7 * node + 1) % 40) for node in range(60)} | {(5, 0), (8, 1)}
     rows = [("a", address(a), address(b)) for a, b in pairs if a != b]
